@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matside.functions.results import is_loss, is_win
-from matside.models.iteration import iterating, linked
+from matside.models.iteration import iterating, lineage_cutter, linked
 from matside.operators.skew import find_hot_keys, salted_join, top_rows
 from matside.sources.scratch import checkpoint, materialize
 
@@ -37,11 +37,12 @@ def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85
 
     all_losses = F.expr("sum(own_losses) AS all_losses")
     passed_on = F.expr(f"{damping}D * sum(if(losses > 0, score * losses / all_losses, 0)) AS received")
+    cut = lineage_cutter()
     with linked(flows, _NODE, "target_id") as links:
         nodes = checkpoint(flows.groupBy(*_NODE).agg(all_losses).withColumn("received", F.lit(0.0)))
         for _ in range(iterations):
             arriving = links.follow(with_score(nodes)).groupBy("season", F.expr("target_id AS wrestler_id"))
-            nodes = checkpoint(arriving.agg(all_losses, passed_on))
+            nodes = cut(arriving.agg(all_losses, passed_on))
     return with_score(nodes).drop("all_losses")
 
 
@@ -56,7 +57,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     for _ in ("one end", "the other"):
         joined = salted_join(edges, groups, _NODE, spread_by=["opponent_id"], hot=hot)
         edges = joined.selectExpr("season", "opponent_id AS wrestler_id", "group_id AS opponent_id")
-    return groups, checkpoint(edges.filter("wrestler_id != opponent_id").distinct())
+    return groups, materialize(edges.filter("wrestler_id != opponent_id").distinct(), "edges")
 
 
 def opponent_components(matches: DataFrame) -> DataFrame:

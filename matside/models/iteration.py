@@ -1,15 +1,18 @@
 """Support for algorithms that pass values along the same graph many times."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.operators.skew import HotKeys, find_hot_keys
 from matside.session import partitions_for, session_settings
-from matside.sources.scratch import materialize
+from matside.sources.scratch import checkpoint, materialize
+
+_CUTS_PER_TABLE = 8
 
 
 @contextmanager
@@ -30,6 +33,16 @@ def iterating(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
 
 
+def lineage_cutter() -> Callable[[DataFrame], DataFrame]:
+    """A function that computes one step of a loop and cuts its lineage.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply such estimates, so the number's length
+    would double with every step until planning stalls. Now and then a written table resets it.
+    """
+    cuts = count(1)
+    return lambda rows: checkpoint(rows) if next(cuts) % _CUTS_PER_TABLE else materialize(rows, "step")
+
+
 @dataclass(frozen=True)
 class Links:
     """Directed edges, cached in the partitions of their source. A hot source's edges are split into pieces."""

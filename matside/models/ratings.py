@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from matside.models.iteration import Links, both_sides, linked
+from matside.models.iteration import Links, both_sides, lineage_cutter, linked
 from matside.operators.skew import salted_join
 from matside.sources.scratch import checkpoint
 
@@ -37,12 +37,13 @@ def elo_ratings(bouts: DataFrame, start: float = 1500.0, k: float = 32.0, full_w
     surprise = "sum(wins - bouts / (1 + pow(10, (opponent_rating - rating) / 400)))"
     updated = F.expr(f"max(rating) + coalesce({k}D * least(1, {full_weight_bouts} / sum(bouts)) * {surprise}, 0) AS rating")
 
+    cut = lineage_cutter()
     with linked(sides, ["opponent_id"], "wrestler_id", steps=len(months), step_column="month") as links:
         ratings = checkpoint(sides.select("wrestler_id").distinct().withColumn("rating", F.lit(float(start))))
         season_ends = [ratings.withColumn("season", F.lit(0)).limit(0)]
         for season, season_months in groupby(months, lambda row: row.season):
             for _, month in season_months:
-                ratings = checkpoint(_records_under(ratings, links.where(f"month = '{month}'")).agg(updated))
+                ratings = cut(_records_under(ratings, links.where(f"month = '{month}'")).agg(updated))
             season_ends.append(ratings.withColumn("season", F.lit(season)))
 
     active = sides.groupBy("wrestler_id", "season").agg(F.sum("bouts").alias("bouts"))
@@ -87,11 +88,11 @@ def pairwise_strengths(bouts: DataFrame, tolerance: float = 0.005, max_iteration
         F.expr(f"1 + sum(bouts * if(abs({gap}) < 1e-6, 0.25D, tanh({gap} / 2) / (2 * {gap}))) AS curvature"),
     )
     gradient = "(wins - expected_wins - strength)"
-    sides = both_sides(bouts)
+    sides, cut = both_sides(bouts), lineage_cutter()
     with linked(sides, ["opponent_id"], "wrestler_id") as links:
         records = sides.selectExpr("*", "0D AS rating", "0D AS opponent_rating").groupBy("wrestler_id")
         for _ in range(max_iterations):
-            fit = checkpoint(records.agg(*aggregates))
+            fit = cut(records.agg(*aggregates))
             if fit.filter(f"abs({gradient}) > {tolerance}D * (wins + losses)").isEmpty():
                 return fit.drop("curvature")
             stepped = fit.selectExpr("wrestler_id", f"strength + {_STEP_SIZE}D * {gradient} / curvature AS rating")

@@ -1,6 +1,7 @@
 """Wrestling styles: clusters of wrestlers by how often and how they win."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def style_clusters(matches: DataFrame, clusters: int = 5, min_wins: int = 10, se
             *(F.avg(F.when(won, ended_by(code).cast("int"))).alias(name) for name, code in _ENDINGS.items()),
         )
         .filter(F.col("wins") >= min_wins)
-        .select("wrestler_id", *STYLE_COLUMNS, F.array(*STYLE_COLUMNS).alias("point"))
+        .select("wrestler_id", *STYLE_COLUMNS, array_to_vector(F.array(*STYLE_COLUMNS)).alias("point"))
         .sortWithinPartitions("wrestler_id")
     )
     if points.isEmpty():

@@ -8,6 +8,11 @@ FIRST_SEASON = 2014
 LAST_SEASON = 2026
 SEASON_START_MONTH = 8
 
+# The month/day texts that exist in every year: days 1 to 28, the 29th and 30th outside February, and the 31sts.
+_DAY_OF_ANY_YEAR = (
+    r"^(?:(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1[0-9]|2[0-8])|(?:0?[13-9]|1[0-2])/(?:29|30)|(?:0?[13578]|1[02])/31)\z"
+)
+
 
 def parse_season(text: Column) -> Column:
     """An int for exactly four ASCII digits, otherwise null."""
@@ -25,11 +30,11 @@ def resolve_match_date(season: Column, text: Column, start_month: int = SEASON_S
     The date is null for any other shape of text, a day that does not exist, or a season that does not
     have four digits.
     """
-    month = F.substring_index(text, "/", 1).try_cast("int")
-    year = season.cast("long") - (month >= start_month).cast("int")
-    iso_text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.replace(text, F.lit("/"), F.lit("-")))
-    well_formed = season.between(1000, 9999) & text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}\z")
-    return F.when(well_formed, iso_text.try_cast("date"))
+    month, day = (F.substring_index(text, "/", side).try_cast("int") for side in (1, -1))
+    year = season - (month >= start_month).cast("int")
+    any_year = F.when(text.rlike(_DAY_OF_ANY_YEAR), F.make_date(year, month, day))
+    leap_day = F.concat((season - int(start_month <= 2)).cast("string"), F.lit("-02-29")).try_cast("date")
+    return F.when(season.between(1000, 9999), any_year.when(text.isin("2/29", "02/29"), leap_day))
 
 
 def season_of(day: Column, start_month: int = SEASON_START_MONTH) -> Column:

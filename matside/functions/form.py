@@ -37,11 +37,13 @@ class Total(NamedTuple):
 class Metric(NamedTuple):
     """A formula over named totals. An empty history makes each total either null or 0.
 
-    ``within`` narrows the history to the rows that share further columns, such as the season.
+    ``reads`` names the further columns that the totals use. ``within`` narrows the history to the rows that
+    agree in some columns, such as the season.
     """
 
     formula: str
     totals: Mapping[str, Total]
+    reads: tuple[str, ...] = ()
     within: tuple[str, ...] = ()
 
     def per(self, *columns: str) -> "Metric":
@@ -99,56 +101,49 @@ LAST_MATCH_DATE = Metric("_last_date", _LAST_DATE)
 REST_DAYS = Metric("datediff(match_date, _last_date)", _LAST_DATE)
 
 
-def win_rate_where(name: str, condition: str) -> Metric:
-    """The win rate in the rows that meet a SQL condition; 0.5 if there are none. ``name`` labels the totals."""
-    bouts, wins = f"_{name}_bouts", f"_{name}_wins"
-    totals = {bouts: Total("sum", f"if({condition}, bout, 0)"), wins: Total("sum", f"if({condition}, win, 0)")}
-    return Metric(_share(wins, bouts), totals)
+def win_rate_where(flag: str) -> Metric:
+    """The win rate in the rows in which a boolean column is true; 0.5 if there are none."""
+    bouts, wins = f"_{flag}_bouts", f"_{flag}_wins"
+    totals = {bouts: Total("sum", f"if({flag}, bout, 0)"), wins: Total("sum", f"if({flag}, win, 0)")}
+    return Metric(_share(wins, bouts), totals, (flag,))
 
 
-def matches_where(name: str, condition: str) -> Metric:
+def matches_where(flag: str) -> Metric:
     """The number of rows behind :func:`win_rate_where`."""
-    return win_rate_where(name, condition)._replace(formula=f"coalesce(_{name}_bouts, 0)")
+    return win_rate_where(flag)._replace(formula=f"coalesce(_{flag}_bouts, 0)")
 
 
 def mean_rate(column: str) -> Metric:
     """The mean of a column of rates over the rows in which it is not null; 0.5 if there are none."""
     total, rated = f"_{column}_sum", f"_{column}_rows"
     totals = {total: Total("sum", f"bout * {column}"), rated: Total("sum", f"if({column} IS NULL, 0, bout)")}
-    return Metric(_share(total, rated), totals)
+    return Metric(_share(total, rated), totals, (column,))
 
 
 def win_rate_weighted_by(column: str) -> Metric:
     """The win rate under a column of weights; 0.5 without history, and null if the weights sum to zero."""
     totals = _BOUTS | {"_weight": Total("sum", f"bout * {column}"), "_won_weight": Total("sum", f"win * {column}")}
-    return Metric(f"if(_bouts > 0, try_divide(_won_weight, _weight), {NEUTRAL_RATE}D)", totals)
+    return Metric(f"if(_bouts > 0, try_divide(_won_weight, _weight), {NEUTRAL_RATE}D)", totals, (column,))
 
 
 class LastRows:
-    """Metrics of the last ``n`` rows, from a ring buffer of maxima that holds at least that many.
+    """Metrics of the last ``n`` rows, from a ring buffer of maxima.
 
-    Row ``i`` goes to slot ``i mod size``, and each slot keeps its highest-numbered row. Any ``size``
-    consecutive rows land in different slots, so the slots end up holding exactly the last ones. A slot
-    packs the row's number above two flag bits, for a win and a bonus. Metrics of different ``n`` share
-    their totals when they are given the same ``size``.
+    Row ``i`` goes to slot ``i mod n``, and each slot keeps its highest-numbered row. Any ``n`` consecutive
+    rows land in different slots, so the slots end up holding exactly the last ones. A slot packs the row's
+    number above two flag bits, for a win and a bonus.
     """
 
-    def __init__(self, n: int, size: int | None = None):
-        size = size or n
-        if not 1 <= n <= size:
-            raise ValueError("the number of recent bouts must be at least 1 and fit the buffer")
-        slots = {
-            f"_slot_{slot}_of_{size}": Total(
-                "max", f"if(pmod(history_no, {size}) = {slot}, history_no << 2 | win << 1 | bonus, 0)"
-            )
-            for slot in range(size)
-        }
-        held = list(slots) if n == size else [f"if({slot} >> 2 > _bouts - {n}, {slot}, 0)" for slot in slots]
-        wins, bonuses = (" + ".join(f"getbit({slot}, {bit})" for slot in held) for bit in (1, 0))
+    def __init__(self, n: int):
+        if n < 1:
+            raise ValueError("the number of recent bouts must be at least 1")
+        packed = "history_no << 2 | win << 1 | bonus"
+        slots = {f"_slot_{i}_of_{n}": Total("max", f"if(pmod(history_no, {n}) = {i}, {packed}, 0)") for i in range(n)}
+        wins, bonuses = (" + ".join(f"({slot} & {bit})" for slot in slots) for bit in (2, 1))
         count = f"least(coalesce(_bouts, 0), {n})"
         self.count = Metric(count, _BOUTS)
-        self.win_rate = Metric(_share(f"0 + {wins}", count), _BOUTS | slots)
-        self.bonus_rate = Metric(_share(f"0 + {bonuses}", count, 0.0), _BOUTS | slots)
+        self.win_rate = Metric(_share(f"({wins}) >> 1", count), _BOUTS | slots)
+        self.bonus_rate = Metric(_share(bonuses, count, 0.0), _BOUTS | slots)
 
 
 def _recency_weighted_win_rate() -> Metric:

@@ -22,7 +22,8 @@ def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85
     flows = materialize(
         bouts.selectExpr(
             "season",
-            "stack(3, loser_id, winner_id, 1, loser_id, loser_id, 0, winner_id, winner_id, 0) AS (wrestler_id, target_id, losses)",
+            "stack(3, loser_id, winner_id, 1, loser_id, loser_id, 0, winner_id, winner_id, 0)"
+            " AS (wrestler_id, target_id, losses)",
             "loser_id",
         )
         .groupBy(*_NODE, "target_id")
@@ -33,7 +34,8 @@ def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85
     def with_score(received: DataFrame) -> DataFrame:
         # One row per season is broadcast.
         shared = received.groupBy("season").agg(F.expr("(1 - sum(received)) / count(*) AS shared"))
-        return received.join(F.broadcast(shared), "season").selectExpr(*_NODE, "all_losses", "received + shared AS score")
+        with_shared = received.join(F.broadcast(shared), "season")
+        return with_shared.selectExpr(*_NODE, "all_losses", "received + shared AS score")
 
     all_losses = F.expr("sum(own_losses) AS all_losses")
     passed_on = F.expr(f"{damping}D * sum(if(losses > 0, score * losses / all_losses, 0)) AS received")
@@ -68,7 +70,8 @@ def opponent_components(matches: DataFrame) -> DataFrame:
     """
     mutual = (
         matches.filter("wrestler_id != opponent_id")
-        .groupBy("season", F.least("wrestler_id", "opponent_id").alias("low"), F.greatest("wrestler_id", "opponent_id").alias("high"))
+        .selectExpr("*", "least(wrestler_id, opponent_id) AS low", "greatest(wrestler_id, opponent_id) AS high")
+        .groupBy("season", "low", "high")
         .agg(F.expr("min(wrestler_id) < max(wrestler_id) AS confirmed"))
         .filter("confirmed")
     )
@@ -87,7 +90,9 @@ def opponent_components(matches: DataFrame) -> DataFrame:
             merged = salted_join(level, final.toDF(*group, "final_id"), group, "left", spread_by=["wrestler_id"])
             final = checkpoint(merged.selectExpr(*_NODE, "coalesce(final_id, group_id) AS group_id"))
 
-    components = final.groupBy(*group).agg(F.min("wrestler_id").alias("component_id"), F.count("*").alias("component_size"))
+    components = final.groupBy(*group).agg(
+        F.min("wrestler_id").alias("component_id"), F.count("*").alias("component_size")
+    )
     return salted_join(final, components, group, spread_by=["wrestler_id"]).drop("group_id")
 
 
@@ -99,7 +104,8 @@ def win_chains(matches: DataFrame) -> DataFrame:
     """
     margins = matches.groupBy(*_NODE).agg((F.count_if(is_win()) - F.count_if(is_loss())).alias("margin"))
     leaders = top_rows(margins, ["season"], [F.desc("margin"), "wrestler_id"], 1, "place")
-    reached = frontier = checkpoint(leaders.selectExpr(*_NODE, "wrestler_id AS leader_id", "0 AS hops", "bigint(NULL) AS via_id"))
+    origins = leaders.selectExpr(*_NODE, "wrestler_id AS leader_id", "0 AS hops", "bigint(NULL) AS via_id")
+    reached = frontier = checkpoint(origins)
     wins = materialize(matches.filter(is_win()).select(*_NODE, "opponent_id").distinct(), "wins")
 
     with linked(wins, _NODE, "opponent_id") as links:

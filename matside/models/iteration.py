@@ -12,7 +12,7 @@ from matside.operators.skew import HotKeys, find_hot_keys
 from matside.session import partitions_for, session_settings
 from matside.sources.scratch import checkpoint, materialize
 
-_CUTS_PER_TABLE = 8
+_CUTS_PER_TABLE = 11
 
 
 @contextmanager
@@ -59,7 +59,8 @@ class Links:
         """Every edge with the columns of its source, of which ``values`` has one row."""
         if not self.hot:
             return self.edges.join(values, list(self.source))
-        return self.edges.join(values.withColumn("_piece", self.hot.every_piece()), [*self.source, "_piece"]).drop("_piece")
+        copies = values.withColumn("_piece", self.hot.every_piece())
+        return self.edges.join(copies, [*self.source, "_piece"]).drop("_piece")
 
 
 @contextmanager
@@ -87,5 +88,7 @@ def both_sides(bouts: DataFrame, *keys: str) -> DataFrame:
     sides = bouts.selectExpr(
         *keys, "stack(2, winner_id, loser_id, 1, loser_id, winner_id, 0) AS (wrestler_id, opponent_id, won)"
     )
-    pairs = sides.groupBy(*keys, "wrestler_id", "opponent_id").agg(F.count("*").alias("bouts"), F.sum("won").alias("wins"))
+    pairs = sides.groupBy(*keys, "wrestler_id", "opponent_id").agg(
+        F.count("*").alias("bouts"), F.sum("won").alias("wins")
+    )
     return materialize(pairs, "sides")

@@ -35,7 +35,8 @@ def elo_ratings(bouts: DataFrame, start: float = 1500.0, k: float = 32.0, full_w
     sides = both_sides(bouts.selectExpr("*", "string(trunc(match_date, 'month')) AS month"), "season", "month")
     months = sorted(sides.select("season", "month").distinct().collect())
     surprise = "sum(wins - bouts / (1 + pow(10, (opponent_rating - rating) / 400)))"
-    updated = F.expr(f"max(rating) + coalesce({k}D * least(1, {full_weight_bouts} / sum(bouts)) * {surprise}, 0) AS rating")
+    gain = f"{k}D * least(1, {full_weight_bouts} / sum(bouts)) * {surprise}"
+    updated = F.expr(f"max(rating) + coalesce({gain}, 0) AS rating")
 
     cut = lineage_cutter()
     with linked(sides, ["opponent_id"], "wrestler_id", steps=len(months), step_column="month") as links:

@@ -11,6 +11,7 @@ from matside.functions.results import is_complete
 from matside.functions.text import has_text, school_from_slug
 from matside.operators.skew import find_hot_keys, grid_join, number_rows
 from matside.schemas import MATCH, MATCH_COLUMNS, require_columns
+from matside.sources.tables import one_row
 
 # A roster entry supplies the owner's name and school; the profile page supplies the rest.
 ENTRY_COLUMNS = ("wrestler", "wrestler_school")
@@ -101,7 +102,7 @@ def page_urls(team_seasons: DataFrame, entries: DataFrame, pages: DataFrame, bas
         return rows.select(url.alias("url"), F.lit(kind).alias("kind"))
 
     needed = (
-        needs(pages.sparkSession.range(1, numPartitions=1), "rankings", RANKINGS_PATH)
+        needs(one_row(pages.sparkSession), "rankings", RANKINGS_PATH)
         .unionByName(needs(team_seasons, "roster", ROSTER_PATH, "season", "team_id", "team_slug"))
         .unionByName(needs(entries, "profile", PROFILE_PATH, "wrestler_id", "wrestler_slug"))
         .distinct()

@@ -14,6 +14,7 @@ from matside.operators.skew import find_hot_keys, number_rows, salted_join, top_
 from matside.operators.timeline import BusyIds
 from matside.schemas import MATCH_COLUMNS
 from matside.sources.scratch import checkpoint
+from matside.sources.tables import one_row
 
 
 def count_duplicate_rows(raw: DataFrame) -> DataFrame:
@@ -55,18 +56,19 @@ def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
 
 def ingest_counts(rosters: DataFrame, matches: DataFrame) -> DataFrame:
     """Roster rows and match rows per school and season, per season and overall."""
-    roster_sizes = rosters.groupBy("season", "team_slug").agg(F.count("*").alias("roster_rows"))
-    match_counts = matches.groupBy("season", F.col("wrestler_school").alias("school")).agg(F.count("*").alias("match_rows"))
-    both = roster_sizes.withColumn("school", school_from_slug(F.col("team_slug"))).unionByName(
-        match_counts, allowMissingColumns=True
-    )
+    roster_sizes = rosters.groupBy("season", "team_slug").agg(F.expr("count(*) AS roster_rows"))
+    match_counts = matches.groupBy("season", F.expr("wrestler_school AS school")).agg(F.expr("count(*) AS match_rows"))
+    # A rollup of nothing has no grand total, so one blank row is always part of the input.
+    blank = one_row(rosters.sparkSession)
+    cells = roster_sizes.withColumn("school", school_from_slug(F.col("team_slug")))
+    for more in (match_counts, blank):
+        cells = cells.unionByName(more, allowMissingColumns=True)
     return at_levels(
-        both,
+        cells,
         {"team_season": ["season", "school"], "season": ["season"], "all": []},
         F.expr("coalesce(sum(roster_rows), 0) AS roster_rows"),
         F.expr("coalesce(sum(match_rows), 0) AS match_rows"),
-        total_if_empty=True,
-    )
+    ).filter("level = 'all' OR season IS NOT NULL")
 
 
 def check_rules(raw: DataFrame, first_season: int = FIRST_SEASON, last_season: int = LAST_SEASON) -> DataFrame:
@@ -91,7 +93,7 @@ def reconcile_mirror_rows(matches: DataFrame) -> DataFrame:
     ``count_differs``, ``conflict`` (one side's wins are not the other's losses) and ``agree``.
     """
     is_low = F.col("wrestler_id") < F.col("opponent_id")
-    low_won, high_won = (F.when(is_low, won).otherwise(lost) for won, lost in ((is_win(), is_loss()), (is_loss(), is_win())))
+    low_won, high_won = F.when(is_low, is_win()).otherwise(is_loss()), F.when(is_low, is_loss()).otherwise(is_win())
     side = F.when(is_low, 1).otherwise(-1)
     meetings = (
         dated(matches)

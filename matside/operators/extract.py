@@ -87,12 +87,13 @@ def rejected_rows(page_rows: DataFrame) -> DataFrame:
     """The pages and rows that fail extraction, with a reason. A row without a link is skipped, not rejected."""
     href = F.col("link_href")
     wrestler = wrestler_link_keys(href)
+    lacks_keys = wrestler.id.isNull() | wrestler.slug.isNull()
     reason = (
         F.when(~F.col("has_html"), "empty_page")
         .when(F.col("position") == WHOLE_PAGE, "no_roster_table")
         .when(_is_team_link() & team_link_keys(href).id.isNull(), "bad_team_id")
         .when(_is_roster_row() & (F.size("cells") == 1), "short_row")
-        .when(_is_roster_row() & href.isNotNull() & (wrestler.id.isNull() | wrestler.slug.isNull()), "bad_wrestler_link")
+        .when(_is_roster_row() & href.isNotNull() & lacks_keys, "bad_wrestler_link")
         .when(_is_bout_row() & _bout_season().isNull(), "bad_season")
         .when(_is_bout_row() & wrestler.id.isNull(), "bad_opponent_link")
     )

@@ -14,6 +14,7 @@ from matside.operators.skew import salted_join
 from matside.operators.timeline import FLAGS, SEQ_ORDER, BusyIds, add_metrics, as_question, metrics_asof, with_flags
 from matside.schemas import FEATURE_COLUMNS
 from matside.sources.scratch import checkpoint, materialize
+from matside.sources.tables import one_row
 
 _SHORT, _LONG = 5, 10
 
@@ -21,15 +22,15 @@ _SHORT, _LONG = 5, 10
 _OWN = {
     "win_streak": form.WIN_STREAK,
     "loss_streak": form.LOSS_STREAK,
-    "recent_win_rate_5": form.LastRows(_SHORT, _LONG).win_rate,
+    "recent_win_rate_5": form.LastRows(_SHORT).win_rate,
     "recent_win_rate_10": form.LastRows(_LONG).win_rate,
-    "recent_bonus_rate": form.LastRows(_SHORT, _LONG).bonus_rate,
+    "recent_bonus_rate": form.LastRows(_SHORT).bonus_rate,
     "weighted_recent_performance": form.WEIGHTED_WIN_RATE,
     "days_since_last_match": form.REST_DAYS,
     "matches_this_season": form.MATCHES.per("season"),
     "season_win_rate": form.WIN_RATE.per("season"),
     "career_win_rate": form.WIN_RATE,
-    "performance_vs_strong": form.win_rate_where("strong", "opponent_was_strong"),
+    "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
     "h2h_matches": form.MATCHES.per("opponent_id"),
     "h2h_win_rate": form.WIN_RATE.per("opponent_id"),
     "h2h_last_result": form.LAST_RESULT.per("opponent_id"),
@@ -81,7 +82,9 @@ def _features(
     own, opponent = ({name: metrics[name] for name in metrics if name in needed} for metrics in (_OWN, _OPPONENT))
     result = rows
     if opponent:
-        result = metrics_asof(result, history, opponent, who="opponent_id", when="match_date", order=order, hot=busy.either)
+        result = metrics_asof(
+            result, history, opponent, who="opponent_id", when="match_date", order=order, hot=busy.either
+        )
     if "opponent_known_rate" in opponent:
         result = result.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
     if own:
@@ -114,7 +117,9 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     Pairings run through the same plan as match rows, but enter no history and so do not affect each other.
     """
     questions = as_question(
-        pairings.selectExpr("wrestler_id", "opponent_id", "bout_date AS match_date", "struct(*) AS payload", "true AS wanted")
+        pairings.selectExpr(
+            "wrestler_id", "opponent_id", "bout_date AS match_date", "struct(*) AS payload", "true AS wanted"
+        )
     ).withColumn("season", season_of(F.col("match_date")))
     history = _history(matches, SEQ_ORDER)
     busy = BusyIds.of(history.unionByName(questions, allowMissingColumns=True))
@@ -123,7 +128,9 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     return _features(own.unionByName(questions, allowMissingColumns=True), history, names, SEQ_ORDER, busy, STRONG_RATE)
 
 
-def features_after_changes(matches: DataFrame, changes: DataFrame, keep: Sequence[str], order: Sequence[str]) -> DataFrame:
+def features_after_changes(
+    matches: DataFrame, changes: DataFrame, keep: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """The features of just those rows of ``matches`` that some changed rows can affect.
 
     ``changes`` has the ``wrestler_id`` and ``match_date`` of every row that was added, altered or removed. A
@@ -144,7 +151,9 @@ def features_after_changes(matches: DataFrame, changes: DataFrame, keep: Sequenc
     wanted = "match_date IS NULL OR match_date >= since AS wanted"
     rows = materialize(_history(careers, order, f"struct({', '.join(keep)}) AS payload", wanted), "affected-careers")
     opponents = rows.selectExpr("opponent_id AS wrestler_id").distinct()
-    history = salted_join(_history(matches, order), opponents, ["wrestler_id"], "left_semi", spread_by=order, hot=busy.owners)
+    history = salted_join(
+        _history(matches, order), opponents, ["wrestler_id"], "left_semi", spread_by=order, hot=busy.owners
+    )
     return _features(rows, history, FEATURE_COLUMNS, order, busy, STRONG_RATE)
 
 
@@ -159,12 +168,14 @@ def feature_outcome_correlation(features: DataFrame, names: Sequence[str] = FEAT
     )
     # Rounding leaves a constant column with a tiny variance, so constancy is tested on the values themselves.
     varies = (F.min(value) < F.max(value)) & (F.min(won) < F.max(won))
+    correlation = F.try_divide(F.covar_samp(value, won), F.stddev_samp(value) * F.stddev_samp(won))
     summary = values.groupBy("feature_no").agg(
         F.count("*").alias("n"),
         F.avg(F.when(won == 1, value)).alias("mean_in_wins"),
         F.avg(F.when(won == 0, value)).alias("mean_in_losses"),
         F.stddev_samp(value).alias("std_dev"),
-        F.when(varies, F.try_divide(F.covar_samp(value, won), F.stddev_samp(value) * F.stddev_samp(won))).alias("correlation"),
+        F.when(varies, correlation).alias("correlation"),
     )
-    listed = features.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(names))).alias("feature_no", "feature"))
+    numbered_names = F.posexplode(F.lit(list(names))).alias("feature_no", "feature")
+    listed = one_row(features.sparkSession).select(numbered_names)
     return listed.join(summary, "feature_no", "left").drop("feature_no").fillna({"n": 0})

@@ -6,22 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def at_levels(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], *aggregates: Column, total_if_empty: bool = False
-) -> DataFrame:
+def at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
     """Group by each level's columns in one shuffle, with the level's name in ``level``.
 
-    A column that a level does not group by is null. Grouping sets give no rows for empty input;
-    ``total_if_empty`` keeps the level without columns even then, provided the aggregates ignore nulls.
+    A column that a level does not group by is null.
     """
     columns = list(dict.fromkeys(name for names in levels.values() for name in names))
-    keys = (
-        F.struct(F.lit(level).alias("level"), *((F.col(name) if name in names else F.lit(None)).alias(name) for name in columns))
-        for level, names in levels.items()
-    )
-    expanded = rows.select(F.inline(F.array(*keys)), *(name for name in rows.columns if name not in columns))
-    if total_if_empty:
-        total = next(level for level, names in levels.items() if not names)
-        anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(total).alias("level"))
-        expanded = expanded.unionByName(anchor, allowMissingColumns=True)
-    return expanded.groupBy("level", *columns).agg(*aggregates)
+    grouping_ids = [int("".join("0" if name in names else "1" for name in columns), 2) for names in levels.values()]
+    level = F.map_from_arrays(F.lit(grouping_ids).cast("array<bigint>"), F.lit(list(levels)))[F.grouping_id()]
+    grouped = rows.groupingSets(list(levels.values()), *columns).agg(*aggregates, level.alias("level"))
+    return grouped.select("level", *grouped.columns[:-1])

@@ -131,14 +131,14 @@ def performance_vs_strong(
     figures, which scored every such bout as lost: it is 0 if there is any, otherwise 0.5.
     """
     bouts = matches.select("wrestler_id", "opponent_id", "match_date", "result", "result_type")
-    metrics, levels = {}, []
+    flags, metrics, levels = {}, {}, []
     for number, threshold in enumerate(thresholds):
-        name, is_strong = f"strong_{number}", f"opponent_win_rate >= {threshold}D"
-        metrics[f"{name}_matches"] = form.matches_where(name, is_strong)
-        metrics[f"{name}_rate"] = form.win_rate_where(name, is_strong)
-        levels.append(f"struct({threshold}D AS threshold, {name}_matches AS strong_matches, {name}_rate AS performance)")
+        flag = f"strong_{number}"
+        flags[flag] = F.col("opponent_win_rate") >= threshold
+        metrics |= {f"{flag}_rows": form.matches_where(flag), f"{flag}_rate": form.win_rate_where(flag)}
+        levels.append(f"struct({threshold}D AS threshold, {flag}_rows AS strong_matches, {flag}_rate AS performance)")
     return (
-        _at_cutoff(opponent_rate_asof(bouts, matches), cutoff, metrics)
+        _at_cutoff(opponent_rate_asof(bouts, matches).withColumns(flags), cutoff, metrics)
         .selectExpr("*", f"inline(array({', '.join(levels)}))")
         .drop(*metrics)
         .withColumn("literal_performance", F.when(F.col("strong_matches") > 0, 0.0).otherwise(NEUTRAL_RATE))
@@ -172,8 +172,9 @@ def wrestler_snapshot(
         "bonus_rate": form.BONUS_RATE,
         **_recent(recent_bouts),
         "strength_of_schedule": form.mean_rate("rate_at_cutoff"),
-        "performance_vs_strong": form.win_rate_where("strong", f"rate_at_bout >= {strong_rate}D"),
+        "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
     }
+    rows = rows.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate)
     return measure(rows, metrics, order, busy.owners, keep=["cutoff"])
 
 

@@ -10,12 +10,12 @@ from matside.operators.skew import find_hot_keys, rank_rows, salted_join, top_ro
 from matside.sources.scratch import checkpoint
 
 
-def record_counts() -> list[Column]:
+def _record_counts() -> list[Column]:
     """The aggregates ``matches``, ``wins`` and ``losses``."""
     return [F.count("*").alias("matches"), F.count_if(is_win()).alias("wins"), F.count_if(is_loss()).alias("losses")]
 
 
-def sums(*columns: str) -> list[Column]:
+def _sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.sum(name).alias(name) for name in columns]
 
@@ -49,7 +49,7 @@ def season_leaderboard(matches: DataFrame, top: int = 10, min_matches: int = 10)
     """The best win rates of each season and weight class; ties go to more wins, then to the lower id."""
     records = (
         matches.groupBy("season", "weight_class", "wrestler_id")
-        .agg(*record_counts(), F.count_if(is_win() & is_bonus()).alias("bonus_wins"))
+        .agg(*_record_counts(), F.count_if(is_win() & is_bonus()).alias("bonus_wins"))
         .filter(F.col("matches") >= min_matches)
         .withColumn("win_rate", F.expr("wins / matches"))
     )
@@ -61,18 +61,16 @@ def season_leaderboard(matches: DataFrame, top: int = 10, min_matches: int = 10)
 
 def team_season_standings(matches: DataFrame) -> DataFrame:
     """The schools of each season ranked by win rate, beside their rate and place in the season before."""
-    records = (
-        matches.groupBy("season", "wrestler_school")
-        .agg(
-            F.count_distinct("wrestler_id").alias("wrestlers"),
-            *record_counts(),
-            F.avg(is_win().cast("int")).alias("win_rate"),
-            F.avg(is_bonus().cast("int")).alias("bonus_rate"),
-        )
+    records = matches.groupBy("season", "wrestler_school").agg(
+        F.count_distinct("wrestler_id").alias("wrestlers"),
+        *_record_counts(),
+        F.avg(is_win().cast("int")).alias("win_rate"),
+        F.avg(is_bonus().cast("int")).alias("bonus_rate"),
     )
     standings = rank_rows(checkpoint(records), ["season"], "win_rate", "wrestler_school", "place")
     season_before = Window.partitionBy("wrestler_school").orderBy(F.col("season").cast("long")).rangeBetween(-1, -1)
-    return standings.withColumns({f"previous_{name}": F.max(name).over(season_before) for name in ("win_rate", "place")})
+    previous = {f"previous_{name}": F.max(name).over(season_before) for name in ("win_rate", "place")}
+    return standings.withColumns(previous)
 
 
 def result_trends(matches: DataFrame) -> DataFrame:
@@ -84,7 +82,8 @@ def result_trends(matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("wins"), *(F.count_if(ended_by(code)).alias(name) for name, code in endings.items()))
     )
     levels = {"season_weight": ["season", "weight_class"], "season": ["season"], "weight": ["weight_class"], "all": []}
-    return at_levels(cells, levels, *sums("wins", *endings)).selectExpr("*", "(falls + tech_falls + majors) / wins AS bonus_share")
+    trends = at_levels(cells, levels, *_sums("wins", *endings))
+    return trends.selectExpr("*", "(falls + tech_falls + majors) / wins AS bonus_share")
 
 
 def roster_turnover(rosters: DataFrame) -> DataFrame:
@@ -95,7 +94,10 @@ def roster_turnover(rosters: DataFrame) -> DataFrame:
 
     def with_neighbours(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
         by_season = Window.partitionBy(*keys).orderBy("season")
-        nearest = {f"{prefix}_before": F.lag("season").over(by_season), f"{prefix}_after": F.lead("season").over(by_season)}
+        nearest = {
+            f"{prefix}_before": F.lag("season").over(by_season),
+            f"{prefix}_after": F.lead("season").over(by_season),
+        }
         return rows.select(*keys, "season").distinct().withColumns(nearest)
 
     keys = ["wrestler_id", "season"]
@@ -119,22 +121,24 @@ def wrestler_profiles(matches: DataFrame, rivals: int = 3) -> DataFrame:
     """One nested row per wrestler: their record, one element per season, and their most-met opponents."""
     counts = ("matches", "wins", "losses")
     weights = matches.groupBy("wrestler_id", "season", "weight_class").agg(
-        *record_counts(), F.max(F.struct("seq", "wrestler", "wrestler_school")).alias("newest")
+        *_record_counts(), F.max(F.struct("seq", "wrestler", "wrestler_school")).alias("newest")
     )
     seasons = weights.groupBy("wrestler_id", "season").agg(
-        *sums(*counts),
+        *_sums(*counts),
         F.max("newest").alias("newest"),
         F.expr("min_by(weight_class, struct(-matches, weight_class)) AS weight_class"),
     )
+    season_record = F.expr("struct(season, newest.wrestler_school AS school, weight_class, wins, losses)")
     careers = seasons.groupBy("wrestler_id").agg(
         F.max_by("newest.wrestler", "season").alias("wrestler"),
-        *sums(*counts),
-        F.expr("sort_array(collect_list(struct(season, newest.wrestler_school AS school, weight_class, wins, losses))) AS seasons"),
+        *_sums(*counts),
+        F.sort_array(F.collect_list(season_record)).alias("seasons"),
     )
-    opponents = matches.groupBy("wrestler_id", "opponent_id").agg(*record_counts())
+    opponents = matches.groupBy("wrestler_id", "opponent_id").agg(*_record_counts())
+    ranked_rival = F.expr("struct(place, struct(opponent_id, matches, wins) AS rival)")
     most_met = (
         top_rows(opponents, ["wrestler_id"], [F.desc("matches"), "opponent_id"], rivals, "place")
         .groupBy("wrestler_id")
-        .agg(F.expr("sort_array(collect_list(struct(place, struct(opponent_id, matches, wins) AS rival))).rival AS rivals"))
+        .agg(F.sort_array(F.collect_list(ranked_rival))["rival"].alias("rivals"))
     )
     return careers.join(most_met, "wrestler_id")

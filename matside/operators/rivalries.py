@@ -129,8 +129,8 @@ def biggest_upsets(matches: DataFrame, top: int = 25, min_matches: int = 10) ->
     upsets = (
         bouts.selectExpr(
             "*",
-            "CAST(loser_wins AS DECIMAL(16)) * winner_matches - CAST(winner_wins AS DECIMAL(16)) * loser_matches AS gap",
-            "CAST(winner_matches AS DECIMAL(16)) * loser_matches AS denominator",
+            "loser_wins::DECIMAL(16) * winner_matches - winner_wins::DECIMAL(16) * loser_matches AS gap",
+            "winner_matches::DECIMAL(16) * loser_matches AS denominator",
         )
         .filter("gap > 0")
         .withColumn("gap_points", F.expr("int(1000 * gap DIV denominator)"))

@@ -36,7 +36,8 @@ def _rate_curves(history: DataFrame) -> DataFrame:
             f"lead(match_date) OVER ({_BY_DATE}) AS next_date",
         )
     )
-    step = "struct(match_date, all_wins / all_bouts AS rate, if(next_season = season, datediff(next_date, match_date), 1) AS days)"
+    days_in_force = "if(next_season = season, datediff(next_date, match_date), 1)"
+    step = f"struct(match_date, all_wins / all_bouts AS rate, {days_in_force} AS days)"
     daily_rates = f"flatten(transform(sort_array(collect_list({step})), step -> array_repeat(step.rate, step.days)))"
     return (
         steps.groupBy("wrestler_id", "season")

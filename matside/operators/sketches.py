@@ -29,7 +29,12 @@ def opponent_summaries(matches: DataFrame) -> DataFrame:
 
 def distinct_opponents(summaries: DataFrame) -> DataFrame:
     """Estimate distinct opponents at every level by merging :func:`opponent_summaries`, without the rows."""
-    levels = {"team_season": ["season", "wrestler_school"], "team": ["wrestler_school"], "season": ["season"], "all": []}
+    levels = {
+        "team_season": ["season", "wrestler_school"],
+        "team": ["wrestler_school"],
+        "season": ["season"],
+        "all": [],
+    }
     estimate = F.hll_sketch_estimate(F.hll_union_agg("opponents"))
     return at_levels(summaries, levels, F.sum("matches").alias("matches"), estimate.alias("distinct_opponents"))
 
@@ -61,11 +66,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     """
     reportable = math.ceil(2 / share)
     counters = math.ceil(_COUNTERS_PER_VALUE / share)
-    partial = rows.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_SPLITS_PER_MERGE}")).groupBy("merge_group").agg(
+    grouped = rows.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_SPLITS_PER_MERGE}"))
+    partial = grouped.groupBy("merge_group").agg(
         F.count("*").alias("total_rows"),
         *(F.expr(f"approx_top_k_accumulate(string({name}), {counters}) AS {name}") for name in columns),
     )
-    tops = (f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {reportable})" for name in columns)
+    tops = (
+        f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {reportable})" for name in columns
+    )
     return (
         partial.groupBy(F.lit(True))
         .agg(F.sum("total_rows").alias("total_rows"), F.expr(f"map({', '.join(tops)}) AS tops"))

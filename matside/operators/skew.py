@@ -45,7 +45,7 @@ class HotKeys:
         return HotKeys(self.columns, {key: max(self.pieces.get(key, 1), other.pieces.get(key, 1)) for key in either})
 
     def on(self, *columns: str) -> "HotKeys":
-        """The same values, looked for in other columns of the same types."""
+        """The same values, looked for in other columns of the same types, or in a struct of them."""
         return HotKeys(columns, self.pieces)
 
     def holds_row(self) -> Column:
@@ -144,7 +144,8 @@ def index_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "sorted",
     )
-    parts = {part: (size, first) for part, size, first in placed.groupBy("_part").agg(F.count("*"), F.min(name)).collect()}
+    counted = placed.groupBy("_part").agg(F.count("*"), F.min(name))
+    parts = {part: (size, first) for part, size, first in counted.collect()}
     sizes, firsts = zip(*(parts.get(part, (0, 0)) for part in range(max(parts, default=0) + 1)))
     shifts = ", ".join(f"{before - first}L" for before, first in zip(accumulate(sizes, initial=0), firsts))
     return placed.withColumn(name, F.col(name) + F.get(F.expr(f"array({shifts})"), "_part")).drop("_part")
@@ -153,7 +154,7 @@ def index_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, *, start: int = 1, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Number each key's rows from ``start``, as a bigint. Keys are not null, and ``order`` has no ties.
+    """Number each key's rows from ``start``, as a bigint. ``order`` must have no ties.
 
     Ordinary keys go through a window. Hot keys are range-sorted over many tasks instead.
     """
@@ -163,9 +164,10 @@ def number_rows(
         return rows.withColumn(name, number)
     indexed = index_rows(rows.filter(hot.holds_row()), [*keys, *order], name)
     # One row per hot key, so at most MAX_HOT_KEYS rows are broadcast.
-    firsts = F.broadcast(indexed.groupBy(*keys).agg(F.min(name).alias("_first")))
-    split = indexed.join(firsts, list(keys)).withColumn(name, F.col(name) - F.col("_first") + start)
-    return rows.filter(~hot.holds_row()).withColumn(name, number).unionByName(split.drop("_first"))
+    firsts = F.broadcast(indexed.groupBy(F.struct(*keys).alias("_key")).agg(F.min(name).alias("_first")))
+    split = indexed.join(firsts, F.struct(*keys) == F.col("_key"))
+    split = split.withColumn(name, F.expr(f"{name} - _first + {start}"))
+    return rows.filter(~hot.holds_row()).withColumn(name, number).unionByName(split.drop("_key", "_first"))
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], score: str, tie_key: str, name: str) -> DataFrame:

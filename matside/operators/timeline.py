@@ -23,8 +23,11 @@ from matside.sources.scratch import materialize
 # Rows of one day are in page order, unless a caller names other columns.
 SEQ_ORDER = ("seq",)
 
+# The 0-or-1 columns that metrics read.
 FLAGS = ("bout", "win", "loss", "bonus")
 
+_STRICTLY_BEFORE = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 class BusyIds(NamedTuple):
     """The ids that are hot as the owner of rows, as the opponent named in them, and as a pair."""
@@ -97,27 +100,32 @@ def _add_by_window(rows: DataFrame, metrics: Metrics, order: Sequence[str]) -> D
         "*", f"if(bout = 1, coalesce({rows_so_far}, 0), 0) AS history_no"
     )
     for keys, scoped in _by_scope(metrics):
-        earlier_days = f"PARTITION BY {', '.join(keys)} ORDER BY _day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier_days = f"PARTITION BY {', '.join(keys)} ORDER BY _day RANGE {_STRICTLY_BEFORE}"
         totals = [f"{total.sql} OVER ({earlier_days}) AS {name}" for name, total in totals_of(scoped).items()]
         rows = rows.selectExpr("*", *totals).selectExpr(*rows.columns, *formulas_of(scoped))
     return rows.drop("_day", "history_no")
 
 
+def _timeline(numbered: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
+    """The metrics going into each day of each key. ``_day`` is a struct, in which null keys can be joined."""
+    day = [*keys, "match_date"]
+    earlier_days = f"PARTITION BY {', '.join(keys)} ORDER BY match_date ROWS {_STRICTLY_BEFORE}"
+    totals = [f"{total.merge}({name}) OVER ({earlier_days}) AS {name}" for name, total in totals_of(metrics).items()]
+    running = _merge_totals(numbered, day, metrics).selectExpr(*day, *totals)
+    return running.selectExpr(f"struct({', '.join(day)}) AS _day", *formulas_of(metrics))
+
+
 def _add_by_day(rows: DataFrame, metrics: Metrics, order: Sequence[str]) -> DataFrame:
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "hot-wrestlers")
-    scopes = list(_by_scope(metrics))
-    hot_days = find_hot_keys_of(rows, *([*keys, "match_date"] for keys, _ in scopes))
-    numbered = rows
+    numbered = rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "hot-wrestlers")
     if order:
         questions = rows.filter("bout = 0").withColumn("history_no", F.lit(0))
         numbered = number_history(rows.filter("bout = 1"), order).unionByName(questions)
+    scopes = list(_by_scope(metrics))
+    hot_days = find_hot_keys_of(rows, *([*keys, "match_date"] for keys, _ in scopes))
     for (keys, scoped), hot in zip(scopes, hot_days):
-        day = [*keys, "match_date"]
-        earlier_days = f"PARTITION BY {', '.join(keys)} ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        totals = [f"{total.merge}({name}) OVER ({earlier_days}) AS {name}" for name, total in totals_of(scoped).items()]
-        timeline = _merge_totals(numbered, day, scoped).selectExpr(*day, *totals).selectExpr(*day, *formulas_of(scoped))
-        rows = salted_join(rows, timeline, day, "left", spread_by=["_row"], hot=hot)
-    return rows.drop("_row")
+        rows, timeline = rows.withColumn("_day", F.struct(*hot.columns)), _timeline(numbered, keys, scoped)
+        rows = salted_join(rows, timeline, ["_day"], "left", spread_by=["_row"], hot=hot.on("_day"))
+    return rows.drop("_row", "_day")
 
 
 def add_metrics(rows: DataFrame, metrics: Metrics, order: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -147,7 +155,10 @@ def metrics_asof(
     Requests are slotted in among that wrestler's flagged ``history`` rows, so none is ever paired with each
     earlier row. ``hot`` should cover the ids that are hot in either table.
     """
-    questions = as_question(requests.selectExpr(f"{who} AS wrestler_id", f"{when} AS match_date", "struct(*) AS _request"))
-    rows = history.unionByName(questions, allowMissingColumns=True)
+    questions = requests.selectExpr(f"{who} AS wrestler_id", f"{when} AS match_date", "struct(*) AS _request")
+    read = sorted({name for metric in metrics.values() for name in metric.reads})
+    rows = history.select("wrestler_id", "match_date", *order, *FLAGS, *read).unionByName(
+        as_question(questions), allowMissingColumns=True
+    )
     answered = add_metrics(rows, metrics, order, find_hot_keys(rows, "wrestler_id") if hot is None else hot)
     return answered.filter("_request IS NOT NULL").select("_request.*", *metrics)

@@ -31,7 +31,7 @@ def import_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def validate_matches(raw: DataFrame, output: str) -> DataFrame:
-    """Split scraped rows into ``output/sound`` and ``output/quarantine``, and count each rule in ``output/rule_counts``.
+    """Split scraped rows into ``output/sound`` and ``output/quarantine``, with totals in ``output/rule_counts``.
 
     Returns one row per quarantined row and rule that it breaks.
     """

@@ -52,7 +52,8 @@ def bonus_outcome_model(raw: DataFrame, output: str, last_training_season: int =
     """Like :func:`outcome_model`, for wins and losses with and without bonus points. Also writes ``confusion``."""
     training, held_out = _split(raw, last_training_season)
     model = _saved(outcome.fit(training, "outcome_no", len(outcome.OUTCOMES)), output)
-    scored = materialize(outcome.with_chances(model, held_out).select("seq", "season", "outcome_no", "chances"), "chances")
+    scored = outcome.with_chances(model, held_out).select("seq", "season", "outcome_no", "chances")
+    scored = materialize(scored, "chances")
 
     names = F.lit(list(outcome.OUTCOMES))
     actual = F.get(names, "outcome_no").alias("outcome")
@@ -112,7 +113,9 @@ def outcome_backtest(raw: DataFrame, output: str, first_season: int = 2022, last
     return _season_counts(examples).join(outcome.evaluate(predictions, ["season"]), "season")
 
 
-def outcome_feature_importance(raw: DataFrame, output: str, last_training_season: int = LAST_TRAINING_SEASON) -> DataFrame:
+def outcome_feature_importance(
+    raw: DataFrame, output: str, last_training_season: int = LAST_TRAINING_SEASON
+) -> DataFrame:
     """Explain the outcome model on the held-out seasons. Writes ``by_bout`` and ``overall``.
 
     Rows of level ``bout`` give each input's ``value``, its ``contribution`` to that bout's log-odds and the size
@@ -120,10 +123,13 @@ def outcome_feature_importance(raw: DataFrame, output: str, last_training_season
     """
     training, held_out = _split(raw, last_training_season)
     by_bout = write_table(outcome.contributions(outcome.fit(training), training, held_out), f"{output}/by_bout")
-    means = by_bout.groupBy("feature").agg(*(F.avg(name).alias(name) for name in ("value", "contribution", "importance")))
+    figures = ("value", "contribution", "importance")
+    means = by_bout.groupBy("feature").agg(*(F.avg(name).alias(name) for name in figures))
     ranked = top_rows(means, [], [F.desc("importance"), "feature"], len(outcome.MODEL_INPUTS), "place")
     overall = write_table(ranked, f"{output}/overall")
-    return by_bout.selectExpr("'bout' AS level", "*").unionByName(overall.selectExpr("'overall' AS level", "*"), allowMissingColumns=True)
+    return by_bout.selectExpr("'bout' AS level", "*").unionByName(
+        overall.selectExpr("'overall' AS level", "*"), allowMissingColumns=True
+    )
 
 
 def train_pairing_model(raw: DataFrame, output: str, cutoff: date) -> None:

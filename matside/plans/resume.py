@@ -14,7 +14,7 @@ from matside.schemas import MATCH
 from matside.session import run_together
 from matside.sources import files
 from matside.sources.csv_export import read_export, write_full_csv
-from matside.sources.tables import no_rows, write_table
+from matside.sources.tables import no_rows, one_row, write_table
 
 
 class SeasonalBuild:
@@ -33,7 +33,8 @@ class SeasonalBuild:
         if self._finished("full"):
             return
         run = files.count_files(self.spark, f"{self.output}/runs", ".json") + 1
-        files.write_record(self.spark, f"{self.output}/runs/{run}.json", {"application": self.spark.sparkContext.applicationId})
+        started = {"application": self.spark.sparkContext.applicationId}
+        files.write_record(self.spark, f"{self.output}/runs/{run}.json", started)
 
         if not self._finished("matches"):
             folder = self.new_folder("matches")
@@ -51,7 +52,8 @@ class SeasonalBuild:
     def staged_matches(self) -> DataFrame:
         """The match rows that this build publishes."""
         record = self._finished("matches")
-        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(f"{self.output}/{record['folder']}")
+        schema = StructType.fromJson(record["schema"])
+        return self.spark.read.schema(schema).parquet(f"{self.output}/{record['folder']}")
 
     def new_folder(self, step: str) -> str:
         """A folder, relative to ``output``, for one attempt at a step."""
@@ -66,9 +68,8 @@ class SeasonalBuild:
         """Per season, the counts of what is published and the run that finished it, null if none has."""
         steps = {season: f"season-{season}" for season in range(first_season, last_season + 1)}
         runs = [(self._finished(step) or {}).get("run") for step in steps.values()]
-        ledger = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.map_from_arrays(F.lit(list(steps)), F.lit(runs).cast("array<int>"))).alias("season", "finished_in_run")
-        )
+        run_by_season = F.map_from_arrays(F.lit(list(steps)), F.lit(runs).cast("array<int>"))
+        ledger = one_row(self.spark).select(F.explode(run_by_season).alias("season", "finished_in_run"))
         counts = (
             self.published(*steps.values())
             .groupBy("season")
@@ -78,7 +79,8 @@ class SeasonalBuild:
                 F.count_distinct("wrestler_id").alias("wrestlers"),
             )
         )
-        return ledger.join(counts, "season", "left").fillna(0, counts.columns).select(*counts.columns, "finished_in_run")
+        report = ledger.join(counts, "season", "left").fillna(0, counts.columns)
+        return report.select(*counts.columns, "finished_in_run")
 
     def _publish(self, step: str, rows: DataFrame, run: int) -> None:
         if not self._finished(step):

@@ -10,7 +10,7 @@ BONUS = "coalesce(result_type IN ('FALL', 'TF5', 'MD'), false)::INT"
 
 MATCH_DATE = """
 CASE WHEN season BETWEEN 1000 AND 9999 AND regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}')
-     THEN try_strptime(printf('%04d/%s', season - (try_cast(split_part(date_text, '/', 1) AS INT) >= 8)::INT, date_text),
+     THEN try_strptime(printf('%04d/', season - (try_cast(split(date_text, '/')[1] AS INT) >= 8)::INT) || date_text,
                        '%Y/%m/%d')::DATE END"""
 
 PROJECT_MATCHES = f"SELECT * EXCLUDE (date_text), {MATCH_DATE} AS match_date FROM raw_matches"
@@ -36,7 +36,7 @@ SELECT seq, 'incomplete' AS rule, wrestler_id, season FROM raw_matches WHERE NOT
 UNION ALL SELECT seq, 'bad_date', wrestler_id, season FROM raw_matches WHERE {MATCH_DATE} IS NULL
 UNION ALL SELECT seq, 'season_out_of_range', wrestler_id, season FROM raw_matches WHERE season NOT BETWEEN 2014 AND 2026
 UNION ALL SELECT seq, 'self_bout', wrestler_id, season FROM raw_matches WHERE wrestler_id = opponent_id
-UNION ALL SELECT seq, 'repeat', wrestler_id, season FROM raw_matches WHERE seq NOT IN (SELECT seq FROM ({DEDUP_MATCHES}))"""
+UNION ALL SELECT seq, 'repeat', wrestler_id, season FROM raw_matches ANTI JOIN ({DEDUP_MATCHES}) USING (seq)"""
 
 COUNT_DUPLICATE_ROWS = f"""
 SELECT count(*) AS total_rows, count(*) FILTER (copies > 1) AS duplicate_rows,

@@ -104,7 +104,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match dataset of every active team and season, which is also published as CSV."""
-    return build.build_all_matches(_pages(spark, data_dir), read_coverage(spark, data_dir), scratch_path(spark, "build"))
+    output = scratch_path(spark, "build")
+    return build.build_all_matches(_pages(spark, data_dir), read_coverage(spark, data_dir), output)
 
 
 def build_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ FEATURE_HEAD_TO_HEAD = f"{_ROW}, opponent_id, h2h_matches, h2h_win_rate, h2h_las
 
 PAIRING_FEATURES = f"""
 WITH bouts AS (SELECT *, seq AS turn FROM ({PROJECT_MATCHES})),
-asked AS (SELECT *, pairing_id AS id, bout_date AS match_date, year(bout_date + INTERVAL 5 MONTH) AS season FROM pairings),
+asked AS (
+  SELECT *, pairing_id AS id, bout_date AS match_date, year(bout_date + INTERVAL 5 MONTH) AS season FROM pairings),
 {_FEATURES}
 SELECT pairing_id, bout_date, wrestler_id, opponent_id, {_NAMES} FROM features"""
 

@@ -9,11 +9,13 @@ WRESTLER_DIRECTORY = f"""
 SELECT *, if(wrestler IS NULL, 0, count(*) OVER (PARTITION BY wrestler) - 1) AS namesakes
 FROM (SELECT wrestler_id, last(wrestler ORDER BY season, seq) FILTER (wrestler <> '') AS wrestler,
              last(wrestler_school ORDER BY season, seq) AS wrestler_school, count(*) AS matches,
-             count(DISTINCT season) AS seasons, min(match_date) AS first_match_date, max(match_date) AS latest_match_date
+             count(DISTINCT season) AS seasons,
+             min(match_date) AS first_match_date, max(match_date) AS latest_match_date
       FROM ({PROJECT_MATCHES}) GROUP BY 1)"""
 
 SEASON_LEADERBOARD = f"""
-SELECT *, row_number() OVER (PARTITION BY season, weight_class ORDER BY win_rate DESC, wins DESC, wrestler_id)::INT AS place
+SELECT *, row_number() OVER (PARTITION BY season, weight_class
+                             ORDER BY win_rate DESC, wins DESC, wrestler_id)::INT AS place
 FROM (SELECT season, weight_class, wrestler_id, count(*) AS matches, sum(won)::BIGINT AS wins,
              sum(won * bonus)::BIGINT AS bonus_wins, sum(won) / count(*) AS win_rate
       FROM ({_CLEAN}) GROUP BY 1, 2, 3 HAVING count(*) >= 10)
@@ -30,7 +32,8 @@ FROM standings s LEFT JOIN standings p ON p.wrestler_school = s.wrestler_school
 
 RESULT_TRENDS = f"""
 SELECT ['season_weight', 'season', 'weight', 'all'][grouping(season, weight_class) + 1] AS level, season, weight_class,
-       count(*) AS wins, count(*) FILTER (result_type = 'FALL') AS falls, count(*) FILTER (result_type = 'TF5') AS tech_falls,
+       count(*) AS wins, count(*) FILTER (result_type = 'FALL') AS falls,
+       count(*) FILTER (result_type = 'TF5') AS tech_falls,
        count(*) FILTER (result_type = 'MD') AS majors, avg(bonus) AS bonus_share
 FROM ({_CLEAN}) WHERE won = 1 GROUP BY CUBE (season, weight_class) HAVING count(*) > 0"""
 

@@ -47,7 +47,7 @@ def stream_wrestler_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's results per week, after corrections."""
-    return tallies.weekly_table(spark, _replayed(spark, data_dir, "match_feed", tallies.tally_weeks)).read()
+    return tallies.weekly_results(spark, _replayed(spark, data_dir, "match_feed", tallies.tally_weeks))
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

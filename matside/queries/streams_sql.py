@@ -22,7 +22,8 @@ SELECT wrestler_id, count(*) AS matches, max(match_date) AS last_match_date, avg
        avg({WON}) FILTER (ago <= 5) AS recent_win_rate,
        coalesce(min(ago) FILTER ({WON} = 0) - 1, count(*)) AS win_streak,
        coalesce(min(ago) FILTER ({LOST} = 0) - 1, count(*)) AS loss_streak
-FROM (SELECT *, row_number() OVER (PARTITION BY wrestler_id ORDER BY match_date DESC, seq DESC NULLS FIRST, feed_id DESC) AS ago
+FROM (SELECT *, row_number() OVER (PARTITION BY wrestler_id
+                                   ORDER BY match_date DESC, seq DESC NULLS FIRST, feed_id DESC) AS ago
       FROM (SELECT *, {MATCH_DATE} AS match_date FROM ({UPSERT_MATCH_FEED})) WHERE match_date IS NOT NULL)
 GROUP BY 1"""
 
@@ -38,7 +39,8 @@ FROM ({_MESSAGES}) GROUP BY 1, 2"""
 
 STREAM_MIRROR_PAIRS = f"""
 WITH messages AS ({_MESSAGES})
-SELECT l.feed_id AS low_feed_id, h.feed_id AS high_feed_id, l.match_date, l.wrestler_id AS low_id, h.wrestler_id AS high_id,
+SELECT l.feed_id AS low_feed_id, h.feed_id AS high_feed_id, l.match_date,
+       l.wrestler_id AS low_id, h.wrestler_id AS high_id,
        coalesce(l.result = 'W' AND h.result = 'L' OR l.result = 'L' AND h.result = 'W'
                 OR l.result = h.result AND l.result NOT IN ('W', 'L', ''), false) AS results_agree
 FROM messages l

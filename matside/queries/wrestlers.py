@@ -104,7 +104,11 @@ def performance_vs_strong(spark: SparkSession, data_dir: str, cutoff: date = CUT
     """Every wrestler's win rate before the cutoff against strong and against elite opponents."""
     measured = metrics.performance_vs_strong(project_matches(spark, data_dir), cutoff, (STRONG_RATE, ELITE_RATE))
     return measured.selectExpr(
-        "wrestler_id", "int(round(100 * threshold)) AS threshold_pct", "strong_matches", "performance", "literal_performance"
+        "wrestler_id",
+        "int(round(100 * threshold)) AS threshold_pct",
+        "strong_matches",
+        "performance",
+        "literal_performance",
     )
 
 

@@ -122,7 +122,8 @@ SELECT wrestler_id, cutoff, count(won) AS history_matches, {_STREAKS}, coalesce(
 FROM cutoffs LEFT JOIN history USING (wrestler_id, cutoff) GROUP BY 1, 2"""
 
 DECIDED_BOUTS = f"""
-SELECT match_date, if(won = 1, wrestler_id, opponent_id) AS winner_id, if(won = 1, opponent_id, wrestler_id) AS loser_id,
+SELECT match_date, if(won = 1, wrestler_id, opponent_id) AS winner_id,
+       if(won = 1, opponent_id, wrestler_id) AS loser_id,
        season, first(result_type ORDER BY seq) AS result_type, count(*) AS reports, min(seq) AS first_seq,
        count(DISTINCT wrestler_id) = 2 AS both_sides
 FROM ({DATED}) WHERE won + lost = 1 AND wrestler_id <> opponent_id GROUP BY 1, 2, 3, 4"""
@@ -134,7 +135,8 @@ FROM ({DATED}) GROUP BY 1, 2"""
 
 COMMON_OPPONENTS = f"""
 WITH m AS ({DATED}), asked AS (FROM pairings WHERE bout_date IS NOT NULL AND opponent_id IS NOT NULL),
-sides AS (SELECT *, 'wrestler' AS side, wrestler_id AS id FROM asked UNION ALL SELECT *, 'opponent', opponent_id FROM asked),
+sides AS (
+  SELECT *, 'wrestler' AS side, wrestler_id AS id FROM asked UNION ALL SELECT *, 'opponent', opponent_id FROM asked),
 met AS (
   SELECT pairing_id, side, m.opponent_id AS common_id, count(*) AS matches, sum(won) AS wins
   FROM sides s JOIN m ON m.wrestler_id = s.id AND m.match_date < s.bout_date

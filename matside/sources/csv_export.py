@@ -61,7 +61,8 @@ def write_season_csv(matches: DataFrame, path: str, order: Sequence[str] = ("seq
     A large season is range-split over several files, which keep each wrestler's rows in ``order``.
     """
     if season is None:
-        _write(matches.withColumn("year", F.col("season")).orderBy("year", "wrestler_id", *_nulls_last(order)), path, "year")
+        rows = matches.withColumn("year", F.col("season"))
+        _write(rows.orderBy("year", "wrestler_id", *_nulls_last(order)), path, "year")
     else:
         write_full_csv(matches.filter(F.col("season") == season), season_folder(path, season), order)
 
@@ -86,6 +87,7 @@ def read_export(spark: SparkSession, *paths: str) -> DataFrame:
 def read_export_in_order(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> DataFrame:
     """Read an export, numbering each key's rows from 0 by file name and then by place in the file."""
     # The length comes first so that part 100000 follows part 99999.
-    place = "struct(length(_metadata.file_name) AS width, _metadata.file_name AS file, monotonically_increasing_id() AS line)"
+    file = "_metadata.file_name"
+    place = f"struct(length({file}) AS width, {file} AS file, monotonically_increasing_id() AS line)"
     rows = materialize(read_export(spark, path).selectExpr("*", f"{place} AS _place"), "export")
     return number_rows(rows, keys, ["_place.width", "_place.file", "_place.line"], name, start=0).drop("_place")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from matside.functions.dates import parse_season
 from matside.functions.links import parse_id
-from matside.operators.skew import find_hot_keys, number_rows, salted_join
+from matside.operators.skew import find_hot_keys, index_rows, number_rows, salted_join
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS
 from matside.sources import files
 from matside.sources.csv_export import CSV_DIALECT
@@ -24,7 +24,12 @@ FILE_ORDER = ("file_path", "record_no")
 
 # Every field is read as text and typed afterwards, since Spark's own parsing would accept "+12" as an id.
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*MATCH_COLUMNS, "misshapen"))
-_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "recursiveFileLookup": True, "columnNameOfCorruptRecord": "misshapen"}
+_READ_OPTIONS = {
+    **CSV_DIALECT,
+    "multiLine": True,
+    "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": "misshapen",
+}
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
@@ -34,7 +39,7 @@ _NAME_LENGTH = 200
 
 
 class CsvImport(NamedTuple):
-    """Accepted records with ``file_path`` and ``record_no``, and rejects with ``file_path``, ``reason`` and ``record``."""
+    """Accepted records by ``file_path`` and ``record_no``, and rejects with ``file_path``, ``reason``, ``record``."""
 
     matches: DataFrame
     rejects: DataFrame
@@ -142,3 +147,8 @@ def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     listed = listing.select(_relative_path(spark, folder).alias("file_path"))
     return check_records(scan_records(spark, spark.read, folder), listed)
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """Accepted records as scraped rows: ``seq`` numbers them by file path and then by place in the file."""
+    return index_rows(records, FILE_ORDER, "seq").select("seq", *MATCH_COLUMNS)

@@ -7,39 +7,40 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a path, and the path as that file system's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
     """The number of files in a folder whose names end in ``suffix``; 0 if the folder is missing."""
-    file_system, pattern = _locate(spark, f"{folder}/*{suffix}")
+    file_system, pattern = locate(spark, f"{folder}/*{suffix}")
     return len(file_system.globStatus(pattern) or ())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     if not file_system.rename(origin, destination):
@@ -48,7 +49,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a JSON record written by :func:`write_record`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -59,7 +60,7 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(record).encode())

@@ -2,20 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matside.sources import files
 from matside.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="matside-"))
     return context.getCheckpointDir()
@@ -28,10 +34,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into Parquet, for several readers that each want their own columns and rows."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    _tables_in_scope.get([]).append(path)
+    return write_table(rows, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once and cut their lineage with a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, delete the tables that :func:`materialize` made inside it, and nothing else.
+
+    Put it around work that stores its own results, such as a job or a micro-batch.
+    """
+    made_here: list[str] = []
+    token = _tables_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in made_here:
+            file_system, location = files.locate(spark, table)
+            file_system.delete(location, True)

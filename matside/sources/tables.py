@@ -24,6 +24,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Spread rows that come from fewer file splits than there are cores, ahead of costly work on each.
 

@@ -29,11 +29,11 @@ TEAM_ACTIVITY = (
 )
 
 
-def default_former_teams(spark: SparkSession) -> DataFrame:
+def former_teams(spark: SparkSession) -> DataFrame:
     """``FORMER_TEAMS`` as a ``former_teams`` table."""
     return spark.createDataFrame(FORMER_TEAMS, INPUT_TABLES["former_teams"])
 
 
-def default_team_activity(spark: SparkSession) -> DataFrame:
+def team_activity(spark: SparkSession) -> DataFrame:
     """``TEAM_ACTIVITY`` as a ``team_activity`` table."""
     return spark.createDataFrame(TEAM_ACTIVITY, INPUT_TABLES["team_activity"])

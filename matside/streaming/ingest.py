@@ -16,7 +16,7 @@ from matside.sources.keyed_table import KeyedTable
 from matside.sources.pages import parse_pages, scan_pages
 from matside.sources.scratch import materialize
 from matside.sources.tables import no_rows, use_all_cores
-from matside.streaming.runner import append_batch, read_appended
+from matside.streaming.runner import append_batch, for_each_batch, read_appended
 
 
 def ingest_matches(feed: DataFrame, output: str) -> DataStreamWriter:
@@ -34,14 +34,10 @@ def ingest_matches(feed: DataFrame, output: str) -> DataStreamWriter:
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            append_batch(batch.filter("reason IS NULL").drop("reason"), f"{output}/matches", batch_id)
-            append_batch(batch.filter("reason IS NOT NULL"), f"{output}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        append_batch(batch.filter("reason IS NULL").drop("reason"), f"{output}/matches", batch_id)
+        append_batch(batch.filter("reason IS NOT NULL"), f"{output}/quarantine", batch_id)
 
-    return new_rows.writeStream.foreachBatch(store)
+    return for_each_batch(new_rows, store)
 
 
 def ingested_matches(spark: SparkSession, output: str) -> DataFrame:
@@ -66,12 +62,13 @@ def extract_bouts(captures: DataFrame, output: str) -> DataStreamWriter:
     def store(batch: DataFrame, _: int) -> None:
         table = _bout_table(batch.sparkSession, output)
         stored = table.read().filter("position IS NULL").selectExpr("url", "struct(fetched_at, capture_id) AS stored")
-        newer = newest_captures(batch).join(stored, "url", "left").filter("stored IS NULL OR stored < struct(fetched_at, capture_id)")
+        newest = newest_captures(batch).join(stored, "url", "left")
+        newer = newest.filter("stored IS NULL OR stored < struct(fetched_at, capture_id)")
         newer = materialize(newer.drop("stored"), "newer-captures")
         table.upsert(_bouts_of(use_all_cores(newer, "url")))
 
     profiles = scan_pages(captures).filter("kind = 'profile'").select(*captures.columns)
-    return profiles.writeStream.foreachBatch(store)
+    return for_each_batch(profiles, store)
 
 
 def extracted_bouts(spark: SparkSession, output: str) -> DataFrame:
@@ -93,7 +90,7 @@ def load_result_files(records: DataFrame, output: str) -> DataStreamWriter:
             lambda: append_batch(loaded.rejects, f"{output}/quarantine", batch_id),
         )
 
-    return records.writeStream.foreachBatch(store)
+    return for_each_batch(records, store)
 
 
 def loaded_season_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -10,11 +10,13 @@ from matside.operators.merge import is_good_capture
 from matside.operators.prepare import dated, match_date, project_matches
 from matside.operators.skew import salted_join
 from matside.sources.keyed_table import KeyedTable
-from matside.streaming.runner import append_batch, read_appended
+from matside.streaming.runner import append_batch, for_each_batch, read_appended
 
 HTTP_SIGNED_OUT = 401
 
-_PAIRS = "low_feed_id bigint, high_feed_id bigint, match_date date, low_id bigint, high_id bigint, results_agree boolean"
+_PAIRS = (
+    "low_feed_id bigint, high_feed_id bigint, match_date date, low_id bigint, high_id bigint, results_agree boolean"
+)
 _ALERTS = (
     "feed_id bigint, match_date date, wrestler_id bigint, opponent_id bigint,"
     " opponent_matches bigint, opponent_win_rate double, is_major boolean"
@@ -118,7 +120,11 @@ def mirror_pairs(spark: SparkSession, output: str) -> DataFrame:
 def _strong_spells(matches: DataFrame) -> DataFrame:
     """Each strong record, which holds after ``since`` and up to ``until``, the wrestler's next match day if any."""
     by_date = Window.partitionBy("wrestler_id").orderBy("match_date")
-    days = dated(matches).groupBy("wrestler_id", "match_date").agg(F.count("*").alias("bouts"), F.count_if(is_win()).alias("wins"))
+    days = (
+        dated(matches)
+        .groupBy("wrestler_id", "match_date")
+        .agg(F.count("*").alias("bouts"), F.count_if(is_win()).alias("wins"))
+    )
     bouts = F.sum("bouts").over(by_date)
     return days.select(
         F.col("wrestler_id").alias("opponent_id"),
@@ -140,19 +146,15 @@ def alert_strong_wins(feed: DataFrame, output: str, raw: DataFrame) -> DataStrea
     records = spells.read()
 
     def alert(wins: DataFrame, batch_id: int) -> None:
-        wins.persist()
-        try:
-            alerts = (
-                salted_join(wins, records, ["opponent_id"], spread_by=["feed_id"])
-                .filter("since < match_date AND (until IS NULL OR match_date <= until)")
-                .withColumn("is_major", F.col("opponent_win_rate") >= ELITE_RATE)
-            )
-            append_batch(alerts.select(*StructType.fromDDL(_ALERTS).names), f"{output}/alerts", batch_id)
-        finally:
-            wins.unpersist()
+        alerts = (
+            salted_join(wins, records, ["opponent_id"], spread_by=["feed_id"])
+            .filter("since < match_date AND (until IS NULL OR match_date <= until)")
+            .withColumn("is_major", F.col("opponent_win_rate") >= ELITE_RATE)
+        )
+        append_batch(alerts.select(*StructType.fromDDL(_ALERTS).names), f"{output}/alerts", batch_id)
 
     wins = dated(project_matches(feed)).filter(is_win()).select("feed_id", "match_date", "wrestler_id", "opponent_id")
-    return wins.dropDuplicates(["feed_id"]).writeStream.foreachBatch(alert)
+    return for_each_batch(wins.dropDuplicates(["feed_id"]), alert)
 
 
 def strong_win_alerts(spark: SparkSession, output: str) -> DataFrame:

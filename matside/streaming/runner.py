@@ -13,11 +13,14 @@ from pyspark.sql.types import StructType
 
 from matside.session import partitions_for, session_settings
 from matside.sources import files
+from matside.sources.scratch import scratch_scope
 from matside.sources.tables import no_rows, write_table
 
 # State that is never evicted belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -28,8 +31,9 @@ Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def start(job: Job, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Start a job, with its checkpoint in ``output``. It runs at intervals such as ``1 minute``, or else
-    handles what has arrived and stops.
+    """Start a job, with its checkpoint in ``output``.
+
+    It runs at intervals such as ``1 minute``, or else handles what has arrived and stops.
     """
     writer = job(stream, output).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -37,6 +41,24 @@ def start(job: Job, stream: DataFrame, output: str, every: str | None = None) ->
         return writer.start()
 
 
+def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land below a folder, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each micro-batch to a function that reads it more than once, and clean up after it."""
+
+    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        try:
+            with scratch_scope(batch.sparkSession):
+                handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.foreachBatch(handle_and_clean_up)
+
+
 def append_batch(rows: DataFrame, table: str, batch_id: int, *partition_by: str) -> None:
     """Add a micro-batch to a table. Each has a folder of its own, so a batch that is retried is not doubled."""
     write_table(rows, f"{table}/batch_id={batch_id}", partition_by)
@@ -76,6 +98,5 @@ def replay(job: Job, log: DataFrame, output: str, deliveries: int = DELIVERIES)
     delivery, rows = delivery_number(numbered, F.col("arrival"), deliveries)
     write_table(numbered.select(*log.columns, delivery.alias("delivery")), f"{output}/staged", ["delivery"])
     files.make_folder(spark, f"{output}/inbox")
-    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet(f"{output}/inbox")
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}):
-        deliver(job, stream, output, deliveries)
+        deliver(job, watch_folder(spark, f"{output}/inbox", log.schema), output, deliveries)

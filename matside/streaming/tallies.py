@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matside.functions.results import is_bonus, is_win
+from matside.functions.results import is_bonus, is_loss, is_win
 from matside.operators.merge import BOUT_KEY, MERGED_ORDER
 from matside.operators.metrics import current_form
 from matside.operators.prepare import dated, project_matches
-from matside.operators.reports import record_counts, sums
 from matside.operators.skew import find_hot_keys, salted_join
 from matside.plans.refresh import MatchArchive
 from matside.sources.keyed_table import KeyedTable
-from matside.sources.scratch import checkpoint
+from matside.streaming.runner import for_each_batch
 
 _WEEK = ["week_start", "wrestler_school"]
 _WEEKLY_COUNTS = ("matches", "wins", "losses", "bonus_wins")
@@ -45,35 +44,41 @@ def track_form(feed: DataFrame, output: str, raw: DataFrame | None = None) -> Da
             careers = salted_join(rows, changed, ["wrestler_id"], "left_semi", spread_by=MERGED_ORDER, hot=hot)
             form.upsert(current_form(project_matches(careers), MERGED_ORDER, hot), source_version=version)
 
-    return feed.writeStream.foreachBatch(update)
+    return for_each_batch(feed, update)
 
 
-def weekly_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`tally_weeks` keeps."""
+def _weekly_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/weeks", _WEEK)
 
 
-def _weekly_results(rows: DataFrame) -> DataFrame:
+def _weekly_changes(rows: DataFrame) -> DataFrame:
+    """What some rows add to each week's counts, or take from them where their ``sign`` is -1."""
+    counted = (F.lit(True), is_win(), is_loss(), is_win() & is_bonus())
+    changes = (F.sum(F.col("sign") * test.cast("int")).alias(name) for name, test in zip(_WEEKLY_COUNTS, counted))
     weeks = dated(project_matches(rows)).withColumn("week_start", F.trunc("match_date", "week"))
-    return weeks.groupBy(*_WEEK).agg(*record_counts(), F.count_if(is_win() & is_bonus()).alias("bonus_wins"))
+    return weeks.groupBy(*_WEEK).agg(*changes)
 
 
 def tally_weeks(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep each school's results per week of the bout, Monday to Sunday. A correction takes back the earlier row."""
-    archive, weeks = MatchArchive(feed.sparkSession, output), weekly_table(feed.sparkSession, output)
+    archive, weeks = MatchArchive(feed.sparkSession, output), _weekly_table(feed.sparkSession, output)
     archive.load()
-    weeks.create(_weekly_results(archive.rows.read()).schema, archive.rows.version)
+    weeks.create(_weekly_changes(archive.rows.read().withColumn("sign", F.lit(1))).schema, archive.rows.version)
 
     def update(batch: DataFrame, _: int) -> None:
         archive.merge_feed(batch)
         if (since := weeks.source_version) < (version := archive.rows.version):
+            old = archive.rows.read(since).withColumn("sign", F.lit(-1))
+            new = archive.rows.read().withColumn("sign", F.lit(1))
             changed = archive.rows.changed_keys(since).select(F.struct(*BOUT_KEY).alias("bout"))
-            old, new = (
-                _weekly_results(archive.rows.read(each).join(changed, F.struct(*BOUT_KEY) == F.col("bout"), "left_semi"))
-                for each in (since, version)
-            )
-            deltas = checkpoint(new.unionByName(old.withColumns({name: -F.col(name) for name in _WEEKLY_COUNTS})))
-            totals = weeks.read().join(deltas, _WEEK, "left_semi").unionByName(deltas).groupBy(*_WEEK).agg(*sums(*_WEEKLY_COUNTS))
-            weeks.upsert(totals.filter("matches > 0"), deltas, version)
-
-    return feed.writeStream.foreachBatch(update)
+            changes = _weekly_changes(old.union(new).join(changed, F.struct(*BOUT_KEY) == F.col("bout"), "left_semi"))
+            stored = weeks.read().select(*_WEEK, F.struct(*_WEEKLY_COUNTS).alias("stored"))
+            totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _WEEKLY_COUNTS)
+            weeks.upsert(changes.join(stored, _WEEK, "left").selectExpr(*_WEEK, *totals), source_version=version)
+
+    return for_each_batch(feed, update)
+
+
+def weekly_results(spark: SparkSession, output: str) -> DataFrame:
+    """The tally that :func:`tally_weeks` keeps, without the weeks that corrections have emptied."""
+    return _weekly_table(spark, output).read().filter("matches > 0")

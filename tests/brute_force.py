@@ -107,7 +107,8 @@ class Crawl:
     def _read_roster(self, url, page, season, team_id, team_slug):
         self.roster_pages.add((team_id, season))
         panes = [div for div in page.all("div") if div.attributes.get("id") == "roster"]
-        tables = [table for pane in panes for table in pane.all("table", "table", "table-sm", "table-hover", "table-striped")]
+        classes = ("table", "table-sm", "table-hover", "table-striped")
+        tables = [table for pane in panes for table in pane.all("table", *classes)]
         if not tables or not tables[0].all("tbody"):
             self._reject(url, -1, "no_roster_table")
             return
@@ -142,7 +143,8 @@ class Crawl:
         for position, (heading, cells) in enumerate(bouts):
             link, texts = cells[1].all("a")[0], [cell.text() for cell in cells]
             place, href = {"url": url, "position": position, "wrestler_id": wrestler_id}, link.attributes.get("href")
-            self.cells.append({**place, "heading": heading, "cells": texts, "link_text": link.text(), "link_href": href})
+            shown = {"heading": heading, "cells": texts, "link_text": link.text(), "link_href": href}
+            self.cells.append(place | shown)
             season, opponent_id = heading.split(" ")[0], _wrestler_link(href)[0]
             if not re.fullmatch(YEAR, season):
                 self._reject(url, position, "bad_season")
@@ -154,7 +156,7 @@ class Crawl:
                     "opponent_id": opponent_id,
                     "opponent_school": re.sub(r"\([^)\n]*\)|#\d+\s*", "", texts[2]).strip(),
                 }
-                self.bouts.append({**place, "season": int(season), **dict(zip(MATCH_COLUMNS[1:7], texts[3:])), **opponent})
+                self.bouts.append(place | {"season": int(season)} | dict(zip(MATCH_COLUMNS[1:7], texts[3:])) | opponent)
 
     def team_seasons(self, former: list[Row], activity: list[Row]) -> list[Row]:
         spans = {row["team_slug"]: range(row["first_season"], row["last_season"] + 1) for row in activity}
@@ -259,7 +261,10 @@ def schedule_adjusted_ratings(bouts: list[Row]) -> list[Row]:
                 faced[winner] += ratings[loser]
                 faced[loser] += ratings[winner]
             ratings = {w: (1 + (wins[w] - losses[w]) / 2 + faced[w]) / (2 + wins[w] + losses[w]) for w in ratings}
-        rows += [{"season": season, "wrestler_id": w, "wins": wins[w], "losses": losses[w], "rating": r} for w, r in ratings.items()]
+        rows += [
+            {"season": season, "wrestler_id": w, "wins": wins[w], "losses": losses[w], "rating": rating}
+            for w, rating in ratings.items()
+        ]
     return rows
 
 
@@ -287,7 +292,10 @@ def opponent_components(raw: list[Row]) -> list[Row]:
             if (other, one) in reports and other not in groups[one]:
                 joined = groups[one] | groups[other]
                 groups.update(dict.fromkeys(joined, joined))
-        rows += [{"season": season, "wrestler_id": w, "component_id": min(g), "component_size": len(g)} for w, g in groups.items()]
+        rows += [
+            {"season": season, "wrestler_id": w, "component_id": min(group), "component_size": len(group)}
+            for w, group in groups.items()
+        ]
     return rows
 
 
@@ -298,10 +306,14 @@ def win_chains(raw: list[Row]) -> list[Row]:
         for row in played:
             margins[row["wrestler_id"]] += {"W": 1, "L": -1}.get(row["result"], 0)
         leader = min(margins, key=lambda wrestler: (-margins[wrestler], wrestler))
-        wins = sorted(((row["wrestler_id"], row["opponent_id"]) for row in played if row["result"] == "W"), reverse=True)
+        wins = sorted((row["wrestler_id"], row["opponent_id"]) for row in played if row["result"] == "W")[::-1]
         frontier, reached, hops = {leader: None}, set(), 0
         while frontier:
-            rows += [{"season": season, "wrestler_id": w, "leader_id": leader, "hops": hops, "via_id": via} for w, via in frontier.items()]
+            rows += [
+                {"season": season, "wrestler_id": w, "leader_id": leader, "hops": hops, "via_id": via}
+                for w, via in frontier.items()
+            ]
             reached |= frontier.keys()
-            frontier, hops = {loser: winner for winner, loser in wins if winner in frontier and loser not in reached}, hops + 1
+            frontier = {loser: winner for winner, loser in wins if winner in frontier and loser not in reached}
+            hops += 1
     return rows

@@ -26,7 +26,8 @@ def style_clusters(matches: DataFrame, clusters: int = 5, min_wins: int = 10, se
         .select("wrestler_id", *STYLE_COLUMNS, array_to_vector(F.array(*STYLE_COLUMNS)).alias("point"))
         .sortWithinPartitions("wrestler_id")
     )
-    if points.isEmpty():
+    clusters = points.select(*STYLE_COLUMNS).distinct().limit(clusters).count()
+    if clusters < 2:
         return points.withColumn("cluster_id", F.lit(0)).drop("point")
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, featuresCol="point", predictionCol="cluster_id")
     return k_means.fit(points).transform(points).drop("point")

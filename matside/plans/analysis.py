@@ -10,6 +10,7 @@ from matside.operators.reports import wrestler_profiles
 from matside.plans.build import Coverage, parse_once, quarantine_pages
 from matside.schemas import INPUT_TABLES, MATCH_COLUMNS, require_columns
 from matside.session import run_together
+from matside.sources import files
 from matside.sources.csv_import import FILE_ORDER, read_matches_csv
 from matside.sources.scratch import materialize
 from matside.sources.tables import write_table
@@ -94,7 +95,7 @@ def publish_profiles(raw: DataFrame, output: str) -> DataFrame:
     """Write one JSON line per wrestler to ``output/profiles``, and return the documents as stored."""
     profiles = wrestler_profiles(prepare.clean_matches(_checked(raw)))
     profiles.write.mode("overwrite").json(f"{output}/profiles")
-    return raw.sparkSession.read.schema(profiles.schema).json(f"{output}/profiles")
+    return raw.sparkSession.read.schema(profiles.schema).json(files.literal(f"{output}/profiles"))
 
 
 def estimate_opponents(raw: DataFrame, output: str) -> DataFrame:

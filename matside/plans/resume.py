@@ -14,7 +14,7 @@ from matside.schemas import MATCH
 from matside.session import run_together
 from matside.sources import files
 from matside.sources.csv_export import read_export, write_full_csv
-from matside.sources.tables import no_rows, one_row, write_table
+from matside.sources.tables import no_rows, one_row, read_stored, write_table
 
 
 class SeasonalBuild:
@@ -52,8 +52,7 @@ class SeasonalBuild:
     def staged_matches(self) -> DataFrame:
         """The match rows that this build publishes."""
         record = self._finished("matches")
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.output}/{record['folder']}")
+        return read_stored(self.spark, f"{self.output}/{record['folder']}", StructType.fromJson(record["schema"]))
 
     def new_folder(self, step: str) -> str:
         """A folder, relative to ``output``, for one attempt at a step."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matside.operators.skew import number_rows
 from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
+from matside.sources import files
 from matside.sources.scratch import materialize
 
 # Quotes are doubled, not escaped with a backslash. With a fixed line end, Spark leaves line breaks in fields alone.
@@ -81,7 +82,7 @@ def write_full_csv(matches: DataFrame, path: str, order: Sequence[str] = ("seq",
 
 def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     """Read back what the writers here wrote. Null and empty text both come back as null."""
-    return spark.read.schema(MATCH).options(**_READ_OPTIONS).csv(list(paths))
+    return spark.read.schema(MATCH).options(**_READ_OPTIONS).csv([files.literal(path) for path in paths])
 
 
 def read_export_in_order(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
 
 def scan_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every record of every file below ``folder``, headers included, as text. Works for batches and streams."""
-    records = reader.schema(_RECORD_SCHEMA).options(**_READ_OPTIONS).csv(folder)
+    records = reader.schema(_RECORD_SCHEMA).options(**_READ_OPTIONS).csv(files.literal(folder))
     return records.select(_relative_path(spark, folder).alias("file_path"), "*")
 
 
@@ -144,7 +144,7 @@ def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
 
     Files are read in parallel and each is streamed. Because fields may hold line breaks, one file is not split.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(folder))
     listed = listing.select(_relative_path(spark, folder).alias("file_path"))
     return check_records(scan_records(spark, spark.read, folder), listed)
 

@@ -1,6 +1,7 @@
 """Small-file operations on whatever file system Spark is configured for."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -13,6 +14,11 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets and asterisks in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
@@ -33,7 +39,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
     """The number of files in a folder whose names end in ``suffix``; 0 if the folder is missing."""
-    file_system, pattern = locate(spark, f"{folder}/*{suffix}")
+    file_system, pattern = locate(spark, f"{literal(folder)}/*{suffix}")
     return len(file_system.globStatus(pattern) or ())
 
 

@@ -5,8 +5,10 @@ Nothing is cleaned or judged here: the raw texts go back to Spark, where
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 from xml.etree.ElementTree import Element, TreeBuilder
 
 # position, heading, cell texts, link text, link target
@@ -19,7 +21,11 @@ WHOLE_PAGE = -1
 ROSTER_TABLE_CLASSES = ("table", "table-sm", "table-hover", "table-striped")
 SEASON_BLOCK_CLASSES = ("row", "mt-1")
 
+# A bout's row has exactly this many cells. Of a roster row only the first two matter.
+BOUT_CELLS = 9
+
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
@@ -34,24 +40,26 @@ _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 
 def _tree(html: str) -> Element:
     """Nest the tags, without comments and scripts. Attributes stay unparsed until they are asked for."""
-    builder, open_tags = TreeBuilder(), []
-    root = builder.start("", {})
+    builder, open_tags, open_counts = TreeBuilder(), [""], defaultdict(int)
+    builder.start("", {})
     pieces = _MARKUP.split(html)
     for tag, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
         if tag and (tag := tag.lower()) not in _VOID_TAGS:
-            if tag[0] != "/":
-                builder.start(tag, {"raw": attributes})
-                open_tags.append(tag)
-                if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
-                    builder.end(open_tags.pop())
-            elif tag[1:] in open_tags:
-                while builder.end(open_tags.pop()).tag != tag[1:]:
-                    pass
+            name = tag.lstrip("/")
+            if name == tag:
+                builder.start(name, {"raw": attributes})
+                open_tags.append(name)
+                open_counts[name] += 1
+            if open_counts[name] and (name != tag or attributes[-2:] in _SELF_CLOSING):
+                # An end tag also closes whatever was left open inside its element.
+                while (closed := builder.end(open_tags.pop()).tag) != name:
+                    open_counts[closed] -= 1
+                open_counts[name] -= 1
         if text:
             builder.data(unescape(text))
-    for tag in reversed(["", *open_tags]):
-        builder.end(tag)
-    return root
+    for name in reversed(open_tags):
+        builder.end(name)
+    return builder.close()
 
 
 def _attribute(element: Element, wanted: str) -> str | None:
@@ -84,8 +92,8 @@ def _roster_rows(page: Element) -> Iterator[PageRow]:
         yield WHOLE_PAGE, None, None, None, None
         return
     for position, row in enumerate(body.iter("tr")):
-        cells = list(row.iter("td"))
-        links = ((_text(link), _attribute(link, "href")) for cell in cells[1:2] for link in cell.iter("a"))
+        cells = list(islice(row.iter("td"), 2))
+        links = ((_text(link), _attribute(link, "href")) for cell in cells[1:] for link in cell.iter("a"))
         text, href = next((link for link in links if link[1] is not None), (None, None))
         yield position, None, [_text(cell) for cell in cells], text, href
 
@@ -108,8 +116,8 @@ def _profile_rows(page: Element) -> Iterator[PageRow]:
     position = 0
     for heading, table in _season_tables(page):
         for row in table.iter("tr"):
-            cells = list(row.iter("td"))
-            if len(cells) == 9 and (link := next(cells[1].iter("a"), None)) is not None:
+            cells = list(islice(row.iter("td"), BOUT_CELLS + 1))
+            if len(cells) == BOUT_CELLS and (link := next(cells[1].iter("a"), None)) is not None:
                 yield position, heading, [_text(cell) for cell in cells], _text(link), _attribute(link, "href")
                 position += 1
 

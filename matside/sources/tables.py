@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matside.schemas import INPUT_TABLES, require_columns
+from matside.sources import files
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table whose schema is known, which also works when it has no data files."""
+    return spark.read.schema(schema).parquet(files.literal(path))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from any plan."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -43,5 +49,5 @@ def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> D
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet in place of any earlier table, and return the stored table."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = read_stored(rows.sparkSession, path, rows.schema)
     return stored.select(*rows.columns) if partition_by else stored

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from matside.session import partitions_for, session_settings
 from matside.sources import files
 from matside.sources.scratch import scratch_scope
-from matside.sources.tables import no_rows, write_table
+from matside.sources.tables import no_rows, read_stored, write_table
 
 # State that is never evicted belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
@@ -68,7 +68,7 @@ def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFr
     """Everything that :func:`append_batch` has added to a table; no rows before the first batch."""
     if not files.exists(spark, table):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    return read_stored(spark, table, schema).select(*schema.names)
 
 
 def delivery_number(log: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> tuple[Column, int]:

@@ -1,7 +1,10 @@
 """Compare tables as multisets of rows, with a tolerance for floats."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -25,6 +28,7 @@ def load(data_dir: str, table: str) -> list[Row]:
 
 def run_sql(data_dir: str, sql: str) -> list[Row]:
     with duckdb.connect() as connection:
+        connection.execute("SET enable_progress_bar = false")
         for table in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = connection.sql(sql)
@@ -54,3 +58,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | It
         assert row.keys() == other.keys(), f"columns differ: {row.keys() ^ other.keys()}"
         differences = {name: (row[name], other[name]) for name in row if not _same(row[name], other[name])}
         assert not differences, f"(actual, expected) {differences} in {row}"
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()

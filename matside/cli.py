@@ -191,7 +191,7 @@ def stream(
     if layout:
         rows = runner.watch_folder(spark, folder, INPUT_TABLES[layout])
     else:
-        rows = csv_import.scan_records(spark, spark.readStream, folder)
+        rows = csv_import.scan_records(spark, runner.bounded_reader(spark), folder)
     if matches:
         function = partial(function, raw=_raw(spark, matches))
     runner.start(function, rows, output, every).awaitTermination()

@@ -9,8 +9,9 @@ from matside.functions.dates import FIRST_SEASON, LAST_SEASON
 from matside.functions.links import PROFILE_PATH, RANKINGS_PATH, ROSTER_PATH
 from matside.functions.results import is_complete
 from matside.functions.text import has_text, school_from_slug
-from matside.operators.skew import find_hot_keys, grid_join, number_rows
+from matside.operators.skew import find_hot_keys, grid_join, number_rows, salted_join
 from matside.schemas import MATCH, MATCH_COLUMNS, require_columns
+from matside.sources.scratch import checkpoint
 from matside.sources.tables import one_row
 
 # A roster entry supplies the owner's name and school; the profile page supplies the rest.
@@ -67,11 +68,9 @@ def roster_matches(entries: DataFrame, bouts: DataFrame) -> DataFrame:
     match columns, ``team_id``, ``team_slug``, ``bout_place`` and ``entry_place`` tell where a row came from.
     """
     hot_bouts, hot_entries = (find_hot_keys(rows, *WRESTLER_SEASON) for rows in (bouts, entries))
-    bouts = (
-        bouts.filter(is_complete(BOUT_COLUMNS))
-        .groupBy(*BOUT_COLUMNS)
-        .agg(F.min(F.struct(*_PLACE)).alias("bout_place"))
-    )
+    # As a filter, the test would be pushed below the cleaning expressions and make Spark evaluate them twice.
+    first_complete = F.min(F.when(is_complete(BOUT_COLUMNS), F.struct(*_PLACE))).alias("bout_place")
+    bouts = bouts.groupBy(*BOUT_COLUMNS).agg(first_complete).filter("bout_place IS NOT NULL")
     entries = entries.filter(is_complete(ENTRY_COLUMNS)).select(
         *WRESTLER_SEASON, *ENTRY_COLUMNS, "team_id", "team_slug", F.struct(*_PLACE).alias("entry_place")
     )
@@ -121,21 +120,20 @@ def crawl_coverage(team_seasons: DataFrame, scanned: DataFrame, rosters: DataFra
         return rows.select(*keys).distinct().withColumn(name, F.lit(True))
 
     present = scanned.filter("has_html")
-    has_profile, has_bouts = F.col("has_profile").isNotNull(), F.col("has_bouts").isNotNull()
-    counts = (
-        rosters.select(*TEAM_SEASON, "wrestler_id")
-        .distinct()
-        .join(flag(present.filter(F.col("kind") == "profile"), "has_profile", "wrestler_id"), "wrestler_id", "left")
-        .join(flag(bouts, "has_bouts", *WRESTLER_SEASON), list(WRESTLER_SEASON), "left")
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            F.count("*").alias("wrestlers"),
-            F.count_if(~has_profile).alias("without_profile"),
-            F.count_if(has_profile & ~has_bouts).alias("without_bouts"),
-            F.count_if(has_bouts).alias("with_bouts"),
-        )
+    listed = checkpoint(rosters.select(*TEAM_SEASON, "wrestler_id").distinct())
+    hot = find_hot_keys(listed, "wrestler_id")
+    for rows, name, keys in (
+        (present.filter("kind = 'profile'"), "has_profile", ["wrestler_id"]),
+        (bouts, "has_bouts", WRESTLER_SEASON),
+    ):
+        listed = salted_join(listed, flag(rows, name, *keys), keys, "left", spread_by=["team_id"], hot=hot)
+    counts = listed.groupBy(*TEAM_SEASON).agg(
+        F.expr("count(*) AS wrestlers"),
+        F.expr("count_if(has_profile IS NULL) AS without_profile"),
+        F.expr("count_if(has_profile AND has_bouts IS NULL) AS without_bouts"),
+        F.expr("count_if(has_bouts) AS with_bouts"),
     )
-    roster_pages = flag(present.filter(F.col("kind") == "roster"), "has_roster_page", *TEAM_SEASON)
+    roster_pages = flag(present.filter("kind = 'roster'"), "has_roster_page", *TEAM_SEASON)
     return (
         team_seasons.select(*TEAM_SEASON)
         .distinct()

@@ -33,9 +33,10 @@ def count_duplicate_rows(raw: DataFrame) -> DataFrame:
 def profile_columns(rows: DataFrame, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """Each column's type and its numbers of rows, non-null values and empty texts, from one pass."""
     types = dict(rows.dtypes)
+    empty = {name: f"count_if({name} = '')" if types[name] == "string" else "0L" for name in columns}
     profiles = (
         f"struct('{name}' AS column_name, '{types[name]}' AS data_type, count(*) AS row_count,"
-        f" count({name}) AS non_null_count, count_if(string({name}) = '') AS empty_count)"
+        f" count({name}) AS non_null_count, {empty[name]} AS empty_count)"
         for name in columns
     )
     return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))

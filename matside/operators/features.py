@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from matside.functions import form
 from matside.functions.dates import season_of
 from matside.functions.results import NEUTRAL_RATE, STRONG_RATE, is_decided, is_win
+from matside.operators.history import careers_of
 from matside.operators.prepare import dated
 from matside.operators.schedule import schedule_strength_by_day
-from matside.operators.skew import salted_join
+from matside.operators.skew import salted_join, stored_if_split
 from matside.operators.timeline import FLAGS, SEQ_ORDER, BusyIds, add_metrics, as_question, metrics_asof, with_flags
 from matside.schemas import FEATURE_COLUMNS
-from matside.sources.scratch import checkpoint, materialize
+from matside.sources.scratch import materialize
 from matside.sources.tables import one_row
 
 _SHORT, _LONG = 5, 10
@@ -88,7 +89,7 @@ def _features(
     if "opponent_known_rate" in opponent:
         result = result.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
     if own:
-        result = add_metrics(result, own, order, busy.owners)
+        result = add_metrics(stored_if_split(result, busy.owners) if opponent else result, own, order, busy.owners)
     result = result.filter("wanted")
     if needed & _SCHEDULE.keys():
         strength = schedule_strength_by_day(rows, history, order, busy, _SHORT)
@@ -123,9 +124,8 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     ).withColumn("season", season_of(F.col("match_date")))
     history = _history(matches, SEQ_ORDER)
     busy = BusyIds.of(history.unionByName(questions, allowMissingColumns=True))
-    wrestlers = pairings.select("wrestler_id").distinct()
-    own = salted_join(history, wrestlers, ["wrestler_id"], "left_semi", spread_by=SEQ_ORDER, hot=busy.owners)
-    return _features(own.unionByName(questions, allowMissingColumns=True), history, names, SEQ_ORDER, busy, STRONG_RATE)
+    rows = careers_of(pairings, history, busy.owners).unionByName(questions, allowMissingColumns=True)
+    return _features(rows, history, names, SEQ_ORDER, busy, STRONG_RATE)
 
 
 def features_after_changes(
@@ -142,18 +142,12 @@ def features_after_changes(
     changed = changes.groupBy("wrestler_id").agg(F.expr("min(match_date) AS since"))
     moved_rates = changed.filter("since IS NOT NULL").withColumnRenamed("wrestler_id", "opponent_id")
     met = salted_join(dated(matches), moved_rates, ["opponent_id"], spread_by=order, hot=busy.opponents)
-    affected = checkpoint(
-        changed.unionByName(met.selectExpr("wrestler_id", "greatest(since, match_date) AS since"))
-        .groupBy("wrestler_id")
-        .agg(F.expr("min(since) AS since"))
-    )
+    reached = changed.unionByName(met.selectExpr("wrestler_id", "greatest(since, match_date) AS since"))
+    affected = materialize(reached.groupBy("wrestler_id").agg(F.expr("min(since) AS since")), "affected")
     careers = salted_join(matches, affected, ["wrestler_id"], spread_by=order, hot=busy.owners)
     wanted = "match_date IS NULL OR match_date >= since AS wanted"
     rows = materialize(_history(careers, order, f"struct({', '.join(keep)}) AS payload", wanted), "affected-careers")
-    opponents = rows.selectExpr("opponent_id AS wrestler_id").distinct()
-    history = salted_join(
-        _history(matches, order), opponents, ["wrestler_id"], "left_semi", spread_by=order, hot=busy.owners
-    )
+    history = careers_of(rows.selectExpr("opponent_id AS wrestler_id"), _history(matches, order), busy.owners, order)
     return _features(rows, history, FEATURE_COLUMNS, order, busy, STRONG_RATE)
 
 

@@ -3,6 +3,7 @@
 The functions take a table with ``match_date``, as given by :mod:`matside.operators.prepare`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from matside.functions.results import STRONG_RATE
 from matside.functions.text import has_text
 from matside.operators.prepare import dated
 from matside.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of, grid_join, salted_join, top_rows
-from matside.operators.timeline import metrics_asof, with_flags
+from matside.operators.timeline import SEQ_ORDER, metrics_asof, with_flags
 
 
 def select_wrestler(matches: DataFrame, name: str | None = None, wrestler_id: int | None = None) -> DataFrame:
@@ -39,6 +40,12 @@ def select_wrestlers(matches: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def careers_of(wrestlers: DataFrame, matches: DataFrame, hot: HotKeys, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
+    """The rows owned by the ids in ``wrestlers``. A short list drops all others before any shuffle."""
+    ids = wrestlers.select("wrestler_id").distinct()
+    return salted_join(matches, ids, ["wrestler_id"], "left_semi", spread_by=order, hot=hot)
+
+
 def latest_match_date(matches: DataFrame) -> DataFrame:
     """Each dated wrestler's last match date, as a ``(wrestler_id, cutoff)`` table."""
     return matches.groupBy("wrestler_id").agg(F.max("match_date").alias("cutoff")).dropna(subset="cutoff")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from matside.functions import form
 from matside.functions.results import ELITE_RATE, NEUTRAL_RATE, STRONG_RATE, share
-from matside.operators.history import latest_match_date, opponent_rate_asof
+from matside.operators.history import careers_of, latest_match_date, opponent_rate_asof
 from matside.operators.prepare import dated
-from matside.operators.skew import HotKeys, find_hot_keys, number_rows, salted_join, top_rows
+from matside.operators.skew import HotKeys, find_hot_keys, number_rows, salted_join, stored_if_split, top_rows
 from matside.operators.timeline import FLAGS, SEQ_ORDER, BusyIds, measure, metrics_asof, number_history, with_flags
 
 # How many bouts count as recent by default.
@@ -37,7 +37,10 @@ def _recent(n: int) -> form.Metrics:
 
 def _at_cutoff(matches: DataFrame, cutoff: Cutoff, metrics: form.Metrics, order: Sequence[str] = ()) -> DataFrame:
     if isinstance(cutoff, DataFrame):
-        return metrics_asof(cutoff, with_flags(matches), metrics, who="wrestler_id", when="cutoff", order=order)
+        asked = cutoff.select("wrestler_id")
+        hot = find_hot_keys(matches.select("wrestler_id").union(asked), "wrestler_id")
+        history = with_flags(careers_of(asked, matches, hot))
+        return metrics_asof(cutoff, history, metrics, who="wrestler_id", when="cutoff", order=order, hot=hot)
     counts = None if cutoff is None else F.col("match_date") < F.lit(cutoff)
     return measure(with_flags(matches, counts), metrics, order)
 
@@ -130,7 +133,7 @@ def performance_vs_strong(
     ``performance`` is 0.5 without such bouts. ``literal_performance`` is there for comparison with older
     figures, which scored every such bout as lost: it is 0 if there is any, otherwise 0.5.
     """
-    bouts = matches.select("wrestler_id", "opponent_id", "match_date", "result", "result_type")
+    bouts = matches.select("seq", "wrestler_id", "opponent_id", "match_date", "result", "result_type")
     flags, metrics, levels = {}, {}, []
     for number, threshold in enumerate(thresholds):
         flag = f"strong_{number}"
@@ -163,6 +166,7 @@ def wrestler_snapshot(
     rows = rows.select("wrestler_id", "opponent_id", "match_date", "cutoff", *order, *FLAGS)
     history = with_flags(matches)
     for rate, when in (("rate_at_bout", "match_date"), ("rate_at_cutoff", "cutoff")):
+        rows = stored_if_split(rows, busy.either)
         rows = metrics_asof(rows, history, {rate: form.KNOWN_WIN_RATE}, who="opponent_id", when=when, hot=busy.either)
     metrics = {
         "history_matches": form.MATCHES,
@@ -175,14 +179,15 @@ def wrestler_snapshot(
         "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
     }
     rows = rows.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate)
-    return measure(rows, metrics, order, busy.owners, keep=["cutoff"])
+    return measure(stored_if_split(rows, busy.owners), metrics, order, busy.owners, keep=["cutoff"])
 
 
 def longest_win_streaks(matches: DataFrame) -> DataFrame:
     """Each winner's longest run, the earliest on ties, and the opponent who ended it, if anyone did."""
     hot = find_hot_keys(matches, "wrestler_id")
     rows = dated(with_flags(matches)).select("wrestler_id", "opponent_id", "match_date", "seq", "win")
-    numbered = number_rows(number_history(rows, hot=hot), ["wrestler_id", "win"], ["history_no"], "kind_no", hot=hot)
+    history = stored_if_split(number_history(rows, hot=hot), hot)
+    numbered = number_rows(history, ["wrestler_id", "win"], ["history_no"], "kind_no", hot=hot)
     # A run and the bout that ends it have the same number of non-wins before them.
     runs = numbered.groupBy("wrestler_id", F.expr("if(win = 1, history_no - kind_no, kind_no - 1) AS run_no")).agg(
         F.expr("sum(win) AS streak"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matside.functions import form
 from matside.functions.results import is_decided, is_loss, is_win
 from matside.operators.prepare import dated
-from matside.operators.skew import find_hot_keys, find_hot_keys_of, grid_join, salted_join, top_rows
+from matside.operators.skew import find_hot_keys, find_hot_keys_of, grid_join, salted_join, stored_if_split, top_rows
 from matside.operators.timeline import BusyIds, metrics_asof, with_flags
 from matside.sources.scratch import checkpoint
 
@@ -93,8 +93,10 @@ def common_opponents(pairings: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(F.sum("bouts").alias("short_matches"), F.sum("wins").alias("short_wins"))
     )
     counts = ("short_matches", "short_wins", "long_matches", "long_wins")
+    short_records, lookup = stored_if_split(short_records, hot_long), ["long_id", "common_id"]
+    hot_lookups = find_hot_keys(short_records, *lookup) if hot_long else hot_long
     answers = (
-        salted_join(short_records, long, ["long_id", "common_id"], spread_by=question, hot=hot_long)
+        salted_join(short_records, long, lookup, spread_by=question, hot=hot_lookups)
         .filter("met_on < bout_date")
         .groupBy(*short_records.columns)
         .agg(F.sum("bouts").alias("long_matches"), F.sum("wins").alias("long_wins"))
@@ -124,7 +126,7 @@ def biggest_upsets(matches: DataFrame, top: int = 25, min_matches: int = 10) ->
     bouts = decided_bouts(matches).select("season", "match_date", "winner_id", "loser_id", "first_seq")
     for side in ("winner", "loser"):
         record = {f"{side}_matches": form.MATCHES, f"{side}_wins": form.WINS}
-        bouts = metrics_asof(bouts, history, record, who=f"{side}_id", when="match_date", hot=hot)
+        bouts = metrics_asof(stored_if_split(bouts, hot), history, record, who=f"{side}_id", when="match_date", hot=hot)
         bouts = bouts.filter(F.col(f"{side}_matches") >= min_matches)
     upsets = (
         bouts.selectExpr(

@@ -51,7 +51,7 @@ def _rate_curves(history: DataFrame) -> DataFrame:
 
 
 def _asked_days(rows: DataFrame) -> DataFrame:
-    """Per wrestler and season, the ``wanted`` days, each with the ``length`` of the history on that day."""
+    """Per wrestler and season, the ``wanted`` ``dates`` and the ``lengths`` of the history on each of them."""
     return (
         rows.groupBy("wrestler_id", "season", "match_date")
         .agg(F.expr("sum(bout) AS bouts"), F.expr("bool_or(wanted) AS wanted"))
@@ -63,6 +63,7 @@ def _asked_days(rows: DataFrame) -> DataFrame:
             F.expr("max(length) AS last_length"),
             F.expr("collect_list(struct(match_date, length)) AS days"),
         )
+        .withColumns({"dates": F.col("days.match_date"), "lengths": F.col("days.length")})
     )
 
 
@@ -104,7 +105,8 @@ def schedule_strength_by_day(
     rated = (
         salted_join(probes, curves, ["opponent_id"], spread_by=["wrestler_id", "history_no"], hot=busy.opponents)
         .filter("curve_season <= season AND season < next_curve_season")
-        .selectExpr("*", "inline(days)")
+        .selectExpr("*", "posexplode(dates) AS (date_no, match_date)")
+        .selectExpr("*", "get(lengths, date_no) AS length")
         .filter(f"length >= history_no AND length < {unused_from}")
         .selectExpr(
             "wrestler_id",

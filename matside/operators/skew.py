@@ -96,6 +96,11 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return find_hot_keys_of(rows, columns)[0]
 
 
+def stored_if_split(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Store rows that are costly to compute, if hot keys will make the next operator read them more than once."""
+    return materialize(rows, "to-split") if hot else rows
+
+
 def _salt(
     rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence[str], name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -156,7 +161,7 @@ def number_rows(
 ) -> DataFrame:
     """Number each key's rows from ``start``, as a bigint. ``order`` must have no ties.
 
-    Ordinary keys go through a window. Hot keys are range-sorted over many tasks instead.
+    Ordinary keys go through a window. Hot keys are read separately and range-sorted over many tasks.
     """
     hot = find_hot_keys(rows, *keys) if hot is None else hot
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long") + (start - 1)

@@ -88,6 +88,11 @@ def measure(
     return _merge_totals(history, keys, metrics).selectExpr(*keys, *formulas_of(metrics))
 
 
+def _columns_read(metrics: Metrics, order: Sequence[str]) -> list[str]:
+    further = {name for metric in metrics.values() for name in (*metric.reads, *metric.within)}
+    return ["wrestler_id", "match_date", *order, *FLAGS, *sorted(further)]
+
+
 def _by_scope(metrics: Metrics) -> Iterator[tuple[list[str], Metrics]]:
     for within in sorted({metric.within for metric in metrics.values()}):
         yield ["wrestler_id", *within], {name: metric for name, metric in metrics.items() if metric.within == within}
@@ -116,10 +121,11 @@ def _timeline(numbered: DataFrame, keys: Sequence[str], metrics: Metrics) -> Dat
 
 
 def _add_by_day(rows: DataFrame, metrics: Metrics, order: Sequence[str]) -> DataFrame:
-    numbered = rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "hot-wrestlers")
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "hot-wrestlers")
+    numbered = rows.select(*_columns_read(metrics, order))
     if order:
-        questions = rows.filter("bout = 0").withColumn("history_no", F.lit(0))
-        numbered = number_history(rows.filter("bout = 1"), order).unionByName(questions)
+        questions = numbered.filter("bout = 0").withColumn("history_no", F.lit(0))
+        numbered = number_history(numbered.filter("bout = 1"), order).unionByName(questions)
     scopes = list(_by_scope(metrics))
     hot_days = find_hot_keys_of(rows, *([*keys, "match_date"] for keys, _ in scopes))
     for (keys, scoped), hot in zip(scopes, hot_days):
@@ -132,7 +138,7 @@ def add_metrics(rows: DataFrame, metrics: Metrics, order: Sequence[str], hot: Ho
     """Give every dated row the metrics of its wrestler's history, which is made of the flagged rows.
 
     ``order`` may be empty if no metric depends on it. ``hot`` names the values of ``wrestler_id`` that have
-    too many rows for a window.
+    too many rows for a window; if there are any, ``rows`` is read twice.
     """
     if not hot:
         return _add_by_window(rows, metrics, order)
@@ -156,9 +162,6 @@ def metrics_asof(
     earlier row. ``hot`` should cover the ids that are hot in either table.
     """
     questions = requests.selectExpr(f"{who} AS wrestler_id", f"{when} AS match_date", "struct(*) AS _request")
-    read = sorted({name for metric in metrics.values() for name in metric.reads})
-    rows = history.select("wrestler_id", "match_date", *order, *FLAGS, *read).unionByName(
-        as_question(questions), allowMissingColumns=True
-    )
+    rows = history.select(*_columns_read(metrics, order)).unionByName(as_question(questions), allowMissingColumns=True)
     answered = add_metrics(rows, metrics, order, find_hot_keys(rows, "wrestler_id") if hot is None else hot)
     return answered.filter("_request IS NOT NULL").select("_request.*", *metrics)

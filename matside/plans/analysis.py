@@ -93,7 +93,8 @@ def csv_to_snapshot(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 def publish_profiles(raw: DataFrame, output: str) -> DataFrame:
     """Write one JSON line per wrestler to ``output/profiles``, and return the documents as stored."""
-    profiles = wrestler_profiles(prepare.clean_matches(_checked(raw)))
+    unused = ("date_text", "event", "result_type", "score", "opponent", "opponent_school")
+    profiles = wrestler_profiles(materialize(prepare.clean_matches(_checked(raw)).drop(*unused), "clean"))
     profiles.write.mode("overwrite").json(f"{output}/profiles")
     return raw.sparkSession.read.schema(profiles.schema).json(files.literal(f"{output}/profiles"))
 

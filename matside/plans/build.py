@@ -86,7 +86,7 @@ def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> Da
     request = ["team_id", "team_slug", "season"]
     requests = requests.select(*request).distinct()
     rosters = extract.extract_rosters(parse_wanted(requests.withColumnRenamed("team_slug", "slug")))
-    entries = checkpoint(assemble.with_school(rosters))
+    entries = materialize(assemble.with_school(rosters), "entries")
     bouts = materialize(extract.extract_matches(parse_wanted(entries.select("wrestler_id").distinct())), "bouts")
     matches = materialize(assemble.roster_matches(entries, bouts), "matches")
     answered = matches.select(*request).distinct()

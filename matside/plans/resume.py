@@ -32,7 +32,7 @@ class SeasonalBuild:
         """Do whatever is not finished yet: the seasons, up to ``stop_after`` if given, and then the full dataset."""
         if self._finished("full"):
             return
-        run = files.count_files(self.spark, f"{self.output}/runs", ".json") + 1
+        run = files.count_entries(self.spark, f"{self.output}/runs", "*.json") + 1
         started = {"application": self.spark.sparkContext.applicationId}
         files.write_record(self.spark, f"{self.output}/runs/{run}.json", started)
 

@@ -35,7 +35,8 @@ def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery, _ = runner.delivery_number(exports, F.unix_seconds(F.col("written_at").cast("timestamp")))
     land_files(use_all_cores(exports, "file_path"), f"{output}/staged", F.format_string("delivery=%d", delivery))
     files.make_folder(spark, f"{output}/inbox")
-    runner.deliver(ingest.load_result_files, scan_records(spark, spark.readStream, f"{output}/inbox"), output)
+    records = scan_records(spark, runner.bounded_reader(spark), f"{output}/inbox")
+    runner.deliver(ingest.load_result_files, records, output)
     return ingest.loaded_season_totals(spark, output)
 
 

@@ -17,9 +17,18 @@ from matside.sources.scratch import materialize
 # Quotes are doubled, not escaped with a backslash. With a fixed line end, Spark leaves line breaks in fields alone.
 CSV_DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
-_WRITE_OPTIONS = {**CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {
+    **CSV_DIALECT,
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 0,
+}
 _READ_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
+# All that an export puts at the top of its folder.
+_EXPORT_ENTRIES = "{part-*,school=*,year=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+
 
 def _nulls_last(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
@@ -27,6 +36,9 @@ def _nulls_last(order: Sequence[str]) -> list[Column]:
 
 def _write(rows: DataFrame, path: str, *folders: str, keep_others: bool = False) -> None:
     """Write the match columns under their header names, in subfolders named by further columns."""
+    spark = rows.sparkSession
+    if files.count_entries(spark, path, _EXPORT_ENTRIES) < files.count_entries(spark, path, "*"):
+        raise FileExistsError(f"{path} holds more than an earlier export, so it is not replaced")
     named = rows.selectExpr(*(f"{name} AS `{title}`" for name, title in zip(MATCH_COLUMNS, CSV_HEADER)), *folders)
     writer = named.write.options(partitionOverwriteMode="dynamic" if keep_others else "static", **_WRITE_OPTIONS)
     writer.mode("overwrite").partitionBy(*folders).csv(path)

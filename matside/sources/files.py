@@ -37,10 +37,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
-    """The number of files in a folder whose names end in ``suffix``; 0 if the folder is missing."""
-    file_system, pattern = locate(spark, f"{literal(folder)}/*{suffix}")
-    return len(file_system.globStatus(pattern) or ())
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of names in a folder that match a glob pattern; 0 if the folder is missing."""
+    file_system, wanted = locate(spark, f"{literal(folder)}/{pattern}")
+    return len(file_system.globStatus(wanted) or ())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

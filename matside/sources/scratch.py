@@ -33,7 +33,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into Parquet, for several readers that each want their own columns and rows."""
+    """Compute rows once into Parquet.
+
+    Each reader then prunes its own columns and rows, and Spark knows the table's true size when it decides
+    whether to broadcast it.
+    """
     path = scratch_path(rows.sparkSession, label)
     _tables_in_scope.get([]).append(path)
     return write_table(rows, path)

@@ -48,6 +48,6 @@ def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> D
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet in place of any earlier table, and return the stored table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     stored = read_stored(rows.sparkSession, path, rows.schema)
     return stored.select(*rows.columns) if partition_by else stored

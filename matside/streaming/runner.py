@@ -8,10 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from matside.session import partitions_for, session_settings
+from matside.session import partitions_for, session_settings, shuffle_partitions
 from matside.sources import files
 from matside.sources.scratch import scratch_scope
 from matside.sources.tables import no_rows, read_stored, write_table
@@ -25,25 +25,38 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+MAX_BATCH_BYTES = 8 * 2**30
+
+# The number of parts in which a stored log is replayed by default.
 DELIVERIES = 3
 
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def start(job: Job, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start(
+    job: Job, stream: DataFrame, output: str, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Start a job, with its checkpoint in ``output``.
 
-    It runs at intervals such as ``1 minute``, or else handles what has arrived and stops.
+    It runs at intervals such as ``1 minute``, or else handles what has arrived and stops. The first start
+    fixes the number of state ``partitions``, by default at the session's number of shuffle partitions.
     """
+    spark = stream.sparkSession
     writer = job(stream, output).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
+    sizing = {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
+    with session_settings(spark, _STATE_SETTINGS | sizing):
         return writer.start()
 
 
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of any size in batches of a bounded size."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land below a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return bounded_reader(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -79,7 +92,9 @@ def delivery_number(log: DataFrame, arrival: Column, deliveries: int = DELIVERIE
     return sum(((arrival > F.lit(border)).cast("int") for border in (borders or [])[:-1]), F.lit(0)), rows
 
 
-def deliver(job: Job, stream: DataFrame, output: str, deliveries: int = DELIVERIES) -> None:
+def deliver(
+    job: Job, stream: DataFrame, output: str, deliveries: int = DELIVERIES, partitions: int | None = None
+) -> None:
     """Move each folder of ``output/staged`` into ``output/inbox``, and run the job until it has caught up.
 
     The job stops and restarts from its checkpoint between deliveries, as it does under a scheduler.
@@ -88,7 +103,7 @@ def deliver(job: Job, stream: DataFrame, output: str, deliveries: int = DELIVERI
     for delivery in range(deliveries):
         if files.exists(spark, staged := f"{output}/staged/delivery={delivery}"):
             files.move(spark, staged, f"{output}/inbox/delivery-{delivery}")
-            start(job, stream, output).awaitTermination()
+            start(job, stream, output, partitions=partitions).awaitTermination()
 
 
 def replay(job: Job, log: DataFrame, output: str, deliveries: int = DELIVERIES) -> None:
@@ -98,5 +113,4 @@ def replay(job: Job, log: DataFrame, output: str, deliveries: int = DELIVERIES)
     delivery, rows = delivery_number(numbered, F.col("arrival"), deliveries)
     write_table(numbered.select(*log.columns, delivery.alias("delivery")), f"{output}/staged", ["delivery"])
     files.make_folder(spark, f"{output}/inbox")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions_for(spark, rows))}):
-        deliver(job, watch_folder(spark, f"{output}/inbox", log.schema), output, deliveries)
+    deliver(job, watch_folder(spark, f"{output}/inbox", log.schema), output, deliveries, partitions_for(spark, rows))

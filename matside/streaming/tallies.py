@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matside.functions.results import is_bonus, is_loss, is_win
+from matside.operators.history import careers_of
 from matside.operators.merge import BOUT_KEY, MERGED_ORDER
 from matside.operators.metrics import current_form
 from matside.operators.prepare import dated, project_matches
-from matside.operators.skew import find_hot_keys, salted_join
+from matside.operators.skew import find_hot_keys
 from matside.plans.refresh import MatchArchive
 from matside.sources.keyed_table import KeyedTable
 from matside.streaming.runner import for_each_batch
@@ -39,9 +40,9 @@ def track_form(feed: DataFrame, output: str, raw: DataFrame | None = None) -> Da
     def update(batch: DataFrame, _: int) -> None:
         archive.merge_feed(batch)
         if (since := form.source_version) < (version := archive.rows.version):
-            rows, changed = archive.rows.read(), archive.rows.changed_keys(since).select("wrestler_id").distinct()
+            rows = archive.rows.read()
             hot = find_hot_keys(rows, "wrestler_id")
-            careers = salted_join(rows, changed, ["wrestler_id"], "left_semi", spread_by=MERGED_ORDER, hot=hot)
+            careers = careers_of(archive.rows.changed_keys(since), rows, hot, MERGED_ORDER)
             form.upsert(current_form(project_matches(careers), MERGED_ORDER, hot), source_version=version)
 
     return for_each_batch(feed, update)

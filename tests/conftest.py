@@ -11,15 +11,13 @@ from tests import samples
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -48,5 +46,6 @@ def hot_keys(spark):
 @pytest.fixture
 def many_files(spark):
     """Keep small shuffles in several partitions, as large ones are."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
         yield

@@ -45,7 +45,8 @@ AWKWARD_TEXTS = (
 
 def match(**values) -> Row:
     """A complete match row, changed as asked."""
-    plain = (2024, "11/05", "Lake Open", "157", "W", "DEC", "6-1", "Bo Birch", 2, "Hill Tech", "Ann Ash", 1, "Lake State")
+    bout = (2024, "11/05", "Lake Open", "157", "W", "DEC", "6-1")
+    plain = (*bout, "Bo Birch", 2, "Hill Tech", "Ann Ash", 1, "Lake State")
     return dict(zip(MATCH_COLUMNS, plain)) | values
 
 
@@ -93,7 +94,8 @@ def rankings_page(*teams: str) -> Row:
 
 def roster_page(season: int, team: str, *rows: str) -> Row:
     table = '<table class="table-striped table table-sm table-hover"><tbody><tr><th>Name</th></tr>'
-    return page(f"/season/{season}/team/{team}/profile", f'<div id="roster">{table}{"".join(rows)}</tbody></table></div>')
+    html = f'<div id="roster">{table}{"".join(rows)}</tbody></table></div>'
+    return page(f"/season/{season}/team/{team}/profile", html)
 
 
 def roster_row(wrestler_id: int | str, name: str) -> str:
@@ -109,7 +111,9 @@ def profile_page(wrestler_id: int, seasons: dict[int | str, list[str]], slug: st
     return page(f"/wrestler/{wrestler_id}/{slug}/profile", "".join(blocks))
 
 
-def bout_row(opponent_id: int | str = 2, day: str = "11/05", result: str = "W", score: str = "6-1", rank: int = 9) -> str:
+def bout_row(
+    opponent_id: int | str = 2, day: str = "11/05", result: str = "W", score: str = "6-1", rank: int = 9
+) -> str:
     link = f'<a href="/wrestler/{opponent_id}/slug/profile">#{rank} Birch, Bo</a> (4-1)'
     cells = ("", link, "#12 Hill Tech (HT)", day, "Lake Open", "157", f"<b>{result}</b>", "DEC", score)
     return f"<tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr>"
@@ -122,7 +126,7 @@ def csv_text(rows: list[Row], line_end: str = "\r\n") -> str:
     return text.getvalue()
 
 
-def _odd_matches(chance: random.Random, count: int) -> list[Row]:
+def odd_matches(chance: random.Random, count: int) -> list[Row]:
     """Few wrestlers on few days, so that same-day bouts, rematches, ties and self-bouts abound."""
     days = ["11/05", "11/5", "08/01", "7/31", "2/29", "02/10", "2/9", "12/31"] * 3
     bad_days = [None, "", "13/01", "0/1", "4/31", " 1/2", "1/2\n", "1/2/2024", "١/٢"]
@@ -198,8 +202,8 @@ def _odd_files(rows: list[Row]) -> list[Row]:
 def write_with_odd_rows(data_dir: str, folder: Path) -> str:
     """Copy the tables of a folder with awkward rows added, all in random order."""
     chance = random.Random(5)
-    matches = _odd_matches(chance, 400) + [match()] * 40
-    feed = [message(10**6 + i, chance.choice([0, 0, 48, 49]), **row) for i, row in enumerate(_odd_matches(chance, 120))]
+    matches = odd_matches(chance, 400) + [match()] * 40
+    feed = [message(10**6 + i, chance.choice([0, 0, 48, 49]), **row) for i, row in enumerate(odd_matches(chance, 120))]
     dates = [None, date(2023, 11, 5), date(2024, 2, 10), date(2024, 8, 1), date(2026, 4, 1), date(1900, 1, 1)]
     pairings = [
         {
@@ -217,7 +221,7 @@ def write_with_odd_rows(data_dir: str, folder: Path) -> str:
         "match_feed": feed + feed[:30],
         "pairings": pairings,
         "roster_entries": [
-            {"season": season, "team_id": team, "team_slug": f"é-{team}a", "wrestler_id": wrestler, "wrestler_slug": "s"}
+            dict(season=season, team_id=team, team_slug=f"é-{team}a", wrestler_id=wrestler, wrestler_slug="slug")
             for season, team, wrestler in sorted(spots)
         ],
         "site_pages": _odd_pages(),

@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -65,14 +66,16 @@ def test_the_built_in_calendar_limits_the_former_teams(spark):
 
 
 def test_roster_matches_with_hot_wrestlers(spark, data_dir, site, hot_keys):
-    assert_same_rows(crawl.roster_matches(spark, data_dir), pick(site.matches(site.entries(site.rosters)), *MATCH_COLUMNS))
+    expected = pick(site.matches(site.entries(site.rosters)), *MATCH_COLUMNS)
+    assert_same_rows(crawl.roster_matches(spark, data_dir), expected)
 
 
 def test_page_urls(spark, data_dir, site):
     team_seasons = active(site, data_dir)
     needed = {"/d1/rankings/dual": "rankings"}
     needed |= {"/season/{season}/team/{team_id}/{team_slug}/profile".format(**row): "roster" for row in team_seasons}
-    needed |= {"/wrestler/{wrestler_id}/{wrestler_slug}/profile".format(**row): "profile" for row in site.entries(team_seasons)}
+    for entry in site.entries(team_seasons):
+        needed["/wrestler/{wrestler_id}/{wrestler_slug}/profile".format(**entry)] = "profile"
     captured = {page["url"] for page in load(data_dir, "site_pages") if page["html"]}
     expected = [(samples.SITE + path, kind, samples.SITE + path in captured) for path, kind in needed.items()]
     assert sorted(crawl.page_urls(spark, data_dir).collect()) == sorted(expected)
@@ -93,11 +96,12 @@ def test_a_full_build_publishes_the_same_rows_three_ways(spark, data_dir, site,
     assert_same_rows(build.build_all_matches(pages, coverage, str(tmp_path)), expected)
     for grain in ("teams", "seasons", "full"):
         assert_same_rows(read_export(spark, str(tmp_path / grain)), expected)
-    assert len(list(tmp_path.glob("teams/**/*.csv"))) == len({(row["wrestler_school"], row["season"]) for row in expected})
+    team_seasons = {(row["wrestler_school"], row["season"]) for row in expected}
+    assert len(list(tmp_path.glob("teams/**/*.csv"))) == len(team_seasons)
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), site.rejects)
     assert spark.read.parquet(str(tmp_path / "row_counts")).filter("level = 'all'").first().match_rows == len(expected)
 
-    build.build_all_matches(pages, build.Coverage(coverage.former_teams, coverage.team_activity, 1990, 1991), str(tmp_path))
+    build.build_all_matches(pages, replace(coverage, first_season=1990, last_season=1991), str(tmp_path))
     assert not list(tmp_path.rglob("*.csv"))
 
 
@@ -124,7 +128,7 @@ def test_pages_to_features(spark, data_dir, site, tmp_path):
     assert_same_rows(crawl.pages_to_features(spark, data_dir), expected)
 
 
-def test_a_failed_build_resumes_without_redoing_or_doubling(spark, data_dir, site, pages, coverage, tmp_path, monkeypatch):
+def test_a_failed_build_resumes_where_it_stopped(spark, data_dir, site, pages, coverage, tmp_path, monkeypatch):
     write = resume.write_full_csv
 
     def fail_after_writing_2024(rows, path, order):
@@ -153,7 +157,7 @@ def test_a_failed_build_resumes_without_redoing_or_doubling(spark, data_dir, sit
     assert file_states(tmp_path) == finished
 
 
-def test_a_refresh_parses_only_changed_pages_and_equals_a_rebuild(spark, data_dir, site, pages, coverage, tmp_path, monkeypatch):
+def test_a_refresh_parses_only_changed_pages(spark, data_dir, site, pages, coverage, tmp_path, monkeypatch):
     store, captures = refresh.CrawlStore(spark, str(tmp_path)), read_table(spark, data_dir, "page_recaptures")
     store.load(pages)
     store.refresh_matches(coverage)
@@ -166,11 +170,14 @@ def test_a_refresh_parses_only_changed_pages_and_equals_a_rebuild(spark, data_di
 
     old_pages = load(data_dir, "site_pages")
     new_pages = merged_pages(old_pages, load(data_dir, "page_recaptures"))
-    assert_same_rows(parsed, [page for page in pick(new_pages, "url", "html") if page not in pick(old_pages, "url", "html")])
+    unchanged = pick(old_pages, "url", "html")
+    assert_same_rows(parsed, [page for page in pick(new_pages, "url", "html") if page not in unchanged])
     assert_same_rows(store.matches.read(), all_matches(Crawl(new_pages), data_dir))
-    old, new = (Counter(tuple(row.values()) for row in all_matches(each, data_dir)) for each in (site, Crawl(new_pages)))
+    builds = (all_matches(site, data_dir), all_matches(Crawl(new_pages), data_dir))
+    old, new = (Counter(tuple(row.values()) for row in rows) for rows in builds)
     differences = refresh.count_differences(before, store.matches.read(), MATCH_COLUMNS)
-    assert sorted(differences.collect()) == sorted((*row, old[row], new[row]) for row in old | new if old[row] != new[row])
+    expected = [(*row, old[row], new[row]) for row in old | new if old[row] != new[row]]
+    assert sorted(differences.collect()) == sorted(expected)
     assert {401, None} <= {row.http_status for row in spark.read.parquet(str(tmp_path / "failed_captures")).collect()}
 
     refreshed = file_states(tmp_path / "pages") | file_states(tmp_path / "matches")

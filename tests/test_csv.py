@@ -69,6 +69,13 @@ def test_an_empty_export_has_no_data_file(spark, tmp_path):
     assert not list(tmp_path.rglob("*.csv")) and csv_export.read_export(spark, str(tmp_path)).isEmpty()
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        csv_export.write_full_csv(samples.frame(spark, "raw_matches", []), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_import_accepts_what_a_plain_reader_accepts(spark, data_dir, hot_keys):
     assert_same_rows(exchange.read_matches_csv(spark, data_dir), accepted_records(load(data_dir, "result_files")))
 
@@ -101,7 +108,7 @@ def test_an_ordinary_folder_loads_in_path_order(spark, tmp_path):
 
 
 def test_csv_to_snapshot(spark, data_dir, tmp_path):
-    records = sorted(accepted_records(load(data_dir, "result_files")), key=lambda row: (row["file_path"], row["record_no"]))
+    records = accepted_records(sorted(load(data_dir, "result_files"), key=lambda file: file["file_path"]))
     folder = samples.write_tables(tmp_path, raw_matches=samples.numbered(records))
     assert_same_rows(exchange.csv_to_snapshot(spark, data_dir), run_sql(folder, wrestlers_sql.WRESTLER_SNAPSHOT))
 

@@ -11,6 +11,7 @@ from tests.samples import bout_row, profile_page, roster_page, roster_row
 
 HEADING = '<div class="row mt-1"><h2>{}</h2></div>'
 TABLE = f'<div class="row"><table class="table">{bout_row()}</table></div>'
+FRAGMENTS = [*"<>/\"'=& ", "<td>", "</td>", "</div>", "<a href", "<!--", "<script>", HEADING, TABLE]
 
 
 def headings(html):
@@ -20,7 +21,8 @@ def headings(html):
 def test_team_links_count_only_inside_cells():
     html = """<a href="/team/5/outside/profile"></a><script>"<td><a href='/team/0/script/profile'>"</script>
               <table><tr><TD><b><A title="a > b" HREF=/team/7/a&amp;m/profile>x</A></b></TD>
-              <td><a href='/team/6/hill/schedule'></a><a></a><!-- <a href="/team/9/comment/profile"> --></td></tr></table>"""
+              <td><a href='/team/6/hill/schedule'></a><a></a><!-- <a href="/team/9/comment/profile"> --></td>
+              </tr></table>"""
     assert [row[-1] for row in page_rows("rankings", html)] == ["/team/7/a&m/profile"]
 
 
@@ -48,7 +50,7 @@ def test_a_roster_without_its_table_is_marked(damage):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/\"'=& ", "<td>", "</td>", "</div>", "<a href", "<!--", "<script>", HEADING, TABLE])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_raises(pieces):
     for kind in ("rankings", "roster", "profile"):
         page_rows(kind, "".join(pieces))

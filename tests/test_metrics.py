@@ -13,7 +13,7 @@ from matside.operators.prepare import filter_season
 from matside.queries import archive
 from matside.queries import features as feature_queries
 from matside.schemas import FEATURE_COLUMNS
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import plan_of
 from tests.samples import dated_frame, match
 
 # season, day, wrestler, opponent, result and type; each bout also gets a mirror row, except for wrestler 9.
@@ -60,12 +60,14 @@ def matches(spark):
     for season, day, one, other, result, result_type in BOUTS:
         bout = match(season=season, date_text=day, result_type=result_type)
         rows.append(bout | {"wrestler_id": one, "opponent_id": other, "result": result})
-        rows.append(bout | {"wrestler_id": other, "opponent_id": one, "result": {"W": "L", "L": "W"}.get(result, result)})
+        mirrored = {"W": "L", "L": "W"}.get(result, result)
+        rows.append(bout | {"wrestler_id": other, "opponent_id": one, "result": mirrored})
     return dated_frame(spark, [row for row in rows if row["wrestler_id"] != 9])
 
 
 def careers(spark, *results):
-    return dated_frame(spark, [match(wrestler_id=who, result=each) for who, career in enumerate(results) for each in career])
+    rows = [match(wrestler_id=who, result=result) for who, career in enumerate(results) for result in career]
+    return dated_frame(spark, rows)
 
 
 def by_wrestler(table, column):

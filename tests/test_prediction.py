@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,13 @@ from tests.compare import run_sql
 from tests.samples import dated_frame, frame, match, numbered
 
 
+@pytest.fixture(scope="module", autouse=True)
+def examples_are_computed_once_per_table():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(prediction, "_examples", cache(prediction._examples))
+        yield
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.01"
@@ -104,8 +112,10 @@ def test_the_bonus_model_beats_the_outcome_shares(spark, raw, examples, tmp_path
 
 def test_pairing_predictions_are_symmetric_and_follow_the_career_gap(spark, folder, raw, tmp_path):
     cutoff, pairings = date(2026, 4, 1), read_table(spark, folder, "pairings")
-    swaps = {"pairing_id": -1 - pairings.pairing_id, "wrestler_id": pairings.opponent_id, "opponent_id": pairings.wrestler_id}
-    both = pairings.union(pairings.filter("opponent_id IS NOT NULL").withColumns(swaps))
+    swapped = pairings.filter("opponent_id IS NOT NULL").selectExpr(
+        "-1 - pairing_id AS pairing_id", "bout_date", "opponent_id AS wrestler_id", "wrestler_id AS opponent_id"
+    )
+    both = pairings.unionByName(swapped, allowMissingColumns=True)
     prediction.train_pairing_model(raw, str(tmp_path), cutoff)
     scored = prediction.score_pairings(both, raw, str(tmp_path), cutoff).toPandas().set_index("pairing_id").sort_index()
     assert len(scored) == 2 * pairings.filter(f"opponent_id IS NOT NULL AND bout_date >= DATE '{cutoff}'").count()

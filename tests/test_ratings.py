@@ -1,6 +1,7 @@
 """Ratings and graph jobs against direct iterations in Python."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ from matside.operators.rivalries import decided_bouts
 from matside.queries import models, wrestlers, wrestlers_sql
 from tests import brute_force
 from tests.compare import assert_same_rows, load, rows_of, run_sql
-from tests.samples import dated_frame, match
+from tests.samples import dated_frame, match, numbered, odd_matches, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +33,17 @@ def assert_is_the_best_fit(fit, bouts):
         assert abs(row.wins - row.expected_wins - row.strength) <= 0.005 * (row.wins + row.losses)
 
 
-@pytest.mark.parametrize("name", ["elo_ratings", "schedule_adjusted_ratings", "win_graph_rank"])
+@pytest.mark.parametrize("name", ["schedule_adjusted_ratings", "win_graph_rank"])
 def test_ratings(spark, data_dir, bouts, name):
     assert_same_rows(getattr(models, name)(spark, data_dir), getattr(brute_force, name)(bouts))
 
 
+def test_elo_ratings_carry_over_idle_months_and_seasons(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_matches=numbered(odd_matches(random.Random(2), 600)))
+    expected = brute_force.elo_ratings(run_sql(folder, wrestlers_sql.DECIDED_BOUTS))
+    assert_same_rows(models.elo_ratings(spark, folder), expected)
+
+
 @pytest.mark.parametrize("rate", [ratings.elo_ratings, ratings.schedule_adjusted_ratings, graph.win_graph_rank])
 def test_ratings_with_hot_wrestlers(spark, data_dir, hot_keys, rate):
     season = wrestlers.decided_bouts(spark, data_dir).filter("season = 2024")

@@ -90,7 +90,8 @@ def test_a_correction_recomputes_only_the_rows_it_can_reach(spark, tmp_path):
 def test_validation_puts_each_row_in_exactly_one_table(spark, tmp_path):
     rows = numbered([match(), match(), match(result="?"), match(season=2030, date_text=None)])
     analysis.validate_matches(frame(spark, "raw_matches", rows), str(tmp_path))
-    sound, quarantine, counts = (spark.read.parquet(str(tmp_path / name)) for name in ("sound", "quarantine", "rule_counts"))
+    tables = ("sound", "quarantine", "rule_counts")
+    sound, quarantine, counts = (spark.read.parquet(str(tmp_path / name)) for name in tables)
     assert sorted(row.seq for row in sound.collect()) == [0, 6]
     assert sorted(row.seq for row in quarantine.collect()) == [3, 9]
     assert dict(counts.collect()) == {"repeat": 1, "incomplete": 1, "bad_date": 1, "season_out_of_range": 1}

@@ -44,7 +44,8 @@ def test_a_batch_that_fails_half_way_is_not_doubled(spark, deliver, output, monk
         deliver(ingest.ingest_matches, "match_feed", message(1), message(2, score=""), message(3, date_text="2/30"))
     deliver(ingest.ingest_matches, "match_feed", message(1), message(4), message(5, score="7-1"))
     assert sorted(row.score for row in ingest.ingested_matches(spark, output).collect()) == ["6-1", "7-1"]
-    assert sorted(row.reason for row in spark.read.parquet(f"{output}/quarantine").collect()) == ["bad_date", "incomplete"]
+    quarantined = spark.read.parquet(f"{output}/quarantine").collect()
+    assert sorted(row.reason for row in quarantined) == ["bad_date", "incomplete"]
 
 
 def test_a_correction_is_taken_back_once_despite_a_failure(spark, deliver, output, monkeypatch):

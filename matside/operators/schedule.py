@@ -15,7 +15,9 @@ from matside.operators.skew import salted_join
 from matside.operators.timeline import BusyIds, number_history
 
 _BY_DATE = "PARTITION BY wrestler_id ORDER BY match_date"
-_FOREVER = 2**63 - 1
+
+# What stands for the next season or row where there is none.
+_NO_SEASON, _NO_ROW = 2**31 - 1, 2**63 - 1
 
 
 def _rate_curves(history: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def _rate_curves(history: DataFrame) -> DataFrame:
             "*",
             f"sum(bouts) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS all_bouts",
             f"sum(wins) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS all_wins",
-            f"lead(season, 1, 10000) OVER ({_BY_DATE}) AS next_season",
+            f"lead(season, 1, {_NO_SEASON}) OVER ({_BY_DATE}) AS next_season",
             f"lead(match_date) OVER ({_BY_DATE}) AS next_date",
         )
     )
@@ -82,7 +84,7 @@ def _spells(rows: DataFrame, order: Sequence[str], busy: BusyIds) -> DataFrame:
             "opponent_id",
             "history_no",
             f"row_number() OVER ({by_pair}) AS times_met",
-            f"lead(history_no, 1, {_FOREVER}) OVER ({by_pair}) AS next_meeting",
+            f"lead(history_no, 1, {_NO_ROW}) OVER ({by_pair}) AS next_meeting",
         )
     )
 

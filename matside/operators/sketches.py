@@ -74,6 +74,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     tops = (
         f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {reportable})" for name in columns
     )
+    # Grouping by a constant gives no row for empty input, where there is no sketch to merge.
     return (
         partial.groupBy(F.lit(True))
         .agg(F.sum("total_rows").alias("total_rows"), F.expr(f"map({', '.join(tops)}) AS tops"))

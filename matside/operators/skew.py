@@ -122,7 +122,11 @@ def salted_join(
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join of skewed ``rows`` to a ``table`` with a bounded number of rows per key."""
+    """Join skewed ``rows`` to a ``table`` with a bounded number of rows per key.
+
+    The rows of a hot key should differ in ``spread_by``. Inner, left, semi and anti joins equal plain ones. A
+    right join may add unmatched copies of a hot table row, which suits aggregates that ignore nulls.
+    """
     hot = find_hot_keys(rows, *keys) if hot is None else hot
     rows, table, extra = _salt(rows, table, hot, spread_by, "_piece")
     joined = rows.join(table, [*keys, *extra], how)

@@ -16,6 +16,7 @@ from matside.sources.tables import use_all_cores, write_table
 
 # A team's file follows its roster, and then each wrestler's page.
 _ROSTER_ORDER = ("entry_place", "bout_place")
+_TEAM = ("team_slug", "team_id")
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def build_all_matches(pages: DataFrame, coverage: Coverage, output: str) -> Data
     matches = materialize(assemble.roster_matches(entries, extract.extract_matches(page_rows)), "matches")
     run_together(
         pages.sparkSession,
-        lambda: csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER),
+        lambda: csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, _TEAM),
         lambda: csv_export.write_season_csv(matches, f"{output}/seasons", assemble.PAGE_ORDER),
         lambda: csv_export.write_full_csv(matches, f"{output}/full", assemble.PAGE_ORDER),
         lambda: quarantine_pages(page_rows, output),
@@ -92,7 +93,7 @@ def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> Da
     answered = matches.select(*request).distinct()
     run_together(
         pages.sparkSession,
-        lambda: csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, keep_others=True),
+        lambda: csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, _TEAM, keep_others=True),
         lambda: write_table(requests.join(answered, request, "left_anti"), f"{output}/empty_requests"),
     )
     return matches.select(*MATCH_COLUMNS)

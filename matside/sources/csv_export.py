@@ -44,22 +44,28 @@ def _write(rows: DataFrame, path: str, *folders: str, keep_others: bool = False)
     writer.mode("overwrite").partitionBy(*folders).csv(path)
 
 
-def school_folder() -> Column:
-    """A folder name that shows the school and is safe on any file system.
+def _folder_name(text: Column) -> Column:
+    """A name that shows the text and is safe on any file system.
 
-    The digest keeps apart schools that differ only in case, accents or punctuation.
+    The digest keeps apart texts that differ only in case, accents or punctuation.
     """
-    readable = F.left(F.regexp_replace("wrestler_school", "[^A-Za-z0-9]+", "-"), F.lit(60))
-    return F.concat_ws("_", readable, F.left(F.sha2("wrestler_school", 256), F.lit(16)))
+    readable = F.left(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit(60))
+    return F.concat_ws("_", readable, F.left(F.sha2(text, 256), F.lit(16)))
 
 
-def write_team_csv(matches: DataFrame, path: str, order: Sequence[str] = ("seq",), keep_others: bool = False) -> None:
-    """Write one file per school and season, with its rows in ``order``.
+def write_team_csv(
+    matches: DataFrame,
+    path: str,
+    order: Sequence[str] = ("seq",),
+    team: Sequence[str] = ("wrestler_school",),
+    keep_others: bool = False,
+) -> None:
+    """Write one file per team and season, with its rows in ``order``. The ``team`` columns tell teams apart.
 
     The folder is replaced as a whole, unless ``keep_others`` leaves team-seasons without new rows untouched.
     """
     folders = ("school", "year")
-    rows = matches.withColumns({"school": school_folder(), "year": F.col("season")})
+    rows = matches.withColumns({"school": _folder_name(F.concat_ws(" ", *team)), "year": F.col("season")})
     _write(rows.repartition(*folders).sortWithinPartitions(*folders, *order), path, *folders, keep_others=keep_others)
 
 

@@ -68,7 +68,7 @@ def extract_bouts(captures: DataFrame, output: str) -> DataStreamWriter:
         table.upsert(_bouts_of(use_all_cores(newer, "url")))
 
     profiles = scan_pages(captures).filter("kind = 'profile'").select(*captures.columns)
-    return for_each_batch(profiles, store)
+    return for_each_batch(profiles, store, cache=False)
 
 
 def extracted_bouts(spark: SparkSession, output: str) -> DataFrame:
@@ -90,7 +90,7 @@ def load_result_files(records: DataFrame, output: str) -> DataStreamWriter:
             lambda: append_batch(loaded.rejects, f"{output}/quarantine", batch_id),
         )
 
-    return for_each_batch(records, store)
+    return for_each_batch(records, store, cache=False)
 
 
 def loaded_season_totals(spark: SparkSession, output: str) -> DataFrame:

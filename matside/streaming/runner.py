@@ -44,7 +44,11 @@ def start(
     spark = stream.sparkSession
     writer = job(stream, output).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    sizing = {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
+    sizing = {
+        "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark)),
+        # Otherwise each file of a batch is looked up in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
     with session_settings(spark, _STATE_SETTINGS | sizing):
         return writer.start()
 
@@ -59,13 +63,15 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return bounded_reader(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each micro-batch to a function that reads it more than once, and clean up after it."""
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], cache: bool = True
+) -> DataStreamWriter:
+    """Hand each micro-batch to a function and clean up after it. One that reads it only once needs no ``cache``."""
 
     def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
         try:
             with scratch_scope(batch.sparkSession):
-                handle(batch.persist(), batch_id)
+                handle(batch.persist() if cache else batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -103,7 +109,7 @@ def deliver(
     for delivery in range(deliveries):
         if files.exists(spark, staged := f"{output}/staged/delivery={delivery}"):
             files.move(spark, staged, f"{output}/inbox/delivery-{delivery}")
-            start(job, stream, output, partitions=partitions).awaitTermination()
+        start(job, stream, output, partitions=partitions).awaitTermination()
 
 
 def replay(job: Job, log: DataFrame, output: str, deliveries: int = DELIVERIES) -> None:

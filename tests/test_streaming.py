@@ -13,7 +13,7 @@ from matside.sources.keyed_table import KeyedTable
 from matside.streaming import ingest, monitors, runner, tallies
 from tests.brute_force import Crawl, accepted_records, newest_good_captures
 from tests.compare import assert_same_rows, load
-from tests.samples import NOON, bout_row, capture, frame, match, message, numbered, profile_page
+from tests.samples import NOON, bout_row, capture, frame, match, message, numbered, profile_page, write_tables
 
 
 @pytest.fixture
@@ -89,6 +89,13 @@ def test_a_late_fetch_joins_two_sessions(spark, deliver, output):
     assert sessions.read().collect() == [("odd-worker", NOON, NOON.replace(hour=13), 3, 1, NOON.replace(minute=30))]
 
 
+def test_an_empty_log_leaves_the_initial_state(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_matches=numbered([match()]))
+    assert streams.stream_wrestler_form(spark, folder).select("wrestler_id", "matches").collect() == [(1, 1)]
+    assert streams.stream_mirror_pairs(spark, folder).isEmpty()
+    assert streams.stream_crawl_sessions(spark, folder).isEmpty()
+
+
 def test_streamed_bouts_are_those_of_the_newest_captures(spark, data_dir):
     newest = newest_good_captures(load(data_dir, "page_recaptures"))
     expected = [bout | {"capture_id": newest[bout["url"]]["capture_id"]} for bout in Crawl(list(newest.values())).bouts]

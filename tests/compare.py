@@ -1,9 +1,7 @@
 """Compare tables as multisets of rows, with a tolerance for floats."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -66,6 +64,4 @@ def file_states(folder: Path) -> dict[Path, int]:
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from matside.operators.skew import HOT_KEY_ROWS_SETTING
 from matside.session import get_session, session_settings
 from tests import samples
 
@@ -38,8 +37,7 @@ def data_dir(data_root, tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat keys with a handful of rows as hot, so that small inputs take both the split and the plain plans."""
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "12"}):
+    with session_settings(spark, samples.SMALL_HOT_KEYS):
         yield
 
 

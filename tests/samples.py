@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from matside.operators.prepare import project_matches
+from matside.operators.skew import HOT_KEY_ROWS_SETTING
 from matside.schemas import CSV_HEADER, INPUT_TABLES, MATCH_COLUMNS
 from tests.compare import Row, load
 
@@ -20,6 +21,9 @@ NOON = datetime(2026, 1, 10, 12)
 HEADER = ",".join(CSV_HEADER)
 BYTE_ORDER_MARK = chr(0xFEFF)
 
+# Treats keys with a handful of rows as hot, so that small inputs take both the split and the plain plans.
+SMALL_HOT_KEYS = {HOT_KEY_ROWS_SETTING: "12"}
+
 AWKWARD_TEXTS = (
     None,
     "",

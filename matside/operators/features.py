@@ -12,7 +12,7 @@ from matside.operators.history import careers_of
 from matside.operators.prepare import dated
 from matside.operators.schedule import schedule_strength_by_day
 from matside.operators.skew import salted_join, stored_if_split
-from matside.operators.timeline import FLAGS, SEQ_ORDER, BusyIds, add_metrics, as_question, metrics_asof, with_flags
+from matside.operators.timeline import SEQ_ORDER, BusyIds, add_metrics, as_question, metrics_asof, with_flags
 from matside.schemas import FEATURE_COLUMNS
 from matside.sources.scratch import materialize
 from matside.sources.tables import one_row
@@ -68,7 +68,9 @@ _BOUT_KEYS = ("wrestler_id", "opponent_id", "season", "match_date")
 
 
 def _history(matches: DataFrame, order: Sequence[str], *more: str) -> DataFrame:
-    return with_flags(matches).selectExpr(*_BOUT_KEYS, *order, *FLAGS, *more)
+    """The flagged rows, cut down to what features read and to some further SQL expressions."""
+    outcome = ("result", "result_type")
+    return with_flags(matches.selectExpr(*_BOUT_KEYS, *order, *outcome, *more)).drop(*outcome)
 
 
 def _features(

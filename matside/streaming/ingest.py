@@ -16,7 +16,7 @@ from matside.sources.keyed_table import KeyedTable
 from matside.sources.pages import parse_pages, scan_pages
 from matside.sources.scratch import materialize
 from matside.sources.tables import no_rows, use_all_cores
-from matside.streaming.runner import append_batch, for_each_batch, read_appended
+from matside.streaming.runner import append_batch, first_arrivals, for_each_batch, read_appended
 
 
 def ingest_matches(feed: DataFrame, output: str) -> DataStreamWriter:
@@ -27,8 +27,7 @@ def ingest_matches(feed: DataFrame, output: str) -> DataStreamWriter:
     reason = F.when(~is_complete(), "incomplete").when(F.isnull("match_date"), "bad_date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*MATCH_COLUMNS)), 256))
     new_rows = (
-        feed.select(*MATCH_COLUMNS, digest.alias("digest"))
-        .dropDuplicates(["digest"])
+        first_arrivals(feed.select(*MATCH_COLUMNS, digest.alias("digest")), "digest")
         .select(*MATCH_COLUMNS, match_date().alias("match_date"))
         .withColumn("reason", reason)
     )

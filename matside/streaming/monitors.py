@@ -10,7 +10,7 @@ from matside.operators.merge import is_good_capture
 from matside.operators.prepare import dated, match_date, project_matches
 from matside.operators.skew import salted_join
 from matside.sources.keyed_table import KeyedTable
-from matside.streaming.runner import append_batch, for_each_batch, read_appended
+from matside.streaming.runner import append_batch, first_arrivals, for_each_batch, read_appended
 
 HTTP_SIGNED_OUT = 401
 
@@ -30,15 +30,15 @@ def counts_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def count_deliveries(feed: DataFrame, output: str) -> DataStreamWriter:
     """Count the distinct messages per scrape day and season, and how many are incomplete or undated."""
+    messages = feed.select(
+        "feed_id",
+        F.col("scraped_at").cast("date").alias("scrape_day"),
+        "season",
+        (~is_complete()).alias("incomplete"),
+        match_date().isNull().alias("undated"),
+    )
     counts = (
-        feed.select(
-            "feed_id",
-            F.col("scraped_at").cast("date").alias("scrape_day"),
-            "season",
-            (~is_complete()).alias("incomplete"),
-            match_date().isNull().alias("undated"),
-        )
-        .dropDuplicates(["feed_id"])
+        first_arrivals(messages, "feed_id")
         .groupBy("scrape_day", "season")
         .agg(
             F.count("*").alias("match_rows"),
@@ -88,18 +88,15 @@ def pair_mirror_rows(feed: DataFrame, output: str, max_hours_apart: int = 48) ->
     messages = dated(project_matches(feed))
 
     def side(name: str, other: str, condition: str) -> DataFrame:
-        return (
-            messages.filter(condition)
-            .selectExpr(
-                "match_date",
-                f"wrestler_id AS {name}_id",
-                f"opponent_id AS {other}_id",
-                f"feed_id AS {name}_feed_id",
-                f"scraped_at AS {name}_scraped_at",
-                f"nullif(result, '') AS {name}_result",
-            )
-            .dropDuplicates([f"{name}_feed_id"])
+        reports = messages.filter(condition).selectExpr(
+            "match_date",
+            f"wrestler_id AS {name}_id",
+            f"opponent_id AS {other}_id",
+            f"feed_id AS {name}_feed_id",
+            f"scraped_at AS {name}_scraped_at",
+            f"nullif(result, '') AS {name}_result",
         )
+        return first_arrivals(reports, f"{name}_feed_id")
 
     low, high = side("low", "high", "wrestler_id < opponent_id"), side("high", "low", "wrestler_id > opponent_id")
     mirrored = f"CASE high_result WHEN '{WIN}' THEN '{LOSS}' WHEN '{LOSS}' THEN '{WIN}' ELSE high_result END"
@@ -154,7 +151,7 @@ def alert_strong_wins(feed: DataFrame, output: str, raw: DataFrame) -> DataStrea
         append_batch(alerts.select(*StructType.fromDDL(_ALERTS).names), f"{output}/alerts", batch_id)
 
     wins = dated(project_matches(feed)).filter(is_win()).select("feed_id", "match_date", "wrestler_id", "opponent_id")
-    return for_each_batch(wins.dropDuplicates(["feed_id"]), alert)
+    return for_each_batch(first_arrivals(wins, "feed_id"), alert)
 
 
 def strong_win_alerts(spark: SparkSession, output: str) -> DataFrame:

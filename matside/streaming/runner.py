@@ -4,8 +4,10 @@ A job is a function from a stream and an output folder to a ``DataStreamWriter``
 since results and corrections arrive weeks late and all of them must count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -63,6 +65,20 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return bounded_reader(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key over the whole life of a stream.
+
+    Spark's own deduplication shuffles every copy to the task that holds the key's state. Repeats are
+    therefore thinned out where they are read, so that a flood of one row does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], cache: bool = True
 ) -> DataStreamWriter:

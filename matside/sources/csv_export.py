@@ -23,6 +23,9 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 0,
+    # On a local disk, leave out Hadoop's checksum files, which make an export unreadable once someone edits it.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
 }
 _READ_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "recursiveFileLookup": True}
 

@@ -49,7 +49,7 @@ def land_files(contents: DataFrame, folder: str, subfolder: Column | None = None
     """Write each row's ``content`` as a file in ``folder``, from the executors.
 
     No ``file_path`` can leave the folder or hide from Spark, and :func:`scan_records` gives it back exactly.
-    Spark skips files of zero bytes, so a file without content is landed as one empty line and gets reported.
+    Spark does not see a file without content, so one is landed as an empty CRLF line, which gets it reported.
     """
     spark = contents.sparkSession
     files.make_folder(spark, folder)
@@ -65,7 +65,7 @@ def land_files(contents: DataFrame, folder: str, subfolder: Column | None = None
                 draft = f"{root}/_draft-{uuid.uuid4().hex}"
                 file_system.create_dir(target.rpartition("/")[0])
                 with file_system.open_output_stream(draft) as stream:
-                    stream.write((content.as_py() or "\n").encode())
+                    stream.write((content.as_py() or "\r\n").encode())
                 file_system.move(draft, target)
             yield batch.select(["file_path"])
 
@@ -113,28 +113,28 @@ def _classify(records: DataFrame) -> DataFrame:
     return records.withColumn("problem", problem).withColumns({"record": text, **typed}).drop("misshapen")
 
 
-def check_records(records: DataFrame, listed: DataFrame | None = None) -> CsvImport:
+def check_records(records: DataFrame) -> CsvImport:
     """Split the result of :func:`scan_records`, or one micro-batch of it, into match rows and rejects.
 
     A file whose first record is not the header is rejected whole. Otherwise a record needs 13 fields, a
-    four-digit season and two numeric ids. ``listed`` names all files, to also report those without records.
+    four-digit season and two numeric ids. Empty lines are ignored.
     """
-    records = materialize(_classify(records).filter("problem IS DISTINCT FROM 'blank'"), "csv-records")
+    records = materialize(_classify(records), "csv-records")
     hot = find_hot_keys(records, "file_path")
+    filled_line = "if(problem = 'blank', NULL, line)"
     openings = records.groupBy("file_path").agg(
-        F.expr("min(line) AS line"), F.expr("min_by(problem <=> 'header', line) AS has_header")
+        F.expr(f"min({filled_line}) AS line"), F.expr(f"min_by(problem <=> 'header', {filled_line}) AS has_header")
+    )
+    bad_files = openings.filter("has_header IS NOT TRUE").selectExpr(
+        "file_path", "if(line IS NULL, 'empty_file', 'bad_header') AS reason"
     )
-    bad_files = openings.filter("NOT has_header").selectExpr("file_path", "'bad_header' AS reason")
     usable = salted_join(records, bad_files, ["file_path"], "left_anti", spread_by=["line"], hot=hot)
     rejects = (
-        usable.filter("problem IS NOT NULL")
+        usable.filter("problem != 'blank'")
         .join(openings, ["file_path", "line"], "left_anti")
         .selectExpr("file_path", "if(problem = 'header', 'repeated_header', problem) AS reason", "record")
         .unionByName(bad_files, allowMissingColumns=True)
     )
-    if listed is not None:
-        empty_files = listed.join(openings, "file_path", "left_anti").selectExpr("file_path", "'empty_file' AS reason")
-        rejects = rejects.unionByName(empty_files, allowMissingColumns=True)
     accepted = number_rows(usable.filter("problem IS NULL"), ["file_path"], ["line"], "record_no", start=0, hot=hot)
     return CsvImport(accepted.select(*FILE_ORDER, *MATCH_COLUMNS), rejects)
 
@@ -144,9 +144,7 @@ def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
 
     Files are read in parallel and each is streamed. Because fields may hold line breaks, one file is not split.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(folder))
-    listed = listing.select(_relative_path(spark, folder).alias("file_path"))
-    return check_records(scan_records(spark, spark.read, folder), listed)
+    return check_records(scan_records(spark, spark.read, folder))
 
 
 def in_file_order(records: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = get_session("local[*]", settings)
+    # Every task gets a second attempt, as on a cluster.
+    session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from matside.queries import streams
 from matside.schemas import INPUT_TABLES
+from matside.sources.csv_import import land_files, scan_records
 from matside.sources.keyed_table import KeyedTable
 from matside.streaming import ingest, monitors, runner, tallies
 from tests.brute_force import Crawl, accepted_records, newest_good_captures
 from tests.compare import assert_same_rows, load
-from tests.samples import NOON, bout_row, capture, frame, match, message, numbered, profile_page, write_tables
+from tests.samples import HEADER, NOON, bout_row, capture, frame, match, message, numbered, profile_page, write_tables
 
 
 @pytest.fixture
@@ -102,6 +103,17 @@ def test_streamed_bouts_are_those_of_the_newest_captures(spark, data_dir):
     assert_same_rows(streams.stream_extract_matches(spark, data_dir), expected)
 
 
+def test_streamed_files_that_are_rejected_are_quarantined(spark, tmp_path, output):
+    contents = {"null.csv": None, "other.csv": "Rank,Team\n1,Lake State\n", "short.csv": f"{HEADER}\n2024,11/05\n"}
+    exports = [{"file_path": path, "content": content} for path, content in contents.items()]
+    land_files(frame(spark, "result_files", exports), str(tmp_path / "inbox"))
+    records = scan_records(spark, runner.bounded_reader(spark), str(tmp_path / "inbox"))
+    runner.start(ingest.load_result_files, records, output).awaitTermination()
+    reasons = dict(spark.read.parquet(f"{output}/quarantine").select("file_path", "reason").collect())
+    assert reasons == {"null.csv": "empty_file", "other.csv": "bad_header", "short.csv": "wrong_field_count"}
+    assert ingest.loaded_season_totals(spark, output).isEmpty()
+
+
 def test_every_landed_file_is_loaded_once(spark, data_dir):
     seasons = defaultdict(list)
     for record in accepted_records(load(data_dir, "result_files")):

@@ -18,7 +18,8 @@ def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85
 
     What is not passed along a loss, because of damping or an unbeaten wrestler, is shared equally by all.
     """
-    # The weightless edge from every wrestler to themselves keeps those without wins in the result.
+    # Every wrestler also has a weightless edge to themselves. It keeps those without wins in the result, and
+    # carries their number of losses through each step's aggregate, which saves a join.
     flows = materialize(
         bouts.selectExpr(
             "season",
@@ -48,7 +49,7 @@ def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85
     return with_score(nodes).drop("all_losses")
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into whichever of itself and its neighbours hashes lowest.
 
     Returns each node's ``group_id`` and the edges between the groups. Edges are listed in both directions.
@@ -56,7 +57,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     hot = find_hot_keys(edges, *_NODE)
     lower = f"if(xxhash64({seed}, wrestler_id) < xxhash64({seed}, opponent_id), wrestler_id, opponent_id)"
     groups = checkpoint(edges.groupBy(*_NODE).agg(F.expr(f"min_by({lower}, xxhash64({seed}, {lower})) AS group_id")))
-    for _ in ("one end", "the other"):
+    # Relabel the first end of each edge and swap the ends, twice.
+    for _ in range(2):
         joined = salted_join(edges, groups, _NODE, spread_by=["opponent_id"], hot=hot)
         edges = joined.selectExpr("season", "opponent_id AS wrestler_id", "group_id AS opponent_id")
     return groups, materialize(edges.filter("wrestler_id != opponent_id").distinct(), "edges")
@@ -82,7 +84,7 @@ def opponent_components(matches: DataFrame) -> DataFrame:
     with iterating(matches.sparkSession, edges.count() + members.count()):
         levels = [members]
         while not edges.isEmpty():
-            groups, edges = _contract(edges, seed=len(levels))
+            groups, edges = _shrink(edges, seed=len(levels))
             levels.append(groups)
         # From the smallest level back down, give each node the last group that it ended up in.
         final = levels.pop()

@@ -44,8 +44,8 @@ class Coverage:
 
 
 def parse_once(pages: DataFrame) -> DataFrame:
-    """Parse a scan of pages into a stored table of page rows, which any number of steps can then read."""
-    return materialize(parse_pages(use_all_cores(pages.select("url", "html"), "url")), "page-rows")
+    """Parse a scan of pages into a stored table of page rows, of which each step reads only its own kind."""
+    return materialize(parse_pages(use_all_cores(pages.select("url", "html"), "url")), "page-rows", ["kind"])
 
 
 def quarantine_pages(page_rows: DataFrame, output: str) -> DataFrame:

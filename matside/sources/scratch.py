@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,7 +32,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into Parquet.
 
     Each reader then prunes its own columns and rows, and Spark knows the table's true size when it decides
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     _tables_in_scope.get([]).append(path)
-    return write_table(rows, path)
+    return write_table(rows, path, partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

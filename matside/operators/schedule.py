@@ -2,8 +2,9 @@
 
 Every past opponent is rated anew on each date, so no running sum over a wrestler's own rows gives the
 answer. The work is one lookup per wrestler, distinct past opponent and asked day. Those lookups are not
-shuffled to the opponent one by one: a row carries all of a season's asked days to the opponent's *rate
-curve* for that season, and each day is a direct index into it. No array is longer than a season has days.
+shuffled one by one: a row carries all of a season's asked days to the opponent's *rate curve* for that
+season, where each day is a direct index, and brings the rates back as one array. No array is longer than a
+season has days.
 """
 
 from collections.abc import Sequence
@@ -48,6 +49,7 @@ def _rate_curves(history: DataFrame) -> DataFrame:
             F.expr("min(match_date) AS curve_start"),
             F.expr(f"array_prepend({daily_rates}, try_divide(min(all_wins - wins), min(all_bouts - bouts))) AS rates"),
         )
+        .selectExpr("*", "size(rates) - 1 AS last_index")
         .withColumnsRenamed({"wrestler_id": "opponent_id", "season": "curve_season"})
     )
 
@@ -100,24 +102,27 @@ def schedule_strength_by_day(
     """
     # Spark underestimates the size of arrays, so the hints keep it from broadcasting these two tables.
     days, curves = _asked_days(rows).hint("merge"), _rate_curves(history).hint("merge")
-    stale_from = f"history_no + {recent_bouts}"
-    unused_from = f"greatest(next_meeting, {stale_from})"
-    probes = salted_join(_spells(rows, order, busy), days, ["wrestler_id"], spread_by=["history_no"], hot=busy.owners)
-    probes = probes.filter(f"last_length >= history_no AND first_length < {unused_from}")
+    spells = _spells(rows, order, busy).selectExpr(
+        "*", f"history_no + {recent_bouts} AS stale_from", "greatest(next_meeting, stale_from) AS unused_from"
+    )
+    probes = salted_join(spells, days, ["wrestler_id"], spread_by=["history_no"], hot=busy.owners)
+    probes = probes.filter("last_length >= history_no AND first_length < unused_from")
+    rate_on_day = "get(rates, least(greatest(datediff(day, curve_start), 0), last_index))"
     rated = (
         salted_join(probes, curves, ["opponent_id"], spread_by=["wrestler_id", "history_no"], hot=busy.opponents)
         .filter("curve_season <= season AND season < next_curve_season")
-        .selectExpr("*", "posexplode(dates) AS (date_no, match_date)")
+        .selectExpr("*", f"transform(dates, day -> {rate_on_day}) AS day_rates")
+        .repartition("wrestler_id", busy.owners.piece(["history_no"]))
+        .selectExpr("*", "posexplode_outer(day_rates) AS (date_no, rate)")
         .selectExpr("*", "get(lengths, date_no) AS length")
-        .filter(f"length >= history_no AND length < {unused_from}")
+        .filter("rate IS NOT NULL AND length >= history_no AND length < unused_from")
         .selectExpr(
             "wrestler_id",
-            "match_date",
-            "get(rates, least(greatest(datediff(match_date, curve_start), 0), size(rates) - 1)) AS rate",
+            "get(dates, date_no) AS match_date",
+            "rate",
             "if(length < next_meeting, times_met, 0D) AS overall",
-            f"if(length < {stale_from}, 1D, 0D) AS recent",
+            "if(length < stale_from, 1D, 0D) AS recent",
         )
-        .filter("rate IS NOT NULL")
     )
     return rated.groupBy("wrestler_id", "match_date").agg(
         F.expr("try_divide(sum(overall * rate), sum(overall)) AS overall_strength"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -29,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -45,20 +45,28 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once and cut their lineage with a reliable checkpoint."""
-    _shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """On leaving the block, delete the tables that :func:`materialize` made inside it, and nothing else.
 
-    Put it around work that stores its own results, such as a job or a micro-batch.
+    Put it around work that stores its own results, such as a job or a micro-batch. It yields a function like
+    :func:`materialize` for a table that has to outlive the block.
     """
+    made_outside = _tables_in_scope.get([])
+
+    def keep(rows: DataFrame, label: str) -> DataFrame:
+        path = scratch_path(spark, label)
+        made_outside.append(path)
+        return write_table(rows, path)
+
     made_here: list[str] = []
     token = _tables_in_scope.set(made_here)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(token)
         for table in made_here:

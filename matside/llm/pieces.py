@@ -93,7 +93,7 @@ class PieceModel:
             if (wanted := min(n_best - 1, stop - first)) < 1:
                 return []
             places = first + np.sort(np.argpartition(margins[first:stop], wanted - 1)[:wanted])
-            spans = [id_offsets[place : place + 2].tolist() for place in places]
+            spans = [(id_offsets[place : place + 2] - id_offsets[first]).tolist() for place in places]
             (_, best), *others = islice(lattice.ranked_paths(chunk_ids[places]), n_best)
             return [
                 {"score": score - loss, "edits": [(*span, new) for span, old, new in zip(spans, best, path) if new != old]}

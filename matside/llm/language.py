@@ -107,15 +107,16 @@ class LanguageIdentifier:
             rows = family == index
             winners, chances = _tournament(within[index][rows], len(members))
             language[rows] = np.array(members, object)[winners]
-            score[rows] *= chances
+            score[rows] = np.minimum(score[rows], chances)
         columns = [pa.array(language, pa.string()), pa.array(score), pa.array(list(self.families)).take(family)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "family"])
 
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``family`` for each whole text.
 
-        The score, from 0 to 1, multiplies the winner's chances in its closest duel at either level. A text that is
-        null or has no letter is ``und`` with score 0 and no family, as is every text if no language was learned.
+        The score is the winner's chance in its closest duel at either level, so a text like no learned language scores
+        about 0.5. A text that is null or has no letter is ``und`` with score 0 and no family, as is every text if no
+        language was learned.
         """
         undetermined = F.expr(f"named_struct('lang_pred', '{UNDETERMINED}', 'score', 0D, 'family', string(NULL))")
         if not self.families:
@@ -219,7 +220,7 @@ def fit_language_identifier(
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.35, languages: Sequence[str] | None = None
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.55, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The unchanged rows whose language is identified with at least ``min_score``, and is among ``languages``.
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matside.llm.corpus import Store
 from matside.llm.hashing import mix
 from matside.operators.skew import salted_join
-from matside.sources.scratch import materialize
 
 # The number of links that a task contracts at a time.
 LINKS_PER_BLOCK = 250_000
@@ -54,7 +54,7 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("above", "root")).drop("above")
 
 
-def connected_roots(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def connected_roots(links: DataFrame, store: Store, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Give each ``node`` of some links, two bigint columns, a ``root`` that it shares with all that it can reach.
 
     Each block of links is contracted to stars around random roots. Roots that share a node are linked, and these
@@ -62,26 +62,26 @@ def connected_roots(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) ->
     links has one row per block. Every level is a stored table.
     """
     levels: list[DataFrame] = []
-    links = materialize(links.toDF("node", "root").filter("node != root"), "links")
+    links = store(links.toDF("node", "root").filter("node != root"), "links")
     while count := links.count():
         contract = partial(_contract, seed=len(levels), links_per_block=links_per_block)
         stars = links.coalesce(1 + count // links_per_block).mapInArrow(contract, "node long, root long, rank long")
         by_rank = Window.partitionBy("node").orderBy("rank")
         choices = {"chosen": F.first("root").over(by_rank), "place": F.row_number().over(by_rank)}
-        stars = materialize(stars.withColumns(choices), "stars")
+        stars = store(stars.withColumns(choices), "stars")
         levels.append(stars.filter("place = 1").select("node", "root"))
         crossing = stars.filter("root != chosen").selectExpr("root AS node", "chosen AS root")
-        links = crossing if crossing.isEmpty() else materialize(crossing.distinct(), "links")
+        links = crossing if crossing.isEmpty() else store(crossing.distinct(), "links")
 
     roots = levels.pop() if levels else links
     for level in reversed(levels):
-        roots = materialize(_follow(level, roots), "roots")
+        roots = store(_follow(level, roots), "roots")
     return roots.select("node", "root")
 
 
-def with_least_connected(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
+def with_least_connected(nodes: DataFrame, links: DataFrame, column: str, store: Store) -> DataFrame:
     """Add to a table with one row per ``node`` the ``least`` value of ``column`` among the nodes that it can reach."""
-    linked = materialize(connected_roots(links).join(nodes.select("node", column), "node"), "linked")
+    linked = store(connected_roots(links, store).join(nodes.select("node", column), "node"), "linked")
     groups = linked.groupBy("root").agg(F.min(column).alias("least"))
     least = salted_join(linked, groups, ["root"], spread_by=["node"]).select("node", "least")
     return nodes.join(least, "node", "left").withColumn("least", F.coalesce("least", column))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.operators.skew import find_hot_keys
-from matside.session import session_settings
+from matside.session import partitions_for, session_settings, shuffle_partitions
 from matside.sources.scratch import scratch_scope
 
 # A null id is ordered and joined as this value, after all others.
@@ -20,6 +20,9 @@ NO_ID = 2**63 - 1
 # Rows that agree in these columns of :func:`keyed` are repeats of one row, and get the same result.
 ROW_KEY = ["id", "text_hash"]
 
+# Writes a table under a label and returns it as stored.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _WORK_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
@@ -52,8 +55,18 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def sized(store: Store, rows: int) -> Store:
+    """Make the number of files follow an input of this many rows, where a file per partition would be tiny."""
+
+    def store_compactly(table: DataFrame, label: str) -> DataFrame:
+        files = partitions_for(table.sparkSession, rows)
+        return store(table.repartition(files) if files < shuffle_partitions(table.sparkSession) else table, label)
+
+    return store_compactly
+
+
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Store]:
     """Run the steps of an operator so that they leave nothing behind but the tables passed to the yielded function.
 
     Shuffle files go as soon as the table that they feed is written, and intermediate tables when the block ends.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matside.llm import arrays
 from matside.llm.components import local_roots, with_least_connected
-from matside.llm.corpus import NO_ID, id_or_last, workspace
+from matside.llm.corpus import NO_ID, Store, id_or_last, sized, workspace
 from matside.llm.pairing import TILE, calibrated_count, into_tiles, tile_sides
 from matside.operators.skew import salted_join
 from matside.sources.scratch import materialize
@@ -115,14 +115,14 @@ def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
 
 
-def _tiles(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
+def _tiles(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame:
     @F.arrow_udf("array<long>")
     def cells(embeddings: pa.Array, cuts: pa.Array) -> pa.Array:
         return _cells(search, embeddings, cuts)
 
     spaces = nodes.groupBy("space").agg(F.expr(f"greatest(0, ceil(log2(count(*) / {search.cell_size}))) AS cuts"))
-    sized = salted_join(nodes, spaces, ["space"], spread_by=["node"])
-    placed = materialize(sized.select("node", "space", cells("embedding", "cuts").alias("cells")), "cells")
+    with_cuts = salted_join(nodes, spaces, ["space"], spread_by=["node"])
+    placed = store(with_cuts.select("node", "space", cells("embedding", "cuts").alias("cells")), "cells")
 
     members = placed.select("*", F.posexplode("cells").alias("turn", "cell")).selectExpr(
         "node", "struct(space, turn, cell) AS group", "slice(cells, 1, turn) AS earlier_cells"
@@ -151,15 +151,18 @@ def similar_embedding_groups(embeddings: DataFrame, search: CollisionSearch = Co
     rows = embeddings.select(id_or_last("vec_id").alias("id"), *digest, space, "embedding")
 
     with workspace(embeddings.sparkSession) as keep:
+        count = embeddings.count()
+        store, keep = sized(materialize, count), sized(keep, count)
         distinct = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST, "space", "embedding")
         distinct = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-        tiles = _tiles(nodes, search).groupBy(*TILE)
+        tiles = _tiles(nodes, search, store).groupBy(*TILE)
         found = tiles.applyInArrow(lambda tile: _link_tile(search, tile), "node long, root long, partners long")
-        found = materialize(found, "found")
+        found = store(found, "found")
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        groups = with_least_connected(nodes, found.select("node", "root"), "first_id").join(partners, "node", "left")
+        groups = with_least_connected(nodes, found.select("node", "root"), "first_id", store)
+        groups = groups.join(partners, "node", "left")
 
         result = salted_join(rows.select("id", *_DIGEST), groups, _DIGEST, "left", spread_by=["id"]).selectExpr(
             f"nullif(id, {NO_ID}) AS vec_id",

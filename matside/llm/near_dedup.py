@@ -184,7 +184,7 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
         numbered = {"node": F.monotonically_increasing_id(), "first": own_key}
         nodes = materialize(distinct_sets.withColumns(numbered).drop(*ROW_KEY, "copy", "n_shingles"), "nodes")
 
-        groups = with_least_connected(nodes, _confirmed_links(docs, nodes, similarity), "first")
+        groups = with_least_connected(nodes, _confirmed_links(docs, nodes, similarity), "first", materialize)
         members = salted_join(rows, groups.select(*_DIGEST, "least"), _DIGEST, "left", spread_by=ROW_KEY)
         return keep(members.select(*ROW_KEY, "n_shingles", F.coalesce("least", own_key).alias("least")), "near-copies")
 

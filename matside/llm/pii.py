@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matside.llm.corpus import workspace
+from matside.llm.corpus import sized, workspace
 from matside.llm.spans import between, characters, find_all, let, rewrite
 from matside.operators.skew import find_hot_keys, salted_join
 from matside.sources.scratch import materialize
@@ -130,7 +130,7 @@ def _disclosures(blanked: DataFrame, others: DataFrame, documents: int, policy:
     in_context = let(characters(F.col("text")), with_context)
     mentions = materialize(blanked.select("number", "text_hash", F.inline(in_context)), "mentions")
     entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
-    pairs = materialize(
+    pairs = sized(materialize, documents)(
         mentions.select("entity", F.explode("terms").alias("term"), "number", "text_hash")
         .distinct()
         .groupBy("entity", "term")
@@ -192,9 +192,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         exposed, others = _split_corpus(docs, policy)
         exposed = keep(exposed, "exposed")
         blanked = materialize(_blanked(exposed), "blanked")
-        disclosures = _disclosures(blanked, others, docs.count(), policy)
-        revealing = materialize(disclosures.filter(F.col("disclosure") >= policy.generalise_at), "revealing")
-        terms = keep(_term_spans(blanked, revealing, policy), "term-spans")
+        documents = docs.count()
+        revealing = _disclosures(blanked, others, documents, policy).filter(F.col("disclosure") >= policy.generalise_at)
+        revealing = sized(materialize, documents)(revealing, "revealing")
+        terms = sized(keep, documents)(_term_spans(blanked, revealing, policy), "term-spans")
 
     no_spans = F.array().cast(_SPANS)
     spans = F.concat(F.transform("entities", masked).cast(_SPANS), F.coalesce("terms", no_spans))

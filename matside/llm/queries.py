@@ -60,7 +60,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier run of 20 words, with a digest of the words that remain."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir), window=20)
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"), "intervals")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Compare tables as multisets of rows, with a tolerance for floats."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -13,6 +15,8 @@ from matside.schemas import INPUT_TABLES
 
 Row = dict[str, Any]
 
+_recorded_plans: ContextVar[list[str] | None] = ContextVar("recorded_plans", default=None)
+
 
 def rows_of(table: DataFrame | Iterable[Row]) -> list[Row]:
     if isinstance(table, DataFrame):
@@ -65,3 +69,18 @@ def file_states(folder: Path) -> dict[Path, int]:
 
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def record_plan(table: DataFrame) -> None:
+    if (plans := _recorded_plans.get()) is not None:
+        plans.append(table._jdf.queryExecution().sparkPlan().toString())
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every table that is written inside the block. A stored result's own plan is a bare scan."""
+    token = _recorded_plans.set([])
+    try:
+        yield _recorded_plans.get()
+    finally:
+        _recorded_plans.reset(token)

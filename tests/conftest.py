@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matside.session import get_session, session_settings
 from tests import samples
+from tests.compare import record_plan
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,25 @@ def many_files(spark):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def remote_folder(spark, tmp_path_factory):
+    """A folder that only Hadoop's file systems can reach, as on an object store."""
+    folder = tmp_path_factory.mktemp("store")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{folder.name}.link./data", folder.as_uri())
+    return f"viewfs://{folder.name}/data"
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plans_of_written_tables():
+    """Show every Parquet write to :func:`tests.compare.written_plans`."""
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        record_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield

@@ -30,10 +30,13 @@ _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>
 
 
 class Detector(NamedTuple):
-    """Finds one kind of entity: matches of ``pattern`` that pass ``check``. Each holds a match of the cheap ``cue``."""
+    """Finds one kind of entity: the matches of ``pattern`` that pass ``check``.
+
+    Every match holds a character of the class ``[cue]``, so most texts are dismissed in one quick scan.
+    """
 
     pattern: str
-    cue: str = ""
+    cue: str = r"\S"
     check: Callable[[Column], Column] | None = None
 
 
@@ -65,8 +68,8 @@ def _is_phone(value: Column) -> Column:
 # The look-behinds and possessive repeats change no match. They keep time linear and the stack flat on long runs.
 DETECTORS = {
     "email": Detector(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
-    "ip": Detector(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", _is_address),
-    "card": Detector(r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card),
+    "ip": Detector(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0-9", _is_address),
+    "card": Detector(r"[0-9](?:[ -]?[0-9])++", "0-9", _is_card),
     "phone": Detector(r"\+[0-9][ ().0-9-]+[0-9]", r"\+", _is_phone),
 }
 
@@ -96,9 +99,10 @@ def find_entities(text: Column, detectors: Mapping[str, Detector] = DETECTORS) -
         matches = find_all(text, detector.pattern)
         passing = F.filter(matches, lambda match: detector.check(match["value"])) if detector.check else matches
         labelled = F.transform(passing, lambda match: match.withField("kind", F.lit(kind)))
-        return F.when(text.rlike(detector.cue), labelled).otherwise(F.array())
+        return F.when(text.rlike(f"[{detector.cue}]"), labelled).otherwise(F.array())
 
-    return F.concat(*(of_kind(kind, detector) for kind, detector in detectors.items()))
+    any_cue = text.rlike(f"[{''.join(dict.fromkeys(detector.cue for detector in detectors.values()))}]")
+    return F.when(any_cue, F.concat(*(of_kind(*entry) for entry in detectors.items()))).otherwise(F.array())
 
 
 def _lower_terms(text: Column, pattern: str = _TERMS) -> Column:

@@ -138,7 +138,8 @@ def _best_items(matches: DataFrame, evidence: Evidence) -> DataFrame:
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_length"))
         .filter((F.col("matched_tokens") >= evidence.min_tokens) | (F.col("coverage") >= evidence.min_coverage))
     )
-    details = F.struct(F.expr(f"nullif(item.id, {NO_ID}) AS item_id"), "coverage", "slot_consistency", "reparameterised")
+    item_id = F.expr(f"nullif(item.id, {NO_ID}) AS item_id")
+    details = F.struct(item_id, "coverage", "slot_consistency", "reparameterised")
     strength = F.struct("coverage", ~F.col("reparameterised"), "slot_consistency", F.bitwise_not("item.id"))
     return items.groupBy(*ROW_KEY).agg(F.max_by(details, strength).alias("best"))
 

@@ -20,7 +20,7 @@ CHARACTER_BYTES = bytes([1] * 0x80 + [0] * 0x40 + [2] * 0x20 + [3] * 0x10 + [4]
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """The pieces by prefix. Step ``256 * state + byte`` leads to the state numbered by its place in ``steps`` plus 1."""
+    """The pieces by prefix. Step ``256 * state + byte`` leads to state 1 plus its place in ``steps``."""
 
     steps: pd.Index
     piece_after: np.ndarray
@@ -136,5 +136,6 @@ class Lattice:
                 part -= 1
                 node = self.last_nodes[strings[part]]
             edges = slice(*self.edges_into[node : node + 2].tolist())
-            for slack, source, piece in zip(*(field[edges].tolist() for field in (self.slack, self.sources, self.pieces))):
+            arriving = zip(*(field[edges].tolist() for field in (self.slack, self.sources, self.pieces)))
+            for slack, source, piece in arriving:
                 heapq.heappush(agenda, (loss + slack, -next(age), part, source, (part, piece, suffix)))

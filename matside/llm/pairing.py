@@ -28,7 +28,8 @@ def into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> Dat
 
     A group of one block is one tile. A larger one is spread over tasks that each hold two blocks.
     """
-    paired = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partner_blocks - 1)).alias("other"))
+    partners = F.explode(F.sequence(F.lit(0), partner_blocks - 1))
+    paired = members.select("*", block.alias("block"), partners.alias("other"))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 

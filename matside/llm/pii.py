@@ -123,9 +123,11 @@ def _blanked(exposed: DataFrame) -> DataFrame:
 
 
 def _disclosures(blanked: DataFrame, others: DataFrame, documents: int, policy: Policy) -> DataFrame:
+    reach = policy.context_chars + 1
+
     def with_context(chars: Column) -> Column:
         def mention(entity: Column) -> Column:
-            excerpt = between(chars, entity["start"] - policy.context_chars - 1, entity["end"] + policy.context_chars + 1)
+            excerpt = between(chars, entity["start"] - reach, entity["end"] + reach)
             identity = F.xxhash64(entity["kind"], F.lower(F.translate(entity["value"], " ()-", "")))
             return F.struct(identity.alias("entity"), _lower_terms(excerpt, _INNER_TERMS).alias("terms"))
 
@@ -204,8 +206,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     no_spans = F.array().cast(_SPANS)
     spans = F.concat(F.transform("entities", masked).cast(_SPANS), F.coalesce("terms", no_spans))
     text = rewrite(F.col("row.text"), F.col("spans"), lambda span, _: span["replacement"])
-    changed = exposed.join(terms, "number", "left").withColumn("spans", spans).select("row", text.alias("text"), "spans")
-    return changed.union(others.select("row", "row.text", no_spans))
+    changed = exposed.join(terms, "number", "left").withColumn("spans", spans)
+    return changed.select("row", text.alias("text"), "spans").union(others.select("row", "row.text", no_spans))
 
 
 def sanitise_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -29,14 +29,16 @@ links AS (
   SELECT a.id AS one, b.id AS other FROM shingles a JOIN shingles b USING (shingle)
   GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 {_COMPONENTS}
-SELECT id AS doc_id, len(s) AS n_shingles, component_id, id = component_id AS kept FROM nodes JOIN components USING (id)"""
+SELECT id AS doc_id, len(s) AS n_shingles, component_id, id = component_id AS kept
+FROM nodes JOIN components USING (id)"""
 
 REPEATED_PASSAGES = f"""
 WITH texts AS (SELECT doc_id, {_WORDS.format("text")} AS w FROM documents),
 words AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, unnest(range(len(w))) AS place FROM texts),
 windows AS (
   SELECT doc_id, place,
-         string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+         string_agg(word, ' ')
+           OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
   FROM words QUALIFY place + 20 <= n),
 repeats AS (FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
 removed AS (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats),
@@ -48,7 +50,8 @@ FROM texts LEFT JOIN kept USING (doc_id)"""
 
 URL_VERDICTS = f"""
 WITH rules(decision, site, prefix) AS (
-  VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
+  VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+         ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
 urls AS (
   SELECT page_id, {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
          regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, row_number() OVER () AS row_no

@@ -109,7 +109,8 @@ class ShardedCorpus:
             raise FileExistsError(self.path)
 
         def measure(overflowing: Sequence[int]) -> list[int]:
-            sums = dict(docs.groupBy(_virtual_slot(slots, overflowing)).agg(F.sum(record_size(F.col("text")))).collect())
+            by_slot = docs.groupBy(_virtual_slot(slots, overflowing))
+            sums = dict(by_slot.agg(F.sum(record_size(F.col("text")))).collect())
             return [sums.get(slot, 0) for slot in range(slots)]
 
         slot_bytes = measure([])
@@ -160,6 +161,7 @@ class ShardedCorpus:
         # A range sort gives a shard, and even a slot, as many writing tasks as its size calls for.
         placed = records.withColumn("shard", _by_slot(slot_map.shard_of))
         writer = placed.orderBy("shard", "virtual_slot", "record.doc_id").write.partitionBy("shard")
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/records/{slot_map.version}", "overwrite")
+        folder = f"{self.path}/records/{slot_map.version}"
+        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
         files.write_record(self.spark, f"{self.path}/maps/{slot_map.version}.json", asdict(slot_map))
         return slot_map

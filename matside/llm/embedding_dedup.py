@@ -155,7 +155,9 @@ def similar_embedding_groups(embeddings: DataFrame, search: CollisionSearch = Co
         store, keep = sized(materialize, count), sized(keep, count)
         distinct = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST, "space", "embedding")
         distinct = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+        # The order makes a task that runs again give the same numbers.
+        numbered = distinct.sortWithinPartitions(*_DIGEST).withColumn("node", F.monotonically_increasing_id())
+        nodes = store(numbered, "vectors")
 
         tiles = _tiles(nodes, search, store).groupBy(*TILE)
         found = tiles.applyInArrow(lambda tile: _link_tile(search, tile), "node long, root long, partners long")

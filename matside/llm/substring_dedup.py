@@ -123,10 +123,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
     spark = docs.sparkSession
     with workspace(spark) as keep:
         buckets = max(math.ceil(text_bytes(docs) / passes / _BUCKET_BYTES), 3 * shuffle_partitions(spark))
-        found = []
+        # Where a window goes depends on its block, so a task that runs again must form the same blocks.
+        texts, found = keyed(docs, "text").sortWithinPartitions(*ROW_KEY), []
         for this_pass in range(passes):
             deal = partial(_deal_windows, width=window, buckets=buckets, passes=passes, this_pass=this_pass)
-            windows = keyed(docs, "text").mapInArrow(deal, _WINDOWS)
+            windows = texts.mapInArrow(deal, _WINDOWS)
             found.append(materialize(windows.groupBy("bucket").applyInArrow(_repeats_in_bucket, _REPEATS), "repeats"))
         intervals = keep(_merge_windows(reduce(DataFrame.union, found), window), "intervals")
 

@@ -33,7 +33,7 @@ def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals of the CSV files, which land in a watched folder in the order in which they were written."""
     output, exports = scratch_path(spark, "stream"), read_table(spark, data_dir, "result_files")
     delivery, _ = runner.delivery_number(exports, F.unix_seconds(F.col("written_at").cast("timestamp")))
-    land_files(use_all_cores(exports, "file_path"), f"{output}/staged", F.format_string("delivery=%d", delivery))
+    land_files(use_all_cores(exports, "file_path"), f"{output}/staged", delivery=delivery)
     files.make_folder(spark, f"{output}/inbox")
     records = scan_records(spark, runner.bounded_reader(spark), f"{output}/inbox")
     runner.deliver(ingest.load_result_files, records, output)

@@ -1,41 +1,40 @@
-"""Load a folder of match CSV files from anywhere, setting bad files and records aside."""
+"""Load a folder of match CSV files from anywhere, setting bad files and records aside.
+
+Files are read as lines and split by patterns. Spark's CSV reader would stop the whole job at one record with too many
+fields, and cannot tell a carriage return inside the last field's quotes from that of a line end.
+"""
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import quote, urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from matside.functions.dates import parse_season
 from matside.functions.links import parse_id
-from matside.operators.skew import find_hot_keys, index_rows, number_rows, salted_join
+from matside.operators.skew import index_rows
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS
 from matside.sources import files
-from matside.sources.csv_export import CSV_DIALECT
 from matside.sources.scratch import materialize
 
 # Same-day rows from files are ordered by these columns, in place of seq.
 FILE_ORDER = ("file_path", "record_no")
 
-# Every field is read as text and typed afterwards, since Spark's own parsing would accept "+12" as an id.
-_RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*MATCH_COLUMNS, "misshapen"))
-_READ_OPTIONS = {
-    **CSV_DIALECT,
-    "multiLine": True,
-    "recursiveFileLookup": True,
-    "columnNameOfCorruptRecord": "misshapen",
-}
+# A quote opens a field only at its start, and is doubled inside it.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
-# A landed file is named by this mark and its percent-encoded path, cut into pieces that fit a file name.
-_LANDED = "landed~"
+# A landed file is named by its encoded path, cut into numbered pieces that fit a file name.
 _NAME_LENGTH = 200
+_LANDED_PIECE = "(?:^|/)landed[0-9]+=_([^/.]*)"
 
 
 class CsvImport(NamedTuple):
@@ -45,104 +44,139 @@ class CsvImport(NamedTuple):
     rejects: DataFrame
 
 
-def land_files(contents: DataFrame, folder: str, subfolder: Column | None = None) -> None:
-    """Write each row's ``content`` as a file in ``folder``, from the executors.
+def _write_mounted(rows: DataFrame, folders: list[str], root: Path) -> None:
+    """Write straight to a mounted folder, where Hadoop would start a process for every small file."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                target, draft = root / f"{name}.csv", root / f"_draft-{uuid.uuid4().hex}"
+                target.parent.mkdir(parents=True, exist_ok=True)
+                draft.write_bytes(f"{content}\n".encode())
+                draft.replace(target)
+            yield batch.select(["name"])
+
+    name = F.concat_ws("/", *(F.concat(F.lit(f"{folder}="), folder) for folder in folders))
+    written = rows.select(name.alias("name"), "content").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
 
-    No ``file_path`` can leave the folder or hide from Spark, and :func:`scan_records` gives it back exactly.
-    Spark does not see a file without content, so one is landed as an empty CRLF line, which gets it reported.
+
+def land_files(contents: DataFrame, folder: str, **subfolders: Column) -> None:
+    """Write each row's ``content`` and a line end as a file in ``folder``, from the executors, on any file system.
+
+    Each keyword adds a level ``name=value`` of folders. No ``file_path`` can leave the folder, hide from Spark or pass
+    for a compressed file, and :func:`scan_records` gives it back exactly.
     """
     spark = contents.sparkSession
     files.make_folder(spark, folder)
-    uri, mark, width = files.qualified_uri(spark, folder), _LANDED, _NAME_LENGTH
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for parent, path, content in zip(*batch.columns):
-                name = quote(path.as_py(), safe="")
-                pieces = [mark + name[start : start + width] for start in range(0, len(name) + 1, width)]
-                target = "/".join(filter(None, [root, parent.as_py(), *pieces]))
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
-                file_system.create_dir(target.rpartition("/")[0])
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write((content.as_py() or "\r\n").encode())
-                file_system.move(draft, target)
-            yield batch.select(["file_path"])
-
-    parents = F.lit("") if subfolder is None else subfolder
-    rows = contents.select(parents.alias("parent"), "file_path", "content")
-    rows.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    name = F.expr("translate(replace(replace(url_encode(file_path), '.', '%2E'), '*', '%2A'), '%', '~')")
+    longest = contents.select(F.max(F.length(name))).first()[0] or 1
+    pieces = {
+        f"landed{number}": F.concat(F.lit("_"), F.substring(name, start + 1, _NAME_LENGTH))
+        for number, start in enumerate(range(0, longest, _NAME_LENGTH))
+    }
+    levels = subfolders | pieces
+    rows = contents.withColumns(levels).select(*levels, "content").fillna({"content": ""})
+    location = urlsplit(files.qualified_uri(spark, folder))
+    if location.scheme == "file":
+        _write_mounted(rows, list(levels), Path(unquote(location.path)))
+    else:
+        rows.write.partitionBy(*levels).mode("append").text(folder)
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     depth = urlsplit(files.qualified_uri(spark, folder)).path.rstrip("/").count("/")
     below_folder = F.regexp_replace("_metadata.file_path", f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     name = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
-    landed = F.regexp_replace(name, f"^.*?{_LANDED}|/{_LANDED}", "")
-    return F.when(name.rlike(f"(^|/){_LANDED}"), F.url_decode(landed)).otherwise(name)
+    landed = F.translate(F.array_join(F.regexp_extract_all(name, F.lit(_LANDED_PIECE)), ""), "~", "%")
+    return F.coalesce(F.when(name.rlike(_LANDED_PIECE), F.try_url_decode(landed)), name)
 
 
 def scan_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every record of every file below ``folder``, headers included, as text. Works for batches and streams."""
-    records = reader.schema(_RECORD_SCHEMA).options(**_READ_OPTIONS).csv(files.literal(folder))
-    return records.select(_relative_path(spark, folder).alias("file_path"), "*")
+    """Every line of every file below ``folder``, for :func:`check_records`. Works for batches and streams."""
+    lines = reader.schema("text string").text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(_relative_path(spark, folder).alias("file_path"), "_metadata.file_block_start", "text")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. Returns each ``record`` with its ``place`` in the file."""
+    by_line = "PARTITION BY file_path ORDER BY line ROWS UNBOUNDED PRECEDING"
+    text = F.col("text")
+    # Whether a line ends in quotes depends on whether it starts in them, unless it ends the same either way.
+    states = (
+        lines.select(
+            "file_path",
+            "text",
+            F.struct("file_block_start", F.monotonically_increasing_id()).alias("line"),
+            (text.contains('"') & text.rlike(_ENDS_IN_QUOTES)).cast("int").alias("opens"),
+            F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).cast("int").alias("stays_open"),
+        )
+        .selectExpr("*", f"sum(opens) OVER ({by_line}) AS flips")
+        .selectExpr("*", f"max(if(opens = stays_open, flips - opens, 0)) OVER ({by_line}) AS void_flips")
+        .selectExpr("*", "1 - (flips - void_flips) % 2 AS ends_record")
+        .selectExpr("*", f"sum(ends_record) OVER ({by_line}) - ends_record AS place")
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n")
+    return states.groupBy("file_path", "place").agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("record"), F.expr("max(ends_record) = 1 AS closed")
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _classify(records: DataFrame) -> DataFrame:
-    """Type the fields and add ``line``, which orders a file's records, and ``problem``, null for a good record."""
-    # Records are split at line feeds, which leaves the first half of a CRLF on the last field.
-    last = MATCH_COLUMNS[-1]
-    records = records.withColumns(
-        {"line": F.monotonically_increasing_id(), last: F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))}
-    )
-    typed = {
-        "season": parse_season(F.col("season")),
-        "opponent_id": parse_id(F.col("opponent_id")),
-        "wrestler_id": parse_id(F.col("wrestler_id")),
-    }
-    first_title = F.regexp_replace(MATCH_COLUMNS[0], f'^{_BYTE_ORDER_MARK}("?)(.*)\\1\\z', "$2")
-    is_header = F.array(first_title, *MATCH_COLUMNS[1:]) == F.lit(list(CSV_HEADER))
+    """Split and type the fields, and add ``problem``, which is null for a good record."""
+    unmarked = F.regexp_replace("record", f"^{_BYTE_ORDER_MARK}", "")
+    fields = F.transform(F.regexp_extract_all(F.concat(unmarked, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquoted)
+    values = {name: F.expr(f"nullif(get(fields, {number}), '')") for number, name in enumerate(MATCH_COLUMNS)}
+    values["season"] = F.when(~F.col("record").startswith(_BYTE_ORDER_MARK), parse_season(values["season"]))
+    values |= {name: parse_id(values[name]) for name in ("opponent_id", "wrestler_id")}
     problem = (
-        F.when(F.col("misshapen").rlike(rf"^{_BYTE_ORDER_MARK}?[\r\n]*\z"), "blank")
-        .when(F.isnotnull("misshapen"), "wrong_field_count")
-        .when(is_header, "header")
-        .when(typed["season"].isNull(), "bad_season")
-        .when(typed["opponent_id"].isNull() | typed["wrestler_id"].isNull(), "bad_id")
+        F.when(F.col("record").rlike(rf"^{_BYTE_ORDER_MARK}?\r*\z"), "blank")
+        .when(~F.col("closed") | (F.size("fields") != len(MATCH_COLUMNS)), "wrong_field_count")
+        .when(F.col("fields") == F.lit(list(CSV_HEADER)), "header")
+        .when(F.isnull("season"), "bad_season")
+        .when(F.isnull("opponent_id") | F.isnull("wrestler_id"), "bad_id")
     )
-    text = F.when(F.isnotnull("problem"), F.coalesce("misshapen", F.array_join(F.array(*MATCH_COLUMNS), ",", "")))
-    return records.withColumn("problem", problem).withColumns({"record": text, **typed}).drop("misshapen")
+    typed = records.withColumn("fields", fields).withColumns(values).withColumn("problem", problem)
+    return typed.selectExpr("file_path", "place", "problem", "nvl2(problem, record, NULL) AS record", *MATCH_COLUMNS)
 
 
-def check_records(records: DataFrame) -> CsvImport:
+def check_records(lines: DataFrame) -> CsvImport:
     """Split the result of :func:`scan_records`, or one micro-batch of it, into match rows and rejects.
 
     A file whose first record is not the header is rejected whole. Otherwise a record needs 13 fields, a
     four-digit season and two numeric ids. Empty lines are ignored.
     """
-    records = materialize(_classify(records), "csv-records")
-    hot = find_hot_keys(records, "file_path")
-    filled_line = "if(problem = 'blank', NULL, line)"
-    openings = records.groupBy("file_path").agg(
-        F.expr(f"min({filled_line}) AS line"), F.expr(f"min_by(problem <=> 'header', {filled_line}) AS has_header")
+    so_far = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    records = _classify(_join_lines(lines)).selectExpr(
+        "*",
+        f"count_if(problem IS NULL) {so_far} - 1 AS record_no",
+        f"min(if(problem = 'blank', NULL, place)) {so_far} AS first_place",
+        f"min(if(problem = 'header', place, NULL)) {so_far} AS header_place",
     )
-    bad_files = openings.filter("has_header IS NOT TRUE").selectExpr(
-        "file_path", "if(line IS NULL, 'empty_file', 'bad_header') AS reason"
+    records = materialize(records, "csv-records")
+    bad_files = (
+        records.groupBy("file_path")
+        .agg(F.expr("min(first_place) AS first_place"), F.expr("min(header_place) AS header_place"))
+        .filter("(first_place = header_place) IS NOT TRUE")
+        .selectExpr("file_path", "if(first_place IS NULL, 'empty_file', 'bad_header') AS reason")
     )
-    usable = salted_join(records, bad_files, ["file_path"], "left_anti", spread_by=["line"], hot=hot)
-    rejects = (
-        usable.filter("problem != 'blank'")
-        .join(openings, ["file_path", "line"], "left_anti")
-        .selectExpr("file_path", "if(problem = 'header', 'repeated_header', problem) AS reason", "record")
-        .unionByName(bad_files, allowMissingColumns=True)
+    usable = records.filter("first_place = header_place AND place > header_place")
+    rejects = usable.filter("problem != 'blank'").selectExpr(
+        "file_path", "if(problem = 'header', 'repeated_header', problem) AS reason", "record"
     )
-    accepted = number_rows(usable.filter("problem IS NULL"), ["file_path"], ["line"], "record_no", start=0, hot=hot)
-    return CsvImport(accepted.select(*FILE_ORDER, *MATCH_COLUMNS), rejects)
+    accepted = usable.filter("problem IS NULL").select(*FILE_ORDER, *MATCH_COLUMNS)
+    return CsvImport(accepted, rejects.unionByName(bad_files, allowMissingColumns=True))
 
 
 def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
     """Load every file below ``folder``. Empty fields become null; all other text, ``NA`` included, stays.
 
-    Files are read in parallel and each is streamed. Because fields may hold line breaks, one file is not split.
+    Large files are scanned in splits. Because fields may hold line breaks, one task then streams each file's lines.
     """
     return check_records(scan_records(spark, spark.read, folder))
 

@@ -7,6 +7,7 @@ import pytest
 from matside.operators.assemble import union_matches
 from matside.queries import exchange, wrestlers_sql
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS, SchemaError
+from matside.session import session_settings
 from matside.sources import csv_export, csv_import
 from matside.sources.tables import read_table
 from tests import samples
@@ -129,3 +130,24 @@ def test_the_union_refuses_a_source_of_another_layout(spark):
     raw = samples.frame(spark, "raw_matches", [])
     with pytest.raises(SchemaError, match="source 'files': season should be int"):
         union_matches(archive=raw, files=raw.withColumn("season", raw.season.cast("string")))
+
+
+@pytest.mark.parametrize("remote", [False, True])
+def test_no_file_stops_the_import_or_loses_text(spark, tmp_path, remote_folder, remote):
+    # The damaged records are made up.
+    good = "2024,11/05,Lake Open,157,W,DEC,6-1,Bo Birch,2,Hill Tech,Ann Ash,1,"
+    contents = {
+        "wide.csv": f"{samples.HEADER}\n{',' * 25_000}\n{good}After",
+        "a.csv.gz": f"{samples.HEADER}\n{good}Not packed\n",
+        "returns.csv": f'{samples.HEADER}\r\n{good}"Lake\r"\r\n{good}"Lake\r"\n{good}Lake\r\n',
+        "quotes~*.csv": f'{samples.HEADER}\n{good}6" tall\n{good}"a\n\n,""b"",\n"\n{good}"never closed',
+    }
+    folder = remote_folder if remote else str(tmp_path)
+    exports = [{"file_path": path, "content": content} for path, content in contents.items()]
+    csv_import.land_files(samples.frame(spark, "result_files", exports), f"{folder}/landed")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "8"}):
+        loaded = csv_import.read_matches_csv(spark, f"{folder}/landed")
+    schools = [row.wrestler_school for row in sorted(loaded.matches.collect())]
+    assert schools == ["Not packed", '6" tall', 'a\n\n,"b",\n', "Lake\r", "Lake\r", "Lake", "After"]
+    rejects = dict(loaded.rejects.select("file_path", "reason").collect())
+    assert rejects == {"wide.csv": "wrong_field_count", "quotes~*.csv": "wrong_field_count"}

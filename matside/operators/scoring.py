@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matside.functions.results import FALL, ended_by, is_decided, is_loss, is_win
+from matside.functions.results import FALL, is_decided, is_loss, is_win
 from matside.operators.prepare import dated
 from matside.operators.skew import top_rows
 
@@ -11,14 +11,26 @@ from matside.operators.skew import top_rows
 POINTS_PATTERN = r"^([0-9]{1,3})-([0-9]{1,3})\z"
 TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])\z"
 
+# Forfeits, defaults and disqualifications. The score beside them, mostly 0-0 or blank, did not decide the bout.
+AWARDED_TYPES = ("FOR", "MFOR", "DEF", "INJ", "DQ")
+
+# A weight class is its limit in pounds, with or without the unit. The heaviest also goes by name.
+WEIGHT_PATTERN = r"(?i)^\s*([0-9]{2,3})\s*(?:lbs?\.?|pounds)?\s*\z"
+HEAVYWEIGHT_PATTERN = r"(?i)^\s*(?:hwt|hvy|heavyweight)\s*\z"
+HEAVYWEIGHT = "285"
+
 # A dual meet is listed as "Lake State vs Hill Tech".
 DUAL_MEET_MARK = " vs "
 
 # Team points for a win in a college dual meet, by result type. Any other win is a decision.
-TEAM_POINTS = {"FALL": 6, "FOR": 6, "MFOR": 6, "DEF": 6, "INJ": 6, "DQ": 6, "TF5": 5, "TF4": 4, "MD": 4}
+TEAM_POINTS = {"FALL": 6, **dict.fromkeys(AWARDED_TYPES, 6), "TF5": 5, "TF4": 4, "MD": 4}
 DECISION_POINTS = 3
 
 
+def _result_type() -> Column:
+    return F.upper(F.coalesce("result_type", F.lit("")))
+
+
 def _score_parts(pattern: str) -> tuple[Column, ...]:
     return tuple(F.regexp_extract("score", pattern, group).try_cast("int") for group in (1, 2))
 
@@ -26,16 +38,18 @@ def _score_parts(pattern: str) -> tuple[Column, ...]:
 def score_margins(matches: DataFrame) -> DataFrame:
     """Per wrestler and season: points scored and conceded in bouts decided on points, and how fast they pinned.
 
-    Pages show the same score to both sides, so the higher number is taken to be the winner's.
+    Pages show the same score to both sides, so the higher number is taken to be the winner's. Falls, awarded
+    bouts and level scores were not decided on points.
     """
     points, (minutes, seconds) = _score_parts(POINTS_PATTERN), _score_parts(TIME_PATTERN)
-    high, low = F.greatest(*points), F.least(*points)
+    on_points = (points[0] != points[1]) & ~_result_type().isin(FALL, *AWARDED_TYPES)
+    high, low = F.when(on_points, F.greatest(*points)), F.when(on_points, F.least(*points))
     bouts = matches.filter(is_decided()).select(
         "wrestler_id",
         "season",
         F.when(is_win(), high).otherwise(low).alias("scored"),
         F.when(is_win(), low).otherwise(high).alias("conceded"),
-        F.when(is_win() & ended_by(FALL), minutes * 60 + seconds).alias("fall_seconds"),
+        F.when(is_win() & (_result_type() == FALL), minutes * 60 + seconds).alias("fall_seconds"),
     )
     return bouts.groupBy("wrestler_id", "season").agg(
         F.expr("count(scored) AS scored_bouts"),
@@ -48,9 +62,12 @@ def score_margins(matches: DataFrame) -> DataFrame:
 
 
 def dual_meet_scores(matches: DataFrame) -> DataFrame:
-    """Each school's team score in each dual meet, from its own rows, so the other school need not be covered."""
+    """Each school's team score in each dual meet, from its own rows, so the other school need not be covered.
+
+    A bout counts whether or not it has a score, since forfeits often have none.
+    """
     by_type = F.map_from_arrays(F.lit(list(TEAM_POINTS)), F.lit(list(TEAM_POINTS.values())))
-    points = F.coalesce(F.try_element_at(by_type, "result_type"), F.lit(DECISION_POINTS))
+    points = F.coalesce(F.try_element_at(by_type, _result_type()), F.lit(DECISION_POINTS))
     return (
         dated(matches)
         .filter(is_decided() & F.col("event").contains(DUAL_MEET_MARK))
@@ -66,9 +83,12 @@ def dual_meet_scores(matches: DataFrame) -> DataFrame:
 def weight_class_moves(matches: DataFrame) -> DataFrame:
     """Each change of a wrestler's main weight class from their previous season, with the win rate at either weight.
 
-    The main class is the one with most bouts in the season; ties go to the first by name.
+    Classes are compared in pounds, so ``HWT`` is ``285`` and ``157 lbs`` is ``157``; bouts without a weight are left
+    out. The main class is the one with most bouts in the season; ties go to the first by name.
     """
-    classes = matches.groupBy("wrestler_id", "season", "weight_class").agg(
+    pounds = F.when(F.col("weight_class").rlike(HEAVYWEIGHT_PATTERN), HEAVYWEIGHT)
+    weighed = matches.withColumn("weight_class", pounds.otherwise(F.regexp_extract("weight_class", WEIGHT_PATTERN, 1)))
+    classes = weighed.filter("weight_class != ''").groupBy("wrestler_id", "season", "weight_class").agg(
         F.count("*").alias("matches"), F.avg(is_win().cast("int")).alias("win_rate")
     )
     main = top_rows(classes, ["wrestler_id", "season"], [F.desc("matches"), "weight_class"], 1, "place").drop("place")

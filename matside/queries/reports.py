@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matside.operators import prepare, reports, scoring, sketches
 from matside.plans import analysis
-from matside.queries.archive import clean_matches, project_matches, read_raw
+from matside.queries.archive import clean_matches, dedup_matches, project_matches, read_raw
 from matside.sources.scratch import scratch_path
 from matside.sources.tables import read_table
 
@@ -31,17 +31,17 @@ def result_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points scored and conceded, and the fastest fall, per wrestler and season."""
-    return scoring.score_margins(clean_matches(spark, data_dir))
+    return scoring.score_margins(dedup_matches(spark, data_dir))
 
 
 def dual_meet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's team score in each dual meet."""
-    return scoring.dual_meet_scores(prepare.project_matches(clean_matches(spark, data_dir)))
+    return scoring.dual_meet_scores(prepare.project_matches(dedup_matches(spark, data_dir)))
 
 
 def weight_class_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrestlers who changed weight class between seasons, and how they fared."""
-    return scoring.weight_class_moves(clean_matches(spark, data_dir))
+    return scoring.weight_class_moves(dedup_matches(spark, data_dir))
 
 
 def roster_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """DuckDB SQL for the exact queries of :mod:`matside.queries.reports`."""
 
-from matside.queries.archive_sql import BONUS, CLEAN_MATCHES, LOST, MATCH_DATE, PROJECT_MATCHES, WON
+from matside.queries.archive_sql import BONUS, CLEAN_MATCHES, DEDUP_MATCHES, LOST, MATCH_DATE, PROJECT_MATCHES, WON
 
 _CLEAN = f"SELECT *, {WON} AS won, {LOST} AS lost, {BONUS} AS bonus FROM ({CLEAN_MATCHES})"
+_BOUTS = f"SELECT *, {WON} AS won, {LOST} AS lost, upper(coalesce(result_type, '')) AS ending FROM ({DEDUP_MATCHES})"
 _RECORD = "count(*) AS matches, sum(won)::BIGINT AS wins, sum(lost)::BIGINT AS losses"
 
 WRESTLER_DIRECTORY = f"""
@@ -68,10 +69,12 @@ JOIN (SELECT wrestler_id, list(struct_pack(opponent_id, matches, wins) ORDER BY
 SCORE_MARGINS = f"""
 WITH bouts AS (
   SELECT *, CASE WHEN regexp_full_match(score, '[0-9]{{1,3}}-[0-9]{{1,3}}')
+                  AND len(list_distinct(try_cast(split(score, '-') AS INT[]))) = 2
+                  AND ending NOT IN ('FALL', 'FOR', 'MFOR', 'DEF', 'INJ', 'DQ')
                  THEN list_sort(try_cast(split(score, '-') AS INT[])) END AS points,
-         CASE WHEN won = 1 AND result_type = 'FALL' AND regexp_full_match(score, '[0-9]{{1,2}}:[0-5][0-9]')
+         CASE WHEN won = 1 AND ending = 'FALL' AND regexp_full_match(score, '[0-9]{{1,2}}:[0-5][0-9]')
               THEN try_cast(split(score, ':') AS INT[]) END AS clock
-  FROM ({_CLEAN}) WHERE won + lost = 1)
+  FROM ({_BOUTS}) WHERE won + lost = 1)
 SELECT wrestler_id, season, count(points) AS scored_bouts, coalesce(sum(points[1 + won]), 0)::BIGINT AS points_for,
        coalesce(sum(points[1 + lost]), 0)::BIGINT AS points_against,
        avg(points[1 + won] - points[1 + lost]) AS mean_margin,
@@ -82,14 +85,19 @@ DUAL_MEET_SCORES = f"""
 SELECT season, match_date, event, wrestler_school, count(*) AS bouts,
        sum(won * points)::BIGINT AS team_points, sum(lost * points)::BIGINT AS opponent_points
 FROM (SELECT *, {MATCH_DATE} AS match_date,
-             CASE WHEN result_type IN ('FALL', 'FOR', 'MFOR', 'DEF', 'INJ', 'DQ') THEN 6 WHEN result_type = 'TF5' THEN 5
-                  WHEN result_type IN ('TF4', 'MD') THEN 4 ELSE 3 END AS points
-      FROM ({_CLEAN}))
+             CASE WHEN ending IN ('FALL', 'FOR', 'MFOR', 'DEF', 'INJ', 'DQ') THEN 6 WHEN ending = 'TF5' THEN 5
+                  WHEN ending IN ('TF4', 'MD') THEN 4 ELSE 3 END AS points
+      FROM ({_BOUTS}))
 WHERE won + lost = 1 AND event LIKE '% vs %' AND match_date IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 WEIGHT_CLASS_MOVES = f"""
-WITH main AS (
-  SELECT wrestler_id, season, weight_class, count(*) AS matches, avg(won) AS win_rate FROM ({_CLEAN}) GROUP BY 1, 2, 3
+WITH weighed AS (
+  SELECT * REPLACE (if(lower(trim(weight_class)) IN ('hwt', 'hvy', 'heavyweight'), '285',
+                       trim(regexp_replace(lower(weight_class), 'lbs?[.]?|pounds', ''))) AS weight_class)
+  FROM ({_BOUTS})),
+main AS (
+  SELECT wrestler_id, season, weight_class, count(*) AS matches, avg(won) AS win_rate
+  FROM weighed WHERE regexp_full_match(weight_class, '[0-9]{{2,3}}') GROUP BY 1, 2, 3
   QUALIFY row_number() OVER (PARTITION BY wrestler_id, season ORDER BY count(*) DESC, weight_class) = 1)
 SELECT m.*, p.season AS previous_season, p.weight_class AS previous_weight_class, p.win_rate AS previous_win_rate
 FROM main m JOIN main p ON p.wrestler_id = m.wrestler_id AND p.season < m.season

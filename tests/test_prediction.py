@@ -66,7 +66,7 @@ def test_the_outcome_model_beats_the_career_rate(spark, examples, trained):
     assert loss < log_loss(held_out.won, examples[examples.season <= 2023].won.mean())
     reported = spark.read.parquet(str(output / "metrics")).first()
     accuracy = ((scored.win_probability >= 0.5) == scored.won).mean()
-    assert (reported.auc, reported.log_loss, reported.accuracy) == pytest.approx((area, loss, accuracy), abs=1e-4)
+    assert (reported.auc, reported.log_loss, reported.accuracy) == pytest.approx((area, loss, accuracy), abs=1e-12)
 
 
 def test_held_out_results_do_not_reach_the_model(spark, raw, trained, tmp_path):
@@ -143,3 +143,11 @@ def test_style_clusters_are_tight(spark, raw, tmp_path):
 def test_fewer_wrestlers_than_styles(spark, wrestlers):
     rows = [match(wrestler_id=wrestler) for wrestler in range(wrestlers) for _ in range(10)]
     assert styles.style_clusters(dated_frame(spark, rows)).count() == wrestlers
+
+
+def test_the_area_is_exact_for_close_and_tied_probabilities(spark, hot_keys):
+    close = [("close", 1, 0.500008), ("close", 0, 0.500002), ("one outcome", 1, 0.7)]
+    tied = pd.DataFrame({"name": "tied", "won": np.arange(90) % 3 // 2, "win_probability": (1 + np.arange(90) % 7) / 9})
+    scored = spark.createDataFrame(tied).union(spark.createDataFrame(close))
+    areas = dict(outcome.evaluate(scored, ["name"]).select("name", "auc").collect())
+    assert areas == {"close": 1.0, "one outcome": None, "tied": pytest.approx(auc(tied.won, tied.win_probability))}

@@ -7,6 +7,7 @@ keep the plain plan. Which keys count as hot changes the plan, never the result.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matside.session import shuffle_partitions
-from matside.sources.scratch import materialize
+from matside.sources.scratch import materialize, shared_folder
 
 # A key with more rows than this is hot.
 HOT_KEY_ROWS_SETTING = "spark.matside.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# The largest keys are split. Any further one holds under a thousandth of the rows and takes the plain plan.
+# The split keys are listed in the plan, so their number is bounded. If more are hot, the threshold rises, with a
+# warning, until this many are left. A key below it then holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 _PROBES_PER_HOT_KEY = 200
@@ -70,9 +72,11 @@ def find_hot_keys_of(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]
     """For each set of key columns, estimate which values are too large for one task.
 
     Sizes are estimated from probes, the way Spark's range partitioner finds its bounds. This runs one job
-    over ``rows``, so pass the cheapest table that shows the skew, usually the scan.
+    over ``rows``, so pass the cheapest table that shows the skew, usually the scan. Split plans store tables, so
+    the shared folder is required here, whether or not today's data has a hot key.
     """
     spark = rows.sparkSession
+    shared_folder(spark)
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     probe_limit = min(limit, _PROBES_PER_HOT_KEY)
     largest = (
@@ -82,8 +86,18 @@ def find_hot_keys_of(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]
         .count()
         .filter(F.col("count") > probe_limit)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
+    if len(largest) > MAX_HOT_KEYS:
+        if len(key_sets) > 1:
+            return [find_hot_keys(rows, *columns) for columns in key_sets]
+        raised = round(largest.pop()["count"] * limit / probe_limit)
+        warnings.warn(
+            f"over {MAX_HOT_KEYS} values of {', '.join(key_sets[0])} have more than {limit} rows;"
+            f" splitting those with more than about {raised}",
+            RuntimeWarning,
+            stacklevel=2,
+        )
     most_pieces = 8 * shuffle_partitions(spark)
     pieces: list[dict[int, int]] = [{} for _ in key_sets]
     for key_set, key, probes in largest:

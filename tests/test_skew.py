@@ -70,3 +70,20 @@ def test_a_short_top_list_is_cut_before_the_shuffle(spark, rows):
     assert "Partial" in plan_of(top)
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
         assert_same_rows(skew.top_rows(rows, ["key"], ["id"], 3, "place"), top)
+
+
+def test_too_many_hot_keys_raise_the_threshold_openly(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    table = spark.range(900).selectExpr("floor(sqrt(id)) AS many", "if(id < 15, -1, id) AS one")
+    with pytest.warns(RuntimeWarning, match="values of many .* more than about 53"):
+        many, one = skew.find_hot_keys_of(table, ["many"], ["one"])
+    assert sorted(table.filter(many.holds_row()).select("many").distinct().collect()) == [(27,), (28,), (29,)]
+    assert table.filter(one.holds_row()).select("one").distinct().collect() == [(-1,)]
+
+
+def test_a_cluster_needs_the_shared_folder_at_every_size(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        skew.find_hot_keys(spark.range(3), "id")

@@ -1,6 +1,6 @@
 """Each season's graph of who beat whom: scores, connected groups and chains of wins."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from matside.sources.scratch import checkpoint, materialize
 
 _NODE = ["season", "wrestler_id"]
 
+# Past frontiers are merged in groups of this many, once each, so that a long chain does not make a long plan.
+_FRONTIERS_PER_TABLE = 16
+
 
 def win_graph_rank(bouts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank per season over decided bouts, with credit flowing from losers to winners. Scores add up to 1.
@@ -102,27 +105,26 @@ def win_chains(matches: DataFrame) -> DataFrame:
     """The shortest "beat someone who beat" chain from each season's leader to everyone that it reaches.
 
     The leader has the most wins net of losses. ``via_id`` is the least id one hop nearer to have beaten the
-    wrestler. All seasons are searched together, breadth first, until nobody new is reached.
+    wrestler. All seasons are searched together, breadth first, until nobody new is reached. A hop stores only
+    those whom it reaches first.
     """
     margins = matches.groupBy(*_NODE).agg((F.count_if(is_win()) - F.count_if(is_loss())).alias("margin"))
     leaders = top_rows(margins, ["season"], [F.desc("margin"), "wrestler_id"], 1, "place")
     origins = leaders.selectExpr(*_NODE, "wrestler_id AS leader_id", "0 AS hops", "bigint(NULL) AS via_id")
-    reached = frontier = checkpoint(origins)
     wins = materialize(matches.filter(is_win()).select(*_NODE, "opponent_id").distinct(), "wins")
 
+    archived: list[DataFrame] = []
+    frontiers = [materialize(origins, "frontier")]
     with linked(wins, _NODE, "opponent_id") as links:
-        for hops in count(1):
-            if frontier.isEmpty():
-                return reached
-            beaten = links.follow(frontier).selectExpr(
-                "season", "opponent_id AS wrestler_id", "leader_id", "hops + 1 AS hops", "wrestler_id AS new_via_id"
-            )
-            reached = checkpoint(
-                reached.unionByName(beaten, allowMissingColumns=True)
-                .groupBy(*_NODE, "leader_id")
-                .agg(
-                    F.expr("min(hops) AS hops"),
-                    F.expr("if(min(hops) > 0, coalesce(min(via_id), min(new_via_id)), NULL) AS via_id"),
-                )
+        while not (frontier := frontiers[-1]).isEmpty():
+            if len(frontiers) == _FRONTIERS_PER_TABLE:
+                archived, frontiers = [*archived, materialize(reduce(DataFrame.union, frontiers), "reached")], []
+            beaten = (
+                links.follow(frontier)
+                .groupBy("season", "opponent_id", "leader_id")
+                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(wrestler_id) AS via_id"))
+                .withColumnRenamed("opponent_id", "wrestler_id")
             )
-            frontier = reached.filter(F.col("hops") == hops)
+            reached = reduce(DataFrame.union, [*archived, *frontiers])
+            frontiers.append(materialize(beaten.join(reached, _NODE, "left_anti"), "frontier"))
+    return reduce(DataFrame.union, [*archived, *frontiers])

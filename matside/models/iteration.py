@@ -69,8 +69,8 @@ def linked(
 ) -> Iterator[Links]:
     """Hold stored edges as :class:`Links` for the length of a loop. Checkpoint whatever outlives it.
 
-    If each of the loop's ``steps`` uses only the edges with one value of ``step_column``, they are kept sorted
-    by it, so that a step skips the others.
+    A loop may work through the edges in ``steps`` shares, which then size its partitions. If it picks them by
+    ``step_column``, they are kept sorted by it, so that a step skips the others.
     """
     hot = find_hot_keys(edges, *source)
     with iterating(edges.sparkSession, edges.count() // max(steps, 1)):

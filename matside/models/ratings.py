@@ -9,7 +9,7 @@ from pyspark.sql.group import GroupedData
 
 from matside.models.iteration import Links, both_sides, lineage_cutter, linked
 from matside.operators.skew import salted_join
-from matside.sources.scratch import checkpoint
+from matside.sources.scratch import checkpoint, materialize
 
 # Steps that are planned together before the lineage is cut.
 _STEPS_PER_CHECKPOINT = 5
@@ -30,7 +30,8 @@ def elo_ratings(bouts: DataFrame, start: float = 1500.0, k: float = 32.0, full_w
     """Each wrestler's Elo rating at the end of every season in which they had a bout.
 
     Ratings move once per calendar month, from the values at its start. Beyond ``full_weight_bouts`` in a month,
-    ``k`` shrinks in proportion, so that a very busy id cannot overshoot.
+    ``k`` shrinks in proportion, so that a very busy id cannot overshoot. A month's step holds only the ids that are
+    active in its season, and each of them starts the season from the end of their latest earlier one.
     """
     sides = both_sides(bouts.selectExpr("*", "string(trunc(match_date, 'month')) AS month"), "season", "month")
     months = sorted(sides.select("season", "month").distinct().collect())
@@ -39,15 +40,18 @@ def elo_ratings(bouts: DataFrame, start: float = 1500.0, k: float = 32.0, full_w
     updated = F.expr(f"max(rating) + coalesce({gain}, 0) AS rating")
 
     cut = lineage_cutter()
-    with linked(sides, ["opponent_id"], "wrestler_id", steps=len(months), step_column="month") as links:
-        ratings = checkpoint(sides.select("wrestler_id").distinct().withColumn("rating", F.lit(float(start))))
-        season_ends = [ratings.withColumn("season", F.lit(0)).limit(0)]
+    active = materialize(sides.groupBy("wrestler_id", "season").agg(F.sum("bouts").alias("bouts")), "active")
+    season_ends = [active.selectExpr("wrestler_id", "0D AS rating", "season").limit(0)]
+    carried = F.coalesce(F.max_by("rating", "season"), F.lit(float(start))).alias("rating")
+    seasons = len({row.season for row in months})
+    with linked(sides, ["opponent_id"], "wrestler_id", steps=seasons, step_column="month") as links:
         for season, season_months in groupby(months, lambda row: row.season):
+            entrants = active.filter(F.col("season") == season).select("wrestler_id")
+            earlier = entrants.join(reduce(DataFrame.unionByName, season_ends), "wrestler_id", "left")
+            ratings = cut(earlier.groupBy("wrestler_id").agg(carried))
             for _, month in season_months:
                 ratings = cut(_records_under(ratings, links.where(f"month = '{month}'")).agg(updated))
-            season_ends.append(ratings.withColumn("season", F.lit(season)))
-
-    active = sides.groupBy("wrestler_id", "season").agg(F.sum("bouts").alias("bouts"))
+            season_ends.append(materialize(ratings.withColumn("season", F.lit(season)), "season-end"))
     return active.join(reduce(DataFrame.unionByName, season_ends), ["wrestler_id", "season"])
 
 

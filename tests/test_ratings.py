@@ -10,6 +10,7 @@ import pytest
 from matside.models import graph, ratings
 from matside.operators.rivalries import decided_bouts
 from matside.queries import models, wrestlers, wrestlers_sql
+from matside.sources.scratch import checkpoint
 from tests import brute_force
 from tests.compare import assert_same_rows, load, rows_of, run_sql
 from tests.samples import dated_frame, match, numbered, odd_matches, write_tables
@@ -69,3 +70,21 @@ def test_an_unbeaten_wrestler_has_a_finite_strength(spark):
     days = [f"{month}/{day}" for month in range(1, 8) for day in range(1, 29)]
     one_sided = decided_bouts(dated_frame(spark, [match(date_text=day) for day in days]))
     assert_is_the_best_fit(ratings.pairwise_strengths(one_sided).collect(), rows_of(one_sided))
+
+
+def test_a_long_chain_of_wins_stores_each_wrestler_at_most_twice(spark, stored_row_counts):
+    chain = dated_frame(spark, [match(wrestler_id=who, opponent_id=(who + 1) % 20) for who in range(20)])
+    assert sorted(graph.win_chains(chain).select("wrestler_id", "hops").collect()) == [(who, who) for who in range(20)]
+    assert sum(stored_row_counts) <= chain.count() + 2 * 20
+
+
+def test_a_rating_step_holds_only_the_active_wrestlers(spark, monkeypatch):
+    sizes = []
+
+    def cut(rows):
+        sizes.append((rows := checkpoint(rows)).count())
+        return rows
+
+    monkeypatch.setattr(ratings, "lineage_cutter", lambda: cut)
+    rows = [match(season=2020 + who // 2, wrestler_id=who, opponent_id=who + 1) for who in range(0, 6, 2)]
+    assert ratings.elo_ratings(decided_bouts(dated_frame(spark, rows))).count() == 6 and set(sizes) == {2}

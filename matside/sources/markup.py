@@ -25,6 +25,8 @@ SEASON_BLOCK_CLASSES = ("row", "mt-1")
 BOUT_CELLS = 9
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# HTML lets a page omit the end tag of a cell or row before the next one of the same table.
+_IMPLIED_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -41,20 +43,27 @@ _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 def _tree(html: str) -> Element:
     """Nest the tags, without comments and scripts. Attributes stay unparsed until they are asked for."""
     builder, open_tags, open_counts = TreeBuilder(), [""], defaultdict(int)
+
+    def close(name: str) -> None:
+        """End an element, and whatever was left open inside it."""
+        while (closed := builder.end(open_tags.pop()).tag) != name:
+            open_counts[closed] -= 1
+        open_counts[name] -= 1
+
     builder.start("", {})
     pieces = _MARKUP.split(html)
     for tag, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
         if tag and (tag := tag.lower()) not in _VOID_TAGS:
             name = tag.lstrip("/")
             if name == tag:
+                ended = _IMPLIED_ENDS.get(name)
+                if ended and sum(open_counts[each] for each in ended) >= max(open_counts["table"], 1):
+                    close(next(each for each in reversed(open_tags) if each in ended))
                 builder.start(name, {"raw": attributes})
                 open_tags.append(name)
                 open_counts[name] += 1
             if open_counts[name] and (name != tag or attributes[-2:] in _SELF_CLOSING):
-                # An end tag also closes whatever was left open inside its element.
-                while (closed := builder.end(open_tags.pop()).tag) != name:
-                    open_counts[closed] -= 1
-                open_counts[name] -= 1
+                close(name)
         if text:
             builder.data(unescape(text))
     for name in reversed(open_tags):

@@ -42,6 +42,11 @@ def test_cell_text_joins_all_descendants():
     assert page_rows("profile", html)[0][2][8] == "6-1 < 2 < 3"
 
 
+def test_omitted_end_tags_change_nothing():
+    html = profile_page(1, {2024: [bout_row(), bout_row(score="3-2")]})["html"]
+    assert page_rows("profile", html.replace("</td>", "").replace("</tr>", "")) == page_rows("profile", html)
+
+
 @pytest.mark.parametrize("damage", [("tbody", "thead"), ('id="roster"', 'id="recruits"'), ("table-sm", "")])
 def test_a_roster_without_its_table_is_marked(damage):
     html = roster_page(2024, "7/lake", roster_row(1, "Ash, Ann"))["html"]

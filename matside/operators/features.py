@@ -11,8 +11,8 @@ from matside.functions.results import NEUTRAL_RATE, STRONG_RATE, is_decided, is_
 from matside.operators.history import careers_of
 from matside.operators.prepare import dated
 from matside.operators.schedule import schedule_strength_by_day
-from matside.operators.skew import salted_join, stored_if_split
-from matside.operators.timeline import SEQ_ORDER, BusyIds, add_metrics, as_question, metrics_asof, with_flags
+from matside.operators.skew import salted_join
+from matside.operators.timeline import SEQ_ORDER, BusyIds, Histories, add_metrics, as_question, with_flags
 from matside.schemas import FEATURE_COLUMNS
 from matside.sources.scratch import materialize
 from matside.sources.tables import one_row
@@ -83,15 +83,16 @@ def _features(
     """
     needed = {*names, *(other for name in names for other in _DEPENDS_ON.get(name, ()))}
     own, opponent = ({name: metrics[name] for name in metrics if name in needed} for metrics in (_OWN, _OPPONENT))
-    result = rows
-    if opponent:
-        result = metrics_asof(
-            result, history, opponent, who="opponent_id", when="match_date", order=order, hot=busy.either
-        )
-    if "opponent_known_rate" in opponent:
-        result = result.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
-    if own:
-        result = add_metrics(stored_if_split(result, busy.owners) if opponent else result, own, order, busy.owners)
+    opponents = Histories(history, opponent, order, busy.either) if opponent else None
+
+    def with_opponents(bouts: DataFrame) -> DataFrame:
+        if opponents:
+            bouts = opponents.answer(bouts, "opponent_id", match_date="")
+        if "opponent_known_rate" in opponent:
+            bouts = bouts.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
+        return bouts
+
+    result = add_metrics(rows, own, order, busy, with_opponents) if own else with_opponents(rows)
     result = result.filter("wanted")
     if needed & _SCHEDULE.keys():
         strength = schedule_strength_by_day(rows, history, order, busy, _SHORT)
@@ -130,27 +131,44 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     return _features(rows, history, names, SEQ_ORDER, busy, STRONG_RATE)
 
 
+def affected_wrestlers(matches: DataFrame, changes: DataFrame, order: Sequence[str], busy: BusyIds) -> DataFrame:
+    """The wrestlers with a dated row that some changes can reach, and the date ``since`` which they can.
+
+    ``changes`` has the ``wrestler_id`` and ``match_date`` of every row that was added, altered or removed. A
+    change reaches its wrestler's rows from that date on. It also moves the wrestler's rate as an opponent from the
+    next day, and so reaches the rows of everyone who met them, from the later of that day and the meeting. It goes
+    no further, because features read opponents' results but never their features. Whoever had retired by then is
+    not affected.
+    """
+    changed = dated(changes).groupBy("wrestler_id").agg(F.expr("min(match_date) AS since"))
+    moved_rates = changed.selectExpr("wrestler_id AS opponent_id", "date_add(since, 1) AS moved")
+    bouts = salted_join(dated(matches), moved_rates, ["opponent_id"], "left", spread_by=order, hot=busy.opponents)
+    return (
+        bouts.selectExpr("wrestler_id", "match_date", "nvl2(moved, greatest(moved, match_date), NULL) AS since")
+        .unionByName(changed, allowMissingColumns=True)
+        .groupBy("wrestler_id")
+        .agg(F.expr("min(since) AS since"), F.expr("max(match_date) AS last_date"))
+        .filter("last_date >= since")
+        .drop("last_date")
+    )
+
+
 def features_after_changes(
     matches: DataFrame, changes: DataFrame, keep: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The features of just those rows of ``matches`` that some changed rows can affect.
+    """The features of just those rows of ``matches`` that some added or altered rows of it can affect.
 
-    ``changes`` has the ``wrestler_id`` and ``match_date`` of every row that was added, altered or removed. A
-    change reaches its wrestler's rows from that date on. It also moves the wrestler's rate as an opponent, and
-    so reaches the rows of everyone who met them, from the later of that date and the meeting. It goes no
-    further, because features read opponents' results but never their features.
+    Only the careers of the :func:`affected_wrestlers` are recomputed. An undated change gives its own row, with nulls.
     """
     busy = BusyIds.of(matches)
-    changed = changes.groupBy("wrestler_id").agg(F.expr("min(match_date) AS since"))
-    moved_rates = changed.filter("since IS NOT NULL").withColumnRenamed("wrestler_id", "opponent_id")
-    met = salted_join(dated(matches), moved_rates, ["opponent_id"], spread_by=order, hot=busy.opponents)
-    reached = changed.unionByName(met.selectExpr("wrestler_id", "greatest(since, match_date) AS since"))
-    affected = materialize(reached.groupBy("wrestler_id").agg(F.expr("min(since) AS since")), "affected")
-    careers = salted_join(matches, affected, ["wrestler_id"], spread_by=order, hot=busy.owners)
-    wanted = "match_date IS NULL OR match_date >= since AS wanted"
-    rows = materialize(_history(careers, order, f"struct({', '.join(keep)}) AS payload", wanted), "affected-careers")
+    affected = materialize(affected_wrestlers(matches, changes, order, busy), "affected")
+    careers = salted_join(dated(matches), affected, ["wrestler_id"], spread_by=order, hot=busy.owners)
+    rows = _history(careers, order, f"struct({', '.join(keep)}) AS payload", "match_date >= since AS wanted")
+    rows = materialize(rows, "affected-careers")
     history = careers_of(rows.selectExpr("opponent_id AS wrestler_id"), _history(matches, order), busy.owners, order)
-    return _features(rows, history, FEATURE_COLUMNS, order, busy, STRONG_RATE)
+    undated = changes.filter("match_date IS NULL").select(*keep)
+    recomputed = _features(rows, history, FEATURE_COLUMNS, order, busy, STRONG_RATE)
+    return recomputed.unionByName(undated, allowMissingColumns=True)
 
 
 def feature_outcome_correlation(features: DataFrame, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:

@@ -6,6 +6,7 @@ Every function takes a table with ``match_date``, and a ``cutoff`` that is one o
 * a table with ``wrestler_id`` and ``cutoff``: each of its rows is answered and keeps its other columns;
 * ``None``: the whole table is the history.
 
+The snapshot alone reads ``None`` as each wrestler's own last match day.
 A wrestler without history gets the metric's default, never a missing row.
 """
 
@@ -17,10 +18,19 @@ from pyspark.sql import functions as F
 
 from matside.functions import form
 from matside.functions.results import ELITE_RATE, NEUTRAL_RATE, STRONG_RATE, share
-from matside.operators.history import careers_of, latest_match_date, opponent_rate_asof
+from matside.operators.history import careers_of, history_before, latest_match_date, opponent_rate_asof
 from matside.operators.prepare import dated
-from matside.operators.skew import HotKeys, find_hot_keys, number_rows, salted_join, stored_if_split, top_rows
-from matside.operators.timeline import FLAGS, SEQ_ORDER, BusyIds, measure, metrics_asof, number_history, with_flags
+from matside.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    grid_join,
+    number_rows,
+    salted_join,
+    stored_if_split,
+    top_rows,
+)
+from matside.operators.timeline import SEQ_ORDER, BusyIds, Histories, measure, metrics_asof, number_history, with_flags
+from matside.sources.scratch import materialize
 
 # How many bouts count as recent by default.
 RECENT_BOUTS = 5
@@ -28,11 +38,8 @@ RECENT_BOUTS = 5
 Cutoff = date | DataFrame | None
 
 _STREAKS = {"win_streak": form.WIN_STREAK, "loss_streak": form.LOSS_STREAK}
-
-
-def _recent(n: int) -> form.Metrics:
-    last = form.LastRows(n)
-    return {"recent_win_rate": last.win_rate, "recent_bonus_rate": last.bonus_rate, "recent_match_count": last.count}
+_ASKED = ["wrestler_id", "cutoff"]
+_NO_RECENT_FORM = {"recent_win_rate": NEUTRAL_RATE, "recent_bonus_rate": 0.0, "recent_match_count": 0}
 
 
 def _at_cutoff(matches: DataFrame, cutoff: Cutoff, metrics: form.Metrics, order: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +52,33 @@ def _at_cutoff(matches: DataFrame, cutoff: Cutoff, metrics: form.Metrics, order:
     return measure(with_flags(matches, counts), metrics, order)
 
 
+def _answers_for(cutoffs: DataFrame, answers: DataFrame, defaults: dict[str, float]) -> DataFrame:
+    """Give every row of a table of cutoffs the answer for its wrestler and date, or the defaults."""
+    answered = salted_join(cutoffs, answers, _ASKED, "left", spread_by=cutoffs.columns)
+    return answered.fillna(defaults).select(*cutoffs.columns, *defaults)
+
+
+def _recent(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) -> DataFrame:
+    """Recent form from the last rows themselves, so the plan is the same for every ``n``."""
+    if n < 1:
+        raise ValueError("the number of recent bouts must be at least 1")
+    bouts = F.sum("bout")
+    recent_form = (share(F.sum("win"), bouts), share(F.sum("bonus"), bouts, 0.0), bouts)
+    recent_form = [value.alias(name) for value, name in zip(recent_form, _NO_RECENT_FORM)]
+    if not isinstance(cutoff, DataFrame):
+        rows = dated(with_flags(matches, None if cutoff is None else F.col("match_date") < F.lit(cutoff)))
+        newest_first = [F.desc_nulls_first(name) for name in ("bout", "match_date", *order)]
+        return top_rows(rows, ["wrestler_id"], newest_first, n, "recency").groupBy("wrestler_id").agg(*recent_form)
+
+    lengths = _at_cutoff(matches, cutoff.select(*_ASKED).distinct(), {"length": form.MATCHES}).filter("length > 0")
+    wanted = lengths.selectExpr(*_ASKED, f"explode(sequence(greatest(length - {n - 1}, 1), length)) AS history_no")
+    hot = find_hot_keys(matches, "wrestler_id")
+    history = dated(with_flags(careers_of(cutoff, matches, hot, order)))
+    numbered = number_history(history.select("wrestler_id", "match_date", *order, "bout", "win", "bonus"), order, hot)
+    last_rows = wanted.join(numbered, ["wrestler_id", "history_no"])
+    return _answers_for(cutoff, last_rows.groupBy(*_ASKED).agg(*recent_form), _NO_RECENT_FORM)
+
+
 def career_record(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
     """``matches``, ``wins``, ``win_rate`` and ``bonus_rate`` in one pass."""
     metrics = {"matches": form.MATCHES, "wins": form.WINS, "win_rate": form.WIN_RATE, "bonus_rate": form.BONUS_RATE}
@@ -80,49 +114,84 @@ def streaks(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
 
 def recent_performance(matches: DataFrame, cutoff: Cutoff = None, n: int = RECENT_BOUTS) -> DataFrame:
     """The win rate, bonus rate and number of the last ``n`` bouts; 0.5, 0 and 0 without history."""
-    return _at_cutoff(matches, cutoff, _recent(n), SEQ_ORDER)
+    return _recent(matches, cutoff, n, SEQ_ORDER)
 
 
-def current_form(matches: DataFrame, order: Sequence[str] = SEQ_ORDER, hot: HotKeys | None = None) -> DataFrame:
-    """Each wrestler's record, recent form and streaks after their last bout."""
-    metrics = {
-        "matches": form.MATCHES,
-        "last_match_date": form.LAST_MATCH_DATE,
-        "win_rate": form.WIN_RATE,
-        "recent_win_rate": form.LastRows(RECENT_BOUTS).win_rate,
-        **_STREAKS,
-    }
-    return measure(with_flags(matches), metrics, order, hot)
+def season_form(matches: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
+    """Per wrestler and season, all that :func:`current_form` needs, so that a change costs only its own season."""
+    metrics = {"matches": form.MATCHES, "wins": form.WINS, "last_match_date": form.LAST_MATCH_DATE, **_STREAKS}
+    rates = {f"rate_{n}": form.LastRows(n).win_rate for n in range(1, RECENT_BOUTS + 1)}
+    last_wins = ", ".join(f"rint({rate} * least({n}, matches))" for n, rate in enumerate(rates, 1))
+    # Each season is measured as if it were a career.
+    seasons = with_flags(matches).withColumn("wrestler_id", F.struct("wrestler_id", "season"))
+    measured = measure(seasons, metrics | rates, order)
+    return measured.selectExpr("wrestler_id.*", *metrics, f"array({last_wins}) last_wins")
+
+
+def current_form(seasons: DataFrame) -> DataFrame:
+    """Each wrestler's record, recent form and streaks after their last bout, from their :func:`season_form`."""
+    later = "OVER (PARTITION BY wrestler_id ORDER BY season DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    since = (f"coalesce(sum({name}) {later}, 0) AS later_{name}" for name in ("matches", *_STREAKS))
+    recent_wins = f"sum(get(last_wins, int(greatest({RECENT_BOUTS - 1} - later_matches, -1))))"
+    return (
+        seasons.selectExpr("*", *since)
+        .groupBy("wrestler_id")
+        .agg(
+            F.expr("sum(matches) AS matches"),
+            F.expr("max(last_match_date) AS last_match_date"),
+            F.expr("sum(wins) / sum(matches) AS win_rate"),
+            F.expr(f"{recent_wins} / least(sum(matches), {RECENT_BOUTS}) AS recent_win_rate"),
+            # A season's closing run goes on if every later bout continued it.
+            *(F.expr(f"sum(if(later_{name} = later_matches, {name}, 0)) AS {name}") for name in _STREAKS),
+        )
+    )
+
+
+def _mean_strength(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rated = F.expr("sum(if(rate IS NULL, 0, times))")
+    return entries.groupBy(*keys).agg(
+        F.sum("times").alias("listed"),
+        rated.alias("rated"),
+        share(F.expr("sum(times * rate)"), rated).alias("average_strength"),
+    )
+
+
+def _strength_at_cutoffs(cutoffs: DataFrame, opponents: DataFrame, matches: DataFrame) -> DataFrame:
+    """``opponents`` lists them for each distinct wrestler and ``cutoff``."""
+    entries = opponents.groupBy(*_ASKED, "opponent_id").agg(F.count("opponent_id").alias("times"))
+    rate = {"rate": form.KNOWN_WIN_RATE}
+    rated = metrics_asof(materialize(entries, "opponents"), with_flags(matches), rate, who="opponent_id", when="cutoff")
+    defaults = {"listed": 0, "rated": 0, "average_strength": NEUTRAL_RATE}
+    return _answers_for(cutoffs, _mean_strength(rated, _ASKED), defaults)
 
 
-def opponent_average_strength(opponents: DataFrame, matches: DataFrame, cutoff: date) -> DataFrame:
+def opponent_average_strength(opponents: DataFrame, matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
     """The mean win rate at the cutoff of each wrestler's listed opponents.
 
     ``opponents`` has ``wrestler_id`` and ``opponent_id``; a null opponent only puts the wrestler in the result.
     An opponent listed twice counts twice. Those without history are left out, and 0.5 stands in for none.
     """
+    if isinstance(cutoff, DataFrame):
+        sides = opponents.drop("cutoff"), cutoff.select(*_ASKED).distinct()
+        listed = grid_join(*sides, ["wrestler_id"], *(find_hot_keys(side, "wrestler_id") for side in sides))
+        return _strength_at_cutoffs(cutoff, listed, matches)
     rates = _at_cutoff(matches, cutoff, {"rate": form.KNOWN_WIN_RATE}).withColumnRenamed("wrestler_id", "opponent_id")
     entries = opponents.groupBy("wrestler_id", "opponent_id").agg(F.count("opponent_id").alias("times"))
     hot = find_hot_keys(opponents, "opponent_id")
-    rated = F.expr("sum(if(rate IS NULL, 0, times))")
-    return (
-        salted_join(entries, rates, ["opponent_id"], "left", spread_by=["wrestler_id"], hot=hot)
-        .groupBy("wrestler_id")
-        .agg(
-            F.sum("times").alias("listed"),
-            rated.alias("rated"),
-            share(F.expr("sum(times * rate)"), rated).alias("average_strength"),
-        )
-    )
+    rated = salted_join(entries, rates, ["opponent_id"], "left", spread_by=["wrestler_id"], hot=hot)
+    return _mean_strength(rated, ["wrestler_id"])
 
 
-def strength_of_schedule(matches: DataFrame, cutoff: date) -> DataFrame:
+def strength_of_schedule(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
     """:func:`opponent_average_strength` over the opponent of every bout before the cutoff."""
-    faced = F.when(F.col("match_date") < F.lit(cutoff), F.col("opponent_id"))
-    opponents = dated(matches).select("wrestler_id", faced.alias("opponent_id"))
-    return opponent_average_strength(opponents, matches, cutoff).selectExpr(
-        "wrestler_id", "average_strength AS strength_of_schedule", "rated AS rated_matches"
-    )
+    if isinstance(cutoff, DataFrame):
+        strengths = _strength_at_cutoffs(cutoff, history_before(matches, cutoff.select(*_ASKED).distinct()), matches)
+    else:
+        counts = F.lit(True) if cutoff is None else F.col("match_date") < F.lit(cutoff)
+        opponents = dated(matches).select("wrestler_id", F.when(counts, F.col("opponent_id")).alias("opponent_id"))
+        strengths = opponent_average_strength(opponents, matches, cutoff)
+    named = ("average_strength AS strength_of_schedule", "rated AS rated_matches")
+    return strengths.selectExpr("*", *named).drop("listed", "rated", "average_strength")
 
 
 def performance_vs_strong(
@@ -150,36 +219,46 @@ def performance_vs_strong(
 
 def wrestler_snapshot(
     matches: DataFrame,
-    cutoff: date | None = None,
+    cutoff: Cutoff = None,
     *,
     order: Sequence[str] = SEQ_ORDER,
     recent_bouts: int = RECENT_BOUTS,
     strong_rate: float = ELITE_RATE,
 ) -> DataFrame:
-    """Every metric for every dated wrestler, at one cutoff or else going into their own last match day."""
+    """Every metric at the cutoff. Without one, every dated wrestler is measured going into their last match day."""
+    own = {
+        "history_matches": form.MATCHES,
+        **_STREAKS,
+        "win_rate": form.WIN_RATE,
+        "weighted_win_rate": form.WEIGHTED_WIN_RATE,
+        "bonus_rate": form.BONUS_RATE,
+    }
+    if isinstance(cutoff, DataFrame):
+        answers = materialize(_at_cutoff(matches, cutoff, own, order), "snapshot")
+        answers = materialize(_recent(matches, answers, recent_bouts, order), "snapshot")
+        answers = materialize(strength_of_schedule(matches, answers).drop("rated_matches"), "snapshot")
+        against_strong = performance_vs_strong(matches, answers, [strong_rate])
+        return against_strong.select(*answers.columns, F.col("performance").alias("performance_vs_strong"))
+
     busy = BusyIds.of(matches)
     if cutoff is None:
         rows = salted_join(matches, latest_match_date(matches), ["wrestler_id"], spread_by=order, hot=busy.owners)
     else:
         rows = matches.withColumn("cutoff", F.lit(cutoff))
     rows = with_flags(rows, F.expr("match_date < cutoff"))
-    rows = rows.select("wrestler_id", "opponent_id", "match_date", "cutoff", *order, *FLAGS)
-    history = with_flags(matches)
-    for rate, when in (("rate_at_bout", "match_date"), ("rate_at_cutoff", "cutoff")):
-        rows = stored_if_split(rows, busy.either)
-        rows = metrics_asof(rows, history, {rate: form.KNOWN_WIN_RATE}, who="opponent_id", when=when, hot=busy.either)
-    metrics = {
-        "history_matches": form.MATCHES,
-        **_STREAKS,
-        "win_rate": form.WIN_RATE,
-        "weighted_win_rate": form.WEIGHTED_WIN_RATE,
-        "bonus_rate": form.BONUS_RATE,
-        **_recent(recent_bouts),
+    last = form.LastRows(recent_bouts)
+    own |= dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
+
+    # The metrics of opponents need no order, so the rated rows go straight into an aggregate.
+    bouts = rows.select("wrestler_id", "opponent_id", "match_date", "cutoff", *order, "bout", "win")
+    opponents = Histories(with_flags(matches), {"rate": form.KNOWN_WIN_RATE}, (), busy.either)
+    rated = opponents.answer(bouts, "opponent_id", match_date="_at_bout", cutoff="_at_cutoff")
+    schedule = {
         "strength_of_schedule": form.mean_rate("rate_at_cutoff"),
         "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
     }
-    rows = rows.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate)
-    return measure(stored_if_split(rows, busy.owners), metrics, order, busy.owners, keep=["cutoff"])
+    against = measure(rated.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate), schedule)
+    return measure(rows, own, order, busy.owners, keep=["cutoff"]).join(against, "wrestler_id")
 
 
 def longest_win_streaks(matches: DataFrame) -> DataFrame:

@@ -49,11 +49,23 @@ def _rate_curves(history: DataFrame) -> DataFrame:
             F.expr("min(match_date) AS curve_start"),
             F.expr(f"array_prepend({daily_rates}, try_divide(min(all_wins - wins), min(all_bouts - bouts))) AS rates"),
         )
-        .selectExpr("*", "size(rates) - 1 AS last_index")
         .withColumnsRenamed({"wrestler_id": "opponent_id", "season": "curve_season"})
     )
 
 
+def _curves_by_season(curves: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each opponent's curve for every season that is asked about. Between and after their own seasons it is flat."""
+    # The calendar bounds this list.
+    asked = rows.filter("wanted AND match_date IS NOT NULL").select(F.collect_set("season")).scalar()
+    covered = "explode_outer(filter(asked, season -> curve_season <= season AND season < next_curve_season)) AS season"
+    return (
+        curves.withColumn("asked", asked)
+        .selectExpr("*", covered)
+        .withColumn("rates", F.expr("if(season = curve_season, rates, slice(rates, -1, 1))"))
+        .select("opponent_id", "season", "curve_start", "rates")
+    )
+
+
 def _asked_days(rows: DataFrame) -> DataFrame:
     """Per wrestler and season, the ``wanted`` ``dates`` and the ``lengths`` of the history on each of them."""
     return (
@@ -101,16 +113,16 @@ def schedule_strength_by_day(
     or the row is missing. ``rows`` holds the wrestlers' flagged rows, and ``history`` those of their opponents.
     """
     # Spark underestimates the size of arrays, so the hints keep it from broadcasting these two tables.
-    days, curves = _asked_days(rows).hint("merge"), _rate_curves(history).hint("merge")
+    days, curves = _asked_days(rows).hint("merge"), _curves_by_season(_rate_curves(history), rows).hint("merge")
     spells = _spells(rows, order, busy).selectExpr(
         "*", f"history_no + {recent_bouts} AS stale_from", "greatest(next_meeting, stale_from) AS unused_from"
     )
     probes = salted_join(spells, days, ["wrestler_id"], spread_by=["history_no"], hot=busy.owners)
     probes = probes.filter("last_length >= history_no AND first_length < unused_from")
-    rate_on_day = "get(rates, least(greatest(datediff(day, curve_start), 0), last_index))"
+    rate_on_day = "get(rates, least(greatest(datediff(day, curve_start), 0), size(rates) - 1))"
+    spell = ["wrestler_id", "history_no"]
     rated = (
-        salted_join(probes, curves, ["opponent_id"], spread_by=["wrestler_id", "history_no"], hot=busy.opponents)
-        .filter("curve_season <= season AND season < next_curve_season")
+        salted_join(probes, curves, ["opponent_id", "season"], spread_by=spell, hot=busy.opponents)
         .selectExpr("*", f"transform(dates, day -> {rate_on_day}) AS day_rates")
         .repartition("wrestler_id", busy.owners.piece(["history_no"]))
         .selectExpr("*", "posexplode_outer(day_rates) AS (date_no, rate)")

@@ -8,7 +8,7 @@ first reduced to one row of totals per day, which bounds its window by the calen
 then joined back to its rows in pieces.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -111,39 +111,88 @@ def _add_by_window(rows: DataFrame, metrics: Metrics, order: Sequence[str]) -> D
     return rows.drop("_day", "history_no")
 
 
-def _timeline(numbered: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
-    """The metrics going into each day of each key. ``_day`` is a struct, in which null keys can be joined."""
-    day = [*keys, "match_date"]
-    earlier_days = f"PARTITION BY {', '.join(keys)} ORDER BY match_date ROWS {_STRICTLY_BEFORE}"
+def _join_timeline(
+    rows: DataFrame, day: Mapping[str, str], numbered: DataFrame, metrics: Metrics, hot: HotKeys
+) -> DataFrame:
+    """Give rows the metrics going into their day, from one row of totals per day of the ``numbered`` histories.
+
+    ``day`` maps the key columns of the histories, ``match_date`` last, to those of the rows.
+    """
+    earlier_days = f"PARTITION BY {', '.join(list(day)[:-1])} ORDER BY match_date ROWS {_STRICTLY_BEFORE}"
     totals = [f"{total.merge}({name}) OVER ({earlier_days}) AS {name}" for name, total in totals_of(metrics).items()]
-    running = _merge_totals(numbered, day, metrics).selectExpr(*day, *totals)
-    return running.selectExpr(f"struct({', '.join(day)}) AS _day", *formulas_of(metrics))
+    running = _merge_totals(numbered, list(day), metrics).selectExpr(*day, *totals)
+    # In a struct, null keys can be joined.
+    timeline = running.selectExpr(f"struct({', '.join(day)}) AS _day", *formulas_of(metrics))
+    placed = rows.withColumn("_day", F.struct(*(F.col(own).alias(name) for name, own in day.items())))
+    hot = hot.on(*(f"_day.{name}" for name in hot.columns))
+    return salted_join(placed, timeline, ["_day"], "left", spread_by=rows.columns, hot=hot).drop("_day")
 
 
-def _add_by_day(rows: DataFrame, metrics: Metrics, order: Sequence[str]) -> DataFrame:
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "hot-wrestlers")
-    numbered = rows.select(*_columns_read(metrics, order))
-    if order:
-        questions = numbered.filter("bout = 0").withColumn("history_no", F.lit(0))
-        numbered = number_history(numbered.filter("bout = 1"), order).unionByName(questions)
-    scopes = list(_by_scope(metrics))
-    hot_days = find_hot_keys_of(rows, *([*keys, "match_date"] for keys, _ in scopes))
-    for (keys, scoped), hot in zip(scopes, hot_days):
-        rows, timeline = rows.withColumn("_day", F.struct(*hot.columns)), _timeline(numbered, keys, scoped)
-        rows = salted_join(rows, timeline, ["_day"], "left", spread_by=["_row"], hot=hot.on("_day"))
-    return rows.drop("_row", "_day")
+def _numbered_bouts(rows: DataFrame, metrics: Metrics, order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The history rows of hot wrestlers, cut down to what the metrics read."""
+    bouts = rows.filter("bout = 1").select(*_columns_read(metrics, order))
+    return number_history(bouts, order, hot) if order else bouts
 
 
-def add_metrics(rows: DataFrame, metrics: Metrics, order: Sequence[str], hot: HotKeys) -> DataFrame:
+def _with_asked_days(bouts: DataFrame, days: DataFrame) -> DataFrame:
+    return bouts.unionByName(as_question(days).withColumn("history_no", F.lit(0)), allowMissingColumns=True)
+
+
+def add_metrics(
+    rows: DataFrame, metrics: Metrics, order: Sequence[str], busy: BusyIds, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Give every dated row the metrics of its wrestler's history, which is made of the flagged rows.
 
-    ``order`` may be empty if no metric depends on it. ``hot`` names the values of ``wrestler_id`` that have
-    too many rows for a window; if there are any, ``rows`` is read twice.
+    Hot wrestlers are split off first, and only their rows are stored. ``prepare`` then adds to either part the
+    costly columns that the metrics read. ``order`` may be empty if no metric depends on it.
     """
-    if not hot:
-        return _add_by_window(rows, metrics, order)
-    ordinary = _add_by_window(rows.filter(~hot.holds_row()), metrics, order)
-    return ordinary.unionByName(_add_by_day(rows.filter(hot.holds_row()), metrics, order))
+    if not busy.owners:
+        return _add_by_window(prepare(rows), metrics, order)
+    ordinary = _add_by_window(prepare(rows.filter(~busy.owners.holds_row())), metrics, order)
+    split = stored = materialize(prepare(rows.filter(busy.owners.holds_row())), "hot-wrestlers")
+    asked_days = stored.filter("bout = 0").select(*_columns_read(metrics, order))
+    numbered = _with_asked_days(_numbered_bouts(stored, metrics, order, busy.owners), asked_days)
+    for keys, scoped in _by_scope(metrics):
+        day = {name: name for name in (*keys, "match_date")}
+        split = _join_timeline(split, day, numbered, scoped, busy.pairs if "opponent_id" in keys else busy.owners)
+    return ordinary.unionByName(split)
+
+
+class Histories:
+    """Flagged history rows, ready for strict as-of joins of some metrics.
+
+    Requests are slotted in among their wrestler's rows, so none is ever paired with each earlier row. ``hot``
+    should cover the ids that are hot in the history or in the requests.
+    """
+
+    def __init__(self, history: DataFrame, metrics: Metrics, order: Sequence[str], hot: HotKeys):
+        self.metrics, self.order, self.hot = metrics, order, hot.on("wrestler_id")
+        history = history.select(*_columns_read(metrics, order))
+        self.ordinary = history.filter(~self.hot.holds_row()) if hot else history
+        self.split = _numbered_bouts(history.filter(self.hot.holds_row()), metrics, order, self.hot) if hot else None
+
+    def answer(self, requests: DataFrame, who: str, **suffix_by_date: str) -> DataFrame:
+        """Give each request the metrics of the wrestler in ``who``, before the date in each of the named columns.
+
+        Each date column comes with a suffix for the names of its metrics. With hot ids, ``requests`` is scanned more
+        than once, but never stored.
+        """
+        id_type = self.ordinary.schema["wrestler_id"].dataType
+        ordinary = asking = requests.withColumn("_who", F.col(who).cast(id_type))
+        if self.hot:
+            is_hot = self.hot.on("_who").holds_row()
+            ordinary, asking = asking.filter(~is_hot), asking.filter(is_hot)
+        split = asking
+        for when, suffix in suffix_by_date.items():
+            metrics = {name + suffix: metric for name, metric in self.metrics.items()}
+            day = ("_who AS wrestler_id", f"{when} AS match_date")
+            questions = as_question(ordinary.selectExpr(*day, "struct(*) AS _request"))
+            rows = _add_by_window(self.ordinary.unionByName(questions, allowMissingColumns=True), metrics, self.order)
+            ordinary = rows.filter("_request IS NOT NULL").select("_request.*", *metrics)
+            if self.hot:
+                numbered = _with_asked_days(self.split, asking.selectExpr(*day))
+                split = _join_timeline(split, {"wrestler_id": "_who", "match_date": when}, numbered, metrics, self.hot)
+        return (ordinary.unionByName(split) if self.hot else ordinary).drop("_who")
 
 
 def metrics_asof(
@@ -156,12 +205,7 @@ def metrics_asof(
     order: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """A strict as-of join: give each request the metrics of the wrestler in ``who`` before the date in ``when``.
-
-    Requests are slotted in among that wrestler's flagged ``history`` rows, so none is ever paired with each
-    earlier row. ``hot`` should cover the ids that are hot in either table.
-    """
-    questions = requests.selectExpr(f"{who} AS wrestler_id", f"{when} AS match_date", "struct(*) AS _request")
-    rows = history.select(*_columns_read(metrics, order)).unionByName(as_question(questions), allowMissingColumns=True)
-    answered = add_metrics(rows, metrics, order, find_hot_keys(rows, "wrestler_id") if hot is None else hot)
-    return answered.filter("_request IS NOT NULL").select("_request.*", *metrics)
+    """Give each request the metrics of the wrestler in ``who`` before the date in ``when``; see :class:`Histories`."""
+    if hot is None:
+        hot = find_hot_keys(history.select("wrestler_id").union(requests.select(who)), "wrestler_id")
+    return Histories(history, metrics, order, hot).answer(requests, who, **{when: ""})

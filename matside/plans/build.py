@@ -77,7 +77,7 @@ def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> Da
     """Build the match rows of the requested teams and seasons, parsing only the pages that they need.
 
     Replaces those team-seasons' files in ``output/teams`` and leaves all others as they are. Requests that
-    gave no rows are listed in ``output/empty_requests``.
+    gave no rows are listed in ``output/empty_requests``, where ``stale_file`` marks those with a file from before.
     """
 
     def parse_wanted(wanted: DataFrame) -> DataFrame:
@@ -90,10 +90,8 @@ def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> Da
     entries = materialize(assemble.with_school(rosters), "entries")
     bouts = materialize(extract.extract_matches(parse_wanted(entries.select("wrestler_id").distinct())), "bouts")
     matches = materialize(assemble.roster_matches(entries, bouts), "matches")
-    answered = matches.select(*request).distinct()
-    run_together(
-        pages.sparkSession,
-        lambda: csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, _TEAM, keep_others=True),
-        lambda: write_table(requests.join(answered, request, "left_anti"), f"{output}/empty_requests"),
-    )
+    csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, _TEAM, keep_others=True)
+    empty = requests.join(matches.select(*request).distinct(), request, "left_anti")
+    report = csv_export.with_team_file_flag(empty, f"{output}/teams", _TEAM, "stale_file")
+    write_table(report, f"{output}/empty_requests")
     return matches.select(*MATCH_COLUMNS)

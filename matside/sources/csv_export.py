@@ -72,6 +72,15 @@ def write_team_csv(
     _write(rows.repartition(*folders).sortWithinPartitions(*folders, *order), path, *folders, keep_others=keep_others)
 
 
+def with_team_file_flag(team_seasons: DataFrame, path: str, team: Sequence[str], name: str) -> DataFrame:
+    """Add a column that says whether the export in ``path`` holds a file for each row's ``team`` and ``season``."""
+    listing = team_seasons.sparkSession.read.load(files.literal(path), "binaryFile", recursiveFileLookup=True)
+    exported = listing.select(F.regexp_extract("path", "/(school=[^/]*/year=[^/]*)/[^/]*$", 1).alias("_folder"))
+    folder = F.format_string("school=%s/year=%d", _folder_name(F.concat_ws(" ", *team)), "season")
+    joined = team_seasons.join(exported.distinct(), folder == F.col("_folder"), "left")
+    return joined.withColumn(name, F.isnotnull("_folder")).drop("_folder")
+
+
 def season_folder(path: str, season: int) -> str:
     """Where :func:`write_season_csv` keeps one season."""
     return f"{path}/year={season}"

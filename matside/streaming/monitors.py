@@ -10,6 +10,7 @@ from matside.operators.merge import is_good_capture
 from matside.operators.prepare import dated, match_date, project_matches
 from matside.operators.skew import salted_join
 from matside.sources.keyed_table import KeyedTable
+from matside.sources.scratch import materialize
 from matside.streaming.runner import append_batch, first_arrivals, for_each_batch, read_appended
 
 HTTP_SIGNED_OUT = 401
@@ -56,14 +57,9 @@ def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/sessions", ["worker", "session_start"])
 
 
-def track_sessions(captures: DataFrame, output: str, gap: str = "30 minutes") -> DataStreamWriter:
-    """Group each worker's fetches into sessions, which a pause of more than ``gap`` ends.
-
-    A late fetch may join two sessions into one, so every batch publishes them all. A worker has at most one
-    session per ``gap``, however many pages it fetches.
-    """
+def _sessions_within(captures: DataFrame, gap: str) -> DataFrame:
     fetched_at = F.col("fetched_at")
-    sessions = (
+    return (
         captures.withColumn("failed", ~is_good_capture())
         .groupBy("worker", F.session_window(fetched_at, gap))
         .agg(
@@ -75,19 +71,61 @@ def track_sessions(captures: DataFrame, output: str, gap: str = "30 minutes") ->
         )
         .drop("session_window")
     )
-    table = sessions_table(captures.sparkSession, output)
-    table.create(sessions.schema)
-    return sessions.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.overwrite(current))
 
 
-def pair_mirror_rows(feed: DataFrame, output: str, max_hours_apart: int = 48) -> DataStreamWriter:
+def _touched_pieces(fresh: DataFrame, stored: DataFrame, gap: str) -> DataFrame:
+    """A batch's sessions and the stored ones that they reach, with a ``session_no`` shared by those that join up."""
+    pause = F.expr(f"INTERVAL '{gap}'")
+    reach = (F.min("session_start") - pause, F.max("session_end") + pause)
+    first, last = (fresh.select(edge).scalar() for edge in reach)
+    nearby = stored.filter((F.col("session_end") >= first) & (F.col("session_start") <= last))
+    pieces = fresh.withColumn("fresh", F.lit(True)).unionByName(nearby.withColumn("fresh", F.lit(False)))
+    in_order = Window.partitionBy("worker").orderBy("session_start", "fresh")
+    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("opens", F.col("session_start") > busy_until + pause)
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .withColumn("touched", F.bool_or("fresh").over(Window.partitionBy("worker", "session_no")))
+        .filter("touched")
+    )
+
+
+def track_sessions(captures: DataFrame, output: str, gap: str = "30 minutes") -> DataStreamWriter:
+    """Group each worker's fetches into sessions, which a pause of more than ``gap`` ends.
+
+    The stored sessions are the state. A batch rewrites only those that it extends or joins, however late it is, and
+    a retried batch is skipped. A worker has at most one session per ``gap``, however many pages it fetches.
+    """
+    sessions_table(captures.sparkSession, output).create(_sessions_within(captures, gap).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table = sessions_table(batch.sparkSession, output)
+        if table.source_version > batch_id:
+            return
+        fresh = materialize(_sessions_within(batch, gap), "fresh-sessions")
+        pieces = materialize(_touched_pieces(fresh, table.read(), gap), "session-pieces")
+        sessions = pieces.groupBy("worker", "session_no").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("fetches").alias("fetches"),
+            F.sum("failures").alias("failures"),
+            F.min("first_sign_out").alias("first_sign_out"),
+        )
+        table.upsert(sessions, replacing=pieces, source_version=batch_id + 1)
+
+    return for_each_batch(captures, update, cache=False)
+
+
+def pair_mirror_rows(feed: DataFrame, output: str, max_hours_apart: int = 48, spread: int = 3) -> DataStreamWriter:
     """Append to ``output/pairs`` every two messages that report one meeting from opposite sides.
 
-    ``results_agree`` is true for a win against a loss, or for the same other code on both sides.
+    ``results_agree`` is true for a win against a loss, or for the same other code on both sides. Messages meet only
+    within a period of twice ``max_hours_apart``. Those of one meeting are dealt over a grid of ``spread`` by ``spread``
+    cells, one side by row and the other by column, so a flood is shared by several tasks at ``spread`` times the state.
     """
     messages = dated(project_matches(feed))
 
-    def side(name: str, other: str, condition: str) -> DataFrame:
+    def side(name: str, other: str, condition: str, reach: int) -> DataFrame:
         reports = messages.filter(condition).selectExpr(
             "match_date",
             f"wrestler_id AS {name}_id",
@@ -96,12 +134,20 @@ def pair_mirror_rows(feed: DataFrame, output: str, max_hours_apart: int = 48) ->
             f"scraped_at AS {name}_scraped_at",
             f"nullif(result, '') AS {name}_result",
         )
-        return first_arrivals(reports, f"{name}_feed_id")
+        hour = F.expr(f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', {name}_scraped_at)")
+        periods = (F.floor((hour + shift) / max(2 * max_hours_apart, 1)) for shift in (-reach, reach))
+        return (
+            first_arrivals(reports, f"{name}_feed_id")
+            .withColumn("period", F.explode(F.sequence(*periods)))
+            .withColumn(f"{name}_piece", F.pmod(F.hash(f"{name}_feed_id"), spread))
+            .withColumn(f"{other}_piece", F.explode(F.lit(list(range(spread)))))
+        )
 
-    low, high = side("low", "high", "wrestler_id < opponent_id"), side("high", "low", "wrestler_id > opponent_id")
+    low = side("low", "high", "wrestler_id < opponent_id", reach=0)
+    high = side("high", "low", "wrestler_id > opponent_id", reach=max_hours_apart)
     mirrored = f"CASE high_result WHEN '{WIN}' THEN '{LOSS}' WHEN '{LOSS}' THEN '{WIN}' ELSE high_result END"
     pairs = (
-        low.join(high, ["match_date", "low_id", "high_id"])
+        low.join(high, ["match_date", "low_id", "high_id", "period", "low_piece", "high_piece"])
         .filter(f"abs(low_scraped_at - high_scraped_at) <= INTERVAL {max_hours_apart} HOURS")
         .withColumn("results_agree", F.expr(f"coalesce(low_result = {mirrored}, false)"))
         .select(*StructType.fromDDL(_PAIRS).names)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matside.functions.results import is_bonus, is_loss, is_win
-from matside.operators.history import careers_of
-from matside.operators.merge import BOUT_KEY, MERGED_ORDER
-from matside.operators.metrics import current_form
+from matside.operators.assemble import WRESTLER_SEASON
+from matside.operators.merge import MERGED_ORDER, rows_of_bouts
+from matside.operators.metrics import current_form, season_form
 from matside.operators.prepare import dated, project_matches
-from matside.operators.skew import find_hot_keys
+from matside.operators.skew import salted_join
 from matside.plans.refresh import MatchArchive
 from matside.sources.keyed_table import KeyedTable
+from matside.sources.scratch import materialize
 from matside.streaming.runner import for_each_batch
 
 _WEEK = ["week_start", "wrestler_school"]
@@ -30,20 +31,29 @@ def form_table(spark: SparkSession, output: str) -> KeyedTable:
 def track_form(feed: DataFrame, output: str, raw: DataFrame | None = None) -> DataStreamWriter:
     """Keep every wrestler's record, recent form and streaks current, starting from the scraped rows ``raw``.
 
-    Each batch republishes only the wrestlers whose rows it changed.
+    Beside the form it keeps a summary per wrestler and season. A batch reads only the archive's seasons that it
+    changed, summarises the changed wrestlers in them, and republishes those wrestlers from their summaries.
     """
-    archive, form = MatchArchive(feed.sparkSession, output), form_table(feed.sparkSession, output)
+    spark = feed.sparkSession
+    archive, form = MatchArchive(spark, output), form_table(spark, output)
+    seasons = KeyedTable(spark, f"{output}/season_form", WRESTLER_SEASON)
     archive.load(raw)
+    if seasons.version == 0:
+        seasons.overwrite(season_form(project_matches(archive.rows.read()), MERGED_ORDER), archive.rows.version)
     if form.version == 0:
-        form.overwrite(current_form(project_matches(archive.rows.read()), MERGED_ORDER), archive.rows.version)
+        form.overwrite(current_form(seasons.read()), seasons.version)
 
     def update(batch: DataFrame, _: int) -> None:
         archive.merge_feed(batch)
-        if (since := form.source_version) < (version := archive.rows.version):
-            rows = archive.rows.read()
-            hot = find_hot_keys(rows, "wrestler_id")
-            careers = careers_of(archive.rows.changed_keys(since), rows, hot, MERGED_ORDER)
-            form.upsert(current_form(project_matches(careers), MERGED_ORDER, hot), source_version=version)
+        if (since := seasons.source_version) < (version := archive.rows.version):
+            changed = archive.rows.changed_keys(since).select(*WRESTLER_SEASON).distinct()
+            rows = archive.seasons_of(changed)
+            rows = salted_join(rows, changed, WRESTLER_SEASON, "left_semi", spread_by=MERGED_ORDER)
+            rows = project_matches(rows).select(*WRESTLER_SEASON, "match_date", *MERGED_ORDER, "result", "result_type")
+            seasons.upsert(season_form(materialize(rows, "changed-seasons"), MERGED_ORDER), source_version=version)
+        if (since := form.source_version) < (version := seasons.version):
+            careers = seasons.read().join(seasons.changed_keys(since), "wrestler_id", "left_semi")
+            form.upsert(current_form(careers), source_version=version)
 
     return for_each_batch(feed, update)
 
@@ -69,10 +79,10 @@ def tally_weeks(feed: DataFrame, output: str) -> DataStreamWriter:
     def update(batch: DataFrame, _: int) -> None:
         archive.merge_feed(batch)
         if (since := weeks.source_version) < (version := archive.rows.version):
-            old = archive.rows.read(since).withColumn("sign", F.lit(-1))
-            new = archive.rows.read().withColumn("sign", F.lit(1))
-            changed = archive.rows.changed_keys(since).select(F.struct(*BOUT_KEY).alias("bout"))
-            changes = _weekly_changes(old.union(new).join(changed, F.struct(*BOUT_KEY) == F.col("bout"), "left_semi"))
+            changed = archive.rows.changed_keys(since)
+            old = rows_of_bouts(archive.seasons_of(changed, since), changed, archive.rows.hot_keys())
+            new = archive.rows.changed_rows(since)
+            changes = _weekly_changes(old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))))
             stored = weeks.read().select(*_WEEK, F.struct(*_WEEKLY_COUNTS).alias("stored"))
             totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in _WEEKLY_COUNTS)
             weeks.upsert(changes.join(stored, _WEEK, "left").selectExpr(*_WEEK, *totals), source_version=version)

@@ -111,7 +111,7 @@ def test_a_team_build_leaves_other_teams_alone(spark, data_dir, site, pages, tmp
     built = build.build_team_matches(pages, samples.frame(spark, "crawl_requests", requests), str(tmp_path))
     assert_same_rows(built, pick(expected, *MATCH_COLUMNS))
     unanswered = spark.read.parquet(str(tmp_path / "empty_requests")).collect()
-    assert (7, "lake", 2024) in unanswered and (7, "lake-state", 2024) not in unanswered
+    assert (7, "lake", 2024, False) in unanswered and (7, "lake-state", 2024) not in [row[:3] for row in unanswered]
 
     earlier = {path: path.stat().st_mtime_ns for path in tmp_path.glob("teams/**/*.csv")}
     another = [{"team_id": 8, "team_slug": "o'hill-3rivers", "season": 2024}]
@@ -178,7 +178,8 @@ def test_a_refresh_parses_only_changed_pages(spark, data_dir, site, pages, cover
     differences = refresh.count_differences(before, store.matches.read(), MATCH_COLUMNS)
     expected = [(*row, old[row], new[row]) for row in old | new if old[row] != new[row]]
     assert sorted(differences.collect()) == sorted(expected)
-    assert {401, None} <= {row.http_status for row in spark.read.parquet(str(tmp_path / "failed_captures")).collect()}
+    store.merge_captures(captures.limit(0))
+    assert {401, None} <= {row.http_status for row in store.failed_captures.read().collect()}
 
     refreshed = file_states(tmp_path / "pages") | file_states(tmp_path / "matches")
     store.merge_captures(captures)
@@ -201,3 +202,12 @@ def test_a_team_dropped_from_the_rankings_loses_its_rows(spark, tmp_path):
     store.merge_captures(samples.frame(spark, "page_recaptures", [samples.capture(1, samples.rankings_page(), 5)]))
     store.refresh_matches(coverage)
     assert store.matches.read().isEmpty()
+
+
+def test_a_request_that_lost_its_rows_reports_the_stale_file(spark, pages, tmp_path):
+    request = samples.frame(spark, "crawl_requests", [{"team_id": 7, "team_slug": "lake-state", "season": 2024}])
+    reports = []
+    for captured in (pages.limit(0), pages, pages.limit(0)):
+        build.build_team_matches(captured, request, str(tmp_path))
+        reports.append([row.stale_file for row in spark.read.parquet(str(tmp_path / "empty_requests")).collect()])
+    assert reports == [[False], [], [True]]

@@ -13,8 +13,9 @@ from matside.operators.prepare import filter_season
 from matside.queries import archive
 from matside.queries import features as feature_queries
 from matside.schemas import FEATURE_COLUMNS
-from tests.compare import plan_of
-from tests.samples import dated_frame, match
+from matside.session import session_settings
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.samples import SMALL_HOT_KEYS, dated_frame, match
 
 # season, day, wrestler, opponent, result and type; each bout also gets a mirror row, except for wrestler 9.
 BOUTS = [
@@ -149,3 +150,40 @@ def test_features_of_a_wrestlers_own_rows_take_one_narrow_shuffle(spark, data_di
 def test_a_lookup_by_id_reaches_the_scan(spark, data_dir):
     plan = plan_of(history.select_wrestler(archive.read_raw(spark, data_dir), wrestler_id=1))
     assert "EqualTo(wrestler_id,1)" in plan
+
+
+def test_the_plan_of_recent_form_does_not_grow_with_its_length(matches):
+    cutoffs = matches.sparkSession.sql("SELECT 1 AS wrestler_id, DATE '2024-07-31' AS cutoff")
+    for cutoff in (date(2024, 7, 31), cutoffs):
+        short, long = (metrics.recent_performance(matches, cutoff, n).filter("wrestler_id = 1") for n in (2, 1000))
+        assert len(plan_of(long)) < 1.1 * len(plan_of(short))
+        assert (short.first()[-3:], long.first()[-3:]) == ((1, 0.5, 2), (5 / 6, 4 / 6, 6))
+
+
+def test_every_kind_of_cutoff_gives_the_same_answers(matches):
+    day, after_all = date(2024, 7, 31), date(2030, 1, 1)
+    asked = [("a", 1, day), ("b", 1, day), ("c", 2, day), ("unknown", 77, day), ("undated", 1, None)]
+    cutoffs = matches.sparkSession.createDataFrame(asked, "note string, wrestler_id long, cutoff date").coalesce(1)
+    at_day = {row["wrestler_id"]: row for row in rows_of(metrics.wrestler_snapshot(matches, day))}
+    nothing = rows_of(metrics.wrestler_snapshot(matches, date(2000, 1, 1)))[0]
+    expected = [
+        (at_day.get(who, nothing) if when else nothing) | {"note": note, "wrestler_id": who, "cutoff": when}
+        for note, who, when in asked
+    ]
+    assert_same_rows(metrics.wrestler_snapshot(matches, cutoffs), expected)
+    assert_same_rows(metrics.strength_of_schedule(matches), metrics.strength_of_schedule(matches, after_all))
+    by_table = metrics.opponent_average_strength(matches, matches, cutoffs.filter("note = 'c'")).drop("note", "cutoff")
+    assert_same_rows(by_table, metrics.opponent_average_strength(matches, matches, day).filter("wrestler_id = 2"))
+
+
+@pytest.mark.parametrize("operator", [match_features, metrics.wrestler_snapshot])
+def test_one_hot_id_stores_only_its_own_rows(spark, stored_row_counts, operator):
+    chance = random.Random(1)
+    sides = [(who, other) for who in range(40) for other in (1000, (who + 1) % 40)] + [(1000, who) for who in range(20)]
+    days = [{"date_text": f"11/{chance.randint(1, 9)}", "result": chance.choice("WL")} for _ in sides]
+    rows = [match(wrestler_id=who, opponent_id=other, **day) for (who, other), day in zip(sides, days)]
+    table = dated_frame(spark, rows)
+    with session_settings(spark, SMALL_HOT_KEYS):
+        split = rows_of(operator(table))
+    assert max(stored_row_counts) == 20
+    assert_same_rows(split, operator(table))

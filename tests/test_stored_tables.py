@@ -7,6 +7,9 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from matside.operators import features
+from matside.operators.merge import MERGED_ORDER
+from matside.operators.prepare import match_date
 from matside.plans import analysis
 from matside.plans.refresh import MatchArchive
 from matside.queries import archive as archive_queries
@@ -16,7 +19,7 @@ from matside.session import run_together
 from matside.sources import keyed_table
 from matside.sources.keyed_table import KeyedTable
 from matside.sources.scratch import materialize, scratch_scope
-from tests.compare import assert_same_rows, file_states, run_sql
+from tests.compare import assert_same_rows, file_states, plan_of, run_sql
 from tests.samples import frame, match, message, numbered, write_tables
 
 
@@ -87,6 +90,40 @@ def test_a_correction_recomputes_only_the_rows_it_can_reach(spark, tmp_path):
     assert file_states(tmp_path) == refreshed
 
 
+def test_a_retired_opponent_of_the_catch_all_is_not_recomputed(spark, tmp_path, monkeypatch, stored_row_counts):
+    retired = [match(wrestler_id=who, opponent_id=1000, season=2015) for who in range(10, 50)]
+    active = [match(opponent_id=1000, date_text=day) for day in ("11/01", "12/01", "TBD")]
+    archive = MatchArchive(spark, str(tmp_path))
+    archive.load(frame(spark, "raw_matches", numbered(retired + active)))
+    archive.refresh_features()
+    feed = [message(1, wrestler_id=1000, opponent_id=7), message(2, wrestler_id=10, date_text="?")]
+    archive.merge_feed(frame(spark, "match_feed", feed))
+
+    compute, recomputed = features._features, set()
+
+    def note_careers(rows, *arguments):
+        recomputed.update(row.wrestler_id for row in rows.collect())
+        return compute(rows, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(features, "_features", note_careers)
+        archive.refresh_features()
+    assert recomputed == {1, 1000} and max(stored_row_counts) <= 3
+    rewritten = archive.features.changed_keys(since=1).select("wrestler_id", "date_text")
+    assert sorted(rewritten.collect()) == [(1, "12/01"), (10, "?"), (1000, "11/05")]
+    stored, merged = archive.features.read(), archive.rows.read().withColumn("match_date", match_date())
+    assert_same_rows(stored, features.match_features(merged, order=MERGED_ORDER).select(*stored.columns))
+
+
+def test_a_key_with_very_many_rows_is_split_when_it_is_replaced(spark, hot_keys, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.overwrite(spark.range(300).selectExpr("int(nullif(id % 3, 2)) AS key", "int(id) AS value"))
+    table.upsert(keyed(spark, [0, None], -1))
+    assert len(table.hot_keys().pieces) == 3 and "_piece" in plan_of(table.read())
+    assert dict(table.read().groupBy("key").count().collect()) == {0: 1, 1: 100, None: 1}
+    assert table.changed_rows(since=1).count() == 2
+
+
 def test_validation_puts_each_row_in_exactly_one_table(spark, tmp_path):
     rows = numbered([match(), match(), match(result="?"), match(season=2030, date_text=None)])
     analysis.validate_matches(frame(spark, "raw_matches", rows), str(tmp_path))

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,3 +130,34 @@ def test_every_landed_file_is_loaded_once(spark, data_dir):
         for season, rows in seasons.items()
     ]
     assert_same_rows(streams.stream_result_files(spark, data_dir), expected)
+
+
+def test_a_batch_rewrites_only_the_sessions_that_it_touches(spark, deliver, output):
+    page, sessions = profile_page(1, {2024: []}), monitors.sessions_table(spark, output)
+    deliver(monitors.track_sessions, "page_recaptures", *(capture(hour, page, minutes=60 * hour) for hour in range(5)))
+    version = sessions.version
+    deliver(monitors.track_sessions, "page_recaptures", capture(8, page, minutes=-5), capture(9, page, minutes=245))
+    assert [row.fetches for row in sessions.changed_rows(version).collect()] == [2, 2]
+    assert [row.fetches for row in sorted(sessions.read().collect())] == [2, 1, 1, 1, 2]
+
+
+@pytest.mark.parametrize("job", [tallies.track_form, tallies.tally_weeks])
+def test_a_batch_does_not_read_other_seasons(spark, deliver, output, job):
+    deliver(job, "match_feed", message(1, season=2015), message(2))
+    # Made-up damage: reading the earlier season would now fail.
+    damaged = [path.write_text("unreadable") for path in Path(output).glob("archive/**/season=2015/*.parquet")]
+    deliver(job, "match_feed", message(3, hours=1, result_type="FALL"), message(4, date_text="11/04"))
+    assert damaged
+    if job is tallies.track_form:
+        assert tallies.form_table(spark, output).read().collect() == [(1, 3, date(2023, 11, 5), 1.0, 1.0, 3, 0)]
+    else:
+        weeks = sorted(tallies.weekly_results(spark, output).collect())
+        assert [row[2:] for row in weeks] == [(1, 1, 0, 0), (2, 2, 0, 1)]
+
+
+def test_a_flood_of_reports_on_one_meeting_is_shared_by_tasks(spark, deliver, output, many_files):
+    flood = [message(feed_id, hours=feed_id / 100) for feed_id in range(300)]
+    mirrors = [message(1_000 + hours, hours=hours, wrestler_id=2, opponent_id=1) for hours in (-48, 0, 1, 2, 52)]
+    deliver(monitors.pair_mirror_rows, "match_feed", *flood, *mirrors)
+    by_task = [row[1] for row in monitors.mirror_pairs(spark, output).groupBy("_metadata.file_name").count().collect()]
+    assert sum(by_task) == 901 and max(by_task) < 450

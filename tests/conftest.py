@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matside.session import get_session, session_settings
+from matside.sources import scratch
 from tests import samples
 from tests.compare import record_plan
 
@@ -52,6 +53,20 @@ def many_files(spark):
         yield
 
 
+@pytest.fixture
+def stored_row_counts(monkeypatch):
+    """The size of every intermediate table that the test writes."""
+    write, counts = scratch.write_table, []
+
+    def write_and_count(*arguments):
+        stored = write(*arguments)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", write_and_count)
+    return counts
+
+
 @pytest.fixture
 def remote_folder(spark, tmp_path_factory):
     """A folder that only Hadoop's file systems can reach, as on an object store."""

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from matside.llm import arrays
 from matside.llm.components import local_roots
+from matside.llm.corpus import Store
 from matside.llm.hashing import mix
 from matside.llm.pairing import binomial, calibrated_count
 from matside.operators.skew import salted_join
-from matside.sources.scratch import materialize
 
 SIGNATURE_LENGTH = 128
 
@@ -85,20 +85,20 @@ class Forest:
         return self.branches * F.pow(similarity, self.tokens_per_branch) >= 1
 
 
-def _grow(sets: DataFrame, forest: Forest, leaf_size: int) -> tuple[DataFrame, DataFrame]:
+def _grow(sets: DataFrame, forest: Forest, leaf_size: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """Grow all trees together, level by level. Returns the members of small leaves and of dense ones."""
     small, dense = [], []
     growing = sets.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     while True:
         members = growing.select("node", forest.children().alias("path"))
         sizes = members.groupBy("path").agg(F.count("*").alias("size")).filter("size > 1")
-        level = materialize(salted_join(members, sizes, ["path"], spread_by=["node"]), "level")
+        level = store(salted_join(members, sizes, ["path"], spread_by=["node"]), "level")
         small.append(level.filter(F.col("size") <= leaf_size))
         crowded = level.filter(F.col("size") > leaf_size)
         if crowded.isEmpty():
             break
         density = crowded.join(sets, "node").groupBy("path").agg(forest.is_dense().alias("dense"))
-        judged = materialize(salted_join(crowded, density, ["path"], spread_by=["node"]), "crowded")
+        judged = store(salted_join(crowded, density, ["path"], spread_by=["node"]), "crowded")
         dense.append(judged.filter("dense").drop("dense"))
         crowded = judged.filter("NOT dense").drop("dense")
         if crowded.isEmpty():
@@ -132,13 +132,13 @@ def _compare_leaves(batches: Iterator[pa.RecordBatch], *, min_agreement: int) ->
         yield groups.filter(group_sizes > 1)
 
 
-def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int, store: Store) -> DataFrame:
     """Overlapping groups such that a similar pair shares one, as rows of ``group``, ``node`` and the group's ``size``.
 
     ``sets`` is a stored table of ``node``, ``signature`` and ``sketch``. No pairs are listed, so a large family of near
     copies costs a few rows per member.
     """
-    small, dense = _grow(sets, forest, leaf_size)
+    small, dense = _grow(sets, forest, leaf_size, store)
     leaves = small.join(sets, "node").groupBy("path").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
     compare = partial(_compare_leaves, min_agreement=forest.min_agreement)
     groups = leaves.mapInArrow(compare, "group long, node long, size long").distinct()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matside.llm import arrays
 from matside.llm.chosen_path import Forest, candidate_groups, signatures
 from matside.llm.components import local_roots, with_least_connected
-from matside.llm.corpus import NO_ID, ROW_KEY, keyed, workspace
+from matside.llm.corpus import NO_ID, ROW_KEY, Store, keyed, sized, workspace
 from matside.llm.hashing import mix, split_words, window_hashes
 from matside.llm.pairing import TILE, into_tiles, tile_sides
 from matside.operators.skew import find_hot_keys, salted_join, top_rows
@@ -98,11 +98,11 @@ def _once_per_key(rows: DataFrame, tie_break: Column | str = "id") -> DataFrame:
     return top_rows(rows, ROW_KEY, [tie_break], 1, "copy").drop("copy")
 
 
-def _link_to_anchors(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_to_anchors(groups: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each candidate ``node`` with a ``label``: its anchor if the two are similar, else itself."""
     anchors = groups.groupBy("group").agg(F.max(F.struct("centrality", "node")).alias("anchor"))
     chosen = salted_join(groups, anchors, ["group"], spread_by=["node"]).groupBy("node").agg(F.max("anchor").alias("best"))
-    chosen = materialize(chosen.select("node", F.col("best.node").alias("anchor")), "anchors")
+    chosen = store(chosen.select("node", F.col("best.node").alias("anchor")), "anchors")
     pairs = salted_join(
         chosen.join(sets, "node"),
         sets.toDF("anchor", "anchor_shingles"),
@@ -155,18 +155,18 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"node": labels, "label": roots}).filter(labels != roots)
 
 
-def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     forest = Forest.for_recall(similarity.threshold, similarity.recall)
     centrality = F.sum("size").over(Window.partitionBy("node"))
-    groups = candidate_groups(nodes, forest, similarity.leaf_size)
-    groups = materialize(groups.select("group", "node", centrality.alias("centrality")), "groups")
+    groups = candidate_groups(nodes, forest, similarity.leaf_size, store)
+    groups = store(groups.select("group", "node", centrality.alias("centrality")), "groups")
 
-    wanted = materialize(nodes.join(groups, "node", "left_semi").select("node", "first.*"), "candidates")
+    wanted = store(nodes.join(groups, "node", "left_semi").select("node", "first.*"), "candidates")
     texts = _once_per_key(keyed(docs, "text")).join(wanted, ROW_KEY).select("node", "text")
     shingle = partial(_full_sets, width=similarity.shingle_words)
-    sets = materialize(texts.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
+    sets = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
-    labels = materialize(_link_to_anchors(groups, sets, similarity), "labels")
+    labels = store(_link_to_anchors(groups, sets, similarity, store), "labels")
     tiles = _unsettled_tiles(groups, labels).join(sets, "node").groupBy(*TILE)
     between_labels = tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "node long, label long")
     return labels.drop("load").union(between_labels)
@@ -179,12 +179,14 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         sketch = partial(_sketch, width=similarity.shingle_words)
         rows = materialize(keyed(docs, "text").mapInArrow(sketch, _SKETCHES), "sketches")
+        count = rows.count()
+        store, keep = sized(materialize, count), sized(keep, count)
         distinct_sets = top_rows(rows.filter("n_shingles > 0"), _DIGEST, ROW_KEY, 1, "copy")
         own_key = F.struct(*ROW_KEY)
         numbered = {"node": F.monotonically_increasing_id(), "first": own_key}
-        nodes = materialize(distinct_sets.withColumns(numbered).drop(*ROW_KEY, "copy", "n_shingles"), "nodes")
+        nodes = store(distinct_sets.withColumns(numbered).drop(*ROW_KEY, "copy", "n_shingles"), "nodes")
 
-        groups = with_least_connected(nodes, _confirmed_links(docs, nodes, similarity), "first", materialize)
+        groups = with_least_connected(nodes, _confirmed_links(docs, nodes, similarity, store), "first", store)
         members = salted_join(rows, groups.select(*_DIGEST, "least"), _DIGEST, "left", spread_by=ROW_KEY)
         return keep(members.select(*ROW_KEY, "n_shingles", F.coalesce("least", own_key).alias("least")), "near-copies")
 

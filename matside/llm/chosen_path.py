@@ -139,7 +139,8 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int, store: Sto
     copies costs a few rows per member.
     """
     small, dense = _grow(sets, forest, leaf_size, store)
-    leaves = small.join(sets, "node").groupBy("path").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
+    members = F.collect_list(F.struct("node", "signature"))
+    leaves = small.join(sets, "node").groupBy("path").agg(members.alias("members"))
     compare = partial(_compare_leaves, min_agreement=forest.min_agreement)
     groups = leaves.mapInArrow(compare, "group long, node long, size long").distinct()
     return groups.unionByName(dense.withColumnRenamed("path", "group"))

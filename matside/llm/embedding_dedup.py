@@ -6,7 +6,9 @@ verified, by their exact cosine. The count comes from the binomial law at the th
 
 A window holds a fixed share of the vectors, so counting over a whole label would be quadratic. Large labels are
 therefore cut into cells of a steady size by the signs of further projections, several times over, and a pair is
-counted in the first partitioning that leaves it together. A cell that stays crowded is covered by tiles.
+counted in the first partitioning that leaves it together. A cell that stays crowded is covered by tiles. There,
+vectors within half the threshold angle of one anchor are all linked by the triangle inequality, so a flood of near
+copies is counted without forming its pairs.
 """
 
 import math
@@ -17,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matside.llm import arrays
+from matside.llm import arrays, pairing
 from matside.llm.components import local_roots, with_least_connected
 from matside.llm.corpus import NO_ID, Store, id_or_last, sized, workspace
-from matside.llm.pairing import TILE, calibrated_count, into_tiles, tile_sides
 from matside.operators.skew import salted_join
 from matside.sources.scratch import materialize
 
@@ -52,7 +53,8 @@ class CollisionSearch:
 
     def min_collisions(self) -> int:
         """How many windows a pair must share to be verified."""
-        return calibrated_count(self.projections, math.erf(_WINDOW_RADIUS / math.sqrt(2)), (1 - self.recall) / 2)
+        in_window = math.erf(_WINDOW_RADIUS / math.sqrt(2))
+        return pairing.calibrated_count(self.projections, in_window, (1 - self.recall) / 2)
 
     def partitionings(self, cuts: int) -> int:
         """How often to partition a label by this many hyperplanes, so that a close pair stays together once."""
@@ -96,9 +98,9 @@ def _collisions(search: CollisionSearch, queries: np.ndarray, others: np.ndarray
 
 def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     """Per linked node of a tile: the rows that it is linked with here, and its root in a spanning forest."""
-    left, right, wanted = tile_sides(tile)
-    for cells in arrays.flat_values(tile["earlier_cells"]).reshape(len(tile), -1).T:
-        wanted &= cells[left, None] != cells[right]
+    left, right, wanted = pairing.tile_sides(tile)
+    for counted_by in (tile["label"].to_numpy(), *arrays.flat_values(tile["earlier_cells"]).reshape(len(tile), -1).T):
+        wanted &= counted_by[left, None] != counted_by[right]
     vectors = _unit_vectors(tile["embedding"])
     if wanted.any():
         wanted &= _collisions(search, vectors[left], vectors[right]) >= search.min_collisions()
@@ -115,24 +117,53 @@ def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
 
 
-def _tiles(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame:
+def _with_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     @F.arrow_udf("array<long>")
     def cells(embeddings: pa.Array, cuts: pa.Array) -> pa.Array:
         return _cells(search, embeddings, cuts)
 
     spaces = nodes.groupBy("space").agg(F.expr(f"greatest(0, ceil(log2(count(*) / {search.cell_size}))) AS cuts"))
     with_cuts = salted_join(nodes, spaces, ["space"], spread_by=["node"])
-    placed = store(with_cuts.select("node", "space", cells("embedding", "cuts").alias("cells")), "cells")
-
-    members = placed.select("*", F.posexplode("cells").alias("turn", "cell")).selectExpr(
-        "node", "struct(space, turn, cell) AS group", "slice(cells, 1, turn) AS earlier_cells"
-    )
-    # Cells vary around their intended size, so only a clearly crowded one is split.
-    blocks = F.expr(f"greatest(1, bigint(round(count / {search.cell_size}))) AS blocks")
-    layout = members.groupBy("group").count().filter("count > 1").select("group", blocks)
-    members = salted_join(members, layout, ["group"], spread_by=["node"])
-    tiles = into_tiles(members, F.expr("pmod(xxhash64(node), blocks)"), F.col("blocks"))
-    return tiles.join(nodes, "node").select(*TILE, "block", "node", "copies", "earlier_cells", "embedding")
+    return with_cuts.select("node", "space", cells("embedding", "cuts").alias("cells"))
+
+
+def _members(placed: DataFrame, *columns: str) -> DataFrame:
+    """One row per node and cell, which is its ``group``."""
+    exploded = placed.select("*", F.posexplode("cells").alias("turn", "cell"))
+    return exploded.selectExpr("node", "struct(space, turn, cell) AS group", *columns)
+
+
+def _cliques(nodes: DataFrame, placed: DataFrame, search: CollisionSearch, store: Store) -> DataFrame:
+    """Nodes of crowded cells that are close to their anchor: its ``label``, and the ``partners`` that share it."""
+    members = _members(placed)
+    crowded = members.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > 2 * search.cell_size)
+    if crowded.isEmpty():
+        return nodes.selectExpr("node", "node AS label", "0L AS partners").limit(0)
+    groups = store(pairing.with_centrality(salted_join(members, crowded, ["group"], spread_by=["node"])), "crowded")
+    pairs = pairing.beside_anchors(store(pairing.choose_anchors(groups), "anchors"), nodes, "embedding")
+
+    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)".format
+    norms = [F.sqrt(F.expr(dot(side, side))) for side in ("own", "theirs")]
+    # Extreme lengths and borderline angles are left to the tiles, so that rounding cannot invent a link.
+    close = F.expr(dot("own", "theirs")) >= (math.sqrt((1 + search.threshold) / 2) + 1e-9) * norms[0] * norms[1]
+    close &= norms[0].between(1e-100, 1e100) & norms[1].between(1e-100, 1e100)
+    labelled = store(pairs.filter(close).join(nodes, "node").selectExpr("node", "anchor AS label", "copies"), "cliques")
+    sizes = labelled.groupBy("label").agg(F.sum("copies").alias("size"))
+    counted = salted_join(labelled, sizes, ["label"], spread_by=["node"])
+    return counted.selectExpr("node", "label", "size - copies AS partners")
+
+
+def _links(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame:
+    """Rows of a ``node``, some of its ``partners`` as a count, and a ``root`` that it is connected to."""
+    placed = store(_with_cells(nodes, search), "cells")
+    cliques = _cliques(nodes, placed, search, store)
+    # A node outside every clique gets a label that no clique has.
+    columns = ("coalesce(label, ~node) AS label", "1L AS load", "slice(cells, 1, turn) AS earlier_cells")
+    members = _members(placed.join(cliques, "node", "left"), *columns)
+    tiles = pairing.unsettled_tiles(members, search.cell_size).join(nodes.select("node", "copies", "embedding"), "node")
+    schema = "node long, root long, partners long"
+    found = tiles.groupBy(*pairing.TILE).applyInArrow(lambda tile: _link_tile(search, tile), schema)
+    return store(found.union(cliques), "found")
 
 
 def similar_embedding_groups(embeddings: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
@@ -159,9 +190,7 @@ def similar_embedding_groups(embeddings: DataFrame, search: CollisionSearch = Co
         numbered = distinct.sortWithinPartitions(*_DIGEST).withColumn("node", F.monotonically_increasing_id())
         nodes = store(numbered, "vectors")
 
-        tiles = _tiles(nodes, search, store).groupBy(*TILE)
-        found = tiles.applyInArrow(lambda tile: _link_tile(search, tile), "node long, root long, partners long")
-        found = store(found, "found")
+        found = _links(nodes, search, store)
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         groups = with_least_connected(nodes, found.select("node", "root"), "first_id", store)
         groups = groups.join(partners, "node", "left")

@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matside.llm import arrays
@@ -25,7 +25,7 @@ from matside.llm.chosen_path import Forest, candidate_groups, signatures
 from matside.llm.components import local_roots, with_least_connected
 from matside.llm.corpus import NO_ID, ROW_KEY, Store, keyed, sized, workspace
 from matside.llm.hashing import mix, split_words, window_hashes
-from matside.llm.pairing import TILE, into_tiles, tile_sides
+from matside.llm.pairing import TILE, beside_anchors, choose_anchors, tile_sides, unsettled_tiles, with_centrality
 from matside.operators.skew import find_hot_keys, salted_join, top_rows
 from matside.sources.scratch import materialize
 
@@ -37,7 +37,8 @@ _MATRIX_CELLS = 2**22
 
 # 128 bits that identify a set.
 _DIGEST = ["digest_1", "digest_2"]
-_SKETCHES = "id long, text_hash long, n_shingles long, digest_1 long, digest_2 long, signature array<short>, sketch long"
+_SKETCHES = """id long, text_hash long, n_shingles long, digest_1 long, digest_2 long,
+    signature array<short>, sketch long"""
 
 
 @dataclass(frozen=True)
@@ -98,38 +99,13 @@ def _once_per_key(rows: DataFrame, tie_break: Column | str = "id") -> DataFrame:
     return top_rows(rows, ROW_KEY, [tie_break], 1, "copy").drop("copy")
 
 
-def _link_to_anchors(groups: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _labels(anchors: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each candidate ``node`` with a ``label``: its anchor if the two are similar, else itself."""
-    anchors = groups.groupBy("group").agg(F.max(F.struct("centrality", "node")).alias("anchor"))
-    chosen = salted_join(groups, anchors, ["group"], spread_by=["node"]).groupBy("node").agg(F.max("anchor").alias("best"))
-    chosen = store(chosen.select("node", F.col("best.node").alias("anchor")), "anchors")
-    pairs = salted_join(
-        chosen.join(sets, "node"),
-        sets.toDF("anchor", "anchor_shingles"),
-        ["anchor"],
-        spread_by=["node"],
-        hot=find_hot_keys(chosen, "anchor"),
-    )
-    own, theirs = (F.size(name).cast("long") for name in ("shingles", "anchor_shingles"))
-    shared = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
+    own, theirs = (F.size(name).cast("long") for name in ("own", "theirs"))
+    shared = F.size(F.array_intersect("own", "theirs")).cast("long")
     label = F.when(similarity.reached(shared, own + theirs), F.col("anchor")).otherwise(F.col("node"))
-    return pairs.select("node", label.alias("label"), F.greatest(own, F.lit(_LEAST_LOAD)).alias("load"))
-
-
-def _unsettled_tiles(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a group with two labels. Blocks of the main label are not paired together."""
-    members = groups.join(labels, "node")
-    loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    layout = loads.groupBy("group").agg(
-        F.max(F.struct("load", "label"))["label"].alias("main_label"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("open_blocks"),
-    )
-    hot = find_hot_keys(groups, "group")
-    members = salted_join(members, layout.filter("open_blocks > 0"), ["group"], spread_by=["node"], hot=hot)
-    block = "if(label = main_label, open_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), open_blocks))"
-    partner_blocks = "if(label = main_label, open_blocks, open_blocks + main_blocks)"
-    return into_tiles(members, F.expr(block), F.expr(partner_blocks)).select(*TILE, "block", "node", "label")
+    load = F.greatest(own, F.lit(_LEAST_LOAD))
+    return beside_anchors(anchors, sets, "shingles").select("node", label.alias("label"), load.alias("load"))
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
@@ -157,17 +133,16 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
 
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     forest = Forest.for_recall(similarity.threshold, similarity.recall)
-    centrality = F.sum("size").over(Window.partitionBy("node"))
-    groups = candidate_groups(nodes, forest, similarity.leaf_size, store)
-    groups = store(groups.select("group", "node", centrality.alias("centrality")), "groups")
+    groups = store(with_centrality(candidate_groups(nodes, forest, similarity.leaf_size, store)), "groups")
 
     wanted = store(nodes.join(groups, "node", "left_semi").select("node", "first.*"), "candidates")
     texts = _once_per_key(keyed(docs, "text")).join(wanted, ROW_KEY).select("node", "text")
     shingle = partial(_full_sets, width=similarity.shingle_words)
     sets = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
-    labels = store(_link_to_anchors(groups, sets, similarity, store), "labels")
-    tiles = _unsettled_tiles(groups, labels).join(sets, "node").groupBy(*TILE)
+    labels = store(_labels(store(choose_anchors(groups), "anchors"), sets, similarity), "labels")
+    members = groups.drop("centrality").join(labels, "node")
+    tiles = unsettled_tiles(members, BLOCK_SHINGLES, find_hot_keys(groups, "group")).join(sets, "node").groupBy(*TILE)
     between_labels = tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "node long, label long")
     return labels.drop("load").union(between_labels)
 

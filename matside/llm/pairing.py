@@ -1,4 +1,8 @@
-"""What the similarity joins share: bounded tiles for a crowded group, and cut-offs that meet a target recall."""
+"""What the similarity joins share: cut-offs that meet a target recall, and the handling of crowded groups.
+
+A large family of near copies fills every group that it falls into. Comparing each member with one central *anchor*
+gives most of them the same *label*, and pairs with equal labels are settled. The other pairs are covered by *tiles*.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,9 +10,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matside.operators.skew import HotKeys, find_hot_keys, salted_join
+
 # A tile is a pair of blocks of one group.
 TILE = ["group", "low", "high"]
 
@@ -23,13 +29,50 @@ def calibrated_count(trials: int, chance: float, miss: float) -> int:
     return sum(at_most <= miss for at_most in accumulate(binomial(trials, chance)[:-1]))
 
 
-def into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
-    """Copy each member of a ``group`` to the tiles that pair its block with the first ``partner_blocks`` blocks.
+def with_centrality(groups: DataFrame) -> DataFrame:
+    """Give each ``node`` of each ``group`` the summed ``size`` of all its groups."""
+    return groups.select("group", "node", F.sum("size").over(Window.partitionBy("node")).alias("centrality"))
+
+
+def choose_anchors(groups: DataFrame) -> DataFrame:
+    """From a stored result of :func:`with_centrality`, each node's ``anchor``: the most central one in its groups."""
+    centres = groups.groupBy("group").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    offered = salted_join(groups, centres, ["group"], spread_by=["node"])
+    return offered.groupBy("node").agg(F.max("centre")["node"].alias("anchor"))
+
+
+def beside_anchors(anchors: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add to a stored result of :func:`choose_anchors` a column of ``nodes``, as ``own`` and as ``theirs``."""
+    own, theirs = (nodes.select("node", column).toDF(*names) for names in (("node", "own"), ("anchor", "theirs")))
+    hot = find_hot_keys(anchors, "anchor")
+    return salted_join(anchors.join(own, "node"), theirs, ["anchor"], spread_by=["node"], hot=hot)
+
+
+def unsettled_tiles(members: DataFrame, block_load: int, hot: HotKeys | None = None) -> DataFrame:
+    """Copy rows of ``group``, ``node``, ``label`` and ``load`` into tiles, so that any two labels of a group meet.
 
-    A group of one block is one tile. A larger one is spread over tasks that each hold two blocks.
+    A group is dealt into blocks of about ``block_load``, and a small one is a single tile. A label that fills a block
+    gets blocks of its own, which are not paired with each other. No pair of members is in two tiles.
     """
-    partners = F.explode(F.sequence(F.lit(0), partner_blocks - 1))
-    paired = members.select("*", block.alias("block"), partners.alias("other"))
+    main_load = f"if(max(load) >= {block_load}, max(load), 0)"
+    layout = (
+        members.groupBy("group", "label")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(
+            F.expr("count(*) AS labels"),
+            F.expr("max(struct(load, label)).label AS main_label"),
+            F.expr(f"bigint(round({main_load} / {block_load})) AS main_blocks"),
+            F.expr(f"greatest(1, bigint(round((sum(load) - {main_load}) / {block_load}))) AS open_blocks"),
+        )
+        .filter("labels > 1")
+    )
+    is_main, draw = "label = main_label AND main_blocks > 0", "xxhash64(node)"
+    paired = salted_join(members, layout, ["group"], spread_by=["node"], hot=hot).selectExpr(
+        *members.columns,
+        f"if({is_main}, open_blocks + pmod({draw}, main_blocks), pmod({draw}, open_blocks)) AS block",
+        f"explode(sequence(0, open_blocks + if({is_main}, 0, main_blocks) - 1)) AS other",
+    )
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 

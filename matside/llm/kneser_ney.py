@@ -119,6 +119,10 @@ def _partial_sums(
             measures += [share, np.roll(share * found["adjusted"], -1), np.roll(share * found["discount"], -1)]
         hashes, places = np.unique(grams.hashes[length - 1], return_inverse=True)
         sums = {name: np.bincount(places, values).astype(np.float32) for name, values in zip(_MEASURES, measures)}
+        if longer is not None:
+            # Most n-grams have one of a few rows of sums. Side by side, these compress to almost nothing.
+            order = np.argsort(sum(sums.values()), kind="stable")
+            hashes, sums = hashes[order], {name: values[order] for name, values in sums.items()}
         yield arrays.pack(shard_of(hashes, shards), hash=hashes.view(np.int64), **sums)
 
 

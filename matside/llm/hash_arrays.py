@@ -8,7 +8,7 @@ all workers of a machine share the operating system's cache of the pages that th
 import glob
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
@@ -22,6 +22,9 @@ from matside.llm.arrays import run_offsets
 from matside.llm.hashing import mix
 from matside.sources import files
 
+# A task keeps this many shards of a table mapped, well within what a process may have. Others are mapped per use.
+_KEPT_MAPPINGS = 4_096
+
 # Sorted hashes, and a row of numbers for each.
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -74,18 +77,19 @@ def local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A worker's view of a stored table with ``width`` numbers per hash."""
+    """A stored table with ``width`` numbers per hash, for use in tasks. ``folder`` is a :func:`local_folder`."""
 
-    folder: str
+    folder: Callable[[], str]
     shards: int
     width: int
+    _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, repr=False)
 
     def map_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A shard's sorted hashes, their codes and the rows of numbers that the codes stand for, without copying."""
-        found = glob.glob(f"{glob.escape(self.folder)}/shard={shard}/part-*")
+        found = glob.glob(f"{glob.escape(self.folder())}/shard={shard}/part-*")
         if not found:
-            if not os.path.isdir(self.folder):
-                raise FileNotFoundError(f"{self.folder} is not visible to this worker")
+            if not os.path.isdir(self.folder()):
+                raise FileNotFoundError(f"{self.folder()} is not visible to this worker")
             return np.empty(0, np.uint64), np.empty(0, np.uint8), np.empty((0, self.width))
         with pa.memory_map(found[0]) as source:
             hashes, coded = pa.ipc.open_stream(source).read_next_batch().columns
@@ -97,7 +101,10 @@ class HashArrays:
         shards = shard_of(wanted, self.shards)
         numbers = np.zeros((len(wanted), self.width))
         for start, stop in pairwise(run_offsets(shards)):
-            stored, codes, rows = self.map_shard(shards[start])
+            shard = int(shards[start])
+            stored, codes, rows = mapped = self._mapped.get(shard) or self.map_shard(shard)
+            if len(self._mapped) < _KEPT_MAPPINGS:
+                self._mapped[shard] = mapped
             if len(stored):
                 nearest = np.minimum(np.searchsorted(stored, wanted[start:stop]), len(stored) - 1)
                 hits = np.flatnonzero(stored[nearest] == wanted[start:stop])

@@ -15,7 +15,7 @@ by context, and a frequent word is no hot key.
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -92,16 +92,16 @@ class OrderSummary:
 class _Order:
     """The stored n-grams of one length."""
 
-    folder: Callable[[], str]
-    shards: int
+    table: HashArrays
     highest: bool
     summary: OrderSummary | None = None
 
-    def table(self) -> HashArrays:
-        return HashArrays(self.folder(), self.shards, 1 if self.highest else len(_MEASURES))
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, shards: int, highest: bool) -> "_Order":
+        return cls(HashArrays(local_folder(spark, path), shards, 1 if highest else len(_MEASURES)), highest)
 
     def lookup(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
-        found = dict(zip(_MEASURES, self.table().lookup(hashes)))
+        found = dict(zip(_MEASURES, self.table.lookup(hashes)))
         adjusted = found.setdefault("adjusted", found["count"])
         return found | {"discount": np.array([0, *self.summary.discounts])[np.minimum(adjusted, 3).astype(np.intp)]}
 
@@ -141,13 +141,13 @@ def _summarise(spark: SparkSession, order: _Order) -> OrderSummary:
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            _, codes, rows = order.table().map_shard(shard)
+            _, codes, rows = order.table.map_shard(shard)
             types, adjusted = np.bincount(codes, minlength=len(rows)), rows[:, 0 if order.highest else 1]
             yield pa.record_batch({"types": types, "count": rows[:, 0], "adjusted": adjusted})
 
     sums = [*(f"if(adjusted = {k}, types, 0)" for k in (1, 2, 3, 4)), "types", "types * count", "types * adjusted"]
     *by_count, types, count, total = (
-        spark.range(order.shards)
+        spark.range(order.table.shards)
         .mapInArrow(histogram, "types long, count double, adjusted double")
         .filter("adjusted > 0")
         .selectExpr(*(f"coalesce(sum(bigint({term})), 0)" for term in sums))
@@ -231,7 +231,7 @@ def train_kneser_ney(docs: DataFrame, path: str, order: int = 3) -> KneserNeyMod
             count = partial(_partial_sums, length=length, longer=longer, shards=shards)
             sums = docs.select("text").mapInArrow(count, f"bucket long, hash array<long>{measures}")
             write_hash_arrays(sums, _final_sums, folder)
-            stored = _Order(local_folder(spark, folder), shards, highest=longer is None)
+            stored = _Order.open(spark, folder, shards, highest=longer is None)
             orders.insert(0, replace(stored, summary=_summarise(spark, stored)))
     record = {"model_id": model_id, "shards": shards, "orders": [asdict(stored.summary) for stored in orders]}
     files.write_record(spark, f"{path}/model.json", record)
@@ -243,6 +243,7 @@ def load_kneser_ney(spark: SparkSession, path: str) -> KneserNeyModel:
     record = files.read_record(spark, f"{path}/model.json")
     orders = []
     for length, summary in enumerate(record["orders"], 1):
-        folder = local_folder(spark, _order_path(path, record["model_id"], length))
-        orders.append(_Order(folder, record["shards"], length == len(record["orders"]), OrderSummary(**summary)))
+        folder = _order_path(path, record["model_id"], length)
+        stored = _Order.open(spark, folder, record["shards"], highest=length == len(record["orders"]))
+        orders.append(replace(stored, summary=OrderSummary(**summary)))
     return KneserNeyModel(orders)

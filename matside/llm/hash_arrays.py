@@ -3,24 +3,37 @@
 The hashes are split by range into shards of a bounded size. A shard is one uncompressed Arrow file: the sorted
 hashes, and for each a small code into the shard's distinct rows of numbers. Looking up costs a worker no heap, and
 all workers of a machine share the operating system's cache of the pages that they touch.
+
+A table can outgrow what one machine should map. The hashes then travel to the shards instead, with the same answers.
 """
 
 import glob
+import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matside.llm.arrays import run_offsets
+from matside.llm import arrays
+from matside.llm.corpus import text_bytes
 from matside.llm.hashing import mix
 from matside.sources import files
+from matside.sources.scratch import materialize
+
+# The largest table that every worker maps by default.
+MAX_MAPPED_BYTES = 64 * 2**30
+
+# A task looks up the hashes of this much text at a time.
+_BLOCK_BYTES = 4 * arrays.MIB
 
 # A task keeps this many shards of a table mapped, well within what a process may have. Others are mapped per use.
 _KEPT_MAPPINGS = 4_096
@@ -28,6 +41,12 @@ _KEPT_MAPPINGS = 4_096
 # Sorted hashes, and a row of numbers for each.
 Entries = tuple[np.ndarray, np.ndarray]
 
+# A shard's sorted hashes, their codes, and the rows of numbers that the codes stand for.
+Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Gives for some hashes one array per stored number, with 0 where a hash is absent.
+Lookup = Callable[[np.ndarray], np.ndarray]
+
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash. Sorted hashes give sorted shards."""
@@ -62,7 +81,7 @@ def write_hash_arrays(records: DataFrame, entries_of: Callable[[pa.Table], Entri
     contents.write.partitionBy("shard").text(path, compression="none")
 
 
-def local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
+def _local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
     """A function that tells a worker where it can map a stored folder.
 
     A mounted file system is used in place. From any other store, Spark copies the folder once to each executor.
@@ -75,38 +94,133 @@ def local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
     return lambda: SparkFiles.get(os.path.basename(location))
 
 
+def _read_shard(source: pa.NativeFile | pa.Buffer | None, width: int) -> Shard:
+    """Views into a shard's file, without copying. A shard without entries has no file."""
+    if source is None:
+        return np.empty(0, np.uint64), np.empty(0, np.uint8), np.empty((0, width))
+    hashes, coded = pa.ipc.open_stream(source).read_next_batch().columns
+    return hashes.to_numpy(), coded.indices.to_numpy(), coded.dictionary.values.to_numpy().reshape(-1, width)
+
+
+def _search(shard: Shard, wanted: np.ndarray) -> np.ndarray:
+    stored, codes, rows = shard
+    if not len(stored):
+        return np.zeros((len(wanted), rows.shape[1]))
+    nearest = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+    return rows.take(codes[nearest], axis=0) * (stored[nearest] == wanted)[:, None]
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """A stored table with ``width`` numbers per hash, for use in tasks. ``folder`` is a :func:`local_folder`."""
+    """A stored table with ``width`` numbers per hash. It has a local ``folder`` if workers may map all of it."""
 
-    folder: Callable[[], str]
+    path: str
     shards: int
     width: int
-    _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, repr=False)
-
-    def map_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's sorted hashes, their codes and the rows of numbers that the codes stand for, without copying."""
-        found = glob.glob(f"{glob.escape(self.folder())}/shard={shard}/part-*")
-        if not found:
-            if not os.path.isdir(self.folder()):
-                raise FileNotFoundError(f"{self.folder()} is not visible to this worker")
-            return np.empty(0, np.uint64), np.empty(0, np.uint8), np.empty((0, self.width))
-        with pa.memory_map(found[0]) as source:
-            hashes, coded = pa.ipc.open_stream(source).read_next_batch().columns
-        return hashes.to_numpy(), coded.indices.to_numpy(), coded.dictionary.values.to_numpy().reshape(-1, self.width)
+    folder: Callable[[], str] | None
+    _mapped: dict[int, Shard] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, shards: int, width: int, max_mapped_bytes: int) -> "HashArrays":
+        """Open what :func:`write_hash_arrays` stored."""
+        file_system, location = files.locate(spark, path)
+        fits = file_system.getContentSummary(location).getLength() <= max_mapped_bytes
+        return cls(path, shards, width, _local_folder(spark, path) if fits else None)
+
+    def _map(self, shard: int) -> Shard:
+        if found := glob.glob(f"{glob.escape(self.folder())}/shard={shard}/part-*"):
+            with pa.memory_map(found[0]) as source:
+                return _read_shard(source, self.width)
+        if not os.path.isdir(self.folder()):
+            raise FileNotFoundError(f"{self.folder()} is not visible to this worker")
+        return _read_shard(None, self.width)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """One array per stored number, with 0 where a hash is absent. Each shard is searched once, in order."""
+        """The ``Lookup`` of a mapped table, for at least one hash. Each shard is searched once, in order."""
         wanted, places = np.unique(hashes, return_inverse=True)
-        shards = shard_of(wanted, self.shards)
-        numbers = np.zeros((len(wanted), self.width))
-        for start, stop in pairwise(run_offsets(shards)):
-            shard = int(shards[start])
-            stored, codes, rows = mapped = self._mapped.get(shard) or self.map_shard(shard)
+        shards, found = shard_of(wanted, self.shards), []
+        for start, stop in pairwise(arrays.run_offsets(shards)):
+            mapped = self._mapped.get(shard := int(shards[start])) or self._map(shard)
             if len(self._mapped) < _KEPT_MAPPINGS:
                 self._mapped[shard] = mapped
-            if len(stored):
-                nearest = np.minimum(np.searchsorted(stored, wanted[start:stop]), len(stored) - 1)
-                hits = np.flatnonzero(stored[nearest] == wanted[start:stop])
-                numbers[start + hits] = rows.take(codes[nearest[hits]], axis=0)
-        return numbers.take(places, axis=0).T
+            found.append(_search(mapped, wanted[start:stop]))
+        return np.concatenate(found).take(places, axis=0).T
+
+    def contents(self, spark: SparkSession) -> DataFrame:
+        """Each shard's number, as ``bucket``, and its file's ``content``."""
+        stored = spark.read.load(files.literal(self.path), "binaryFile", recursiveFileLookup=True)
+        return stored.selectExpr("bigint(regexp_extract(path, 'shard=([0-9]+)/[^/]*$')) AS bucket", "content")
+
+    def histogram(self, spark: SparkSession) -> DataFrame:
+        """Rows of ``numbers``, each with how many ``hashes`` of some shard have it."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (value for batch in batches for value in batch[0]):
+                _, codes, rows = self._map(shard.as_py()) if self.folder else _read_shard(shard.as_buffer(), self.width)
+                numbers = arrays.as_lists(rows.ravel(), np.arange(len(rows) + 1) * self.width)
+                yield pa.record_batch({"numbers": numbers, "hashes": np.bincount(codes, minlength=len(rows))})
+
+        shards = spark.range(self.shards) if self.folder else self.contents(spark).select("content")
+        return shards.mapInArrow(count, "numbers array<double>, hashes long")
+
+
+def _replies(
+    dealt: DataFrame, blocks: int, table: HashArrays, hashes_of: Callable[[pa.Array], np.ndarray]
+) -> DataFrame:
+    """Send the distinct hashes of each block to their shards. Returns their ``numbers`` by ``block`` and ``bucket``."""
+
+    def ask(block: pa.Table) -> pa.Table:
+        wanted = np.unique(hashes_of(block["text"].combine_chunks()))
+        requests = pa.table(arrays.pack(shard_of(wanted, table.shards), hash=wanted.view(np.int64)))
+        return requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
+
+    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+        shard = _read_shard(stored["content"][0].as_buffer() if len(stored) else None, table.width)
+        found = _search(shard, arrays.flat_values(requests["hash"]).view(np.uint64))
+        offsets = arrays.offsets_of(arrays.list_sizes(requests["hash"])) * table.width
+        return requests.select(["block", "bucket"]).append_column("numbers", arrays.as_lists(found.ravel(), offsets))
+
+    # Where there is much more text than table, several copies of each shard share the requests.
+    copies = math.ceil(blocks / table.shards / 4)
+    requests = dealt.groupBy("block").applyInArrow(ask, "bucket long, hash array<long>, block long")
+    sides = (
+        requests.withColumn("copy", F.col("block") % copies),
+        table.contents(dealt.sparkSession).withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")),
+    )
+    by_shard, shards = (side.groupBy("bucket", "copy") for side in sides)
+    return by_shard.cogroup(shards).applyInArrow(answer, "block long, bucket long, numbers array<double>")
+
+
+def map_with_lookups(
+    docs: DataFrame,
+    needs: Sequence[tuple[HashArrays, Callable[[pa.Array], np.ndarray]]],
+    work: Callable[[pa.RecordBatch, Sequence[Lookup]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to blocks of rows with a ``text``, giving it one ``Lookup`` per table that it ``needs``.
+
+    Each table comes with a function from a block's texts to exactly the hashes that ``work`` will look up in it. These
+    are used only if a table is too large to map.
+    """
+    if all(table.folder for table, _ in needs):
+
+        def with_mapped_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lookups = [table.lookup for table, _ in needs]
+            return (work(block, lookups) for block in arrays.text_blocks(batches, _BLOCK_BYTES))
+
+        return docs.mapInArrow(with_mapped_tables, schema)
+
+    def with_replies(block: pa.Table, replies: pa.Table) -> pa.Table:
+        def lookup(need: int, hashes: np.ndarray) -> np.ndarray:
+            numbers = arrays.flat_values(replies.filter(pc.field("need") == need).sort_by("bucket")["numbers"])
+            wanted, places = np.unique(hashes, return_inverse=True)
+            return numbers.reshape(len(wanted), -1).take(places, axis=0).T
+
+        (batch,) = block.combine_chunks().to_batches()
+        return pa.table(work(batch, [partial(lookup, need) for need in range(len(needs))]))
+
+    blocks = 1 + (text_bytes(docs) + 8 * docs.count()) // _BLOCK_BYTES
+    dealt = materialize(docs.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)), "blocks")
+    replies = (_replies(dealt, blocks, *entry).withColumn("need", F.lit(need)) for need, entry in enumerate(needs))
+    by_block = dealt.groupBy("block").cogroup(reduce(DataFrame.union, replies).groupBy("block"))
+    return by_block.applyInArrow(with_replies, schema)

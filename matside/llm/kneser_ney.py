@@ -15,20 +15,27 @@ by context, and a frequent word is no hot key.
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from matside.llm import arrays
 from matside.llm.corpus import text_bytes, workspace
-from matside.llm.hash_arrays import Entries, HashArrays, local_folder, shard_of, write_hash_arrays
+from matside.llm.hash_arrays import (
+    MAX_MAPPED_BYTES,
+    Entries,
+    HashArrays,
+    Lookup,
+    map_with_lookups,
+    shard_of,
+    write_hash_arrays,
+)
 from matside.llm.hashing import GOLDEN, MIXERS, mix, split_words
 from matside.session import shuffle_partitions
 from matside.sources import files
@@ -39,11 +46,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MEASURES = ("count", "adjusted", "total", "reserved")
 _START, _END = MIXERS
 
-# A task holds the n-grams of this much text at a time, before and after the shuffle.
-_BLOCK_BYTES = 4 * arrays.MIB
+# A shard holds the n-grams of this much text.
 _SHARD_BYTES = 8 * arrays.MIB
 
-_SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
 class _Grams(NamedTuple):
@@ -68,6 +74,10 @@ def _grams(texts: pa.Array, order: int) -> _Grams:
     return _Grams(hashes, tokens != _START, text_starts)
 
 
+def _hashes(length: int, texts: pa.Array) -> np.ndarray:
+    return _grams(texts, length).hashes[-1]
+
+
 def estimate_discounts(types: Sequence[int]) -> tuple[float, ...]:
     """The three discounts of an order, from its numbers of n-grams with an adjusted count of 1, 2, 3 and 4."""
     if not all(types):
@@ -87,43 +97,30 @@ class OrderSummary:
     total: float
     reserved: float
 
-
-@dataclass(frozen=True)
-class _Order:
-    """The stored n-grams of one length."""
-
-    table: HashArrays
-    highest: bool
-    summary: OrderSummary | None = None
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, shards: int, highest: bool) -> "_Order":
-        return cls(HashArrays(local_folder(spark, path), shards, 1 if highest else len(_MEASURES)), highest)
-
-    def lookup(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
-        found = dict(zip(_MEASURES, self.table.lookup(hashes)))
+    def named(self, numbers: np.ndarray) -> dict[str, np.ndarray]:
+        """Looked-up numbers by measure, with each n-gram's ``discount``. The highest order stores only counts."""
+        found = dict(zip(_MEASURES, numbers))
         adjusted = found.setdefault("adjusted", found["count"])
-        return found | {"discount": np.array([0, *self.summary.discounts])[np.minimum(adjusted, 3).astype(np.intp)]}
+        return found | {"discount": np.array([0, *self.discounts])[np.minimum(adjusted, 3).astype(np.intp)]}
 
 
 def _partial_sums(
-    batches: Iterator[pa.RecordBatch], *, length: int, longer: _Order | None, shards: int
-) -> Iterator[pa.RecordBatch]:
-    """The measures of the n-grams of one length, summed within each block of text."""
-    for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-        grams = _grams(block["text"], length + (longer is not None))
-        measures = [grams.predicted]
-        if longer is not None:
-            found = longer.lookup(grams.hashes[length])
-            share = grams.predicted / np.maximum(found["count"], 1)
-            measures += [share, np.roll(share * found["adjusted"], -1), np.roll(share * found["discount"], -1)]
-        hashes, places = np.unique(grams.hashes[length - 1], return_inverse=True)
-        sums = {name: np.bincount(places, values).astype(np.float32) for name, values in zip(_MEASURES, measures)}
-        if longer is not None:
-            # Most n-grams have one of a few rows of sums. Side by side, these compress to almost nothing.
-            order = np.argsort(sum(sums.values()), kind="stable")
-            hashes, sums = hashes[order], {name: values[order] for name, values in sums.items()}
-        yield arrays.pack(shard_of(hashes, shards), hash=hashes.view(np.int64), **sums)
+    block: pa.RecordBatch, lookups: Sequence[Lookup], *, length: int, longer: OrderSummary | None, shards: int
+) -> pa.RecordBatch:
+    """The measures of the n-grams of one length, summed within a block of text."""
+    grams = _grams(block["text"], length + len(lookups))
+    measures = [grams.predicted]
+    if longer is not None:
+        found = longer.named(lookups[0](grams.hashes[length]))
+        share = grams.predicted / np.maximum(found["count"], 1)
+        measures += [share, np.roll(share * found["adjusted"], -1), np.roll(share * found["discount"], -1)]
+    hashes, places = np.unique(grams.hashes[length - 1], return_inverse=True)
+    sums = {name: np.bincount(places, values).astype(np.float32) for name, values in zip(_MEASURES, measures)}
+    if longer is not None:
+        # Most n-grams have one of a few rows of sums. Side by side, these compress to almost nothing.
+        order = np.argsort(sum(sums.values()), kind="stable")
+        hashes, sums = hashes[order], {name: values[order] for name, values in sums.items()}
+    return arrays.pack(shard_of(hashes, shards), hash=hashes.view(np.int64), **sums)
 
 
 def _final_sums(bucket: pa.Table) -> Entries:
@@ -136,19 +133,11 @@ def _final_sums(bucket: pa.Table) -> Entries:
     return hashes, sums
 
 
-def _summarise(spark: SparkSession, order: _Order) -> OrderSummary:
-    """Count the stored n-grams by adjusted count, a few shards per task."""
-
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            _, codes, rows = order.table.map_shard(shard)
-            types, adjusted = np.bincount(codes, minlength=len(rows)), rows[:, 0 if order.highest else 1]
-            yield pa.record_batch({"types": types, "count": rows[:, 0], "adjusted": adjusted})
-
-    sums = [*(f"if(adjusted = {k}, types, 0)" for k in (1, 2, 3, 4)), "types", "types * count", "types * adjusted"]
+def _summarise(spark: SparkSession, table: HashArrays) -> OrderSummary:
+    sums = [*(f"if(adjusted = {k}, hashes, 0)" for k in (1, 2, 3, 4)), "hashes", "hashes * count", "hashes * adjusted"]
     *by_count, types, count, total = (
-        spark.range(order.table.shards)
-        .mapInArrow(histogram, "types long, count double, adjusted double")
+        table.histogram(spark)
+        .selectExpr("hashes", "numbers[0] AS count", "coalesce(get(numbers, 1), numbers[0]) AS adjusted")
         .filter("adjusted > 0")
         .selectExpr(*(f"coalesce(sum(bigint({term})), 0)" for term in sums))
         .first()
@@ -160,51 +149,50 @@ def _summarise(spark: SparkSession, order: _Order) -> OrderSummary:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored model. Only its location and a few figures per order are sent to the tasks."""
+    """A stored model, from unigrams up. Only its location and a few figures per order are sent to the tasks."""
 
-    orders: Sequence[_Order] = field(repr=False)
+    tables: Sequence[HashArrays]
+    summaries: Sequence[OrderSummary]
 
     @property
     def train_tokens(self) -> int:
         """The number of tokens that the model learned from."""
-        return self.orders[0].summary.count
+        return self.summaries[0].count
 
-    def _score_block(self, texts: pa.Array) -> pa.Array:
-        grams, unigrams = _grams(texts, len(self.orders)), self.orders[0].summary
+    def _score_block(self, block: pa.RecordBatch, lookups: Sequence[Lookup]) -> pa.RecordBatch:
+        grams, unigrams = _grams(block["text"], len(lookups)), self.summaries[0]
 
-        def per_text(values: np.ndarray) -> np.ndarray:
+        def per_text(values: np.ndarray | int) -> np.ndarray:
             return np.add.reduceat(values * grams.predicted, grams.text_starts)
 
+        scores = {"doc_id": block["doc_id"], "n_tokens": per_text(1)}
         probability = np.full(len(grams.predicted), 1 / (unigrams.types + 1))
         total, reserved = unigrams.total, unigrams.reserved
-        for order, hashes in zip(self.orders, grams.hashes):
-            found = order.lookup(hashes)
-            if order is self.orders[0]:
-                known = per_text(np.sign(found["count"])).astype(np.int64)
-                base = per_text(np.log10((found["count"] + 0.5) / (unigrams.count + 0.5 * (unigrams.types + 1))))
+        for summary, lookup, hashes in zip(self.summaries, lookups, grams.hashes):
+            found = summary.named(lookup(hashes))
+            if summary is unigrams:
+                mass = unigrams.count + 0.5 * (unigrams.types + 1)
+                scores["n_known"] = per_text(np.sign(found["count"])).astype(np.int64)
+                scores["base_score"] = per_text(np.log10((found["count"] + 0.5) / mass))
             mixed = found["adjusted"] - found["discount"] + reserved * probability
             # After a context that was never seen, the lower order decides alone.
             np.divide(mixed, total, out=probability, where=(total > 0) & grams.predicted)
-            if not order.highest:
+            if "total" in found:
                 total, reserved = np.roll(found["total"], 1), np.roll(found["reserved"], 1)
 
-        tokens, score = per_text(1), per_text(np.log10(probability))
-        return pa.StructArray.from_arrays([tokens, known, base, score, 10 ** (-score / tokens)], _SCORES)
+        score = per_text(np.log10(probability))
+        return pa.record_batch(scores | {"score": score, "perplexity": 10 ** (-score / scores["n_tokens"])})
 
-    def score(self, text: Column) -> Column:
-        """A struct for each whole text; a null text is an empty one, which has the end mark as its only token.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Score the whole ``text`` of every row. A null text is an empty one, whose only token is the end mark.
 
-        ``score`` is the text's log10 probability and ``perplexity`` follows from it. All unknown words count as one
-        further word of the vocabulary. ``n_known`` of the ``n_tokens`` were seen in training. ``base_score`` is the
-        log10 probability under unigram counts plus one half. A model that saw no text scores everything 0.
+        Beside ``doc_id``, ``score`` is the text's log10 probability and ``perplexity`` follows from it. All unknown
+        words count as one further word of the vocabulary. ``n_known`` of the ``n_tokens`` were seen in training.
+        ``base_score`` is the log10 probability under unigram counts plus one half. A model that saw no text scores
+        everything 0.
         """
-
-        @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, perplexity double")
-        def score_texts(texts: pa.Array) -> pa.Array:
-            blocks = arrays.block_slices(texts, _BLOCK_BYTES)
-            return pa.concat_arrays([self._score_block(texts[rows]) for rows in blocks])
-
-        return score_texts(text)
+        needs = [(table, partial(_hashes, length)) for length, table in enumerate(self.tables, 1)]
+        return map_with_lookups(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), needs, self._score_block, _SCORES)
 
 
 def _order_path(path: str, model_id: str, length: int) -> str:
@@ -212,38 +200,41 @@ def _order_path(path: str, model_id: str, length: int) -> str:
     return f"{path}/{length}-grams-{model_id}"
 
 
-def train_kneser_ney(docs: DataFrame, path: str, order: int = 3) -> KneserNeyModel:
+def train_kneser_ney(
+    docs: DataFrame, path: str, order: int = 3, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> KneserNeyModel:
     """Count every n-gram of every ``text`` and store the model in a new folder that all executors can reach.
 
-    A null text counts as an empty one, and a repeated row as often as it occurs.
+    A null text counts as an empty one, and a repeated row as often as it occurs. Workers map an order's table up to
+    ``max_mapped_bytes``; a larger one is searched through a shuffle.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark, model_id = docs.sparkSession, uuid.uuid4().hex
     if files.exists(spark, path):
         raise FileExistsError(path)
-    orders: list[_Order] = []
+    tables: list[HashArrays] = []
+    summaries: list[OrderSummary] = []
     with workspace(spark):
         shards = max(math.ceil(text_bytes(docs) / _SHARD_BYTES), 2 * shuffle_partitions(spark))
         for length in range(order, 0, -1):
-            longer, folder = orders[0] if orders else None, _order_path(path, model_id, length)
-            measures = "".join(f", {name} array<float>" for name in (_MEASURES if longer else _MEASURES[:1]))
-            count = partial(_partial_sums, length=length, longer=longer, shards=shards)
-            sums = docs.select("text").mapInArrow(count, f"bucket long, hash array<long>{measures}")
-            write_hash_arrays(sums, _final_sums, folder)
-            stored = _Order.open(spark, folder, shards, highest=longer is None)
-            orders.insert(0, replace(stored, summary=_summarise(spark, stored)))
-    record = {"model_id": model_id, "shards": shards, "orders": [asdict(stored.summary) for stored in orders]}
-    files.write_record(spark, f"{path}/model.json", record)
-    return KneserNeyModel(orders)
-
-
-def load_kneser_ney(spark: SparkSession, path: str) -> KneserNeyModel:
+            folder, measures = _order_path(path, model_id, length), _MEASURES if tables else _MEASURES[:1]
+            needs = [(longer, partial(_hashes, length + 1)) for longer in tables[:1]]
+            count = partial(_partial_sums, length=length, longer=summaries[0] if tables else None, shards=shards)
+            schema = "bucket long, hash array<long>" + "".join(f", {name} array<float>" for name in measures)
+            write_hash_arrays(map_with_lookups(docs.select("text"), needs, count, schema), _final_sums, folder)
+            tables.insert(0, HashArrays.open(spark, folder, shards, len(measures), max_mapped_bytes))
+            summaries.insert(0, _summarise(spark, tables[0]))
+    record = {"model_id": model_id, "shards": shards, "widths": [table.width for table in tables]}
+    files.write_record(spark, f"{path}/model.json", record | {"orders": list(map(asdict, summaries))})
+    return KneserNeyModel(tables, summaries)
+
+
+def load_kneser_ney(spark: SparkSession, path: str, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> KneserNeyModel:
     """Open a model that :func:`train_kneser_ney` stored."""
     record = files.read_record(spark, f"{path}/model.json")
-    orders = []
-    for length, summary in enumerate(record["orders"], 1):
-        folder = _order_path(path, record["model_id"], length)
-        stored = _Order.open(spark, folder, record["shards"], highest=length == len(record["orders"]))
-        orders.append(replace(stored, summary=OrderSummary(**summary)))
-    return KneserNeyModel(orders)
+    tables = [
+        HashArrays.open(spark, _order_path(path, record["model_id"], length), record["shards"], width, max_mapped_bytes)
+        for length, width in enumerate(record["widths"], 1)
+    ]
+    return KneserNeyModel(tables, [OrderSummary(**summary) for summary in record["orders"]])

@@ -22,7 +22,12 @@ from matside.sources.tables import use_all_cores
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Which sites are wanted: verdict, host and path.
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,7 +53,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest are marked ``held_out``."""
     docs, held_out = _documents(spark, data_dir), _in_fold(4, 2)
     guess = fit_language_identifier(docs.filter(~held_out)).predict(F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select("doc_id", "held_out", "guess.*")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +130,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a trigram model of four fifths of them; the rest are ``held_out``."""
     docs, held_out = _documents(spark, data_dir), _in_fold(5, 1)
     model = train_kneser_ney(docs.filter(~held_out), scratch_path(spark, "trigrams"), order=3)
-    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("scores")).select(
-        "doc_id",
-        "held_out",
-        "scores.n_tokens",
-        "scores.n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        "scores.base_score",
-        "scores.score",
-        "scores.perplexity",
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )

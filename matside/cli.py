@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from matside.functions.dates import FIRST_SEASON, LAST_SEASON
+from matside.operators.names import resolve_wrestler_names
 from matside.plans import analysis, build, prediction
 from matside.plans.refresh import CrawlStore, MatchArchive
 from matside.plans.resume import SeasonalBuild
@@ -63,6 +64,12 @@ def build_all(spark: SparkSession, pages: str, output: str, **coverage: str | in
     build.build_all_matches(read_input(spark, pages, "site_pages"), _coverage(spark, **coverage), output)
 
 
+@_command
+def publish(spark: SparkSession, pages: str, output: str, **coverage: str | int) -> None:
+    """Build the match dataset and publish it as CSV files with readable names."""
+    build.publish_dataset_release(read_input(spark, pages, "site_pages"), _coverage(spark, **coverage), output)
+
+
 @_command
 def build_teams(spark: SparkSession, pages: str, requests: str, output: str) -> None:
     """Build the CSV files of the requested teams and seasons only."""
@@ -105,6 +112,12 @@ def rewrite_season(spark: SparkSession, matches: str, output: str, season: int)
     csv_export.write_season_csv(_raw(spark, matches), output, season=season)
 
 
+@_command
+def repair(spark: SparkSession, matches: str, output: str) -> None:
+    """Fill blank cells of match rows from the opponent's account of the same bout."""
+    analysis.repair_matches(_raw(spark, matches), output)
+
+
 @_command
 def validate(spark: SparkSession, matches: str, output: str) -> None:
     """Split match rows into sound and quarantined ones."""
@@ -177,6 +190,19 @@ def predict(spark: SparkSession, matches: str, pairings: str, output: str, cutof
     prediction.score_pairings(read_input(spark, pairings, "pairings"), _raw(spark, matches), output, cutoff)
 
 
+@_command
+def forecast_duals(spark: SparkSession, matches: str, output: str, season: int, day: date) -> None:
+    """Forecast every school's dual meets with its rivals, with the model that train saved in OUTPUT."""
+    prediction.forecast_dual_meets(_raw(spark, matches), output, season, day)
+
+
+@_command
+def resolve_names(spark: SparkSession, matches: str, pairings: str, output: str) -> None:
+    """List the wrestler ids that the name typed in each pairing may mean."""
+    candidates = resolve_wrestler_names(read_input(spark, pairings, "pairings"), _raw(spark, matches))
+    write_table(candidates, f"{output}/candidates")
+
+
 @_command
 def stream(
     spark: SparkSession,

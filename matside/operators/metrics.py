@@ -20,15 +20,7 @@ from matside.functions import form
 from matside.functions.results import ELITE_RATE, NEUTRAL_RATE, STRONG_RATE, share
 from matside.operators.history import careers_of, history_before, latest_match_date, opponent_rate_asof
 from matside.operators.prepare import dated
-from matside.operators.skew import (
-    HotKeys,
-    find_hot_keys,
-    grid_join,
-    number_rows,
-    salted_join,
-    stored_if_split,
-    top_rows,
-)
+from matside.operators.skew import find_hot_keys, grid_join, number_rows, salted_join, stored_if_split, top_rows
 from matside.operators.timeline import SEQ_ORDER, BusyIds, Histories, measure, metrics_asof, number_history, with_flags
 from matside.sources.scratch import materialize
 
@@ -261,6 +253,18 @@ def wrestler_snapshot(
     return measure(rows, own, order, busy.owners, keep=["cutoff"]).join(against, "wrestler_id")
 
 
+def snapshot_before_bouts(matches: DataFrame, planned: DataFrame) -> DataFrame:
+    """:func:`wrestler_snapshot` for each wrestler and non-null ``cutoff`` of some planned bouts.
+
+    ``planned_opponent_strength`` is the mean win rate, at that date, of the ``opponent_id`` of each of these bouts.
+    """
+    planned = planned.filter("cutoff IS NOT NULL")
+    strengths = _strength_at_cutoffs(planned.select(*_ASKED).distinct(), planned, matches)
+    cutoffs = strengths.selectExpr(*_ASKED, "average_strength AS planned_opponent_strength")
+    snapshot = wrestler_snapshot(matches, materialize(cutoffs, "cutoffs"))
+    return snapshot.select(*snapshot.drop("planned_opponent_strength").columns, "planned_opponent_strength")
+
+
 def longest_win_streaks(matches: DataFrame) -> DataFrame:
     """Each winner's longest run, the earliest on ties, and the opponent who ended it, if anyone did."""
     hot = find_hot_keys(matches, "wrestler_id")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matside.operators import assemble, audit, prepare, sketches
+from matside.functions.results import is_complete
+from matside.operators import assemble, audit, prepare, repair, sketches
 from matside.operators.features import match_features
 from matside.operators.metrics import wrestler_snapshot
 from matside.operators.reports import wrestler_profiles
@@ -31,6 +32,22 @@ def import_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return matches
 
 
+def repair_matches(raw: DataFrame, output: str) -> DataFrame:
+    """Fill blank cells from mirror rows into ``output/matches``.
+
+    The rows that this made complete are listed in ``output/completed``, and those that still lack a value in
+    ``output/incomplete``.
+    """
+    repaired = repair.repair_from_mirror_rows(_checked(raw)).select("seq", *MATCH_COLUMNS, "filled")
+    repaired = write_table(repaired, f"{output}/matches")
+    run_together(
+        raw.sparkSession,
+        lambda: write_table(repaired.filter(is_complete() & (F.size("filled") > 0)), f"{output}/completed"),
+        lambda: write_table(repaired.filter(~is_complete()), f"{output}/incomplete"),
+    )
+    return repaired
+
+
 def validate_matches(raw: DataFrame, output: str) -> DataFrame:
     """Split scraped rows into ``output/sound`` and ``output/quarantine``, with totals in ``output/rule_counts``.
 

@@ -9,7 +9,7 @@ from matside.operators import assemble, extract
 from matside.operators.audit import ingest_counts
 from matside.schemas import MATCH_COLUMNS
 from matside.session import run_together
-from matside.sources import csv_export
+from matside.sources import csv_export, release
 from matside.sources.pages import parse_pages, scan_pages
 from matside.sources.scratch import checkpoint, materialize
 from matside.sources.tables import use_all_cores, write_table
@@ -73,6 +73,11 @@ def build_all_matches(pages: DataFrame, coverage: Coverage, output: str) -> Data
     return matches.select(*MATCH_COLUMNS)
 
 
+def publish_dataset_release(pages: DataFrame, coverage: Coverage, output: str) -> None:
+    """Build the match rows of every active team and season, and publish them in ``output`` under readable names."""
+    release.write_release(materialize(coverage.matches(parse_once(pages)), "matches"), output, _ROSTER_ORDER)
+
+
 def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Build the match rows of the requested teams and seasons, parsing only the pages that they need.
 

@@ -8,9 +8,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matside.models import outcome, styles
+from matside.models import dual_meets, outcome, styles
 from matside.operators.features import pairing_features
-from matside.operators.prepare import clean_matches, project_matches
+from matside.operators.prepare import clean_matches, dedup_matches, project_matches
+from matside.operators.scoring import dual_meet_scores
 from matside.operators.skew import top_rows
 from matside.session import run_together
 from matside.sources.scratch import materialize
@@ -161,6 +162,25 @@ def score_pairings(pairings: DataFrame, raw: DataFrame, output: str, cutoff: dat
     return write_table(predictions, f"{output}/predictions")
 
 
+def forecast_dual_meets(raw: DataFrame, output: str, season: int, day: date) -> DataFrame:
+    """Forecast a dual meet on ``day`` between the season's starters of every two schools that have had one.
+
+    Bouts are scored with the model in ``output/model``, and a starter without an opponent surely wins. Writes
+    ``lineups``, the ``predictions`` of the bouts, and ``forecasts``.
+    """
+    lineups = write_table(dual_meets.starters(raw, season), f"{output}/lineups")
+    meets = materialize(dual_meet_scores(project_matches(dedup_matches(raw))), "meets")
+    bouts = materialize(dual_meets.planned_bouts(lineups, materialize(dual_meets.rivals(meets), "rivals")), "bouts")
+
+    sides = ["wrestler_id", "opponent_id"]
+    pairings = bouts.select(*sides).dropna().distinct()
+    pairings = pairings.withColumns({"pairing_id": F.struct(*sides), "bout_date": F.lit(day)})
+    scored = bouts.join(score_pairings(pairings, raw, output, day), sides, "left")
+    chance = F.coalesce("win_probability", F.isnotnull("wrestler_id").cast("double")).alias("win_probability")
+    forecasts = dual_meets.with_meet_chances(scored.select(*bouts.columns, "career_gap", chance))
+    return write_table(forecasts, f"{output}/forecasts")
+
+
 def wrestler_style_clusters(raw: DataFrame, output: str) -> DataFrame:
     """Cluster wrestlers by style, and write each cluster's size and mean to ``output/clusters``."""
     clustered = styles.style_clusters(clean_matches(raw))

@@ -85,3 +85,8 @@ def upsert_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.load(read_raw(spark, data_dir))
     archive.merge_feed(read_table(spark, data_dir, "match_feed"))
     return merge.with_merge_action(archive.rows.read())
+
+
+def repair_from_mirror_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with blank cells filled from the opponent's account of the same bout."""
+    return analysis.repair_matches(read_raw(spark, data_dir), scratch_path(spark, "repaired"))

@@ -108,3 +108,25 @@ FROM raw_matches r WHERE NOT EXISTS (FROM match_feed f WHERE {_SAME_BOUT})
 UNION ALL
 SELECT seq, feed_id, if(seq IS NULL, 'inserted', 'updated'), {COLUMNS}
 FROM (SELECT *, (SELECT min(seq) FROM raw_matches r WHERE {_SAME_BOUT}) AS seq FROM ({NEWEST_MESSAGES}) f)"""
+
+_OFFERS = {
+    **{name: f"other.{name}" for name in ("event", "weight_class", "result_type", "score")},
+    "opponent": "other.wrestler",
+    "wrestler": "other.opponent",
+    "opponent_school": "other.wrestler_school",
+    "result": "CASE other.result WHEN 'W' THEN 'L' WHEN 'L' THEN 'W' END",
+}
+_FILLS = {name: f"coalesce(m.{name}, '') = '' AND {offer} <> ''" for name, offer in sorted(_OFFERS.items())}
+
+REPAIR_FROM_MIRROR_ROWS = f"""
+WITH m AS (SELECT *, {MATCH_DATE} AS day FROM raw_matches),
+sole AS (
+  FROM (SELECT DISTINCT * EXCLUDE (seq) FROM m) WHERE wrestler_id <> opponent_id
+  QUALIFY count(*) OVER (PARTITION BY day, wrestler_id, opponent_id) = 1)
+SELECT m.* EXCLUDE (day)
+           REPLACE ({", ".join(f"if({test}, {_OFFERS[name]}, m.{name}) AS {name}" for name, test in _FILLS.items())}),
+       flatten([{", ".join(f"if({test}, ['{name}'], [])" for name, test in _FILLS.items())}]) AS filled
+FROM m
+LEFT JOIN sole own ON own.day = m.day AND own.wrestler_id = m.wrestler_id AND own.opponent_id = m.opponent_id
+LEFT JOIN sole other
+  ON other.day = own.day AND other.wrestler_id = own.opponent_id AND other.opponent_id = own.wrestler_id"""

@@ -7,6 +7,7 @@ from matside.plans import analysis, build
 from matside.plans.refresh import CrawlStore, count_differences
 from matside.schemas import MATCH_COLUMNS
 from matside.sources import pages as page_source
+from matside.sources.release import read_release
 from matside.sources.scratch import checkpoint, scratch_path
 from matside.sources.tables import read_table, use_all_cores
 
@@ -108,6 +109,13 @@ def build_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_all_matches(_pages(spark, data_dir), read_coverage(spark, data_dir), output)
 
 
+def publish_dataset_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match dataset as it reads back from files with readable names by school, by season and in full."""
+    output = scratch_path(spark, "release")
+    build.publish_dataset_release(_pages(spark, data_dir), read_coverage(spark, data_dir), output)
+    return read_release(spark, output)
+
+
 def build_team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match rows of the requested teams and seasons, which are also written as CSV."""
     requests = read_table(spark, data_dir, "crawl_requests")

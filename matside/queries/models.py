@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matside.functions.dates import LAST_SEASON
 from matside.models import graph, ratings
 from matside.plans import prediction
 from matside.queries.archive import read_raw
@@ -75,3 +76,10 @@ def predict_pairings(spark: SparkSession, data_dir: str, cutoff: date = PREDICT_
     raw, output = read_raw(spark, data_dir), scratch_path(spark, "pairing-model")
     prediction.train_pairing_model(raw, output, cutoff)
     return prediction.score_pairings(read_table(spark, data_dir, "pairings"), raw, output, cutoff)
+
+
+def forecast_dual_meets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's chances, bout by bout and as a team, in its next dual meet with every rival."""
+    raw, output = read_raw(spark, data_dir), scratch_path(spark, "dual-meets")
+    prediction.train_pairing_model(raw, output, PREDICT_FROM)
+    return prediction.forecast_dual_meets(raw, output, LAST_SEASON, PREDICT_FROM)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.functions.results import ELITE_RATE, STRONG_RATE
-from matside.operators import history, metrics, rivalries
+from matside.operators import history, metrics, names, rivalries
 from matside.operators.prepare import dated
 from matside.operators.skew import find_hot_keys
 from matside.operators.timeline import number_history
@@ -117,6 +117,17 @@ def wrestler_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.wrestler_snapshot(project_matches(spark, data_dir))
 
 
+def snapshot_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric for each wrestler and date of the pairings, and the strength of the opponents planned for it."""
+    planned = read_table(spark, data_dir, "pairings").selectExpr("wrestler_id", "opponent_id", "bout_date AS cutoff")
+    return metrics.snapshot_before_bouts(project_matches(spark, data_dir), planned)
+
+
+def resolve_wrestler_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrestler ids that the name typed in each pairing may mean."""
+    return names.resolve_wrestler_names(read_table(spark, data_dir, "pairings"), read_raw(spark, data_dir))
+
+
 def decided_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One winner and loser per meeting."""
     return rivalries.decided_bouts(project_matches(spark, data_dir))

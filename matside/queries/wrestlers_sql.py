@@ -121,6 +121,26 @@ SELECT wrestler_id, cutoff, count(won) AS history_matches, {_STREAKS}, coalesce(
        coalesce(avg(won) FILTER (opponent_win_rate >= 0.8), 0.5) AS performance_vs_strong
 FROM cutoffs LEFT JOIN history USING (wrestler_id, cutoff) GROUP BY 1, 2"""
 
+SNAPSHOT_AT_CUTOFFS = f"""
+WITH {_RATED},
+cutoffs AS (
+  SELECT p.wrestler_id, bout_date AS cutoff, coalesce(avg(r.wins / r.n), 0.5) AS planned
+  FROM pairings p ASOF LEFT JOIN records r ON r.wrestler_id = p.opponent_id AND p.bout_date > r.match_date
+  WHERE bout_date IS NOT NULL GROUP BY 1, 2),
+earlier AS (
+  SELECT *, count(*) OVER (PARTITION BY wrestler_id, cutoff) AS n,
+         row_number() OVER (PARTITION BY wrestler_id, cutoff ORDER BY match_date DESC, seq DESC) AS ago
+  FROM rated JOIN cutoffs USING (wrestler_id) WHERE match_date < cutoff),
+history AS (
+  SELECT e.* EXCLUDE (planned), r.wins / r.n AS rate
+  FROM earlier e ASOF LEFT JOIN records r ON r.wrestler_id = e.opponent_id AND e.cutoff > r.match_date)
+SELECT wrestler_id, cutoff, count(won) AS history_matches, {_STREAKS}, coalesce(avg(won), 0.5) AS win_rate,
+       {_WEIGHTED}, coalesce(avg(bonus), 0) AS bonus_rate, {_RECENT},
+       coalesce(avg(rate), 0.5) AS strength_of_schedule,
+       coalesce(avg(won) FILTER (opponent_win_rate >= 0.8), 0.5) AS performance_vs_strong,
+       min(planned) AS planned_opponent_strength
+FROM cutoffs LEFT JOIN history USING (wrestler_id, cutoff) GROUP BY 1, 2"""
+
 DECIDED_BOUTS = f"""
 SELECT match_date, if(won = 1, wrestler_id, opponent_id) AS winner_id,
        if(won = 1, opponent_id, wrestler_id) AS loser_id,

@@ -6,7 +6,7 @@ Order is not a column; it lives in the order of files and records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from matside.operators.skew import number_rows
@@ -29,6 +29,10 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
+# Orders the records of a folder. The length of a name comes first, so that part 100000 follows part 99999.
+PLACE_IN_EXPORT = """struct(
+    length(_metadata.file_name) AS width, _metadata.file_name AS file, monotonically_increasing_id() AS line)"""
+
 # All that an export puts at the top of its folder.
 _EXPORT_ENTRIES = "{part-*,school=*,year=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
@@ -37,7 +41,7 @@ def _nulls_last(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
 
-def _write(rows: DataFrame, path: str, *folders: str, keep_others: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, *folders: str, keep_others: bool = False) -> None:
     """Write the match columns under their header names, in subfolders named by further columns."""
     spark = rows.sparkSession
     if files.count_entries(spark, path, _EXPORT_ENTRIES) < files.count_entries(spark, path, "*"):
@@ -69,7 +73,8 @@ def write_team_csv(
     """
     folders = ("school", "year")
     rows = matches.withColumns({"school": _folder_name(F.concat_ws(" ", *team)), "year": F.col("season")})
-    _write(rows.repartition(*folders).sortWithinPartitions(*folders, *order), path, *folders, keep_others=keep_others)
+    ordered = rows.repartition(*folders).sortWithinPartitions(*folders, *order)
+    write_csv(ordered, path, *folders, keep_others=keep_others)
 
 
 def with_team_file_flag(team_seasons: DataFrame, path: str, team: Sequence[str], name: str) -> DataFrame:
@@ -93,7 +98,7 @@ def write_season_csv(matches: DataFrame, path: str, order: Sequence[str] = ("seq
     """
     if season is None:
         rows = matches.withColumn("year", F.col("season"))
-        _write(rows.orderBy("year", "wrestler_id", *_nulls_last(order)), path, "year")
+        write_csv(rows.orderBy("year", "wrestler_id", *_nulls_last(order)), path, "year")
     else:
         write_full_csv(matches.filter(F.col("season") == season), season_folder(path, season), order)
 
@@ -105,20 +110,22 @@ def write_full_csv(matches: DataFrame, path: str, order: Sequence[str] = ("seq",
     """
     if matches.isEmpty():
         # An unpartitioned write would leave a file that holds only the header.
-        _write(matches.withColumn("year", F.col("season")), path, "year")
+        write_csv(matches.withColumn("year", F.col("season")), path, "year")
     else:
-        _write(matches.orderBy("wrestler_id", *_nulls_last(order)), path)
+        write_csv(matches.orderBy("wrestler_id", *_nulls_last(order)), path)
+
+
+def export_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader with the schema and dialect of the files written here."""
+    return spark.read.schema(MATCH).options(**_READ_OPTIONS)
 
 
 def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     """Read back what the writers here wrote. Null and empty text both come back as null."""
-    return spark.read.schema(MATCH).options(**_READ_OPTIONS).csv([files.literal(path) for path in paths])
+    return export_reader(spark).csv([files.literal(path) for path in paths])
 
 
 def read_export_in_order(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> DataFrame:
     """Read an export, numbering each key's rows from 0 by file name and then by place in the file."""
-    # The length comes first so that part 100000 follows part 99999.
-    file = "_metadata.file_name"
-    place = f"struct(length({file}) AS width, {file} AS file, monotonically_increasing_id() AS line)"
-    rows = materialize(read_export(spark, path).selectExpr("*", f"{place} AS _place"), "export")
+    rows = materialize(read_export(spark, path).selectExpr("*", f"{PLACE_IN_EXPORT} AS _place"), "export")
     return number_rows(rows, keys, ["_place.width", "_place.file", "_place.line"], name, start=0).drop("_place")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -85,9 +85,7 @@ def land_files(contents: DataFrame, folder: str, **subfolders: Column) -> None:
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    depth = urlsplit(files.qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    below_folder = F.regexp_replace("_metadata.file_path", f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    name = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
+    name = files.path_below(spark, folder)
     landed = F.translate(F.array_join(F.regexp_extract_all(name, F.lit(_LANDED_PIECE)), ""), "~", "%")
     return F.coalesce(F.when(name.rlike(_LANDED_PIECE), F.try_url_decode(landed)), name)
 

@@ -4,8 +4,10 @@ import json
 import re
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -31,6 +33,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """For a scan of files in a folder, the path of each row's file relative to that folder."""
+    depth = urlsplit(qualified_uri(spark, folder)).path.rstrip("/").count("/")
+    encoded = F.regexp_replace("_metadata.file_path", f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     file_system, location = locate(spark, path)
@@ -43,6 +52,12 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(wanted) or ())
 
 
+def list_entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that :func:`count_entries` counts."""
+    file_system, wanted = locate(spark, f"{literal(folder)}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(wanted) or ()]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
     file_system, origin = locate(spark, source)

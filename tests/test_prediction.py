@@ -4,13 +4,14 @@ import math
 from collections import Counter
 from datetime import date
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matside.models import outcome, styles
+from matside.models import dual_meets, outcome, styles
 from matside.plans import prediction
 from matside.queries import features_sql
 from matside.sources.tables import read_table
@@ -145,9 +146,28 @@ def test_fewer_wrestlers_than_styles(spark, wrestlers):
     assert styles.style_clusters(dated_frame(spark, rows)).count() == wrestlers
 
 
-def test_the_area_is_exact_for_close_and_tied_probabilities(spark, hot_keys):
+def test_the_area_is_exact_for_close_and_tied_probabilities(spark, many_files):
     close = [("close", 1, 0.500008), ("close", 0, 0.500002), ("one outcome", 1, 0.7)]
     tied = pd.DataFrame({"name": "tied", "won": np.arange(90) % 3 // 2, "win_probability": (1 + np.arange(90) % 7) / 9})
     scored = spark.createDataFrame(tied).union(spark.createDataFrame(close))
     areas = dict(outcome.evaluate(scored, ["name"]).select("name", "auc").collect())
     assert areas == {"close": 1.0, "one outcome": None, "tied": pytest.approx(auc(tied.won, tied.win_probability))}
+
+
+def test_dual_meet_forecasts(spark, raw, tmp_path):
+    day = date(2026, 4, 1)
+    prediction.train_pairing_model(raw, str(tmp_path), day)
+    forecasts, rows = prediction.forecast_dual_meets(raw, str(tmp_path), 2026, day).toPandas(), raw.toPandas()
+    assert forecasts.win_probability.corr(forecasts.career_gap) > 0.5
+
+    lineups = rows[(rows.season == 2026) & rows.weight_class.isin(dual_meets.WEIGHT_CLASSES)]
+    starters = lineups.groupby(["wrestler_school", "weight_class"]).wrestler_id.agg(lambda ids: ids.mode().min())
+    meets = dict(list(forecasts.groupby(["school", "rival_school"])))
+    for (school, rival), bouts in meets.items():
+        assert bouts.set_index("weight_class").wrestler_id.dropna().to_dict() == starters[school].to_dict()
+        assert (bouts.win_probability[bouts.opponent_id.isna()] == 1).all()
+        won = np.array(list(product([0, 1], repeat=len(bouts))))
+        chances = np.where(won, bouts.win_probability, 1 - bouts.win_probability).prod(axis=1)
+        assert np.allclose(bouts.meet_win_probability, chances[2 * won.sum(axis=1) > len(bouts)].sum())
+        lost = meets[rival, school].meet_win_probability.iloc[0]
+        assert np.allclose(bouts.meet_win_probability + bouts.meet_tie_probability + lost, 1)

@@ -101,10 +101,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = ShardedCorpus(spark, scratch_path(spark, "shards"))
     corpus.write(read_corpus_table(spark, data_dir, "documents"), shards=16)
     text = F.col("record.text")
-    return corpus.read_numbered().select(
-        "record.doc_id",
-        record_size(text).alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+    digests = record_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32")
+    return corpus.read_numbered("record.doc_id", *digests).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

@@ -134,18 +134,19 @@ class ShardedCorpus:
         """Every ``record``, a struct of the input's columns, with its ``shard`` and ``virtual_slot``."""
         return self._records(self.slot_map(version)).drop("file", "row")
 
-    def read_numbered(self, version: int | None = None) -> DataFrame:
+    def read_numbered(self, *columns: Column | str, version: int | None = None) -> DataFrame:
         """:meth:`read` with each record's ``position`` in its shard, gapless from 0, by slot and then by id.
 
         A slot's records lie together in their files, so a position is a row number in a file plus an offset. Only
-        one row per slot and file is sorted.
+        one row per slot and file is sorted. ``columns`` derived from ``record`` take its place, before any shuffle.
         """
         records, run = self._records(self.slot_map(version)), ["shard", "virtual_slot", "file"]
         runs = records.groupBy(*run).agg(F.count("*").alias("rows"), F.min("row").alias("first"))
         part_number = F.regexp_extract("file", "^part-([0-9]+)", 1).cast("long")
         rows_so_far = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot", part_number, "file"))
         offsets = runs.select(*run, (rows_so_far - F.col("rows") - F.col("first")).alias("offset"))
-        return records.join(offsets, run).selectExpr("record", "shard", "virtual_slot", "row + offset AS position")
+        wanted = records.select(F.struct(*columns or ["record"]).alias("wanted"), *run, "row")
+        return wanted.join(offsets, run).selectExpr("wanted.*", "shard", "virtual_slot", "row + offset AS position")
 
     def _records(self, slot_map: SlotMap) -> DataFrame:
         schema = StructType.fromJson(slot_map.schema).add("shard", "integer")

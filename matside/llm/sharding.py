@@ -8,6 +8,7 @@ slot *overflows*: its records are dealt over all slots by id.
 """
 
 import heapq
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -59,11 +60,15 @@ def balance(slot_bytes: Sequence[int], shards: int, earlier: Sequence[int] | Non
     return shard_of
 
 
+def _new_folder(version: int) -> str:
+    return f"records/{version}-{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the layout. Per slot: its bytes, its shard, and the version whose files hold its records."""
+    """One version of the layout. Per slot: its bytes, its shard, and the version whose folder holds its records."""
 
-    version: int
+    folders: Sequence[str]
     shards: int
     slot_bytes: Sequence[int]
     shard_of: Sequence[int]
@@ -71,16 +76,22 @@ class SlotMap:
     overflowing: Sequence[int]
     schema: dict
 
+    @property
+    def version(self) -> int:
+        """Counts from 1. Every version adds one folder."""
+        return len(self.folders)
+
     def rebalanced(self, shards: int) -> "SlotMap":
         """The next version, for this number of shards."""
         shard_of, version = balance(self.slot_bytes, shards, self.shard_of), self.version + 1
         written_in = [old if was == now else version for was, now, old in zip(self.shard_of, shard_of, self.written_in)]
-        return replace(self, version=version, shards=shards, shard_of=shard_of, written_in=written_in)
+        folders = [*self.folders, _new_folder(version)]
+        return replace(self, folders=folders, shards=shards, shard_of=shard_of, written_in=written_in)
 
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """A folder with ``maps/VERSION.json`` and Parquet files under ``records/VERSION/shard=N``.
+    """A folder with ``maps/VERSION.json`` and Parquet files under ``records/VERSION-*/shard=N``.
 
     A version exists once its map does, so a write that stopped half-way is simply run again. Earlier versions stay
     readable. There is one writer at a time.
@@ -118,8 +129,8 @@ class ShardedCorpus:
         if overflowing := [slot for slot, size in enumerate(slot_bytes) if size > share]:
             slot_bytes = measure(overflowing)
         records = docs.select(F.struct("*").alias("record"), _virtual_slot(slots, overflowing).alias("virtual_slot"))
-        shard_of, schema = balance(slot_bytes, shards), records.schema.jsonValue()
-        return self._commit(records, SlotMap(1, shards, slot_bytes, shard_of, [1] * slots, overflowing, schema))
+        folders, shard_of, schema = [_new_folder(1)], balance(slot_bytes, shards), records.schema.jsonValue()
+        return self._commit(records, SlotMap(folders, shards, slot_bytes, shard_of, [1] * slots, overflowing, schema))
 
     def rebalance(self, shards: int) -> SlotMap:
         """Store a new version with another number of shards. Only the slots that change shard are rewritten."""
@@ -151,7 +162,7 @@ class ShardedCorpus:
     def _records(self, slot_map: SlotMap) -> DataFrame:
         schema = StructType.fromJson(slot_map.schema).add("shard", "integer")
         layers = (
-            read_stored(self.spark, f"{self.path}/records/{version}", schema)
+            read_stored(self.spark, f"{self.path}/{slot_map.folders[version - 1]}", schema)
             .filter(_by_slot(slot_map.written_in) == version)
             .selectExpr("record", "shard", "virtual_slot", "_metadata.file_name AS file", "_metadata.row_index AS row")
             for version in sorted(set(slot_map.written_in))
@@ -162,7 +173,6 @@ class ShardedCorpus:
         # A range sort gives a shard, and even a slot, as many writing tasks as its size calls for.
         placed = records.withColumn("shard", _by_slot(slot_map.shard_of))
         writer = placed.orderBy("shard", "virtual_slot", "record.doc_id").write.partitionBy("shard")
-        folder = f"{self.path}/records/{slot_map.version}"
-        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+        writer.parquet(f"{self.path}/{slot_map.folders[-1]}")
         files.write_record(self.spark, f"{self.path}/maps/{slot_map.version}.json", asdict(slot_map))
         return slot_map

@@ -40,7 +40,7 @@ def test_a_flood_of_copies_is_spread_and_rebalancing_moves_little(spark, many_fi
     grown = check_layout(stored, docs, 9)
     assert sum(first[n] != grown[n] for n in first) < 0.25 * len(first)
     assert files.items() < file_states(tmp_path).items()
-    assert spark.read.parquet(str(tmp_path / "records" / "2")).count() < 0.25 * len(first)
+    assert spark.read.parquet(str(tmp_path / stored.slot_map().folders[1])).count() < 0.25 * len(first)
 
     stored.rebalance(5)
     check_layout(stored, docs, 5)

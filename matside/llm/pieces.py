@@ -12,7 +12,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -20,12 +20,12 @@ from matside.llm import arrays
 from matside.llm.lattice import CHARACTER_BYTES, Lattice, PieceTrie
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_BLOCK_BYTES = 2 * arrays.MIB
+_BLOCK_BYTES = arrays.MIB
 _DECODED_ROWS = 256
 
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
-_ENCODING = """ids array<int>, score double,
+_ENCODING = """ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"""
 
 
@@ -89,33 +89,36 @@ class PieceModel:
         ids, id_offsets = pieces[arrays.ranges(path_offsets[chunk_ids], sizes)], arrays.offsets_of(sizes)
         chunk_scores, margins = lattice.best[lattice.last_nodes][chunk_ids], margins[chunk_ids]
 
-        def runners_up(first: int, stop: int, score: float) -> list[dict]:
+        def runners_up(first: int, stop: int, score: float) -> list[tuple[float, list]]:
             if (wanted := min(n_best - 1, stop - first)) < 1:
                 return []
             places = first + np.sort(np.argpartition(margins[first:stop], wanted - 1)[:wanted])
             spans = [(id_offsets[place : place + 2] - id_offsets[first]).tolist() for place in places]
             (_, best), *others = islice(lattice.ranked_paths(chunk_ids[places]), n_best)
             return [
-                {"score": score - loss, "edits": [(*span, new) for span, old, new in zip(spans, best, path) if new != old]}
+                (score - loss, [(*span, new) for span, old, new in zip(spans, best, path) if new != old])
                 for loss, path in others
             ]
 
         bounds = list(pairwise(chunk_offsets.tolist()))
         scores = [float(chunk_scores[first:stop].sum()) for first, stop in bounds]
         alternatives = [runners_up(*span, score) for span, score in zip(bounds, scores)]
-        columns = [
-            arrays.as_lists(ids, id_offsets[chunk_offsets]),
-            pa.array(scores, pa.float64()),
-            pa.array(alternatives, _ALTERNATIVES),
-        ]
-        return pa.StructArray.from_arrays(columns, ["ids", "score", "alternatives"], mask=texts.is_null())
+        sequences = arrays.as_lists(ids, id_offsets[chunk_offsets])
+        columns = {
+            "ids": sequences,
+            "score": pa.array(scores, pa.float64()),
+            "round_trip": pc.equal(self._decode_block(sequences), texts.cast(pa.binary())),
+            "alternatives": pa.array(alternatives, _ALTERNATIVES),
+        }
+        return pa.StructArray.from_arrays(columns.values(), list(columns), mask=texts.is_null())
 
     def encode(self, text: Column, n_best: int = 1) -> Column:
         """A struct with the best ``ids`` of each whole text, their log probability ``score``, and ``alternatives``.
 
         The alternatives are the next best segmentations in order, up to ``n_best`` in all. Each has its ``score`` and
         the ``edits`` that turn ``ids`` into it; :func:`segmentation` applies them. Equal scores come in an order that
-        depends only on the text. A null text gives null, and an empty one no ids and the score 0.
+        depends only on the text. ``round_trip`` confirms that the ids decode to the text. A null text gives null, and
+        an empty one no ids and the score 0.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
@@ -160,3 +163,9 @@ def segmentation(encoding: Column, rank: int) -> Column:
         return F.concat(F.slice(edited, 1, edit["start"]), edit["ids"], rest)
 
     return F.aggregate(F.reverse(F.get(encoding["alternatives"], rank - 1)["edits"]), ids, apply)
+
+
+def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 1) -> DataFrame:
+    """For every input row, repeats included: ``doc_id``, ``n_pieces`` and the fields of :meth:`PieceModel.encode`."""
+    encoded = docs.select("doc_id", model.encode(F.col("text"), n_best).alias("best"))
+    return encoded.select("doc_id", F.array_size("best.ids").alias("n_pieces"), "best.*")

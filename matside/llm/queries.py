@@ -11,7 +11,7 @@ from matside.llm.embedding_dedup import CollisionSearch, similar_embedding_group
 from matside.llm.kneser_ney import train_kneser_ney
 from matside.llm.language import fit_language_identifier
 from matside.llm.near_dedup import Similarity, near_duplicate_groups
-from matside.llm.pieces import PieceModel
+from matside.llm.pieces import PieceModel, encode_documents
 from matside.llm.sharding import ShardedCorpus, record_size
 from matside.llm.substring_dedup import remove_repeated_passages
 from matside.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -116,10 +116,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document, and whether decoding the best one restores the text."""
-    model = load_piece_model()
-    encoded = _documents(spark, data_dir).select("doc_id", "text", model.encode(F.col("text"), n_best=4).alias("best"))
-    restored = model.decode(F.col("best.ids")).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", F.array_size("best.ids").alias("n_pieces"), "best.*", restored.alias("round_trip"))
+    return encode_documents(_documents(spark, data_dir), load_piece_model(), n_best=4)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

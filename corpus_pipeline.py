@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matside.llm.decontamination import drop_contaminated
 from matside.llm.language import fit_language_identifier, keep_identified
 from matside.llm.near_dedup import Similarity, drop_near_duplicates
+from matside.llm.pieces import encode_documents
 from matside.llm.pii import sanitise_texts
 from matside.llm.queries import load_piece_model, read_corpus_table
 from matside.sources.scratch import scratch_scope
@@ -42,8 +43,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row its ``doc_id``, its best piece ids and three alternatives to them; nulls for a null text."""
-    encoded = docs.select("doc_id", load_piece_model().encode(F.col("text"), n_best=4).alias("best"))
-    return encoded.select("doc_id", F.array_size("best.ids").alias("n_pieces"), "best.*")
+    return encode_documents(docs, load_piece_model(), n_best=4)
 
 
 STAGES = [

@@ -35,6 +35,9 @@ _LEAST_LOAD = 512
 
 _MATRIX_CELLS = 2**22
 
+# A row with a signature takes the room of about this many narrow ones.
+_SIGNATURE_WEIGHT = 4
+
 # 128 bits that identify a set.
 _DIGEST = ["digest_1", "digest_2"]
 _SKETCHES = """id long, text_hash long, n_shingles long, digest_1 long, digest_2 long,
@@ -159,7 +162,8 @@ def _memberships(docs: DataFrame, similarity: Similarity) -> DataFrame:
         distinct_sets = top_rows(rows.filter("n_shingles > 0"), _DIGEST, ROW_KEY, 1, "copy")
         own_key = F.struct(*ROW_KEY)
         numbered = {"node": F.monotonically_increasing_id(), "first": own_key}
-        nodes = store(distinct_sets.withColumns(numbered).drop(*ROW_KEY, "copy", "n_shingles"), "nodes")
+        nodes = distinct_sets.withColumns(numbered).drop(*ROW_KEY, "copy", "n_shingles")
+        nodes = sized(materialize, _SIGNATURE_WEIGHT * count)(nodes, "nodes")
 
         groups = with_least_connected(nodes, _confirmed_links(docs, nodes, similarity, store), "first", store)
         members = salted_join(rows, groups.select(*_DIGEST, "least"), _DIGEST, "left", spread_by=ROW_KEY)

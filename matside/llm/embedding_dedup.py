@@ -160,7 +160,8 @@ def _links(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame
     # A node outside every clique gets a label that no clique has.
     columns = ("coalesce(label, ~node) AS label", "1L AS load", "slice(cells, 1, turn) AS earlier_cells")
     members = _members(placed.join(cliques, "node", "left"), *columns)
-    tiles = pairing.unsettled_tiles(members, search.cell_size).join(nodes.select("node", "copies", "embedding"), "node")
+    tiles = pairing.unsettled_tiles(members, search.cell_size, store)
+    tiles = tiles.join(nodes.select("node", "copies", "embedding"), "node")
     schema = "node long, root long, partners long"
     found = tiles.groupBy(*pairing.TILE).applyInArrow(lambda tile: _link_tile(search, tile), schema)
     return store(found.union(cliques), "found")

@@ -145,7 +145,8 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
 
     labels = store(_labels(store(choose_anchors(groups), "anchors"), sets, similarity), "labels")
     members = groups.drop("centrality").join(labels, "node")
-    tiles = unsettled_tiles(members, BLOCK_SHINGLES, find_hot_keys(groups, "group")).join(sets, "node").groupBy(*TILE)
+    members = unsettled_tiles(members, BLOCK_SHINGLES, store, find_hot_keys(groups, "group"))
+    tiles = members.join(sets, "node").groupBy(*TILE)
     between_labels = tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "node long, label long")
     return labels.drop("load").union(between_labels)
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matside.llm.corpus import Store
 from matside.operators.skew import HotKeys, find_hot_keys, salted_join
 
 # A tile is a pair of blocks of one group.
@@ -48,7 +49,7 @@ def beside_anchors(anchors: DataFrame, nodes: DataFrame, column: str) -> DataFra
     return salted_join(anchors.join(own, "node"), theirs, ["anchor"], spread_by=["node"], hot=hot)
 
 
-def unsettled_tiles(members: DataFrame, block_load: int, hot: HotKeys | None = None) -> DataFrame:
+def unsettled_tiles(members: DataFrame, block_load: int, store: Store, hot: HotKeys | None = None) -> DataFrame:
     """Copy rows of ``group``, ``node``, ``label`` and ``load`` into tiles, so that any two labels of a group meet.
 
     A group is dealt into blocks of about ``block_load``, and a small one is a single tile. A label that fills a block
@@ -68,7 +69,7 @@ def unsettled_tiles(members: DataFrame, block_load: int, hot: HotKeys | None = N
         .filter("labels > 1")
     )
     is_main, draw = "label = main_label AND main_blocks > 0", "xxhash64(node)"
-    paired = salted_join(members, layout, ["group"], spread_by=["node"], hot=hot).selectExpr(
+    paired = salted_join(members, store(layout, "layout"), ["group"], spread_by=["node"], hot=hot).selectExpr(
         *members.columns,
         f"if({is_main}, open_blocks + pmod({draw}, main_blocks), pmod({draw}, open_blocks)) AS block",
         f"explode(sequence(0, open_blocks + if({is_main}, 0, main_blocks) - 1)) AS other",

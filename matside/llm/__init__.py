@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the task, so executors do not need this package installed.
+# Task code travels with the task, so executors do not need this package installed. It must therefore not
+# refer to the rest of the library, not even in another method of a class that it uses.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

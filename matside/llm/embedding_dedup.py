@@ -19,9 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matside.llm import arrays, pairing
+from matside.llm import arrays
 from matside.llm.components import local_roots, with_least_connected
 from matside.llm.corpus import NO_ID, Store, id_or_last, sized, workspace
+from matside.llm.pairing import (
+    TILE,
+    beside_anchors,
+    calibrated_count,
+    choose_anchors,
+    tile_sides,
+    unsettled_tiles,
+    with_centrality,
+)
 from matside.operators.skew import salted_join
 from matside.sources.scratch import materialize
 
@@ -54,7 +63,7 @@ class CollisionSearch:
     def min_collisions(self) -> int:
         """How many windows a pair must share to be verified."""
         in_window = math.erf(_WINDOW_RADIUS / math.sqrt(2))
-        return pairing.calibrated_count(self.projections, in_window, (1 - self.recall) / 2)
+        return calibrated_count(self.projections, in_window, (1 - self.recall) / 2)
 
     def partitionings(self, cuts: int) -> int:
         """How often to partition a label by this many hyperplanes, so that a close pair stays together once."""
@@ -98,7 +107,7 @@ def _collisions(search: CollisionSearch, queries: np.ndarray, others: np.ndarray
 
 def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     """Per linked node of a tile: the rows that it is linked with here, and its root in a spanning forest."""
-    left, right, wanted = pairing.tile_sides(tile)
+    left, right, wanted = tile_sides(tile)
     for counted_by in (tile["label"].to_numpy(), *arrays.flat_values(tile["earlier_cells"]).reshape(len(tile), -1).T):
         wanted &= counted_by[left, None] != counted_by[right]
     vectors = _unit_vectors(tile["embedding"])
@@ -139,8 +148,8 @@ def _cliques(nodes: DataFrame, placed: DataFrame, search: CollisionSearch, store
     crowded = members.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > 2 * search.cell_size)
     if crowded.isEmpty():
         return nodes.selectExpr("node", "node AS label", "0L AS partners").limit(0)
-    groups = store(pairing.with_centrality(salted_join(members, crowded, ["group"], spread_by=["node"])), "crowded")
-    pairs = pairing.beside_anchors(store(pairing.choose_anchors(groups), "anchors"), nodes, "embedding")
+    groups = store(with_centrality(salted_join(members, crowded, ["group"], spread_by=["node"])), "crowded")
+    pairs = beside_anchors(store(choose_anchors(groups), "anchors"), nodes, "embedding")
 
     dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)".format
     norms = [F.sqrt(F.expr(dot(side, side))) for side in ("own", "theirs")]
@@ -160,10 +169,10 @@ def _links(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame
     # A node outside every clique gets a label that no clique has.
     columns = ("coalesce(label, ~node) AS label", "1L AS load", "slice(cells, 1, turn) AS earlier_cells")
     members = _members(placed.join(cliques, "node", "left"), *columns)
-    tiles = pairing.unsettled_tiles(members, search.cell_size, store)
+    tiles = unsettled_tiles(members, search.cell_size, store)
     tiles = tiles.join(nodes.select("node", "copies", "embedding"), "node")
     schema = "node long, root long, partners long"
-    found = tiles.groupBy(*pairing.TILE).applyInArrow(lambda tile: _link_tile(search, tile), schema)
+    found = tiles.groupBy(*TILE).applyInArrow(lambda tile: _link_tile(search, tile), schema)
     return store(found.union(cliques), "found")
 
 

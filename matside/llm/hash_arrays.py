@@ -112,21 +112,14 @@ def _search(shard: Shard, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A stored table with ``width`` numbers per hash. It has a local ``folder`` if workers may map all of it."""
+    """A table of ``width`` numbers per hash, which Spark reads at ``source`` and workers may map in ``folder``."""
 
-    path: str
+    source: str
     shards: int
     width: int
     folder: Callable[[], str] | None
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, shards: int, width: int, max_mapped_bytes: int) -> "HashArrays":
-        """Open what :func:`write_hash_arrays` stored."""
-        file_system, location = files.locate(spark, path)
-        fits = file_system.getContentSummary(location).getLength() <= max_mapped_bytes
-        return cls(path, shards, width, _local_folder(spark, path) if fits else None)
-
     def _map(self, shard: int) -> Shard:
         if found := glob.glob(f"{glob.escape(self.folder())}/shard={shard}/part-*"):
             with pa.memory_map(found[0]) as source:
@@ -148,7 +141,7 @@ class HashArrays:
 
     def contents(self, spark: SparkSession) -> DataFrame:
         """Each shard's number, as ``bucket``, and its file's ``content``."""
-        stored = spark.read.load(files.literal(self.path), "binaryFile", recursiveFileLookup=True)
+        stored = spark.read.load(self.source, "binaryFile", recursiveFileLookup=True)
         return stored.selectExpr("bigint(regexp_extract(path, 'shard=([0-9]+)/[^/]*$')) AS bucket", "content")
 
     def histogram(self, spark: SparkSession) -> DataFrame:
@@ -164,6 +157,13 @@ class HashArrays:
         return shards.mapInArrow(count, "numbers array<double>, hashes long")
 
 
+def open_hash_arrays(spark: SparkSession, path: str, shards: int, width: int, max_mapped_bytes: int) -> HashArrays:
+    """Open what :func:`write_hash_arrays` stored. A table that is too large to map has no ``folder``."""
+    file_system, location = files.locate(spark, path)
+    fits = file_system.getContentSummary(location).getLength() <= max_mapped_bytes
+    return HashArrays(files.literal(path), shards, width, _local_folder(spark, path) if fits else None)
+
+
 def _replies(
     dealt: DataFrame, blocks: int, table: HashArrays, hashes_of: Callable[[pa.Array], np.ndarray]
 ) -> DataFrame:

@@ -33,6 +33,7 @@ from matside.llm.hash_arrays import (
     HashArrays,
     Lookup,
     map_with_lookups,
+    open_hash_arrays,
     shard_of,
     write_hash_arrays,
 )
@@ -147,6 +148,31 @@ def _summarise(spark: SparkSession, table: HashArrays) -> OrderSummary:
     return OrderSummary(discounts, types, count, total, float(reserved))
 
 
+def _score_block(summaries: Sequence[OrderSummary], block: pa.RecordBatch, lookups: Sequence[Lookup]) -> pa.RecordBatch:
+    grams, unigrams = _grams(block["text"], len(lookups)), summaries[0]
+
+    def per_text(values: np.ndarray | int) -> np.ndarray:
+        return np.add.reduceat(values * grams.predicted, grams.text_starts)
+
+    scores = {"doc_id": block["doc_id"], "n_tokens": per_text(1)}
+    probability = np.full(len(grams.predicted), 1 / (unigrams.types + 1))
+    total, reserved = unigrams.total, unigrams.reserved
+    for summary, lookup, hashes in zip(summaries, lookups, grams.hashes):
+        found = summary.named(lookup(hashes))
+        if summary is unigrams:
+            mass = unigrams.count + 0.5 * (unigrams.types + 1)
+            scores["n_known"] = per_text(np.sign(found["count"])).astype(np.int64)
+            scores["base_score"] = per_text(np.log10((found["count"] + 0.5) / mass))
+        mixed = found["adjusted"] - found["discount"] + reserved * probability
+        # After a context that was never seen, the lower order decides alone.
+        np.divide(mixed, total, out=probability, where=(total > 0) & grams.predicted)
+        if "total" in found:
+            total, reserved = np.roll(found["total"], 1), np.roll(found["reserved"], 1)
+
+    score = per_text(np.log10(probability))
+    return pa.record_batch(scores | {"score": score, "perplexity": 10 ** (-score / scores["n_tokens"])})
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """A stored model, from unigrams up. Only its location and a few figures per order are sent to the tasks."""
@@ -159,30 +185,6 @@ class KneserNeyModel:
         """The number of tokens that the model learned from."""
         return self.summaries[0].count
 
-    def _score_block(self, block: pa.RecordBatch, lookups: Sequence[Lookup]) -> pa.RecordBatch:
-        grams, unigrams = _grams(block["text"], len(lookups)), self.summaries[0]
-
-        def per_text(values: np.ndarray | int) -> np.ndarray:
-            return np.add.reduceat(values * grams.predicted, grams.text_starts)
-
-        scores = {"doc_id": block["doc_id"], "n_tokens": per_text(1)}
-        probability = np.full(len(grams.predicted), 1 / (unigrams.types + 1))
-        total, reserved = unigrams.total, unigrams.reserved
-        for summary, lookup, hashes in zip(self.summaries, lookups, grams.hashes):
-            found = summary.named(lookup(hashes))
-            if summary is unigrams:
-                mass = unigrams.count + 0.5 * (unigrams.types + 1)
-                scores["n_known"] = per_text(np.sign(found["count"])).astype(np.int64)
-                scores["base_score"] = per_text(np.log10((found["count"] + 0.5) / mass))
-            mixed = found["adjusted"] - found["discount"] + reserved * probability
-            # After a context that was never seen, the lower order decides alone.
-            np.divide(mixed, total, out=probability, where=(total > 0) & grams.predicted)
-            if "total" in found:
-                total, reserved = np.roll(found["total"], 1), np.roll(found["reserved"], 1)
-
-        score = per_text(np.log10(probability))
-        return pa.record_batch(scores | {"score": score, "perplexity": 10 ** (-score / scores["n_tokens"])})
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Score the whole ``text`` of every row. A null text is an empty one, whose only token is the end mark.
 
@@ -192,7 +194,8 @@ class KneserNeyModel:
         everything 0.
         """
         needs = [(table, partial(_hashes, length)) for length, table in enumerate(self.tables, 1)]
-        return map_with_lookups(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), needs, self._score_block, _SCORES)
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+        return map_with_lookups(texts, needs, partial(_score_block, self.summaries), _SCORES)
 
 
 def _order_path(path: str, model_id: str, length: int) -> str:
@@ -223,7 +226,7 @@ def train_kneser_ney(
             count = partial(_partial_sums, length=length, longer=summaries[0] if tables else None, shards=shards)
             schema = "bucket long, hash array<long>" + "".join(f", {name} array<float>" for name in measures)
             write_hash_arrays(map_with_lookups(docs.select("text"), needs, count, schema), _final_sums, folder)
-            tables.insert(0, HashArrays.open(spark, folder, shards, len(measures), max_mapped_bytes))
+            tables.insert(0, open_hash_arrays(spark, folder, shards, len(measures), max_mapped_bytes))
             summaries.insert(0, _summarise(spark, tables[0]))
     record = {"model_id": model_id, "shards": shards, "widths": [table.width for table in tables]}
     files.write_record(spark, f"{path}/model.json", record | {"orders": list(map(asdict, summaries))})
@@ -233,8 +236,9 @@ def train_kneser_ney(
 def load_kneser_ney(spark: SparkSession, path: str, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> KneserNeyModel:
     """Open a model that :func:`train_kneser_ney` stored."""
     record = files.read_record(spark, f"{path}/model.json")
+    model_id, shards = record["model_id"], record["shards"]
     tables = [
-        HashArrays.open(spark, _order_path(path, record["model_id"], length), record["shards"], width, max_mapped_bytes)
+        open_hash_arrays(spark, _order_path(path, model_id, length), shards, width, max_mapped_bytes)
         for length, width in enumerate(record["widths"], 1)
     ]
     return KneserNeyModel(tables, [OrderSummary(**summary) for summary in record["orders"]])

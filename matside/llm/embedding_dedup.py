@@ -149,7 +149,7 @@ def _cliques(nodes: DataFrame, placed: DataFrame, search: CollisionSearch, store
     if crowded.isEmpty():
         return nodes.selectExpr("node", "node AS label", "0L AS partners").limit(0)
     groups = store(with_centrality(salted_join(members, crowded, ["group"], spread_by=["node"])), "crowded")
-    pairs = beside_anchors(store(choose_anchors(groups), "anchors"), nodes, "embedding")
+    pairs = beside_anchors(choose_anchors(groups, store), nodes, "embedding")
 
     dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)".format
     norms = [F.sqrt(F.expr(dot(side, side))) for side in ("own", "theirs")]

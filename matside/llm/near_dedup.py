@@ -143,7 +143,7 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
     shingle = partial(_full_sets, width=similarity.shingle_words)
     sets = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
-    labels = store(_labels(store(choose_anchors(groups), "anchors"), sets, similarity), "labels")
+    labels = store(_labels(choose_anchors(groups, store), sets, similarity), "labels")
     members = groups.drop("centrality").join(labels, "node")
     members = unsettled_tiles(members, BLOCK_SHINGLES, store, find_hot_keys(groups, "group"))
     tiles = members.join(sets, "node").groupBy(*TILE)

@@ -35,15 +35,15 @@ def with_centrality(groups: DataFrame) -> DataFrame:
     return groups.select("group", "node", F.sum("size").over(Window.partitionBy("node")).alias("centrality"))
 
 
-def choose_anchors(groups: DataFrame) -> DataFrame:
+def choose_anchors(groups: DataFrame, store: Store) -> DataFrame:
     """From a stored result of :func:`with_centrality`, each node's ``anchor``: the most central one in its groups."""
     centres = groups.groupBy("group").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offered = salted_join(groups, centres, ["group"], spread_by=["node"])
-    return offered.groupBy("node").agg(F.max("centre")["node"].alias("anchor"))
+    offered = salted_join(groups, store(centres, "centres"), ["group"], spread_by=["node"])
+    return store(offered.groupBy("node").agg(F.max("centre")["node"].alias("anchor")), "anchors")
 
 
 def beside_anchors(anchors: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add to a stored result of :func:`choose_anchors` a column of ``nodes``, as ``own`` and as ``theirs``."""
+    """Add to the result of :func:`choose_anchors` a column of ``nodes``, as ``own`` and as ``theirs``."""
     own, theirs = (nodes.select("node", column).toDF(*names) for names in (("node", "own"), ("anchor", "theirs")))
     hot = find_hot_keys(anchors, "anchor")
     return salted_join(anchors.join(own, "node"), theirs, ["anchor"], spread_by=["node"], hot=hot)

@@ -84,8 +84,7 @@ def land_files(contents: DataFrame, folder: str, **subfolders: Column) -> None:
         rows.write.partitionBy(*levels).mode("append").text(folder)
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    name = files.path_below(spark, folder)
+def _original_path(name: Column) -> Column:
     landed = F.translate(F.array_join(F.regexp_extract_all(name, F.lit(_LANDED_PIECE)), ""), "~", "%")
     return F.coalesce(F.when(name.rlike(_LANDED_PIECE), F.try_url_decode(landed)), name)
 
@@ -93,7 +92,15 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
 def scan_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of every file below ``folder``, for :func:`check_records`. Works for batches and streams."""
     lines = reader.schema("text string").text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-    return lines.select(_relative_path(spark, folder).alias("file_path"), "_metadata.file_block_start", "text")
+    file_path = _original_path(files.path_below(spark, folder))
+    return lines.select(file_path.alias("file_path"), "_metadata.file_block_start", "text")
+
+
+def _with_empty_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Put a blank line ahead of every file that a scan has listed, since it gives no row for a file of no bytes."""
+    spark = lines.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
+    return lines.union(listed.select(_original_path(files.path_below(spark, folder, "uri")), F.lit(-1), F.lit("")))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -176,7 +183,7 @@ def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
 
     Large files are scanned in splits. Because fields may hold line breaks, one task then streams each file's lines.
     """
-    return check_records(scan_records(spark, spark.read, folder))
+    return check_records(_with_empty_files(scan_records(spark, spark.read, folder), folder))
 
 
 def in_file_order(records: DataFrame) -> DataFrame:

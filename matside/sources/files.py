@@ -33,10 +33,10 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def path_below(spark: SparkSession, folder: str) -> Column:
-    """For a scan of files in a folder, the path of each row's file relative to that folder."""
+def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path of each row's file relative to a folder. ``uri`` names its column, unless the rows are a file scan."""
     depth = urlsplit(qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    encoded = F.regexp_replace("_metadata.file_path", f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    encoded = F.regexp_replace(uri, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

@@ -108,6 +108,17 @@ def test_an_ordinary_folder_loads_in_path_order(spark, tmp_path):
     assert sorted(in_order.collect()) == list(enumerate(["0-0", "0-1", "1-0", "1-1"]))
 
 
+def test_files_of_no_bytes_are_set_aside(spark, tmp_path):
+    assert csv_import.read_matches_csv(spark, str(tmp_path)).rejects.isEmpty()
+    school = tmp_path / "São José A&M [50% + 1]"
+    school.mkdir()
+    (school / "cut off.csv").touch()
+    (school / "whole.csv").write_text(samples.csv_text([samples.match()]))
+    loaded = csv_import.read_matches_csv(spark, str(tmp_path))
+    assert loaded.rejects.collect() == [(f"{school.name}/cut off.csv", "empty_file", None)]
+    assert loaded.matches.select(*csv_import.FILE_ORDER).collect() == [(f"{school.name}/whole.csv", 0)]
+
+
 def test_csv_to_snapshot(spark, data_dir, tmp_path):
     records = accepted_records(sorted(load(data_dir, "result_files"), key=lambda file: file["file_path"]))
     folder = samples.write_tables(tmp_path, raw_matches=samples.numbered(records))

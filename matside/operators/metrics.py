@@ -27,6 +27,9 @@ from matside.sources.scratch import materialize
 # How many bouts count as recent by default.
 RECENT_BOUTS = 5
 
+# Up to this many recent bouts are totalled along with a snapshot's other metrics, at one aggregate each.
+_MAX_RING_BOUTS = 16
+
 Cutoff = date | DataFrame | None
 
 _STREAKS = {"win_streak": form.WIN_STREAK, "loss_streak": form.LOSS_STREAK}
@@ -50,17 +53,25 @@ def _answers_for(cutoffs: DataFrame, answers: DataFrame, defaults: dict[str, flo
     return answered.fillna(defaults).select(*cutoffs.columns, *defaults)
 
 
+def _recent_form() -> list[Column]:
+    bouts = F.sum("bout")
+    values = (share(F.sum("win"), bouts), share(F.sum("bonus"), bouts, 0.0), bouts)
+    return [value.alias(name) for value, name in zip(values, _NO_RECENT_FORM)]
+
+
+def _form_in_last_rows(flagged: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
+    newest_first = [F.desc_nulls_first(name) for name in ("bout", "match_date", *order)]
+    last_rows = top_rows(dated(flagged), ["wrestler_id"], newest_first, n, "recency")
+    return last_rows.groupBy("wrestler_id").agg(*_recent_form())
+
+
 def _recent(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) -> DataFrame:
     """Recent form from the last rows themselves, so the plan is the same for every ``n``."""
     if n < 1:
         raise ValueError("the number of recent bouts must be at least 1")
-    bouts = F.sum("bout")
-    recent_form = (share(F.sum("win"), bouts), share(F.sum("bonus"), bouts, 0.0), bouts)
-    recent_form = [value.alias(name) for value, name in zip(recent_form, _NO_RECENT_FORM)]
     if not isinstance(cutoff, DataFrame):
-        rows = dated(with_flags(matches, None if cutoff is None else F.col("match_date") < F.lit(cutoff)))
-        newest_first = [F.desc_nulls_first(name) for name in ("bout", "match_date", *order)]
-        return top_rows(rows, ["wrestler_id"], newest_first, n, "recency").groupBy("wrestler_id").agg(*recent_form)
+        counts = None if cutoff is None else F.col("match_date") < F.lit(cutoff)
+        return _form_in_last_rows(with_flags(matches, counts), n, order)
 
     lengths = _at_cutoff(matches, cutoff.select(*_ASKED).distinct(), {"length": form.MATCHES}).filter("length > 0")
     wanted = lengths.selectExpr(*_ASKED, f"explode(sequence(greatest(length - {n - 1}, 1), length)) AS history_no")
@@ -68,7 +79,7 @@ def _recent(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) ->
     history = dated(with_flags(careers_of(cutoff, matches, hot, order)))
     numbered = number_history(history.select("wrestler_id", "match_date", *order, "bout", "win", "bonus"), order, hot)
     last_rows = wanted.join(numbered, ["wrestler_id", "history_no"])
-    return _answers_for(cutoff, last_rows.groupBy(*_ASKED).agg(*recent_form), _NO_RECENT_FORM)
+    return _answers_for(cutoff, last_rows.groupBy(*_ASKED).agg(*_recent_form()), _NO_RECENT_FORM)
 
 
 def career_record(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
@@ -238,8 +249,12 @@ def wrestler_snapshot(
     else:
         rows = matches.withColumn("cutoff", F.lit(cutoff))
     rows = with_flags(rows, F.expr("match_date < cutoff"))
-    last = form.LastRows(recent_bouts)
-    own |= dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
+    if recent_bouts <= _MAX_RING_BOUTS:
+        last = form.LastRows(recent_bouts)
+        own |= dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
+    snapshot = measure(rows, own, order, busy.owners, keep=["cutoff"])
+    if recent_bouts > _MAX_RING_BOUTS:
+        snapshot = snapshot.join(_form_in_last_rows(rows, recent_bouts, order), "wrestler_id")
 
     # The metrics of opponents need no order, so the rated rows go straight into an aggregate.
     bouts = rows.select("wrestler_id", "opponent_id", "match_date", "cutoff", *order, "bout", "win")
@@ -250,7 +265,7 @@ def wrestler_snapshot(
         "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
     }
     against = measure(rated.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate), schedule)
-    return measure(rows, own, order, busy.owners, keep=["cutoff"]).join(against, "wrestler_id")
+    return snapshot.join(against, "wrestler_id")
 
 
 def snapshot_before_bouts(matches: DataFrame, planned: DataFrame) -> DataFrame:

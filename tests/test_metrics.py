@@ -160,6 +160,17 @@ def test_the_plan_of_recent_form_does_not_grow_with_its_length(matches):
         assert (short.first()[-3:], long.first()[-3:]) == ((1, 0.5, 2), (5 / 6, 4 / 6, 6))
 
 
+def test_the_plan_of_a_snapshot_does_not_grow_with_its_recent_bouts(spark):
+    results = [{"result": "L", "result_type": "FALL"}] * 15 + [{"result": "W", "result_type": "DEC"}] * 11
+    table = dated_frame(spark, [match(date_text=f"11/{day}", **result) for day, result in enumerate(results, 1)])
+    snapshots = {n: metrics.wrestler_snapshot(table, recent_bouts=n) for n in (16, 17, 1000)}
+    assert len(plan_of(snapshots[1000])) < 1.1 * len(plan_of(snapshots[17]))
+    for n, snapshot in snapshots.items():
+        recent = snapshot.select("recent_win_rate", "recent_bonus_rate", "recent_match_count").first()
+        bouts = min(n, 25)
+        assert recent == (10 / bouts, (bouts - 10) / bouts, bouts) and snapshot.dtypes == snapshots[16].dtypes
+
+
 def test_every_kind_of_cutoff_gives_the_same_answers(matches):
     day, after_all = date(2024, 7, 31), date(2030, 1, 1)
     asked = [("a", 1, day), ("b", 1, day), ("c", 2, day), ("unknown", 77, day), ("undated", 1, None)]

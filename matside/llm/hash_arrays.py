@@ -81,6 +81,11 @@ def write_hash_arrays(records: DataFrame, entries_of: Callable[[pa.Table], Entri
     contents.write.partitionBy("shard").text(path, compression="none")
 
 
+def count_shard_files(spark: SparkSession, path: str) -> int:
+    """How many shards of a stored table have a file. A lookup takes any other for one without entries."""
+    return files.count_entries(spark, path, "shard=*/part-*")
+
+
 def _local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
     """A function that tells a worker where it can map a stored folder.
 

@@ -32,6 +32,7 @@ from matside.llm.hash_arrays import (
     Entries,
     HashArrays,
     Lookup,
+    count_shard_files,
     map_with_lookups,
     open_hash_arrays,
     shard_of,
@@ -229,14 +230,18 @@ def train_kneser_ney(
             tables.insert(0, open_hash_arrays(spark, folder, shards, len(measures), max_mapped_bytes))
             summaries.insert(0, _summarise(spark, tables[0]))
     record = {"model_id": model_id, "shards": shards, "widths": [table.width for table in tables]}
+    record["files"] = [count_shard_files(spark, _order_path(path, model_id, length)) for length in range(1, order + 1)]
     files.write_record(spark, f"{path}/model.json", record | {"orders": list(map(asdict, summaries))})
     return KneserNeyModel(tables, summaries)
 
 
 def load_kneser_ney(spark: SparkSession, path: str, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> KneserNeyModel:
-    """Open a model that :func:`train_kneser_ney` stored."""
+    """Open a model that :func:`train_kneser_ney` stored. One that has lost files, as in a partial copy, is refused."""
     record = files.read_record(spark, f"{path}/model.json")
     model_id, shards = record["model_id"], record["shards"]
+    for length, written in enumerate(record["files"], 1):
+        if (found := count_shard_files(spark, _order_path(path, model_id, length))) < written:
+            raise FileNotFoundError(f"{path} has only {found} of the {written} files of its {length}-grams")
     tables = [
         open_hash_arrays(spark, _order_path(path, model_id, length), shards, width, max_mapped_bytes)
         for length, width in enumerate(record["widths"], 1)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -104,3 +105,12 @@ def test_empty_tables_and_an_occupied_folder(spark, tmp_path):
     assert model.train_tokens == 0 and model.score(corpus(spark, [])).isEmpty()
     with pytest.raises(FileExistsError):
         train_kneser_ney(corpus(spark, []), str(tmp_path))
+
+
+def test_a_partial_copy_of_a_model_is_refused(spark, tmp_path):
+    train_kneser_ney(corpus(spark, [(1, prose(random.Random(1), 500))]), str(tmp_path / "model"), order=1)
+    shutil.copytree(tmp_path / "model", tmp_path / "whole")
+    shutil.copytree(tmp_path / "model", tmp_path / "partial", ignore=shutil.ignore_patterns("shard=0"))
+    assert load_kneser_ney(spark, str(tmp_path / "whole")).train_tokens == 501
+    with pytest.raises(FileNotFoundError, match="files of its 1-grams"):
+        load_kneser_ney(spark, str(tmp_path / "partial"))

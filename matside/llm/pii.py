@@ -26,6 +26,15 @@ _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERMS = f"{_TERM_CHARACTER}++"
 # In an excerpt, a term that touches either edge may have been cut.
 _INNER_TERMS = f"(?s)(?!^)(?<!{_TERM_CHARACTER}){_TERMS}(?=.)"
+# Stands in for each character of an entity.
+_BLANK = "\ufffc"
+_SENTENCE_START = r"(?:^|[!?\n]|\.(?<!\b(?:Mr|Mrs|Ms|Dr|Prof|\p{Lu})\.))[^\p{L}\p{M}\p{N}.!?\n\ufffc]*+"
+# A word that has its capital only for opening a sentence. It may still be a name if another capital follows, if it
+# stands alone on its line as in a heading or a signature, or if its sentence holds an entity.
+_PLAIN_OPENER = (
+    rf"{_SENTENCE_START}\p{{Lu}}[\p{{Ll}}\p{{M}}]*+(?!{_TERM_CHARACTER})"
+    r"(?!\h\p{Lu}|[^\p{L}\p{N}.!?\n]*+(?:\n|\z)|[^.!?\n\ufffc]*+\ufffc)"
+)
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -79,9 +88,12 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     A term and an entity co-occur in a document if they stand within ``context_chars`` of each other. The link counts
-    once it is seen in ``min_support`` different texts. A term is generalised to its class, such as ``[NAME]``, from a
-    disclosure of ``generalise_at``, and removed from ``remove_at``. That applies to all its occurrences in documents
-    that hold an entity, and with ``everywhere`` to all other documents too.
+    at once if the term is written like a name or a number, with a capital or a digit. Any text has rare plain words of
+    its own, so their link counts once it is seen in ``min_support`` different texts.
+
+    A term is generalised to its class, such as ``[NAME]``, from a disclosure of ``generalise_at``, and removed from
+    ``remove_at``. That applies to all its occurrences in documents that hold an entity, and with ``everywhere`` to all
+    other documents too.
     """
 
     generalise_at: float = 0.9
@@ -109,6 +121,12 @@ def _lower_terms(text: Column, pattern: str = _TERMS) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
 
+def _names_and_numbers(text: Column, pattern: str = _TERMS) -> Column:
+    """In lower case, the terms that a text writes with a digit, or with a capital that grammar does not explain."""
+    written = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _PLAIN_OPENER, " "), F.lit(pattern), 0))
+    return F.transform(F.filter(written, lambda term: term.rlike(r"[\p{Lu}\p{Lt}\p{N}]")), F.lower)
+
+
 def _split_corpus(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The documents to sanitise, numbered and with their entities, and the others. ``row`` holds the input columns."""
     rows = docs.select(F.struct("*").alias("row"), find_entities(F.col("text"), policy.detectors).alias("entities"))
@@ -117,8 +135,8 @@ def _split_corpus(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame
 
 
 def _blanked(exposed: DataFrame) -> DataFrame:
-    """Texts with spaces in place of their entities, so that no term is found inside one."""
-    text = rewrite(F.col("row.text"), F.col("entities"), lambda _, length: F.repeat(F.lit(" "), length))
+    """Texts with blanks in place of their entities, so that no term is found inside one."""
+    text = rewrite(F.col("row.text"), F.col("entities"), lambda _, length: F.repeat(F.lit(_BLANK), length))
     return exposed.select("number", "entities", F.xxhash64("row.text").alias("text_hash"), text.alias("text"))
 
 
@@ -129,7 +147,8 @@ def _disclosures(blanked: DataFrame, others: DataFrame, documents: int, policy:
         def mention(entity: Column) -> Column:
             excerpt = between(chars, entity["start"] - reach, entity["end"] + reach)
             identity = F.xxhash64(entity["kind"], F.lower(F.translate(entity["value"], " ()-", "")))
-            return F.struct(identity.alias("entity"), _lower_terms(excerpt, _INNER_TERMS).alias("terms"))
+            terms, names = _lower_terms(excerpt, _INNER_TERMS), _names_and_numbers(excerpt, _INNER_TERMS)
+            return F.struct(identity.alias("entity"), terms.alias("terms"), names.alias("names"))
 
         return F.transform("entities", mention)
 
@@ -137,11 +156,16 @@ def _disclosures(blanked: DataFrame, others: DataFrame, documents: int, policy:
     mentions = materialize(blanked.select("number", "text_hash", F.inline(in_context)), "mentions")
     entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
     pairs = sized(materialize, documents)(
-        mentions.select("entity", F.explode("terms").alias("term"), "number", "text_hash")
+        mentions.select("entity", F.explode("terms").alias("term"), "number", "text_hash", "names")
+        .withColumn("names", F.array_contains("names", F.col("term")))
         .distinct()
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("support"))
-        .filter(F.col("support") >= policy.min_support),
+        .agg(
+            F.count("*").alias("with_both"),
+            F.count_distinct("text_hash").alias("support"),
+            F.bool_or("names").alias("identifying"),
+        )
+        .filter(F.col("identifying") | (F.col("support") >= policy.min_support)),
         "pairs",
     )
     texts = blanked.select("text").union(others.select("row.text"))
@@ -166,10 +190,20 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _term_spans(blanked: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """Per numbered document, the spans of its revealing terms."""
+    """Per numbered document, the spans of its revealing terms.
+
+    A term wedged between two signs is only generalised, since closing the gap could form something like an address.
+    """
+
+    def with_neighbours(chars: Column) -> Column:
+        def is_wedged(term: Column) -> Column:
+            return F.concat(F.get(chars, term["start"] - 1), F.get(chars, term["end"])).rlike(r"\S\S")
+
+        return F.transform(find_all(F.col("text"), _TERMS), lambda term: term.withField("wedged", is_wedged(term)))
+
     value = F.col("value")
     replacement = (
-        F.when(F.col("disclosure") >= policy.remove_at, "")
+        F.when((F.col("disclosure") >= policy.remove_at) & F.expr("wedged IS NOT TRUE"), "")
         .when(value.rlike(r"\p{N}"), "[NUMBER]")
         .when(value.rlike(r"^\p{Lu}"), "[NAME]")
         .otherwise("[WORD]")
@@ -177,7 +211,8 @@ def _term_spans(blanked: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
     span = F.struct("start", "end", F.lit(TERM).alias("kind"), replacement.alias("replacement"))
     every_term = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERMS), 0))
     hot = find_hot_keys(blanked.select(every_term.alias("term")), "term")
-    places = blanked.select("number", F.inline(find_all(F.col("text"), _TERMS))).withColumn("term", F.lower(value))
+    places = blanked.select("number", F.inline(let(characters(F.col("text")), with_neighbours)))
+    places = places.withColumn("term", F.lower(value))
     found = salted_join(places, revealing, ["term"], spread_by=["number", "start"], hot=hot)
     return found.groupBy("number").agg(F.sort_array(F.collect_list(span)).alias("terms"))
 

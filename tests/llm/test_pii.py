@@ -69,7 +69,8 @@ def test_entities_are_found_as_python_finds_them(spark, corpus_dir, tmp_path):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     found = dict(term_disclosures(corpus(spark, STORIES)).collect())
-    assert found == pytest.approx({"quillfeather": 1, "harbour": math.log(100 / 4) / math.log(100 / 3), "the": 0})
+    harbour = math.log(100 / 4) / math.log(100 / 3)
+    assert found == pytest.approx({"quillfeather": 1, "harbour": harbour, "the": 0, "unique": 1})
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, hot_keys):
@@ -78,7 +79,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, hot_keys):
         1: " runs the [WORD], ask [EMAIL] today",
         2: "🤼 [EMAIL] is the [WORD] office of ",
         3: f"the [WORD]: , [EMAIL] {'and on ' * 60}",
-        5: "the server [IP] belongs to Unique",
+        5: "the server [IP] belongs to ",
     }
     expected = [row | {"text": changed.get(row["doc_id"], row["text"])} for row in rows_of(docs)]
     assert_same_rows(sanitise_texts(docs), expected)
@@ -86,15 +87,25 @@ def test_revealing_terms_are_generalised_or_removed(spark, hot_keys):
 
 def test_terms_can_be_sanitised_everywhere_and_copies_add_no_support(spark):
     texts = dict(sanitise_texts(corpus(spark, STORIES + [STORIES[4]] * 3), Policy(everywhere=True)).collect())
-    assert (texts[4], texts[5]) == ("the [WORD] was calm", "the server [IP] belongs to Unique")
+    assert (texts[4], texts[5]) == ("the [WORD] was calm", "the server [IP] belongs to ")
     assert texts[6] == "the filler 6"
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_names_and_numbers_reveal_an_entity_of_a_single_text(spark, copies):
+    form = "{} {} rents flat {} from Dr. {} now. Seldom is it damp. {} answers at {}.\n{}"
+    letter = form.format("Ysolde", "Thistlewood", "417b", "Marrowby", "Pennywhistle", "bo@mail.example", "Oakhollow")
+    texts = dict(sanitise_texts(corpus(spark, STORIES + [(200, letter)] * copies + [(201, "a dr")] * 9)).collect())
+    assert texts[200] == form.format("", "", "", "", "", "[EMAIL]", "")
+
+
 def test_long_runs_many_matches_and_overlaps(spark):
     runs = f"{'a' * 300_000} @ {'1 ' * 200_000}x {'9' * 200_000} x@{'b.' * 100_000}"
     documents = [(1, runs), (2, "é 1.2.3.4, " * 5_000), (3, "call +4222222222222 or 1.2.3.4@a.example")]
     texts = dict(sanitise_texts(corpus(spark, documents)).collect())
-    assert texts == {1: f"{runs.partition('x@')[0]}[EMAIL].", 2: "é [IP], " * 5_000, 3: "call [PHONE] or [IP][EMAIL]"}
+    # Neither run of digits is a card, but both numbers occur only with the address.
+    without_numbers = re.sub("[19]", "", runs.partition("x@")[0])
+    assert texts == {1: f"{without_numbers}[EMAIL].", 2: "é [IP], " * 5_000, 3: "call [PHONE] or [IP][EMAIL]"}
 
 
 def test_an_empty_table(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matside.llm.corpus import sized, workspace
-from matside.llm.spans import between, characters, find_all, let, rewrite
+from matside.llm.spans import characters, find_all, let, rewrite
 from matside.operators.skew import find_hot_keys, salted_join
 from matside.sources.scratch import materialize
 
@@ -24,8 +24,6 @@ TERM = "term"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERMS = f"{_TERM_CHARACTER}++"
-# In an excerpt, a term that touches either edge may have been cut.
-_INNER_TERMS = f"(?s)(?!^)(?<!{_TERM_CHARACTER}){_TERMS}(?=.)"
 # Stands in for each character of an entity.
 _BLANK = "\ufffc"
 _SENTENCE_START = r"(?:^|[!?\n]|\.(?<!\b(?:Mr|Mrs|Ms|Dr|Prof|\p{Lu})\.))[^\p{L}\p{M}\p{N}.!?\n\ufffc]*+"
@@ -87,9 +85,9 @@ DETECTORS = {
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term and an entity co-occur in a document if they stand within ``context_chars`` of each other. The link counts
-    at once if the term is written like a name or a number, with a capital or a digit. Any text has rare plain words of
-    its own, so their link counts once it is seen in ``min_support`` different texts.
+    A term and an entity co-occur if one document holds both, however far apart. The link counts at once if the term
+    is written like a name or a number, with a capital or a digit. Any text has rare plain words of its own, so their
+    link counts once it is seen in ``min_support`` different texts.
 
     A term is generalised to its class, such as ``[NAME]``, from a disclosure of ``generalise_at``, and removed from
     ``remove_at``. That applies to all its occurrences in documents that hold an entity, and with ``everywhere`` to all
@@ -99,7 +97,6 @@ class Policy:
     generalise_at: float = 0.9
     remove_at: float = 0.99
     min_support: int = 2
-    context_chars: int = 200
     everywhere: bool = False
     detectors: Mapping[str, Detector] = field(default_factory=DETECTORS.copy)
 
@@ -117,14 +114,26 @@ def find_entities(text: Column, detectors: Mapping[str, Detector] = DETECTORS) -
     return F.when(any_cue, F.concat(*(of_kind(*entry) for entry in detectors.items()))).otherwise(F.array())
 
 
-def _lower_terms(text: Column, pattern: str = _TERMS) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _lower_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERMS), 0))
 
 
-def _names_and_numbers(text: Column, pattern: str = _TERMS) -> Column:
+def _names_and_numbers(text: Column) -> Column:
     """In lower case, the terms that a text writes with a digit, or with a capital that grammar does not explain."""
-    written = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _PLAIN_OPENER, " "), F.lit(pattern), 0))
-    return F.transform(F.filter(written, lambda term: term.rlike(r"[\p{Lu}\p{Lt}\p{N}]")), F.lower)
+    written = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _PLAIN_OPENER, " "), F.lit(_TERMS), 0))
+    return F.array_distinct(F.transform(F.filter(written, lambda term: term.rlike(r"[\p{Lu}\p{Lt}\p{N}]")), F.lower))
+
+
+def _marked_terms(text: Column) -> Column:
+    """Each lower-case ``term`` of a text once, and whether it is ``identifying``: a name or a number."""
+
+    def marked(terms: Column, identifying: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(identifying).alias("identifying")))
+
+    def with_others(names: Column) -> Column:
+        return F.concat(marked(names, True), marked(F.array_except(_lower_terms(text), names), False))
+
+    return let(_names_and_numbers(text), with_others)
 
 
 def _split_corpus(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
@@ -140,42 +149,69 @@ def _blanked(exposed: DataFrame) -> DataFrame:
     return exposed.select("number", "entities", F.xxhash64("row.text").alias("text_hash"), text.alias("text"))
 
 
-def _disclosures(blanked: DataFrame, others: DataFrame, documents: int, policy: Policy) -> DataFrame:
-    reach = policy.context_chars + 1
+def _holders(blanked: DataFrame) -> DataFrame:
+    """Each different text that holds an entity, with its number of ``copies`` and the hashes of its ``entities``."""
 
-    def with_context(chars: Column) -> Column:
-        def mention(entity: Column) -> Column:
-            excerpt = between(chars, entity["start"] - reach, entity["end"] + reach)
-            identity = F.xxhash64(entity["kind"], F.lower(F.translate(entity["value"], " ()-", "")))
-            terms, names = _lower_terms(excerpt, _INNER_TERMS), _names_and_numbers(excerpt, _INNER_TERMS)
-            return F.struct(identity.alias("entity"), terms.alias("terms"), names.alias("names"))
+    def identity(entity: Column) -> Column:
+        return F.xxhash64(entity["kind"], F.lower(F.translate(entity["value"], " ()-", "")))
 
-        return F.transform("entities", mention)
+    entities = F.array_distinct(F.transform("entities", identity)).alias("entities")
+    holders = blanked.filter(F.size("entities") > 0)
+    return holders.groupBy("text_hash", "text", entities).agg(F.count("*").alias("copies"))
 
-    in_context = let(characters(F.col("text")), with_context)
-    mentions = materialize(blanked.select("number", "text_hash", F.inline(in_context)), "mentions")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("number").alias("with_entity"))
-    pairs = sized(materialize, documents)(
-        mentions.select("entity", F.explode("terms").alias("term"), "number", "text_hash", "names")
-        .withColumn("names", F.array_contains("names", F.col("term")))
-        .distinct()
-        .groupBy("entity", "term")
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """The texts of each ``entity``, and the number of documents ``with_entity``.
+
+    Entities of exactly the same texts have the same scores, so one stands for all. A list of thousands of addresses
+    is then paired with its terms once.
+    """
+    mentions = holders.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor("text_hash").alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return salted_join(mentions, entities, ["entity"], spread_by=["text_hash"]).drop("copies", "texts")
+
+
+def _disclosure(with_both: Column) -> Column:
+    information = F.col("information")
+    return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+
+def _disclosures(
+    blanked: DataFrame, others: DataFrame, documents: int, policy: Policy, at_least: float | None = None
+) -> DataFrame:
+    """The highest disclosure of every linked term, or of those that reach ``at_least``."""
+    holders = materialize(_holders(blanked), "holders")
+    mentions = sized(materialize, documents)(_mentions(holders), "mentions")
+    mentions = mentions.withColumn("information", F.log(documents / F.col("with_entity")))
+
+    text = F.col("text")
+    term = F.explode(_lower_terms(text)).alias("term")
+    texts = blanked.select("text").union(others.select("row.text"))
+    terms = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    held = holders.select("text_hash", "copies", F.inline(_marked_terms(text)))
+    held = salted_join(held, terms, ["term"], spread_by=["text_hash"], hot=find_hot_keys(holders.select(term), "term"))
+
+    pairs = held.join(mentions, "text_hash")
+    if at_least is not None:
+        # Two things share at most the documents of the rarer one. If even that is too few, they need no counting.
+        pairs = pairs.filter(_disclosure(F.least("with_entity", "with_term")) >= at_least)
+    disclosures = (
+        pairs.groupBy("entity", "term", "information", "with_term")
         .agg(
-            F.count("*").alias("with_both"),
-            F.count_distinct("text_hash").alias("support"),
-            F.bool_or("names").alias("identifying"),
+            F.sum("copies").alias("with_both"),
+            F.count("*").alias("support"),
+            F.bool_or("identifying").alias("identifying"),
         )
-        .filter(F.col("identifying") | (F.col("support") >= policy.min_support)),
-        "pairs",
+        .filter(F.col("identifying") | (F.col("support") >= policy.min_support))
+        .groupBy("term")
+        .agg(F.max(_disclosure(F.col("with_both"))).alias("disclosure"))
     )
-    texts = blanked.select("text").union(others.select("row.text"))
-    terms = texts.select(F.explode(_lower_terms(F.col("text"))).alias("term")).groupBy("term").count()
-
-    counted = salted_join(pairs, entities, ["entity"], spread_by=["term"])
-    counted = salted_join(counted, terms, ["term"], spread_by=["entity"], hot=find_hot_keys(pairs, "term"))
-    information = F.log(documents / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("count"))
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+    return disclosures if at_least is None else disclosures.filter(F.col("disclosure") >= at_least)
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -234,7 +270,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         exposed = keep(exposed, "exposed")
         blanked = materialize(_blanked(exposed), "blanked")
         documents = docs.count()
-        revealing = _disclosures(blanked, others, documents, policy).filter(F.col("disclosure") >= policy.generalise_at)
+        revealing = _disclosures(blanked, others, documents, policy, at_least=policy.generalise_at)
         revealing = sized(materialize, documents)(revealing, "revealing")
         terms = sized(keep, documents)(_term_spans(blanked, revealing, policy), "term-spans")
 

@@ -99,6 +99,32 @@ def test_names_and_numbers_reveal_an_entity_of_a_single_text(spark, copies):
     assert texts[200] == form.format("", "", "", "", "", "[EMAIL]", "")
 
 
+def test_terms_count_at_any_distance_from_the_entity(spark):
+    letters = [(200 + n, f"wrenfield writes {'and on ' * 20 * n}from cy@mail.example") for n in range(10)]
+    docs = corpus(spark, letters + [(n, "one writes from here and on") for n in range(90)])
+    assert dict(term_disclosures(docs).collect())["wrenfield"] == pytest.approx(1)
+    texts = dict(sanitise_texts(docs).collect())
+    assert all(texts[n] == text.replace("wrenfield", "").replace("cy@mail.example", "[EMAIL]") for n, text in letters)
+
+
+def test_pruning_loses_no_term_that_counting_all_pairs_finds(spark, hot_keys):
+    chance = random.Random(1)
+    addresses, codes = [f"u{n}@mail.example" for n in range(40)], [f"c{n}" for n in range(150)]
+    sets = [{*chance.sample(addresses, chance.randrange(3)), *chance.sample(codes, 5)} for _ in range(60)]
+    sets += [*sets[:5], {"a@list.example", "b@list.example", "c999"}]
+
+    def disclosure(entity, term):
+        entities, terms, both = (sum(wanted <= held for held in sets) for wanted in ({entity}, {term}, {entity, term}))
+        return 1 + math.log(both / terms) / math.log(len(sets) / entities)
+
+    pairs = {(entity, term) for held in sets for entity in held for term in held if "@" in entity and "@" not in term}
+    expected = {term for entity, term in pairs if disclosure(entity, term) >= 0.75}
+    docs = corpus(spark, list(enumerate(" ".join(sorted(held)) for held in sets)))
+    found = sanitise(docs, Policy(generalise_at=0.75))
+    spans = [(row.text, span) for row, _, spans in found.collect() for span in spans if span.kind == "term"]
+    assert {text[span.start : span.end] for text, span in spans} == expected < {term for _, term in pairs}
+
+
 def test_long_runs_many_matches_and_overlaps(spark):
     runs = f"{'a' * 300_000} @ {'1 ' * 200_000}x {'9' * 200_000} x@{'b.' * 100_000}"
     documents = [(1, runs), (2, "é 1.2.3.4, " * 5_000), (3, "call +4222222222222 or 1.2.3.4@a.example")]

@@ -4,6 +4,9 @@ Items and documents are cut into windows of their wording and of their template,
 with the same shift between item and document form an *alignment*. A re-parameterised question renames consistently:
 where the item repeats a name, the document repeats its own. An alignment that does not is a look-alike and is ignored.
 
+Only *seeds*, the windows rich in literal tokens, can start an alignment. It is then extended over all other windows of
+the item, each looked up at its one place in the document, so that runs of placeholders are never paired at large.
+
 A Bloom filter of the benchmark's windows, of a bounded size, keeps nearly all document windows out of the join.
 """
 
@@ -18,8 +21,8 @@ from pyspark.sql import functions as F
 
 from matside.llm import arrays
 from matside.llm.corpus import NO_ID, ROW_KEY, keyed, with_findings, workspace
-from matside.llm.hashing import window_hashes
-from matside.llm.templates import LITERAL, canonical_forms
+from matside.llm.hashing import mix, window_hashes
+from matside.llm.templates import LITERAL, Form, canonical_forms
 from matside.operators.skew import salted_join
 from matside.sources.scratch import materialize
 
@@ -33,16 +36,19 @@ MAX_BROADCAST_TOKENS = 1_000_000
 
 _ROWS_PER_BATCH = 20_000
 _WINDOWS = """id long, text_hash long, templated boolean, window long, start long, length long,
-    values array<long>, kinds array<byte>"""
+    values array<long>, kinds array<byte>, seed boolean, whole boolean"""
 
 
 @dataclass(frozen=True)
 class Evidence:
     """How much of an item makes a document contaminated.
 
-    Windows are ``window`` tokens long, or as long as a shorter item, and count only with ``min_literals`` tokens that
-    are not placeholders. Alignments need a slot consistency of ``min_consistency``. Together they must cover
-    ``min_tokens`` tokens of the item, or the share ``min_coverage`` of it.
+    Windows are ``window`` tokens long, or as long as a shorter item. Seeds have ``min_literals`` tokens that are not
+    placeholders; an item without such a window is seeded by its richest ones. Alignments need a slot consistency of
+    ``min_consistency``. Together they must cover ``min_tokens`` tokens of the item, or the share ``min_coverage``.
+
+    A form of fewer than ``min_literals`` tokens, or of placeholders alone, turns up inside unrelated texts. It is
+    compared as a whole with whole documents.
     """
 
     window: int = 8
@@ -69,6 +75,19 @@ def _bloom_words(windows: DataFrame, count: int) -> np.ndarray:
     return words.view(np.uint64)
 
 
+def _sliding(form: Form, width: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of every window, for one width or for one per text."""
+    counts = np.maximum(np.diff(form.offsets) - width + 1, 0)
+    return arrays.ranges(form.offsets[:-1], counts), np.repeat(np.broadcast_to(width, counts.shape), counts)
+
+
+def _seeds(literals: np.ndarray, rows: np.ndarray, evidence: Evidence) -> np.ndarray:
+    """Which windows have enough literals, or as many as any window of their item."""
+    richest = np.zeros(rows.max(initial=0) + 1, np.int64)
+    np.maximum.at(richest, rows, literals)
+    return literals >= np.minimum(richest[rows], evidence.min_literals)
+
+
 def _windows(
     batches: Iterator[pa.RecordBatch],
     *,
@@ -80,17 +99,26 @@ def _windows(
     for block in arrays.text_blocks(batches):
         for templated, form in enumerate(canonical_forms(block["text"])):
             lengths, literals = np.diff(form.offsets), arrays.offsets_of(form.kinds == LITERAL)
-            for width in [np.clip(lengths, 1, evidence.window)] if widths is None else widths:
-                sizes = np.maximum(lengths - width + 1, 0)
-                starts = arrays.ranges(form.offsets[:-1], sizes)
-                spans = np.repeat(np.broadcast_to(width, sizes.shape), sizes)
+            short, bare = lengths < evidence.min_literals, np.diff(literals[form.offsets]) == 0
+            # A few placeholders alone would equal any name or number, so such an item is known by its wording.
+            faint = short != bare
+            # A width beyond its length leaves an item no sliding window.
+            own_widths = np.where(short | bare, lengths + 1, np.clip(lengths, 1, evidence.window))
+            for width in [None, *([own_widths] if widths is None else widths)]:
+                whole = width is None
+                starts, spans = (form.offsets[:-1][faint], lengths[faint]) if whole else _sliding(form, width)
+                if not len(starts):
+                    continue
                 hashes = window_hashes(form.symbols, starts, spans)
+                hashes = mix(hashes) if whole else hashes
                 found = np.arange(len(hashes)) if bloom_words is None else _passes(bloom_words, hashes)
-                found = found[literals[starts[found] + spans[found]] - literals[starts[found]] >= evidence.min_literals]
+                starts, spans, hashes = starts[found], spans[found], hashes[found]
+                owners = np.searchsorted(form.offsets, starts, side="right") - 1
+                seeds = _seeds(literals[starts + spans] - literals[starts], owners, evidence)
 
                 for first in range(0, len(found), _ROWS_PER_BATCH):
-                    chosen = found[first : first + _ROWS_PER_BATCH]
-                    rows = np.searchsorted(form.offsets, starts[chosen], side="right") - 1
+                    chosen = slice(first, first + _ROWS_PER_BATCH)
+                    rows = owners[chosen]
                     places, offsets = arrays.ranges(starts[chosen], spans[chosen]), arrays.offsets_of(spans[chosen])
                     yield pa.record_batch(
                         {
@@ -101,10 +129,29 @@ def _windows(
                             "length": lengths[rows],
                             "values": arrays.as_lists(form.values[places].view(np.int64), offsets),
                             "kinds": arrays.as_lists(form.kinds[places], offsets),
+                            "seed": seeds[chosen],
+                            "whole": np.full(len(rows), whole),
                         }
                     )
 
 
+def _extended(seen: DataFrame, known: DataFrame, is_small: bool) -> DataFrame:
+    """The matches of seeds, and those of the same items' other windows at the same shifts."""
+    seeds, others = known.filter("seed"), known.filter("NOT seed")
+    by_window, by_item = ["templated", "window"], ["templated", "item"]
+    if is_small:
+        matches = seen.join(F.broadcast(seeds), by_window)
+    else:
+        matches = salted_join(seen, seeds, by_window, spread_by=["id", "start"])
+    alignments = matches.select(*ROW_KEY, *by_item, F.expr("start - item_start AS shift")).distinct()
+    if is_small:
+        wanted = alignments.join(F.broadcast(others), by_item)
+    else:
+        wanted = salted_join(alignments, others, by_item, spread_by=[*ROW_KEY, "shift"])
+    wanted = wanted.withColumn("start", F.expr("item_start + shift")).drop("shift")
+    return matches.unionByName(wanted.join(seen.distinct(), [*ROW_KEY, *by_window, "start"]))
+
+
 def _best_items(matches: DataFrame, evidence: Evidence) -> DataFrame:
     """From matching windows to one row per contaminated document."""
     pair = [*ROW_KEY, "item", "templated", "item_length"]
@@ -149,21 +196,19 @@ def _findings(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Data
     with workspace(docs.sparkSession) as keep:
         items = keyed(benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")), text)
         known = materialize(items.mapInArrow(partial(_windows, evidence=evidence), _WINDOWS), "item-windows")
-        count, widths = known.select(F.count("*"), F.collect_set(F.size("kinds"))).first()
+        count, widths = known.select(F.count("*"), F.collect_set(F.when(~F.col("whole"), F.size("kinds")))).first()
 
         search = partial(_windows, evidence=evidence, widths=widths, bloom_words=_bloom_words(known, count))
-        seen = keyed(docs, text).mapInArrow(search, _WINDOWS).drop("length", "kinds")
+        seen = keyed(docs, text).mapInArrow(search, _WINDOWS).drop("length", "kinds", "seed", "whole")
         known = known.selectExpr(
             "templated",
             "window",
             "kinds",
+            "seed",
             "struct(id, text_hash) AS item",
             *(f"{name} AS item_{name}" for name in ("start", "length", "values")),
         )
-        if count * evidence.window <= MAX_BROADCAST_TOKENS:
-            matches = seen.join(F.broadcast(known), ["templated", "window"])
-        else:
-            matches = salted_join(materialize(seen, "seen"), known, ["templated", "window"], spread_by=["id", "start"])
+        matches = _extended(materialize(seen, "seen"), known, count * evidence.window <= MAX_BROADCAST_TOKENS)
         return keep(_best_items(matches, evidence), "contaminated")
 
 
@@ -172,8 +217,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     Returns for every input row ``doc_id`` and ``contaminated``. For the best-covered item, and null for a clean row,
     there follow ``item_id``, the ``coverage`` of its tokens, ``slot_consistency`` and whether it was
-    ``reparameterised``; ties go to the smallest id. Null and empty texts are clean, items with too few tokens match
-    nothing, equal items count as the first of them, and repeats of a row get the same result.
+    ``reparameterised``; ties go to the smallest id. Null and empty texts are clean, items with very few tokens match
+    only whole documents, equal items count as the first of them, and repeats of a row get the same result.
     """
     rows = with_findings(docs, _findings(docs, benchmark, evidence), "doc_id")
     return rows.select("doc_id", F.col("best").isNotNull().alias("contaminated"), "best.*")

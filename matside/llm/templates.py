@@ -2,9 +2,11 @@
 
 Tokens are runs of letters and digits, compared without case; punctuation, symbols and spacing are ignored. The
 *wording* of a text is its tokens. Its *template* has a typed placeholder for each number, name and unit, and adjacent
-tokens of one type, as in ``1,250.50`` or ``Mary Ann``, fill a single slot.
+tokens of one type, as in ``1,250.50`` or ``Mary Ann``, fill a single slot. In scripts that are written without spaces,
+such as Chinese, Japanese and Thai, each character is a token, together with its combining marks.
 """
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +44,20 @@ _IN_TOKEN = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 # UTF-8 lead bytes of the Latin-1 signs and of Unicode's punctuation and symbol blocks, with their sequence lengths.
 _SIGN_LEADS = {0xC2: 2, 0xE2: 3}
 
+# Code points of Thai and Lao, Myanmar, Khmer, the East Asian scripts with their signs, and their other forms.
+_UNSPACED_BLOCKS = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3000, 0x3130),
+    (0x3190, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFE10, 0xFE70),
+    (0xFF00, 0xFFF0),
+    (0x20000, 0x32400),
+]
+_JOINS, _SIGN, _SINGLE, _MARK = range(4)
+
 
 class Form(NamedTuple):
     """Texts as sequences: what is compared, what stood there, its type, and the offsets of each text."""
@@ -52,13 +68,43 @@ class Form(NamedTuple):
     offsets: np.ndarray
 
 
+def _roles() -> np.ndarray:
+    """What each code point does in a token. The last entry stands for all higher ones."""
+    by_category = {"Lo": _SINGLE, "Lm": _SINGLE, "Nl": _SINGLE, "M": _MARK, "P": _SIGN, "S": _SIGN, "Z": _SIGN}
+    roles = np.full(_UNSPACED_BLOCKS[-1][1] + 1, _JOINS, np.int8)
+    for start, end in _UNSPACED_BLOCKS:
+        categories = map(unicodedata.category, map(chr, range(start, end)))
+        roles[start:end] = [by_category.get(name, by_category.get(name[0], _JOINS)) for name in categories]
+    return roles
+
+
+_ROLES = _roles()
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, size and role of each character of three or four bytes."""
+    places = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data.take(places + step, mode="clip").astype(np.int32) for step in range(4))
+    sizes = 3 + (first >= 0xF0)
+    codes = (first & 15) << 12 | (second & 63) << 6 | third & 63
+    return places, sizes, _ROLES.take(np.where(sizes == 4, codes << 6 | fourth & 63, codes), mode="clip")
+
+
 def _tokens(texts: pa.Array) -> Words:
     data, text_offsets = arrays.spaced_bytes(texts)
     in_token = arrays.translate(data, _IN_TOKEN).view(bool)
     for lead, length in _SIGN_LEADS.items():
         in_token[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
-    tokens = find_words(data, text_offsets, in_token)
-    return tokens._replace(data=data[in_token])
+    places, sizes, roles = _wide_characters(data)
+    in_token[arrays.ranges(places[roles == _SIGN], sizes[roles == _SIGN])] = False
+
+    # Whether a byte belongs to the same token as the one before it.
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_token[1:] & in_token[:-1]
+    continues[places[roles == _SINGLE]] = False
+    continues[np.setdiff1d((places + sizes)[roles >= _SINGLE], places[roles == _MARK], assume_unique=True)] = False
+    starts, ends = np.flatnonzero(in_token & ~continues[:-1]), np.flatnonzero(in_token & ~continues[1:]) + 1
+    return Words(data[in_token], text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
 
 
 def _kinds(tokens: pa.Array, folded: pa.Array, first_bytes: np.ndarray) -> np.ndarray:

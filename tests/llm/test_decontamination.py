@@ -58,6 +58,33 @@ def test_slots_must_be_renamed_consistently(spark):
     assert sorted(found.collect()) == [(1, True, None, 1.0, 1.0, True), (2, False, None, None, None, None)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
+def test_items_with_few_literals_or_no_spaces_are_covered_whole(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_TOKENS", broadcast_limit)
+    purse = "{} has {} {u}, {} has {} {u} and {} has {} {u}. How many {u} do they have?"
+    race = "{}: {} {u}, {}: {} {u}, {}: {} {u}. Who won?"
+    old, new = ("Tom", 3, "Sara", 5, "Ann", 7), ("Li", 4, "Bo", 6, "Ed", 9)
+    chinese, japanese = "小明有{}个苹果。他又买了几个梨？", "日本で一番高い山はどこですか。答えなさい。"
+    items = [purse.format(*old, u="dollars"), race.format(*old, u="km"), chinese.format(3), japanese, "1 + 2 = 3"]
+    items += ["What is 15 percent of 80?", "แมวมีกี่ขา"]
+    cases = {
+        f"try this: {purse.format(*new, u='euros')} good luck": 0,
+        f"results {race.format(*new, u='miles')} nobody knows": 1,
+        f"请回答{chinese.format(12)}谢谢": 2,
+        f"𠮷問題{japanese.replace('。', '！')}以上": 3,
+        "1+2=3": 4,
+        "so what is 20 percent of 50, roughly": 5,
+        "ถามว่าแมวมีกี่ขาครับ": 6,
+        "Li has 4 euros, Bo has 6 euros and Ed has 9 euros.": None,
+        "rooms 1, 2, 3 are free": None,
+        "7, 8, 9": None,
+        "小明有一只猫。日本で泳ぎます。": None,
+    }
+    found = find_contamination(corpus(spark, list(enumerate(cases))), benchmark(spark, list(enumerate(items))))
+    expected = [(n, item, None if item is None else 1.0) for n, item in enumerate(cases.values())]
+    assert sorted(found.select("doc_id", "item_id", "coverage").collect()) == expected
+
+
 def test_clean_rows_stay_unchanged_and_tables_may_be_empty(spark):
     docs = with_clashing_columns(corpus(spark, [*ODD_DOCUMENTS, (9006, ITEM)]))
     assert_same_rows(drop_contaminated(docs, benchmark(spark)), docs.filter(~docs.text.eqNullSafe(ITEM)))

@@ -25,6 +25,11 @@ from matside.sources.scratch import materialize
 # Same-day rows from files are ordered by these columns, in place of seq.
 FILE_ORDER = ("file_path", "record_no")
 
+# Lines and records are only ever ordered within one split of a file. What spans splits is summed over one row for each.
+_SPLIT = ["file_path", "file_block_start"]
+_IN_SPLIT = "OVER (PARTITION BY file_path, file_block_start ORDER BY {} ROWS UNBOUNDED PRECEDING)"
+_UP_TO_SPLIT = "OVER (PARTITION BY file_path ORDER BY file_block_start ROWS UNBOUNDED PRECEDING)"
+
 # A quote opens a field only at its start, and is doubled inside it.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
@@ -103,27 +108,60 @@ def _with_empty_files(lines: DataFrame, folder: str) -> DataFrame:
     return lines.union(listed.select(_original_path(files.path_below(spark, folder, "uri")), F.lit(-1), F.lit("")))
 
 
+def _with_quote_states(parts: DataFrame, so_far: str) -> DataFrame:
+    """Chain lines or splits, of which each ``opens`` a quoted field or not, and ``stays_open`` if it starts in one.
+
+    Adds the same two flags for all parts up to each one, as ``all_open`` and ``all_stay_open``.
+    """
+    # Whether a part ends in quotes depends on whether it starts in them, unless it ends the same either way.
+    return (
+        parts.selectExpr("*", f"sum(opens) {so_far} AS flips")
+        .selectExpr("*", f"max(if(opens = stays_open, flips - opens, NULL)) {so_far} AS void_flips")
+        .withColumn("all_open", F.expr("(flips - coalesce(void_flips, 0)) % 2"))
+        .withColumn("all_stay_open", F.expr("(flips - coalesce(void_flips, -1)) % 2"))
+        .drop("opens", "stays_open", "flips", "void_flips")
+    )
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. Returns each ``record`` with its ``place`` in the file."""
-    by_line = "PARTITION BY file_path ORDER BY line ROWS UNBOUNDED PRECEDING"
+    """Join the lines that a quoted field spans. Returns each ``record``, its ``place`` in the file and first split.
+
+    Each split is worked out for a start both outside and inside quotes. One row per split then settles which holds.
+    """
+    by_line = _IN_SPLIT.format("line")
     text = F.col("text")
-    # Whether a line ends in quotes depends on whether it starts in them, unless it ends the same either way.
-    states = (
-        lines.select(
-            "file_path",
-            "text",
-            F.struct("file_block_start", F.monotonically_increasing_id()).alias("line"),
-            (text.contains('"') & text.rlike(_ENDS_IN_QUOTES)).cast("int").alias("opens"),
-            F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).cast("int").alias("stays_open"),
-        )
-        .selectExpr("*", f"sum(opens) OVER ({by_line}) AS flips")
-        .selectExpr("*", f"max(if(opens = stays_open, flips - opens, 0)) OVER ({by_line}) AS void_flips")
-        .selectExpr("*", "1 - (flips - void_flips) % 2 AS ends_record")
-        .selectExpr("*", f"sum(ends_record) OVER ({by_line}) - ends_record AS place")
+    flags = lines.select(
+        *_SPLIT,
+        "text",
+        F.monotonically_increasing_id().alias("line"),
+        (text.contains('"') & text.rlike(_ENDS_IN_QUOTES)).cast("int").alias("opens"),
+        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).cast("int").alias("stays_open"),
+    )
+    states = _with_quote_states(flags, by_line).selectExpr(
+        "*", f"sum(1 - all_open) {by_line} AS ends", f"sum(1 - all_stay_open) {by_line} AS ends_if_quoted"
+    )
+    states = materialize(states, "csv-lines")
+    splits = states.groupBy(*_SPLIT).agg(
+        F.max_by("all_open", "line").alias("opens"),
+        F.max_by("all_stay_open", "line").alias("stays_open"),
+        *(F.max(name).alias(name) for name in ("ends", "ends_if_quoted")),
+    )
+    ends = "if(quoted, ends_if_quoted, ends)"
+    starts = (
+        _with_quote_states(splits, _UP_TO_SPLIT)
+        .selectExpr("*", "lag(all_open, 1, 0) OVER (PARTITION BY file_path ORDER BY file_block_start) = 1 AS quoted")
+        .selectExpr(*_SPLIT, "quoted", f"sum({ends}) {_UP_TO_SPLIT} - {ends} AS ends_before")
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n")
-    return states.groupBy("file_path", "place").agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("record"), F.expr("max(ends_record) = 1 AS closed")
+    placed = (
+        states.join(materialize(starts, "csv-starts"), _SPLIT)
+        .selectExpr("*", "1 - if(quoted, all_stay_open, all_open) AS ends_record")
+        .selectExpr("*", f"ends_before + {ends} - ends_record AS place")
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line", "text")))["text"], "\n")
+    return placed.groupBy("file_path", "place").agg(
+        F.min("file_block_start").alias("file_block_start"),
+        F.regexp_replace(joined, r"\r\z", "").alias("record"),
+        F.expr("max(ends_record) = 1 AS closed"),
     )
 
 
@@ -147,7 +185,7 @@ def _classify(records: DataFrame) -> DataFrame:
         .when(F.isnull("opponent_id") | F.isnull("wrestler_id"), "bad_id")
     )
     typed = records.withColumn("fields", fields).withColumns(values).withColumn("problem", problem)
-    return typed.selectExpr("file_path", "place", "problem", "nvl2(problem, record, NULL) AS record", *MATCH_COLUMNS)
+    return typed.selectExpr(*_SPLIT, "place", "problem", "nvl2(problem, record, NULL) AS record", *MATCH_COLUMNS)
 
 
 def check_records(lines: DataFrame) -> CsvImport:
@@ -156,20 +194,29 @@ def check_records(lines: DataFrame) -> CsvImport:
     A file whose first record is not the header is rejected whole. Otherwise a record needs 13 fields, a
     four-digit season and two numeric ids. Empty lines are ignored.
     """
-    so_far = "OVER (PARTITION BY file_path ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    records = _classify(_join_lines(lines)).selectExpr(
-        "*",
-        f"count_if(problem IS NULL) {so_far} - 1 AS record_no",
-        f"min(if(problem = 'blank', NULL, place)) {so_far} AS first_place",
-        f"min(if(problem = 'header', place, NULL)) {so_far} AS header_place",
+    good_so_far = f"count_if(problem IS NULL) {_IN_SPLIT.format('place')} AS good"
+    records = materialize(_classify(_join_lines(lines)).selectExpr("*", good_so_far), "csv-records")
+    splits = (
+        records.groupBy(*_SPLIT)
+        .agg(
+            F.expr("max(good) AS good"),
+            F.expr("min(if(problem = 'blank', NULL, place)) AS first_place"),
+            F.expr("min(if(problem = 'header', place, NULL)) AS header_place"),
+        )
+        .selectExpr(
+            *_SPLIT,
+            f"sum(good) {_UP_TO_SPLIT} - good AS good_before",
+            *(f"min({name}) {_UP_TO_SPLIT} AS {name}" for name in ("first_place", "header_place")),
+        )
     )
-    records = materialize(records, "csv-records")
+    splits = materialize(splits, "csv-splits")
     bad_files = (
-        records.groupBy("file_path")
+        splits.groupBy("file_path")
         .agg(F.expr("min(first_place) AS first_place"), F.expr("min(header_place) AS header_place"))
         .filter("(first_place = header_place) IS NOT TRUE")
         .selectExpr("file_path", "if(first_place IS NULL, 'empty_file', 'bad_header') AS reason")
     )
+    records = records.join(splits, _SPLIT).selectExpr("*", "good_before + good - 1 AS record_no")
     usable = records.filter("first_place = header_place AND place > header_place")
     rejects = usable.filter("problem != 'blank'").selectExpr(
         "file_path", "if(problem = 'header', 'repeated_header', problem) AS reason", "record"
@@ -181,7 +228,7 @@ def check_records(lines: DataFrame) -> CsvImport:
 def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
     """Load every file below ``folder``. Empty fields become null; all other text, ``NA`` included, stays.
 
-    Large files are scanned in splits. Because fields may hold line breaks, one task then streams each file's lines.
+    Large files are scanned, parsed and numbered in splits, even where a field's line breaks span several of them.
     """
     return check_records(_with_empty_files(scan_records(spark, spark.read, folder), folder))
 

@@ -162,3 +162,17 @@ def test_no_file_stops_the_import_or_loses_text(spark, tmp_path, remote_folder,
     assert schools == ["Not packed", '6" tall', 'a\n\n,"b",\n', "Lake\r", "Lake\r", "Lake", "After"]
     rejects = dict(loaded.rejects.select("file_path", "reason").collect())
     assert rejects == {"wide.csv": "wrong_field_count", "quotes~*.csv": "wrong_field_count"}
+
+
+def test_one_large_file_is_parsed_and_numbered_by_many_tasks(spark, tmp_path, many_files):
+    events = ["plain", 'a\n"b",\n', "long\n" * 500, '"\n"', ""]
+    content = samples.csv_text([samples.match(event=events[row % 5], score=str(row)) for row in range(200)])
+    content = "\n" * 2_500 + content + content
+    (tmp_path / "full.csv").write_bytes(content.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.maxPartitionNum": "8"}):
+        loaded = csv_import.read_matches_csv(spark, str(tmp_path))
+    assert_same_rows(loaded.matches, accepted_records([{"file_path": "full.csv", "content": content}]))
+    # Each task stores the records that it has numbered in a file of its own.
+    stored = [spark.read.parquet(path) for path in loaded.matches.inputFiles()]
+    sizes = [part.filter("problem IS NULL").count() for part in stored if "event" in part.columns]
+    assert sum(sizes) == 400 and max(sizes) < sum(sizes) / 2

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.llm import pii
+from matside.llm.byte_pairs import load_byte_pairs
 from matside.llm.decontamination import find_contamination
 from matside.llm.embedding_dedup import CollisionSearch, similar_embedding_groups
 from matside.llm.kneser_ney import train_kneser_ney
@@ -14,12 +15,14 @@ from matside.llm.near_dedup import Similarity, near_duplicate_groups
 from matside.llm.pieces import PieceModel, encode_documents
 from matside.llm.sharding import ShardedCorpus, record_size
 from matside.llm.substring_dedup import remove_repeated_passages
+from matside.llm.token_counts import count_tokens
 from matside.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from matside.sources.scratch import scratch_path
 from matside.sources.tables import use_all_cores
 
-# The vocabulary file, in the folder that the environment variable TOKENIZER_DIR names.
+# The vocabulary files, in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
 
 # Which sites are wanted: verdict, host and path.
 URL_RULES = (
@@ -35,9 +38,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def vocabulary_path(name: str) -> str:
+    """Where one of the vocabulary files is."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def load_piece_model(path: str | None = None) -> PieceModel:
     """The SentencePiece model in a file, by default the usual one."""
-    return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    return PieceModel.load(path or vocabulary_path(PIECE_MODEL_FILE))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +140,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in bytes and in byte-level BPE tokens, and whether it overflows 1,024 tokens."""
+    return count_tokens(_documents(spark, data_dir), load_byte_pairs(vocabulary_path(BYTE_PAIR_FILE)), limit=1_024)

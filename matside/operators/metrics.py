@@ -20,19 +20,37 @@ from matside.functions import form
 from matside.functions.results import ELITE_RATE, NEUTRAL_RATE, STRONG_RATE, share
 from matside.operators.history import careers_of, history_before, latest_match_date, opponent_rate_asof
 from matside.operators.prepare import dated
-from matside.operators.skew import find_hot_keys, grid_join, number_rows, salted_join, stored_if_split, top_rows
-from matside.operators.timeline import SEQ_ORDER, BusyIds, Histories, measure, metrics_asof, number_history, with_flags
+from matside.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    grid_join,
+    number_rows,
+    salted_join,
+    stored_if_split,
+    top_rows,
+)
+from matside.operators.timeline import (
+    FLAGS,
+    SEQ_ORDER,
+    BusyIds,
+    Histories,
+    measure,
+    metrics_asof,
+    number_history,
+    with_flags,
+)
 from matside.sources.scratch import materialize
 
 # How many bouts count as recent by default.
 RECENT_BOUTS = 5
 
-# Up to this many recent bouts are totalled along with a snapshot's other metrics, at one aggregate each.
+# Up to this many recent bouts are totalled in the same pass as any other metric, at one aggregate each.
 _MAX_RING_BOUTS = 16
 
 Cutoff = date | DataFrame | None
 
 _STREAKS = {"win_streak": form.WIN_STREAK, "loss_streak": form.LOSS_STREAK}
+_VS_STRONG = {"performance_vs_strong": form.win_rate_where("opponent_was_strong")}
 _ASKED = ["wrestler_id", "cutoff"]
 _NO_RECENT_FORM = {"recent_win_rate": NEUTRAL_RATE, "recent_bonus_rate": 0.0, "recent_match_count": 0}
 
@@ -53,6 +71,14 @@ def _answers_for(cutoffs: DataFrame, answers: DataFrame, defaults: dict[str, flo
     return answered.fillna(defaults).select(*cutoffs.columns, *defaults)
 
 
+def _recent_metrics(n: int) -> form.Metrics:
+    """Recent form as metrics, or none if ``n`` is so large that they would bloat the plan."""
+    if n > _MAX_RING_BOUTS:
+        return {}
+    last = form.LastRows(n)
+    return dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
+
+
 def _recent_form() -> list[Column]:
     bouts = F.sum("bout")
     values = (share(F.sum("win"), bouts), share(F.sum("bonus"), bouts, 0.0), bouts)
@@ -65,10 +91,8 @@ def _form_in_last_rows(flagged: DataFrame, n: int, order: Sequence[str]) -> Data
     return last_rows.groupBy("wrestler_id").agg(*_recent_form())
 
 
-def _recent(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) -> DataFrame:
+def _long_recent_form(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) -> DataFrame:
     """Recent form from the last rows themselves, so the plan is the same for every ``n``."""
-    if n < 1:
-        raise ValueError("the number of recent bouts must be at least 1")
     if not isinstance(cutoff, DataFrame):
         counts = None if cutoff is None else F.col("match_date") < F.lit(cutoff)
         return _form_in_last_rows(with_flags(matches, counts), n, order)
@@ -116,8 +140,13 @@ def streaks(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
 
 
 def recent_performance(matches: DataFrame, cutoff: Cutoff = None, n: int = RECENT_BOUTS) -> DataFrame:
-    """The win rate, bonus rate and number of the last ``n`` bouts; 0.5, 0 and 0 without history."""
-    return _recent(matches, cutoff, n, SEQ_ORDER)
+    """The win rate, bonus rate and number of the last ``n`` bouts; 0.5, 0 and 0 without history.
+
+    A few bouts take one pass over the history. Many are looked up by their numbers, in a plan of a fixed size.
+    """
+    if metrics := _recent_metrics(n):
+        return _at_cutoff(matches, cutoff, metrics, SEQ_ORDER)
+    return _long_recent_form(matches, cutoff, n, SEQ_ORDER)
 
 
 def season_form(matches: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
@@ -220,6 +249,74 @@ def performance_vs_strong(
     )
 
 
+def _own_metrics(recent_bouts: int) -> form.Metrics:
+    """The metrics of a snapshot that need no opponent's record."""
+    return {
+        "history_matches": form.MATCHES,
+        **_STREAKS,
+        "win_rate": form.WIN_RATE,
+        "weighted_win_rate": form.WEIGHTED_WIN_RATE,
+        "bonus_rate": form.BONUS_RATE,
+        **_recent_metrics(recent_bouts),
+    }
+
+
+def _rated_opponents(
+    matches: DataFrame, asked: DataFrame, planned: DataFrame | None, order: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """Every opponent's ``rate`` that some distinct wrestlers and cutoffs need, from one as-of pass, as a stored table.
+
+    A row without a ``cutoff`` is a bout of an asked career, rated on its own day. The others say how often the
+    wrestler had ``met`` an opponent before the cutoff or has ``planned`` to, and are rated at the cutoff.
+    """
+    bouts = dated(with_flags(matches)).select("wrestler_id", "opponent_id", "match_date", *order, *FLAGS)
+    horizons = asked.groupBy("wrestler_id").agg(F.max("cutoff").alias("horizon"))
+    careers = salted_join(bouts, horizons, ["wrestler_id"], spread_by=order, hot=hot).filter("match_date < horizon")
+    careers = materialize(careers.drop("horizon"), "careers")
+
+    # A wrestler has at most one cutoff per day of the calendar.
+    earlier = salted_join(careers, asked, ["wrestler_id"], spread_by=order, hot=hot).filter("match_date < cutoff")
+    listed, opponents = earlier.selectExpr(*_ASKED, "opponent_id", "1 AS met"), careers.select("opponent_id")
+    if planned is not None:
+        planned = planned.filter("opponent_id IS NOT NULL")
+        listed = listed.union(planned.selectExpr(*_ASKED, "opponent_id", "0"))
+        opponents = opponents.union(planned.select("opponent_id"))
+    entries = listed.groupBy(*_ASKED, "opponent_id").agg(F.expr("sum(met) AS met"), F.expr("sum(1 - met) AS planned"))
+    requests = careers.unionByName(entries.withColumn("match_date", F.col("cutoff")), allowMissingColumns=True)
+
+    hot |= find_hot_keys(listed, "opponent_id")
+    records = careers_of(opponents.toDF("wrestler_id"), bouts, hot, order)
+    rate = {"rate": form.KNOWN_WIN_RATE}
+    return materialize(metrics_asof(requests, records, rate, who="opponent_id", when="match_date", hot=hot), "rated")
+
+
+def _snapshot_at_cutoffs(
+    matches: DataFrame,
+    cutoffs: DataFrame,
+    planned: DataFrame | None,
+    order: Sequence[str],
+    recent_bouts: int,
+    strong_rate: float,
+) -> DataFrame:
+    """Only the asked careers and their opponents are shuffled, and one as-of pass gives all of a career's metrics."""
+    hot = find_hot_keys(matches.select("wrestler_id").union(cutoffs.select("wrestler_id")), "wrestler_id")
+    rated = _rated_opponents(matches, cutoffs.select(*_ASKED).distinct(), planned, order, hot)
+
+    careers = rated.filter("cutoff IS NULL").withColumn("opponent_was_strong", F.col("rate") >= strong_rate)
+    own = _own_metrics(recent_bouts)
+    answers = metrics_asof(cutoffs, careers, own | _VS_STRONG, who="wrestler_id", when="cutoff", order=order, hot=hot)
+    if recent_bouts > _MAX_RING_BOUTS:
+        answers = _long_recent_form(matches, materialize(answers, "snapshot"), recent_bouts, order)
+
+    weights = {"strength_of_schedule": "met"} | ({} if planned is None else {"planned_opponent_strength": "planned"})
+    means = (share(F.expr(f"sum({times} * rate)"), F.sum(times)).alias(name) for name, times in weights.items())
+    strengths = rated.filter("cutoff IS NOT NULL AND rate IS NOT NULL").groupBy(*_ASKED).agg(*means)
+    answers = salted_join(answers, strengths, _ASKED, "left", spread_by=cutoffs.columns, hot=hot)
+    schedule, *planned_strength = weights
+    columns = *cutoffs.columns, *(own | _NO_RECENT_FORM), schedule, *_VS_STRONG, *planned_strength
+    return answers.fillna(dict.fromkeys(weights, NEUTRAL_RATE)).select(*columns)
+
+
 def wrestler_snapshot(
     matches: DataFrame,
     cutoff: Cutoff = None,
@@ -229,19 +326,8 @@ def wrestler_snapshot(
     strong_rate: float = ELITE_RATE,
 ) -> DataFrame:
     """Every metric at the cutoff. Without one, every dated wrestler is measured going into their last match day."""
-    own = {
-        "history_matches": form.MATCHES,
-        **_STREAKS,
-        "win_rate": form.WIN_RATE,
-        "weighted_win_rate": form.WEIGHTED_WIN_RATE,
-        "bonus_rate": form.BONUS_RATE,
-    }
     if isinstance(cutoff, DataFrame):
-        answers = materialize(_at_cutoff(matches, cutoff, own, order), "snapshot")
-        answers = materialize(_recent(matches, answers, recent_bouts, order), "snapshot")
-        answers = materialize(strength_of_schedule(matches, answers).drop("rated_matches"), "snapshot")
-        against_strong = performance_vs_strong(matches, answers, [strong_rate])
-        return against_strong.select(*answers.columns, F.col("performance").alias("performance_vs_strong"))
+        return _snapshot_at_cutoffs(matches, cutoff, None, order, recent_bouts, strong_rate)
 
     busy = BusyIds.of(matches)
     if cutoff is None:
@@ -249,10 +335,7 @@ def wrestler_snapshot(
     else:
         rows = matches.withColumn("cutoff", F.lit(cutoff))
     rows = with_flags(rows, F.expr("match_date < cutoff"))
-    if recent_bouts <= _MAX_RING_BOUTS:
-        last = form.LastRows(recent_bouts)
-        own |= dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
-    snapshot = measure(rows, own, order, busy.owners, keep=["cutoff"])
+    snapshot = measure(rows, _own_metrics(recent_bouts), order, busy.owners, keep=["cutoff"])
     if recent_bouts > _MAX_RING_BOUTS:
         snapshot = snapshot.join(_form_in_last_rows(rows, recent_bouts, order), "wrestler_id")
 
@@ -260,10 +343,7 @@ def wrestler_snapshot(
     bouts = rows.select("wrestler_id", "opponent_id", "match_date", "cutoff", *order, "bout", "win")
     opponents = Histories(with_flags(matches), {"rate": form.KNOWN_WIN_RATE}, (), busy.either)
     rated = opponents.answer(bouts, "opponent_id", match_date="_at_bout", cutoff="_at_cutoff")
-    schedule = {
-        "strength_of_schedule": form.mean_rate("rate_at_cutoff"),
-        "performance_vs_strong": form.win_rate_where("opponent_was_strong"),
-    }
+    schedule = {"strength_of_schedule": form.mean_rate("rate_at_cutoff"), **_VS_STRONG}
     against = measure(rated.withColumn("opponent_was_strong", F.col("rate_at_bout") >= strong_rate), schedule)
     return snapshot.join(against, "wrestler_id")
 
@@ -274,10 +354,8 @@ def snapshot_before_bouts(matches: DataFrame, planned: DataFrame) -> DataFrame:
     ``planned_opponent_strength`` is the mean win rate, at that date, of the ``opponent_id`` of each of these bouts.
     """
     planned = planned.filter("cutoff IS NOT NULL")
-    strengths = _strength_at_cutoffs(planned.select(*_ASKED).distinct(), planned, matches)
-    cutoffs = strengths.selectExpr(*_ASKED, "average_strength AS planned_opponent_strength")
-    snapshot = wrestler_snapshot(matches, materialize(cutoffs, "cutoffs"))
-    return snapshot.select(*snapshot.drop("planned_opponent_strength").columns, "planned_opponent_strength")
+    cutoffs = planned.select(*_ASKED).distinct()
+    return _snapshot_at_cutoffs(matches, cutoffs, planned, SEQ_ORDER, RECENT_BOUTS, ELITE_RATE)
 
 
 def longest_win_streaks(matches: DataFrame) -> DataFrame:

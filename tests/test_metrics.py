@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matside.operators import history, metrics
 from matside.operators.features import match_features, pairing_features
 from matside.operators.prepare import filter_season
-from matside.queries import archive
+from matside.queries import archive, wrestlers
 from matside.queries import features as feature_queries
 from matside.schemas import FEATURE_COLUMNS
 from matside.session import session_settings
@@ -155,9 +155,22 @@ def test_a_lookup_by_id_reaches_the_scan(spark, data_dir):
 def test_the_plan_of_recent_form_does_not_grow_with_its_length(matches):
     cutoffs = matches.sparkSession.sql("SELECT 1 AS wrestler_id, DATE '2024-07-31' AS cutoff")
     for cutoff in (date(2024, 7, 31), cutoffs):
-        short, long = (metrics.recent_performance(matches, cutoff, n).filter("wrestler_id = 1") for n in (2, 1000))
-        assert len(plan_of(long)) < 1.1 * len(plan_of(short))
-        assert (short.first()[-3:], long.first()[-3:]) == ((1, 0.5, 2), (5 / 6, 4 / 6, 6))
+        forms = {n: metrics.recent_performance(matches, cutoff, n).filter("wrestler_id = 1") for n in (2, 17, 1000)}
+        assert len(plan_of(forms[1000])) < 1.1 * len(plan_of(forms[17])) and forms[2].dtypes == forms[1000].dtypes
+        assert (forms[2].first()[-3:], forms[1000].first()[-3:]) == ((1, 0.5, 2), (5 / 6, 4 / 6, 6))
+
+
+def test_the_last_five_bouts_take_one_pass_over_the_history(spark, data_dir, stored_row_counts):
+    plan = plan_of(wrestlers.recent_performance(spark, data_dir))
+    assert sum("FileScan" in line and "date_text" in line for line in plan.splitlines()) == 1 and not stored_row_counts
+
+
+def test_a_snapshot_at_cutoffs_rates_only_the_asked_career(matches, stored_row_counts):
+    cutoffs = matches.sparkSession.sql("SELECT 3L AS wrestler_id, DATE '2024-07-31' AS cutoff")
+    snapshot = metrics.wrestler_snapshot(matches, cutoffs)
+    # Three earlier bouts, and then these with the two opponents at the cutoff.
+    assert stored_row_counts == [3, 3 + 2]
+    assert_same_rows(metrics.wrestler_snapshot(matches, cutoffs, recent_bouts=1000), snapshot)
 
 
 def test_the_plan_of_a_snapshot_does_not_grow_with_its_recent_bouts(spark):

@@ -1,8 +1,7 @@
 """Find the wrestlers that a typed name may mean, despite word order, case, accents and small misspellings."""
 
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +14,26 @@ MAX_DISTANCE = 2
 _KEY_LENGTH = 16
 
 
-def name_form(name: Column) -> Column:
-    """A name's words without case and accents, in sorted order: ``Ash, Ánn`` gives ``ann ash``. Null gives nothing."""
+def _form_of(bare: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(bare), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.array_join(F.sort_array(words), " ")
 
-    @F.arrow_udf("string")
-    def forms(names: pa.Array) -> pa.Array:
-        def form(text: str) -> str:
-            bare = "".join(char for char in unicodedata.normalize("NFD", text) if unicodedata.category(char)[0] != "M")
-            words = "".join(char if char.isalpha() or char.isdecimal() else " " for char in bare.lower()).split()
-            return " ".join(sorted(words))
 
-        return pa.array([form(text or "") for text in names.to_pylist()], pa.string())
+def name_forms(names: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``form``: its words without case and accents, in sorted order.
+
+    ``Ash, Ánn`` gives ``ann ash``, and a null name no row. Spark cannot decompose accents, so the distinct names that
+    are not plain ASCII go through Python for that step.
+    """
+
+    @F.arrow_udf("string")
+    def decomposed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
 
-    return forms(name)
+    name, is_ascii = F.col("name"), F.length("name") == F.octet_length("name")
+    plain, accented = (names.select("name").filter(test).distinct() for test in (is_ascii, ~is_ascii))
+    bare = F.regexp_replace(decomposed(F.make_valid_utf8(name)), r"\p{M}+", "")
+    return plain.withColumn("form", _form_of(name)).union(accented.withColumn("form", _form_of(bare)))
 
 
 def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
@@ -48,13 +54,17 @@ def _join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def resolve_wrestler_names(pairings: DataFrame, raw: DataFrame) -> DataFrame:
     """For each pairing, every ``candidate_id`` with a name within two edits of its typed ``wrestler``.
 
-    An id's names are those on its own rows and those under which opponents list it, compared by :func:`name_form`.
+    An id's names are those on its own rows and those under which opponents list it, compared by :func:`name_forms`.
     ``is_resolved`` marks a candidate that is strictly nearer than all others. A pairing without candidates gets one
     row of nulls.
     """
     names = raw.selectExpr("stack(2, wrestler_id, wrestler, opponent_id, opponent) AS (candidate_id, name)").distinct()
-    known = materialize(names.select("candidate_id", name_form(F.col("name")).alias("known")).distinct(), "known-names")
-    typed = materialize(pairings.select("pairing_id", name_form(F.col("wrestler")).alias("typed")), "typed-names")
+    names = names.unionByName(pairings.selectExpr("pairing_id", "wrestler AS name"), allowMissingColumns=True)
+    names = materialize(names, "names")
+    formed = salted_join(names, name_forms(names), ["name"], "left", spread_by=["candidate_id", "pairing_id"])
+    formed = materialize(formed.drop("name"), "name-forms")
+    known = formed.filter("candidate_id IS NOT NULL").selectExpr("candidate_id", "form AS known")
+    typed = formed.filter("pairing_id IS NOT NULL").selectExpr("pairing_id", "form AS typed")
 
     alike = _join(_deletion_keys(typed, "typed"), _deletion_keys(known, "known"), "key").drop("key").distinct()
     close = alike.withColumn("distance", F.levenshtein("typed", "known", MAX_DISTANCE)).filter("distance >= 0")

@@ -3,10 +3,8 @@
 import random
 from functools import cache
 
-from pyspark.sql import functions as F
-
-from matside.operators.names import name_form, resolve_wrestler_names
-from tests.compare import assert_same_rows
+from matside.operators.names import name_forms, resolve_wrestler_names
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import frame, match, numbered
 
 
@@ -21,9 +19,16 @@ def edit_distance(one, other):
 
 
 def test_order_case_and_accents_do_not_matter(spark):
-    forms = {"Ash, Ánn": "ann ash", "ann ASH": "ann ash", "O'Neil_3 Łuk²": "3 neil o łuk", " - ": "", None: ""}
-    names = frame(spark, "pairings", [{"wrestler": name} for name in forms])
-    assert dict(names.select("wrestler", name_form(F.col("wrestler"))).collect()) == forms
+    forms = {"Ash, Ánn": "ann ash", "ann ASH": "ann ash", "O'Neil_3 Łuk²": "3 neil o łuk", " - ": ""}
+    forms["İz ΟΔΟΣ"] = "iz οδος"
+    names = frame(spark, "pairings", [{"wrestler": name} for name in [*forms, *forms, None]])
+    assert sorted(name_forms(names.selectExpr("wrestler AS name")).collect()) == sorted(forms.items())
+
+
+def test_only_distinct_accented_names_reach_python(spark, data_dir):
+    names = spark.read.parquet(f"{data_dir}/pairings.parquet").selectExpr("wrestler AS name")
+    plain, accented = plan_of(name_forms(names)).split("ArrowEvalPython")
+    assert "FileScan" in plain and "HashAggregate" in accented and "NOT (length(" in accented
 
 
 def test_every_id_within_two_edits_is_a_candidate(spark, hot_keys):

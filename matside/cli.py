@@ -218,6 +218,7 @@ def stream(
         rows = runner.watch_folder(spark, folder, INPUT_TABLES[layout])
     else:
         rows = csv_import.scan_records(spark, runner.bounded_reader(spark), folder)
+        function = partial(function, folder=folder)
     if "raw" in inspect.signature(function).parameters:
         if not matches:
             raise SystemExit(f"the {job} job starts from the archive, so it needs --matches")

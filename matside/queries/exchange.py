@@ -9,13 +9,14 @@ from matside.plans import analysis, build
 from matside.queries.crawl import read_coverage
 from matside.session import run_together
 from matside.sources import csv_export, csv_import
+from matside.sources.landing import land_files
 from matside.sources.scratch import scratch_path
 from matside.sources.tables import read_table, use_all_cores, write_table
 
 
 def _landed_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "landed")
-    csv_import.land_files(use_all_cores(read_table(spark, data_dir, "result_files"), "file_path"), folder)
+    land_files(use_all_cores(read_table(spark, data_dir, "result_files"), "file_path"), folder)
     return folder
 
 

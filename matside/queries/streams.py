@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from matside.queries.archive import read_raw
 from matside.sources import files
-from matside.sources.csv_import import land_files, scan_records
+from matside.sources.csv_import import scan_records
+from matside.sources.landing import land_files
 from matside.sources.scratch import scratch_path
 from matside.sources.tables import read_table, use_all_cores
 from matside.streaming import ingest, monitors, runner, tallies
@@ -36,7 +37,7 @@ def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(use_all_cores(exports, "file_path"), f"{output}/staged", delivery=delivery)
     files.make_folder(spark, f"{output}/inbox")
     records = scan_records(spark, runner.bounded_reader(spark), f"{output}/inbox")
-    runner.deliver(ingest.load_result_files, records, output)
+    runner.deliver(partial(ingest.load_result_files, folder=f"{output}/inbox"), records, output)
     return ingest.loaded_season_totals(spark, output)
 
 

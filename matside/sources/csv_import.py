@@ -1,45 +1,45 @@
 """Load a folder of match CSV files from anywhere, setting bad files and records aside.
 
-Files are read as lines and split by patterns. Spark's CSV reader would stop the whole job at one record with too many
-fields, and cannot tell a carriage return inside the last field's quotes from that of a line end.
+Spark's CSV parser splits and types the fields, under the declared schema. It is given only records that have passed a
+check of their shape, because it would pad a short one and fail the whole job at a very wide one.
+
+A small file, such as a team's season, is read, checked and numbered by one task, and nothing is shuffled. A larger one
+is scanned in splits, as lines. Only the lines that a quoted field spans are then gathered, and records are numbered
+from an index with one row for 64 lines, so they are never sorted.
 """
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from matside.functions.dates import parse_season
-from matside.functions.links import parse_id
+from matside.functions.links import ID_DIGITS
 from matside.operators.skew import index_rows
-from matside.schemas import CSV_HEADER, MATCH_COLUMNS
+from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
 from matside.sources import files
+from matside.sources.csv_export import CSV_DIALECT
+from matside.sources.landing import original_path
+from matside.sources.quoted_lines import IN_FILE, IN_SPLIT, SPLIT, quote_marks, records_of, spanned_lines
 from matside.sources.scratch import materialize
 
 # Same-day rows from files are ordered by these columns, in place of seq.
 FILE_ORDER = ("file_path", "record_no")
 
-# Lines and records are only ever ordered within one split of a file. What spans splits is summed over one row for each.
-_SPLIT = ["file_path", "file_block_start"]
-_IN_SPLIT = "OVER (PARTITION BY file_path, file_block_start ORDER BY {} ROWS UNBOUNDED PRECEDING)"
-_UP_TO_SPLIT = "OVER (PARTITION BY file_path ORDER BY file_block_start ROWS UNBOUNDED PRECEDING)"
-
-# A quote opens a field only at its start, and is doubled inside it.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+# A file up to this size is read whole, unless Spark is set to split it. The result is the same either way.
+MAX_WHOLE_FILE_BYTES = 2**20
 
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_NUMBERS = {"season": "[0-9]{4}", "opponent_id": ID_DIGITS, "wrestler_id": ID_DIGITS}
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
-# A landed file is named by its encoded path, cut into numbered pieces that fit a file name.
-_NAME_LENGTH = 200
-_LANDED_PIECE = "(?:^|/)landed[0-9]+=_([^/.]*)"
+# The parser takes these two characters for the end of its input, so they pass through it percent-encoded.
+_RESERVED = chr(0) + chr(0xFFFF)
+
+# A line's row in the index, and its bit in that row's masks.
+_BLOCK, _BIT = "line >> 6 AS block", "(1L << int(line & 63))"
 
 
 class CsvImport(NamedTuple):
@@ -49,188 +49,179 @@ class CsvImport(NamedTuple):
     rejects: DataFrame
 
 
-def _write_mounted(rows: DataFrame, folders: list[str], root: Path) -> None:
-    """Write straight to a mounted folder, where Hadoop would start a process for every small file."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                target, draft = root / f"{name}.csv", root / f"_draft-{uuid.uuid4().hex}"
-                target.parent.mkdir(parents=True, exist_ok=True)
-                draft.write_bytes(f"{content}\n".encode())
-                draft.replace(target)
-            yield batch.select(["name"])
-
-    name = F.concat_ws("/", *(F.concat(F.lit(f"{folder}="), folder) for folder in folders))
-    written = rows.select(name.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
-
-
-def land_files(contents: DataFrame, folder: str, **subfolders: Column) -> None:
-    """Write each row's ``content`` and a line end as a file in ``folder``, from the executors, on any file system.
-
-    Each keyword adds a level ``name=value`` of folders. No ``file_path`` can leave the folder, hide from Spark or pass
-    for a compressed file, and :func:`scan_records` gives it back exactly.
-    """
-    spark = contents.sparkSession
-    files.make_folder(spark, folder)
-    name = F.expr("translate(replace(replace(url_encode(file_path), '.', '%2E'), '*', '%2A'), '%', '~')")
-    longest = contents.select(F.max(F.length(name))).first()[0] or 1
-    pieces = {
-        f"landed{number}": F.concat(F.lit("_"), F.substring(name, start + 1, _NAME_LENGTH))
-        for number, start in enumerate(range(0, longest, _NAME_LENGTH))
-    }
-    levels = subfolders | pieces
-    rows = contents.withColumns(levels).select(*levels, "content").fillna({"content": ""})
-    location = urlsplit(files.qualified_uri(spark, folder))
-    if location.scheme == "file":
-        _write_mounted(rows, list(levels), Path(unquote(location.path)))
-    else:
-        rows.write.partitionBy(*levels).mode("append").text(folder)
-
-
-def _original_path(name: Column) -> Column:
-    landed = F.translate(F.array_join(F.regexp_extract_all(name, F.lit(_LANDED_PIECE)), ""), "~", "%")
-    return F.coalesce(F.when(name.rlike(_LANDED_PIECE), F.try_url_decode(landed)), name)
+class _Checked(NamedTuple):
+    """The ``text``, ``problem`` and ``record_no`` of what follows a header, and whether each file ``has_header``."""
 
+    records: DataFrame
+    files: DataFrame
 
-def scan_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line of every file below ``folder``, for :func:`check_records`. Works for batches and streams."""
-    lines = reader.schema("text string").text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-    file_path = _original_path(files.path_below(spark, folder))
-    return lines.select(file_path.alias("file_path"), "_metadata.file_block_start", "text")
 
+def _problem(text: Column) -> Column:
+    """Why a record cannot be accepted; null if it can."""
 
-def _with_empty_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Put a blank line ahead of every file that a scan has listed, since it gives no row for a file of no bytes."""
-    spark = lines.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
-    return lines.union(listed.select(_original_path(files.path_below(spark, folder, "uri")), F.lit(-1), F.lit("")))
+    def shaped(values: dict[str, str], lead: str = "") -> Column:
+        fields = (f'(?:{values[name]}|"{values[name]}")' if name in values else _FIELD for name in MATCH_COLUMNS)
+        return text.rlike(rf"^{lead}{','.join(fields)}\r?\z")
 
+    return (
+        F.when(shaped(_NUMBERS), None)
+        .when(text.rlike(rf"^{_BYTE_ORDER_MARK}?\r*\z"), "blank")
+        .when(shaped(dict(zip(MATCH_COLUMNS, CSV_HEADER)), f"{_BYTE_ORDER_MARK}?"), "header")
+        .when(~shaped({}), "wrong_field_count")
+        .when(~shaped({"season": _NUMBERS["season"]}), "bad_season")
+        .otherwise("bad_id")
+    )
 
-def _with_quote_states(parts: DataFrame, so_far: str) -> DataFrame:
-    """Chain lines or splits, of which each ``opens`` a quoted field or not, and ``stays_open`` if it starts in one.
 
-    Adds the same two flags for all parts up to each one, as ``all_open`` and ``all_stay_open``.
-    """
-    # Whether a part ends in quotes depends on whether it starts in them, unless it ends the same either way.
-    return (
-        parts.selectExpr("*", f"sum(opens) {so_far} AS flips")
-        .selectExpr("*", f"max(if(opens = stays_open, flips - opens, NULL)) {so_far} AS void_flips")
-        .withColumn("all_open", F.expr("(flips - coalesce(void_flips, 0)) % 2"))
-        .withColumn("all_stay_open", F.expr("(flips - coalesce(void_flips, -1)) % 2"))
-        .drop("opens", "stays_open", "flips", "void_flips")
+def _parsed(records: DataFrame) -> DataFrame:
+    """The match columns of each accepted ``record``."""
+    record, is_encoded = F.col("record"), F.col("is_encoded")
+    encoded = reduce(lambda text, char: F.replace(text, F.lit(char), F.lit(quote(char))), f"%+{_RESERVED}", record)
+    fields = F.from_csv(F.when(is_encoded, encoded).otherwise(record), MATCH.simpleString(), CSV_DIALECT)
+    rows = records.withColumn("is_encoded", record.rlike(f"[{_RESERVED}]")).withColumn("fields", fields)
+    as_text = "nullif(if(is_encoded, url_decode(fields.{0}), fields.{0}), '') AS {0}".format
+    values = (f"fields.{name}" if name in _NUMBERS else as_text(name) for name in MATCH_COLUMNS)
+    return rows.selectExpr(*FILE_ORDER, *values)
+
+
+def _check_whole_files(contents: DataFrame) -> _Checked:
+    judged = F.transform(records_of(F.col("text")), lambda text: F.struct(text, _problem(text)))
+    rows = (
+        contents.select("file_path", judged.cast("array<struct<text: string, problem: string>>").alias("records"))
+        .selectExpr("file_path", "filter(records, record -> record.problem IS DISTINCT FROM 'blank') AS records")
+        .selectExpr("*", "if(size(records) > 0, records[0].problem <=> 'header', NULL) AS has_header")
+        .selectExpr("*", "if(has_header, slice(records, 2, size(records)), NULL) AS body")
+        # With the accepted records first, their places are their numbers.
+        .selectExpr("*", "filter(body, r -> r.problem IS NULL) || filter(body, r -> r.problem IS NOT NULL) AS sorted")
+        .selectExpr("file_path", "has_header", "posexplode_outer(sorted) AS (place, record)")
+        .selectExpr("file_path", "has_header", "record.*", "bigint(place) AS record_no")
     )
+    rows = materialize(rows, "csv-records")
+    return _Checked(rows.filter("text IS NOT NULL").drop("has_header"), rows.select("file_path", "has_header"))
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The records of several lines, each in the place of its first, with the ``places`` of all."""
+    spanned = spanned_lines(lines)
+
+    def joined_from(source: DataFrame) -> DataFrame:
+        parts = spanned.join(source.select("line", "text"), "line", "left").groupBy("file_path", "span")
+        records = parts.agg(F.expr("sort_array(collect_list(struct(split, line, text))) AS parts")).selectExpr(
+            "file_path",
+            "parts[0].split AS split",
+            "parts[0].line AS line",
+            r"array_join(parts.text, '\n') AS text",
+            "transform(parts, part -> struct(part.split AS split, part.line AS line)) AS places",
+            "exists(parts, part -> part.text IS NULL) AS lacks_lines",
+        )
+        return materialize(records.withColumn("problem", _problem(F.col("text"))), "csv-joined")
 
+    # Good lines are left where they are, unless a field turns out to quote a whole good record.
+    joined = joined_from(lines.filter("opens OR closes OR problem IS NOT NULL"))
+    return joined if joined.filter("lacks_lines").isEmpty() else joined_from(lines)
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. Returns each ``record``, its ``place`` in the file and first split.
 
-    Each split is worked out for a start both outside and inside quotes. One row per split then settles which holds.
+def _line_index(lines: DataFrame, joined: DataFrame) -> DataFrame:
+    """Per ``block`` of lines: masks of those ``spanned`` and those that start an ``accepted`` record.
+
+    ``before`` counts the file's earlier accepted records. ``opening`` has the file's first line that is not blank and
+    whether it is the header; it is null if there is none.
     """
-    by_line = _IN_SPLIT.format("line")
-    text = F.col("text")
-    flags = lines.select(
-        *_SPLIT,
-        "text",
-        F.monotonically_increasing_id().alias("line"),
-        (text.contains('"') & text.rlike(_ENDS_IN_QUOTES)).cast("int").alias("opens"),
-        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).cast("int").alias("stays_open"),
+    facts = (
+        lines.selectExpr(*SPLIT, "line", "problem", "'line' AS kind")
+        .union(joined.selectExpr(*SPLIT, "line", "problem", "'joined'"))
+        .union(joined.selectExpr("file_path", "inline(places)", "NULL", "'part'"))
     )
-    states = _with_quote_states(flags, by_line).selectExpr(
-        "*", f"sum(1 - all_open) {by_line} AS ends", f"sum(1 - all_stay_open) {by_line} AS ends_if_quoted"
+    mask = f"bit_or(if(kind = '{{}}' AND problem IS NULL, {_BIT}, 0L))".format
+    blocks = facts.groupBy(*SPLIT, F.expr(_BLOCK)).agg(
+        F.expr(f"{mask('part')} AS spanned"),
+        F.expr(f"{mask('line')} & ~{mask('part')} | {mask('joined')} AS accepted"),
+        F.expr("min(if(problem = 'blank', NULL, line)) AS filled"),
+        F.expr("min(if(problem = 'header', line, NULL)) AS header"),
     )
-    states = materialize(states, "csv-lines")
-    splits = states.groupBy(*_SPLIT).agg(
-        F.max_by("all_open", "line").alias("opens"),
-        F.max_by("all_stay_open", "line").alias("stays_open"),
-        *(F.max(name).alias(name) for name in ("ends", "ends_if_quoted")),
+    splits = blocks.groupBy(*SPLIT).agg(
+        F.expr("sum(bit_count(accepted)) AS records"),
+        F.expr("nvl2(min(filled), struct(min(filled) AS line, min(filled) <=> min(header) AS is_header), NULL) AS own"),
     )
-    ends = "if(quoted, ends_if_quoted, ends)"
-    starts = (
-        _with_quote_states(splits, _UP_TO_SPLIT)
-        .selectExpr("*", "lag(all_open, 1, 0) OVER (PARTITION BY file_path ORDER BY file_block_start) = 1 AS quoted")
-        .selectExpr(*_SPLIT, "quoted", f"sum({ends}) {_UP_TO_SPLIT} - {ends} AS ends_before")
-    )
-    placed = (
-        states.join(materialize(starts, "csv-starts"), _SPLIT)
-        .selectExpr("*", "1 - if(quoted, all_stay_open, all_open) AS ends_record")
-        .selectExpr("*", f"ends_before + {ends} - ends_record AS place")
-    )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line", "text")))["text"], "\n")
-    return placed.groupBy("file_path", "place").agg(
-        F.min("file_block_start").alias("file_block_start"),
-        F.regexp_replace(joined, r"\r\z", "").alias("record"),
-        F.expr("max(ends_record) = 1 AS closed"),
+    starts = splits.selectExpr(
+        *SPLIT,
+        f"sum(records) {IN_FILE} - records AS before",
+        "min_by(own, nvl2(own, split, NULL)) OVER (PARTITION BY file_path) AS opening",
     )
+    before = f"before + sum(bit_count(accepted)) {IN_SPLIT.format('block')} - bit_count(accepted) AS before"
+    return blocks.join(starts, SPLIT).selectExpr(*SPLIT, "block", "spanned", "accepted", before, "opening")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _classify(records: DataFrame) -> DataFrame:
-    """Split and type the fields, and add ``problem``, which is null for a good record."""
-    unmarked = F.regexp_replace("record", f"^{_BYTE_ORDER_MARK}", "")
-    fields = F.transform(F.regexp_extract_all(F.concat(unmarked, F.lit(",")), F.lit(rf"\G({_FIELD}),")), _unquoted)
-    values = {name: F.expr(f"nullif(get(fields, {number}), '')") for number, name in enumerate(MATCH_COLUMNS)}
-    values["season"] = F.when(~F.col("record").startswith(_BYTE_ORDER_MARK), parse_season(values["season"]))
-    values |= {name: parse_id(values[name]) for name in ("opponent_id", "wrestler_id")}
-    problem = (
-        F.when(F.col("record").rlike(rf"^{_BYTE_ORDER_MARK}?\r*\z"), "blank")
-        .when(~F.col("closed") | (F.size("fields") != len(MATCH_COLUMNS)), "wrong_field_count")
-        .when(F.col("fields") == F.lit(list(CSV_HEADER)), "header")
-        .when(F.isnull("season"), "bad_season")
-        .when(F.isnull("opponent_id") | F.isnull("wrestler_id"), "bad_id")
+def _check_lines(lines: DataFrame) -> _Checked:
+    text = F.col("text")
+    checks = {"line": F.monotonically_increasing_id(), "problem": _problem(text), **quote_marks(text)}
+    lines = materialize(lines.withColumns(checks), "csv-lines")
+    joined = _joined_records(lines)
+    index = materialize(_line_index(lines, joined), "csv-index")
+
+    columns = *SPLIT, "line", _BLOCK, "text", "problem"
+    records = lines.selectExpr(*columns, "false AS is_joined").union(joined.selectExpr(*columns, "true"))
+    records = records.join(index, [*SPLIT, "block"]).filter(f"is_joined OR (spanned & {_BIT}) = 0")
+    records = records.filter("opening.is_header AND line != opening.line")
+    record_no = "before + bit_count(accepted & ~(-1L << int(line & 63))) AS record_no"
+    headers = index.selectExpr("file_path", "opening.is_header AS has_header")
+    return _Checked(records.selectExpr("file_path", "text", "problem", record_no), headers)
+
+
+def _imported(parts: list[_Checked], listed: DataFrame) -> CsvImport:
+    records, headers = (reduce(DataFrame.unionByName, tables) for tables in zip(*parts))
+    records = records.selectExpr("*", r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record")
+    reason = "if(problem = 'header', 'repeated_header', problem) AS reason"
+    bad_files = (
+        headers.unionByName(listed, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(F.max("has_header").alias("has_header"))
+        .filter("has_header IS NOT TRUE")
+        .selectExpr("file_path", "nvl2(has_header, 'bad_header', 'empty_file')", "NULL")
     )
-    typed = records.withColumn("fields", fields).withColumns(values).withColumn("problem", problem)
-    return typed.selectExpr(*_SPLIT, "place", "problem", "nvl2(problem, record, NULL) AS record", *MATCH_COLUMNS)
+    rejects = records.filter("problem != 'blank'").selectExpr("file_path", reason, "record").union(bad_files)
+    return CsvImport(_parsed(records.filter("problem IS NULL")), rejects)
+
+
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, whole: bool) -> DataFrame:
+    texts = reader.text(files.literal(folder), wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+    file_path = original_path(files.path_below(spark, folder)).alias("file_path")
+    return texts.select(file_path, F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+
+
+def scan_records(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of every file below ``folder``, for :func:`check_records`. Works for batches and streams."""
+    return _scan(spark, reader, folder, whole=False)
+
+
+def listed_files(uris: DataFrame, folder: str) -> DataFrame:
+    """The ``file_path`` that :func:`scan_records` gives to each ``uri`` below a folder."""
+    return uris.select(original_path(files.path_below(uris.sparkSession, folder, "uri")).alias("file_path"))
 
 
-def check_records(lines: DataFrame) -> CsvImport:
-    """Split the result of :func:`scan_records`, or one micro-batch of it, into match rows and rejects.
+def check_records(lines: DataFrame, listed: DataFrame) -> CsvImport:
+    """Split a micro-batch of :func:`scan_records` as :func:`read_matches_csv` does.
 
-    A file whose first record is not the header is rejected whole. Otherwise a record needs 13 fields, a
-    four-digit season and two numeric ids. Empty lines are ignored.
+    A file of no bytes has no line, so it is known only from the batch's :func:`listed_files`.
     """
-    good_so_far = f"count_if(problem IS NULL) {_IN_SPLIT.format('place')} AS good"
-    records = materialize(_classify(_join_lines(lines)).selectExpr("*", good_so_far), "csv-records")
-    splits = (
-        records.groupBy(*_SPLIT)
-        .agg(
-            F.expr("max(good) AS good"),
-            F.expr("min(if(problem = 'blank', NULL, place)) AS first_place"),
-            F.expr("min(if(problem = 'header', place, NULL)) AS header_place"),
-        )
-        .selectExpr(
-            *_SPLIT,
-            f"sum(good) {_UP_TO_SPLIT} - good AS good_before",
-            *(f"min({name}) {_UP_TO_SPLIT} AS {name}" for name in ("first_place", "header_place")),
-        )
-    )
-    splits = materialize(splits, "csv-splits")
-    bad_files = (
-        splits.groupBy("file_path")
-        .agg(F.expr("min(first_place) AS first_place"), F.expr("min(header_place) AS header_place"))
-        .filter("(first_place = header_place) IS NOT TRUE")
-        .selectExpr("file_path", "if(first_place IS NULL, 'empty_file', 'bad_header') AS reason")
-    )
-    records = records.join(splits, _SPLIT).selectExpr("*", "good_before + good - 1 AS record_no")
-    usable = records.filter("first_place = header_place AND place > header_place")
-    rejects = usable.filter("problem != 'blank'").selectExpr(
-        "file_path", "if(problem = 'header', 'repeated_header', problem) AS reason", "record"
-    )
-    accepted = usable.filter("problem IS NULL").select(*FILE_ORDER, *MATCH_COLUMNS)
-    return CsvImport(accepted, rejects.unionByName(bad_files, allowMissingColumns=True))
+    return _imported([_check_lines(lines)], listed)
 
 
 def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
     """Load every file below ``folder``. Empty fields become null; all other text, ``NA`` included, stays.
 
-    Large files are scanned, parsed and numbered in splits, even where a field's line breaks span several of them.
+    A file whose first record is not the header is rejected whole. Otherwise a record needs 13 fields, a four-digit
+    season and two numeric ids. Empty lines are ignored. Large files are read in splits, even where a field's line
+    breaks span several of them.
     """
-    return check_records(_with_empty_files(scan_records(spark, spark.read, folder), folder))
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    is_small = F.col("_metadata.file_size") <= min(MAX_WHOLE_FILE_BYTES, split_bytes)
+    contents = _scan(spark, spark.read, folder, whole=True)
+    parts = [_check_whole_files(contents.filter(is_small))]
+    # Files are chosen by size from the listing, so this reads none of them.
+    if contents.filter(~is_small).rdd.getNumPartitions():
+        parts.append(_check_lines(scan_records(spark, spark.read, folder).filter(~is_small)))
+    return _imported(parts, listed_files(files.scanned_uris(contents), folder))
 
 
 def in_file_order(records: DataFrame) -> DataFrame:

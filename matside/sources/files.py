@@ -6,7 +6,7 @@ import uuid
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,13 @@ def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def scanned_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, even one of no bytes, from the listing that Spark holds."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark).toDF("uri")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     file_system, location = locate(spark, path)
@@ -68,16 +75,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a JSON record written by :func:`write_record`."""
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """:func:`move` to a path whose folder may not exist yet."""
+    make_folder(spark, target.rpartition("/")[0])
+    move(spark, source, target)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a JSON record written by :func:`write_record`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

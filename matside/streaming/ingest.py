@@ -11,12 +11,12 @@ from matside.operators.merge import newest_captures
 from matside.operators.prepare import match_date
 from matside.schemas import MATCH, MATCH_COLUMNS
 from matside.session import run_together
-from matside.sources.csv_import import check_records
+from matside.sources.csv_import import check_records, listed_files
 from matside.sources.keyed_table import KeyedTable
 from matside.sources.pages import parse_pages, scan_pages
 from matside.sources.scratch import materialize
 from matside.sources.tables import no_rows, use_all_cores
-from matside.streaming.runner import append_batch, first_arrivals, for_each_batch, read_appended
+from matside.streaming.runner import append_batch, first_arrivals, for_each_batch, read_appended, uris_of_batch
 
 
 def ingest_matches(feed: DataFrame, output: str) -> DataStreamWriter:
@@ -75,14 +75,15 @@ def extracted_bouts(spark: SparkSession, output: str) -> DataFrame:
     return _bout_table(spark, output).read().filter("position IS NOT NULL").drop("fetched_at")
 
 
-def load_result_files(records: DataFrame, output: str) -> DataStreamWriter:
+def load_result_files(records: DataFrame, output: str, folder: str) -> DataStreamWriter:
     """Append the good records of newly landed CSV files to ``output/matches`` by season, and quarantine the rest.
 
-    ``records`` is a stream from :func:`~matside.sources.csv_import.scan_records`, which gives each file once.
+    ``records`` is the stream that :func:`~matside.sources.csv_import.scan_records` reads from ``folder``, which gives
+    each file once.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        loaded = check_records(batch)
+        loaded = check_records(batch, listed_files(uris_of_batch(batch.sparkSession, output, batch_id), folder))
         run_together(
             batch.sparkSession,
             lambda: append_batch(loaded.matches, f"{output}/matches", batch_id, "season"),

@@ -4,6 +4,7 @@ A job is a function from a stream and an output folder to a ``DataStreamWriter``
 since results and corrections arrive weeks late and all of them must count.
 """
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -65,6 +66,21 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return bounded_reader(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def uris_of_batch(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """The ``uri`` of every file in a micro-batch of a job that watches one folder, from the job's checkpoint.
+
+    The batch itself shows only the files that gave a row.
+    """
+
+    def listed_until(batch: int) -> int:
+        return json.loads(files.read_bytes(spark, f"{output}/checkpoint/offsets/{batch}").splitlines()[-1])["logOffset"]
+
+    listings = range(listed_until(batch_id - 1) + 1 if batch_id else 0, listed_until(batch_id) + 1)
+    logs = [f"{files.literal(output)}/checkpoint/sources/0/{{{number},{number}.compact}}" for number in listings]
+    entries = spark.read.schema("path string, batchId long").json(logs)
+    return entries.filter(F.col("batchId").isin(*listings)).selectExpr("path AS uri")
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each key over the whole life of a stream.
 

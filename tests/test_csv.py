@@ -1,5 +1,7 @@
 """CSV round trips, and imports against Python's own CSV reader."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,10 +11,11 @@ from matside.queries import exchange, wrestlers_sql
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS, SchemaError
 from matside.session import session_settings
 from matside.sources import csv_export, csv_import
+from matside.sources.landing import land_files
 from matside.sources.tables import read_table
 from tests import samples
 from tests.brute_force import Crawl, accepted_records, csv_records
-from tests.compare import assert_same_rows, file_states, load, pick, run_sql
+from tests.compare import assert_same_rows, file_states, load, pick, plan_of, run_sql, written_plans
 
 
 def as_read_back(rows):
@@ -83,7 +86,7 @@ def test_import_accepts_what_a_plain_reader_accepts(spark, data_dir, hot_keys):
 
 def test_import_says_why_it_rejects(spark, data_dir, tmp_path):
     folder = tmp_path / "landed here"
-    csv_import.land_files(read_table(spark, data_dir, "result_files").filter("file_path LIKE '%odd%'"), str(folder))
+    land_files(read_table(spark, data_dir, "result_files").filter("file_path LIKE '%odd%'"), str(folder))
     assert list(tmp_path.iterdir()) == [folder]
     rejects = csv_import.read_matches_csv(spark, str(folder)).rejects
     assert Counter(rejects.select("file_path", "reason").collect()) == {
@@ -143,8 +146,8 @@ def test_the_union_refuses_a_source_of_another_layout(spark):
         union_matches(archive=raw, files=raw.withColumn("season", raw.season.cast("string")))
 
 
-@pytest.mark.parametrize("remote", [False, True])
-def test_no_file_stops_the_import_or_loses_text(spark, tmp_path, remote_folder, remote):
+@pytest.mark.parametrize("remote, split", [(False, "100"), (True, "100"), (True, "128m")])
+def test_no_file_stops_the_import_or_loses_text(spark, tmp_path, remote_folder, remote, split):
     # The damaged records are made up.
     good = "2024,11/05,Lake Open,157,W,DEC,6-1,Bo Birch,2,Hill Tech,Ann Ash,1,"
     contents = {
@@ -155,8 +158,8 @@ def test_no_file_stops_the_import_or_loses_text(spark, tmp_path, remote_folder,
     }
     folder = remote_folder if remote else str(tmp_path)
     exports = [{"file_path": path, "content": content} for path, content in contents.items()]
-    csv_import.land_files(samples.frame(spark, "result_files", exports), f"{folder}/landed")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "8"}):
+    land_files(samples.frame(spark, "result_files", exports), f"{folder}/landed")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.maxPartitionNum": "8"}):
         loaded = csv_import.read_matches_csv(spark, f"{folder}/landed")
     schools = [row.wrestler_school for row in sorted(loaded.matches.collect())]
     assert schools == ["Not packed", '6" tall', 'a\n\n,"b",\n', "Lake\r", "Lake\r", "Lake", "After"]
@@ -172,7 +175,67 @@ def test_one_large_file_is_parsed_and_numbered_by_many_tasks(spark, tmp_path, ma
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.maxPartitionNum": "8"}):
         loaded = csv_import.read_matches_csv(spark, str(tmp_path))
     assert_same_rows(loaded.matches, accepted_records([{"file_path": "full.csv", "content": content}]))
-    # Each task stores the records that it has numbered in a file of its own.
+    # Each task stores the records that it has checked in a file of its own.
     stored = [spark.read.parquet(path) for path in loaded.matches.inputFiles()]
-    sizes = [part.filter("problem IS NULL").count() for part in stored if "event" in part.columns]
+    sizes = [part.filter("problem IS NULL").count() for part in stored if "problem" in part.columns]
     assert sum(sizes) == 400 and max(sizes) < sum(sizes) / 2
+
+
+@pytest.fixture(params=["128m", "700"], ids=["whole", "in_splits"])
+def either_way(request, spark):
+    """Read the test's files whole, and in splits."""
+    settings = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "8"}
+    with session_settings(spark, settings):
+        yield
+
+
+def test_any_text_survives(spark, tmp_path, either_way):
+    chance = random.Random(1)
+    quoted_record = "\n2024,11/05,Lake Open,157,W,DEC,6-1,Bo Birch,2,Hill Tech,Ann Ash,1,Lake State\n"
+    pieces = [*'""",,\n\n\r\\ #%+a\x00é', "\r\n", chr(0xFFFF), samples.BYTE_ORDER_MARK, quoted_record, samples.HEADER]
+
+    def text():
+        return "".join(chance.choices(pieces, k=chance.randrange(5)))
+
+    def content(rows):
+        return samples.csv_text([samples.match(date_text=text(), event=text(), wrestler_school=text()) for _ in rows])
+
+    exports = [{"file_path": f"{size}.csv", "content": content(range(size))} for size in (1, 63, 64, 65, 1_500)]
+    for export in exports:
+        (tmp_path / export["file_path"]).write_bytes(export["content"].encode())
+    loaded = csv_import.read_matches_csv(spark, str(tmp_path))
+    assert_same_rows(loaded.matches, accepted_records(exports))
+    assert loaded.rejects.collect() == []
+
+
+def test_a_stray_quote_costs_at_most_its_own_line(spark, tmp_path, either_way):
+    # The damaged records are made up.
+    good = "2024,11/05,Lake Open,157,W,DEC,6-1,Bo Birch,2,Hill Tech,Ann Ash,1,"
+    endings = ['6"', '"two\nlines"', '"never closed', '"Lake, State"', "Last"]
+    lines = ["\n" * 800, samples.HEADER, *(good + ending for ending in endings)]
+    for name, kept in {"quotes.csv": lines, "blank.csv": lines[:1], "headless.csv": lines[::2]}.items():
+        (tmp_path / name).write_text("\n".join(kept))
+    loaded = csv_import.read_matches_csv(spark, str(tmp_path))
+    schools = [row.wrestler_school for row in sorted(loaded.matches.collect())]
+    assert schools == ['6"', "two\nlines", "Lake, State", "Last"]
+    assert sorted(loaded.rejects.collect()) == [
+        ("blank.csv", "empty_file", None),
+        ("headless.csv", "bad_header", None),
+        ("quotes.csv", "wrong_field_count", good + '"never closed'),
+    ]
+
+
+def test_small_files_need_no_shuffle(spark, tmp_path):
+    (tmp_path / "team.csv").write_bytes(samples.csv_text([samples.match(event="two\nlines")] * 40).encode())
+    with written_plans() as plans:
+        matches = csv_import.read_matches_csv(spark, str(tmp_path)).matches
+    assert len(plans) == 1 and not re.search("Aggregate|Window|Join|Exchange", plans[0] + plan_of(matches))
+    assert "from_csv" in plan_of(matches) and matches.count() == 40
+
+
+def test_a_large_file_is_stored_once_and_only_its_spanned_lines_are_gathered(spark, tmp_path, stored_row_counts):
+    rows = [samples.match(event="two\nlines" if row % 1_000 == 0 else "Lake, Open") for row in range(16_000)]
+    (tmp_path / "full.csv").write_bytes(samples.csv_text(rows).encode())
+    matches = csv_import.read_matches_csv(spark, str(tmp_path)).matches
+    assert sorted(row.record_no for row in matches.collect()) == list(range(16_000))
+    assert stored_row_counts == [0, 1 + 16_000 + 16, 16, 251] and "hashpartitioning" not in plan_of(matches)

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from matside.queries import streams
 from matside.schemas import INPUT_TABLES
-from matside.sources.csv_import import land_files, scan_records
+from matside.sources.csv_import import scan_records
+from matside.sources.landing import land_files
 from matside.sources.keyed_table import KeyedTable
 from matside.streaming import ingest, monitors, runner, tallies
 from tests.brute_force import Crawl, accepted_records, newest_good_captures
@@ -107,11 +108,19 @@ def test_streamed_bouts_are_those_of_the_newest_captures(spark, data_dir):
 def test_streamed_files_that_are_rejected_are_quarantined(spark, tmp_path, output):
     contents = {"null.csv": None, "other.csv": "Rank,Team\n1,Lake State\n", "short.csv": f"{HEADER}\n2024,11/05\n"}
     exports = [{"file_path": path, "content": content} for path, content in contents.items()]
-    land_files(frame(spark, "result_files", exports), str(tmp_path / "inbox"))
-    records = scan_records(spark, runner.bounded_reader(spark), str(tmp_path / "inbox"))
-    runner.start(ingest.load_result_files, records, output).awaitTermination()
-    reasons = dict(spark.read.parquet(f"{output}/quarantine").select("file_path", "reason").collect())
-    assert reasons == {"null.csv": "empty_file", "other.csv": "bad_header", "short.csv": "wrong_field_count"}
+    inbox = tmp_path / "inbox"
+    land_files(frame(spark, "result_files", exports), str(inbox))
+    records = scan_records(spark, runner.bounded_reader(spark), str(inbox))
+    for name in ("no bytes.csv", "é 5% + [later].csv"):
+        (inbox / name).touch()
+        runner.start(partial(ingest.load_result_files, folder=str(inbox)), records, output).awaitTermination()
+    assert sorted(spark.read.parquet(f"{output}/quarantine").select("file_path", "reason").collect()) == [
+        ("no bytes.csv", "empty_file"),
+        ("null.csv", "empty_file"),
+        ("other.csv", "bad_header"),
+        ("short.csv", "wrong_field_count"),
+        ("é 5% + [later].csv", "empty_file"),
+    ]
     assert ingest.loaded_season_totals(spark, output).isEmpty()
 
 

@@ -4,6 +4,7 @@ from pyspark import TaskContext
 
 from matside.operators.skew import index_rows
 from matside.sources import csv_export, csv_import
+from matside.sources.landing import land_files
 from tests import samples
 from tests.compare import assert_same_rows
 
@@ -27,7 +28,7 @@ def test_the_index_has_no_gaps_or_doubles(spark, many_files):
 def test_files_are_landed_and_exported_once(spark, tmp_path):
     rows = [samples.match(wrestler_id=number) for number in range(9)]
     exports = [{"file_path": f"{row['wrestler_id']}.csv", "content": samples.csv_text([row])} for row in rows]
-    csv_import.land_files(flaky(samples.frame(spark, "result_files", exports)), str(tmp_path / "landed"))
+    land_files(flaky(samples.frame(spark, "result_files", exports)), str(tmp_path / "landed"))
     loaded = csv_import.in_file_order(csv_import.read_matches_csv(spark, str(tmp_path / "landed")).matches)
     csv_export.write_full_csv(flaky(loaded), str(tmp_path / "export"))
     assert_same_rows(csv_export.read_export(spark, str(tmp_path / "export")), rows)

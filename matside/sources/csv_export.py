@@ -17,11 +17,10 @@ from matside.sources.scratch import materialize
 # Quotes are doubled, not escaped with a backslash. With a fixed line end, Spark leaves line breaks in fields alone.
 CSV_DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
+_RECORD_OPTIONS = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WRITE_OPTIONS = {
-    **CSV_DIALECT,
+    **_RECORD_OPTIONS,
     "header": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 0,
     # On a local disk, leave out Hadoop's checksum files, which make an export unreadable once someone edits it.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -41,6 +40,11 @@ def _nulls_last(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
 
+def csv_record() -> Column:
+    """A row's match columns and line end as :func:`write_csv` writes them."""
+    return F.concat(F.to_csv(F.struct(*MATCH_COLUMNS), _RECORD_OPTIONS), F.lit(CSV_DIALECT["lineSep"]))
+
+
 def write_csv(rows: DataFrame, path: str, *folders: str, keep_others: bool = False) -> None:
     """Write the match columns under their header names, in subfolders named by further columns."""
     spark = rows.sparkSession

@@ -1,17 +1,28 @@
 """A release has exactly its readable names, reads back in order, and is replaced as a whole."""
 
+import shutil
+from itertools import count
+
+import pytest
+
 from matside.queries import crawl
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS
-from matside.sources.release import read_release, write_release
+from matside.sources import files, release
+from matside.sources.release import FULL, SEASONS, TEAMS, finish_release, read_release, write_release
 from tests.brute_force import Crawl, csv_records
 from tests.compare import assert_same_rows, load, pick, rows_of
-from tests.samples import frame, match, numbered
+from tests.samples import AWKWARD_TEXTS, frame, match, numbered
+from tests.test_task_failures import flaky
+
+
+def with_slugs(spark, rows):
+    return frame(spark, "raw_matches", numbered(rows)).selectExpr("*", "lower(wrestler_school) AS team_slug")
 
 
 def test_names_order_and_reruns(spark, tmp_path):
     schools = ["Lake State", "_A&M [é] 5%+'", "a:b"]
     rows = [match(season=2023 + n % 2, wrestler_school=schools[n % 3], score=f"{n}-0") for n in range(12)]
-    matches = frame(spark, "raw_matches", numbered(rows)).selectExpr("*", "lower(wrestler_school) AS team_slug")
+    matches = with_slugs(spark, rows)
     write_release(matches, str(tmp_path), ["seq"])
     header, *records = csv_records((tmp_path / "Team Results/_A&M [é] 5%+'/2024__a&m [é] 5%+'.csv").read_text())
     assert header == list(CSV_HEADER) and [record[6] for record in records] == ["1-0", "7-0"]
@@ -37,3 +48,59 @@ def test_every_level_holds_the_whole_dataset_in_the_same_order(spark, data_dir):
     assert_same_rows(pick(teams, *MATCH_COLUMNS), pick(site.matches(site.entries(active)), *MATCH_COLUMNS))
     for rows in others:
         assert_same_rows(pick(rows, "record_no", *MATCH_COLUMNS), pick(teams, "record_no", *MATCH_COLUMNS))
+
+
+def test_retried_tasks_write_the_same_bytes_as_the_csv_writer(spark, tmp_path):
+    rows = [match(event=text, score=text) for text in AWKWARD_TEXTS]
+    write_release(flaky(with_slugs(spark, rows)), str(tmp_path / "a b%20"), ["seq"])
+    (full,) = (tmp_path / "a b%20" / FULL).glob("part-*")
+    assert (tmp_path / "a b%20" / TEAMS / "Lake State/2024_lake state.csv").read_bytes() == full.read_bytes()
+
+
+def test_more_teams_need_no_more_file_calls_from_the_driver(spark, tmp_path, monkeypatch):
+    locate, calls = files.locate, {1: [], 200: []}
+    for teams, made in calls.items():
+        monkeypatch.setattr(files, "locate", lambda *arguments, made=made: made.append(arguments) or locate(*arguments))
+        rows = [match(wrestler_school=f"School {team}") for team in range(teams)]
+        write_release(with_slugs(spark, rows), str(tmp_path / str(teams)), ["seq"])
+        assert len(list((tmp_path / str(teams) / TEAMS).glob("*/*"))) == teams
+    assert len(calls[200]) == len(calls[1])
+
+
+def test_a_store_that_only_hadoop_reaches_is_named_by_the_driver(spark, remote_folder):
+    with pytest.warns(RuntimeWarning, match="tasks cannot name files"):
+        write_release(with_slugs(spark, [match()]), remote_folder, ["seq"])
+    assert read_release(spark, remote_folder).filter("level = 'team'").first().path.endswith("/2024_lake state.csv")
+
+
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_stop_at_any_rename_of_the_swap_leaves_one_whole_release(spark, tmp_path, monkeypatch, killed):
+    old, staged, move = tmp_path / "old", tmp_path / "staged", files.move
+    write_release(with_slugs(spark, [match(event="old")]), str(old), ["seq"])
+    with monkeypatch.context() as patch:
+        patch.setattr(release, "_publish", lambda _, staging, *__: shutil.copytree(staging, staged))
+        write_release(with_slugs(spark, [match(event="new")]), str(old), ["seq"])
+
+    def events(paths):
+        return [csv_records(file.read_text())[1][2] for path in paths for file in path.rglob("*.csv") if file.is_file()]
+
+    # One rename publishes, three take the old entries away, three bring the new ones, and one ends the swap.
+    for stop in range(8):
+        output, renames = shutil.copytree(old, tmp_path / str(stop)), count()
+        staging, entries = shutil.copytree(staged, output / "_staging"), [output / e for e in (TEAMS, SEASONS, FULL)]
+
+        def stop_or_move(*arguments, stop=stop, renames=renames):
+            if (number := next(renames)) == stop or (killed and number > stop):
+                raise OSError("stopped")
+            move(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(files, "move", stop_or_move)
+            release._publish(spark, str(staging), str(output), str(output / "_earlier/first"))
+        whole = ["new" if killed and stop else "old"] * 3
+        assert len(set(events(entries))) <= 1
+        if killed and stop in (2, 5):
+            assert [row.event for row in read_release(spark, str(output)).collect() if row.level] == whole
+        if killed:
+            finish_release(spark, str(output))
+        assert events(entries) == whole and not (output / "_incoming").exists()

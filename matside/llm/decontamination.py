@@ -7,9 +7,13 @@ where the item repeats a name, the document repeats its own. An alignment that d
 Only *seeds*, the windows rich in literal tokens, can start an alignment. It is then extended over all other windows of
 the item, each looked up at its one place in the document, so that runs of placeholders are never paired at large.
 
+What many items share, such as their instruction, is *boilerplate*. It neither seeds an alignment nor counts as
+evidence, so a document that holds it is not paired with all those items. Items of one template are matched once.
+
 A Bloom filter of the benchmark's windows, of a bounded size, keeps nearly all document windows out of the join.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +27,7 @@ from matside.llm import arrays
 from matside.llm.corpus import NO_ID, ROW_KEY, keyed, with_findings, workspace
 from matside.llm.hashing import mix, window_hashes
 from matside.llm.templates import LITERAL, Form, canonical_forms
-from matside.operators.skew import salted_join
+from matside.operators.skew import salted_join, top_rows
 from matside.sources.scratch import materialize
 
 # The filter has 8 words per benchmark window, up to 16 MiB. A fuller one only lets more windows into the join.
@@ -37,6 +41,10 @@ MAX_BROADCAST_TOKENS = 1_000_000
 _ROWS_PER_BATCH = 20_000
 _WINDOWS = """id long, text_hash long, templated boolean, window long, start long, length long,
     values array<long>, kinds array<byte>, seed boolean, whole boolean"""
+_FORMS = "id long, text_hash long, templated boolean, form long, repeats long"
+
+# Either form of an item.
+_ITEM_FORM = [*ROW_KEY, "templated"]
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,9 @@ class Evidence:
     placeholders; an item without such a window is seeded by its richest ones. Alignments need a slot consistency of
     ``min_consistency``. Together they must cover ``min_tokens`` tokens of the item, or the share ``min_coverage``.
 
+    A window of more than ``max_sharers`` different items is boilerplate. Only an item's other tokens count towards
+    ``min_tokens``, and they too must reach ``min_coverage``. An item without any must be covered completely.
+
     A form of fewer than ``min_literals`` tokens, or of placeholders alone, turns up inside unrelated texts. It is
     compared as a whole with whole documents.
     """
@@ -56,6 +67,7 @@ class Evidence:
     min_consistency: float = 0.75
     min_tokens: int = 13
     min_coverage: float = 0.8
+    max_sharers: int = 4
 
 
 def _passes(bloom_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -135,6 +147,46 @@ def _windows(
                     )
 
 
+def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For both forms of each text, a hash of its symbols and one of where its values recur."""
+    for block in arrays.text_blocks(batches):
+        for templated, form in enumerate(canonical_forms(block["text"])):
+            rows = arrays.owners(np.diff(form.offsets))
+            places = mix((np.arange(len(rows)) - form.offsets[rows] + 1).view(np.uint64))
+            _, firsts, values = np.unique(form.values + mix(rows.view(np.uint64)), True, True)
+            parts = {"form": form.symbols, "repeats": mix(places[firsts[values]])}
+            hashes = {name: arrays.segment_sums(mix(part + places), form.offsets) for name, part in parts.items()}
+            own = {name: block[name] for name in ROW_KEY} | {"templated": np.full(len(block), templated, bool)}
+            yield pa.record_batch(own | {name: values.view(np.int64) for name, values in hashes.items()})
+
+
+def _item_windows(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """The windows of the first item of each form. Tokens from ``own_start`` to ``own_end`` are not boilerplate."""
+    forms = top_rows(items.mapInArrow(_forms, _FORMS), ["templated", "form", "repeats"], ROW_KEY, 1, "copy")
+    windows = items.mapInArrow(partial(_windows, evidence=evidence), _WINDOWS).join(forms, _ITEM_FORM)
+    windows, by_window = materialize(windows, "item-windows"), ["templated", "window"]
+    sharers = windows.groupBy(*by_window).agg(F.count_distinct("form").alias("sharers"))
+
+    item, common = f"PARTITION BY {', '.join(_ITEM_FORM)}", f"sharers > {evidence.max_sharers}"
+    end, earlier = "start + size(kinds)", "ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        salted_join(windows, sharers, by_window, spread_by=[*ROW_KEY, "start"])
+        .selectExpr("*", f"coalesce(max(if({common}, {end}, 0)) OVER ({item} {earlier}), 0) AS own_start")
+        .selectExpr(
+            *by_window,
+            "kinds",
+            "whole",
+            # An item of boilerplate alone is seeded by its rarest window.
+            f"seed AND (NOT {common} OR start = min_by(start, (NOT seed, sharers, start)) OVER ({item})) AS seed",
+            "struct(id, text_hash) AS item",
+            *(f"{name} AS item_{name}" for name in ("start", "length", "values")),
+            "own_start",
+            f"min(if({common}, start, length)) OVER ({item} ORDER BY start DESC) AS own_end",
+            f"length - sum(if({common}, {end} - greatest(start, own_start), 0)) OVER ({item}) AS own_length",
+        )
+    )
+
+
 def _extended(seen: DataFrame, known: DataFrame, is_small: bool) -> DataFrame:
     """The matches of seeds, and those of the same items' other windows at the same shifts."""
     seeds, others = known.filter("seed"), known.filter("NOT seed")
@@ -154,12 +206,13 @@ def _extended(seen: DataFrame, known: DataFrame, is_small: bool) -> DataFrame:
 
 def _best_items(matches: DataFrame, evidence: Evidence) -> DataFrame:
     """From matching windows to one row per contaminated document."""
-    pair = [*ROW_KEY, "item", "templated", "item_length"]
+    pair = [*ROW_KEY, "item", "templated", "item_length", "own_length"]
     aligned = matches.selectExpr(
         *pair,
         "start - item_start AS shift",
         """inline(transform(kinds, (kind, i) -> named_struct(
-            'place', item_start + i, 'kind', kind, 'was', item_values[i], 'now', values[i])))""",
+            'place', struct(item_start + i AS at, item_start + i >= own_start AND item_start + i < own_end AS is_own),
+            'kind', kind, 'was', item_values[i], 'now', values[i])))""",
     )
     alignments = aligned.groupBy(*pair, "shift").agg(
         F.collect_set("place").alias("places"),
@@ -178,13 +231,15 @@ def _best_items(matches: DataFrame, evidence: Evidence) -> DataFrame:
         )
         .groupBy(*pair)
         .agg(
-            F.size(F.collect_set("place")).alias("matched_tokens"),
+            F.collect_set("place").alias("places"),
             F.min("consistency").alias("slot_consistency"),
             F.bool_and("changed").alias("reparameterised"),
         )
-        .withColumn("coverage", F.col("matched_tokens") / F.col("item_length"))
-        .filter((F.col("matched_tokens") >= evidence.min_tokens) | (F.col("coverage") >= evidence.min_coverage))
+        .selectExpr("*", "size(places) / item_length AS coverage", "size(filter(places, p -> p.is_own)) AS own_tokens")
     )
+    own_coverage = F.expr("coalesce(try_divide(own_tokens, own_length), floor(coverage))")
+    is_covered = F.least("coverage", own_coverage) >= evidence.min_coverage
+    items = items.filter((F.col("own_tokens") >= evidence.min_tokens) | is_covered)
     item_id = F.expr(f"nullif(item.id, {NO_ID}) AS item_id")
     details = F.struct(item_id, "coverage", "slot_consistency", "reparameterised")
     strength = F.struct("coverage", ~F.col("reparameterised"), "slot_consistency", F.bitwise_not("item.id"))
@@ -195,19 +250,15 @@ def _findings(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> Data
     text = F.make_valid_utf8("text").alias("text")
     with workspace(docs.sparkSession) as keep:
         items = keyed(benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")), text)
-        known = materialize(items.mapInArrow(partial(_windows, evidence=evidence), _WINDOWS), "item-windows")
-        count, widths = known.select(F.count("*"), F.collect_set(F.when(~F.col("whole"), F.size("kinds")))).first()
+        known = materialize(_item_windows(items, evidence), "known-windows")
+        count, widths, too_short = known.selectExpr(
+            "count(*)", "collect_set(if(whole, NULL, size(kinds)))", "count_if(whole AND NOT templated)"
+        ).first()
+        if too_short:
+            warnings.warn(f"{too_short} benchmark items are so short that they match only whole texts", stacklevel=3)
 
         search = partial(_windows, evidence=evidence, widths=widths, bloom_words=_bloom_words(known, count))
         seen = keyed(docs, text).mapInArrow(search, _WINDOWS).drop("length", "kinds", "seed", "whole")
-        known = known.selectExpr(
-            "templated",
-            "window",
-            "kinds",
-            "seed",
-            "struct(id, text_hash) AS item",
-            *(f"{name} AS item_{name}" for name in ("start", "length", "values")),
-        )
         matches = _extended(materialize(seen, "seen"), known, count * evidence.window <= MAX_BROADCAST_TOKENS)
         return keep(_best_items(matches, evidence), "contaminated")
 
@@ -217,8 +268,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     Returns for every input row ``doc_id`` and ``contaminated``. For the best-covered item, and null for a clean row,
     there follow ``item_id``, the ``coverage`` of its tokens, ``slot_consistency`` and whether it was
-    ``reparameterised``; ties go to the smallest id. Null and empty texts are clean, items with very few tokens match
-    only whole documents, equal items count as the first of them, and repeats of a row get the same result.
+    ``reparameterised``; ties go to the smallest id. Null and empty texts are clean, equal items count as the first of
+    them, and repeats of a row get the same result. Items with very few tokens match only whole documents, and a warning
+    counts them. Other columns are ignored, no documents give no rows, and with no items all are clean. A very long text
+    is searched whole, by a task that needs about 20 bytes of memory for each byte of prose.
     """
     rows = with_findings(docs, _findings(docs, benchmark, evidence), "doc_id")
     return rows.select("doc_id", F.col("best").isNotNull().alias("contaminated"), "best.*")

@@ -31,7 +31,7 @@ UNIT_WORDS = """
     second minute hour day week month year cent dollar euro yen rupee peso percent degree
 """.split()
 
-# English words that open sentences. Any other capitalised token is taken for a name.
+# English words that open sentences. Any other token with a capital, as in McCoy or IBM, is taken for a name.
 SENTENCE_OPENERS = """
     a an the this that these those each every all some i you he she it we they his her its their there
     how what when where which who why if and but or so then after before at by for from in of on to with
@@ -114,7 +114,7 @@ def _kinds(tokens: pa.Array, folded: pa.Array, first_bytes: np.ndarray) -> np.nd
         **dict.fromkeys([*UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS)], UNIT),
     }
     listed = pa.array(known.values(), pa.int8()).take(pc.index_in(folded, pa.array(known.keys(), folded.type)))
-    by_case = pc.multiply(pc.utf8_is_title(tokens).cast(pa.int8()), pa.scalar(NAME, pa.int8()))
+    by_case = pc.multiply(pc.not_equal(tokens, folded).cast(pa.int8()), pa.scalar(NAME, pa.int8()))
     is_digit = (first_bytes >= ord("0")) & (first_bytes <= ord("9"))
     return np.where(is_digit, np.int8(NUMBER), pc.coalesce(listed, by_case).to_numpy())
 

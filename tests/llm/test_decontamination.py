@@ -1,11 +1,12 @@
 """Benchmark items are found in their disguises, and look-alikes are left alone. The questions are made up."""
 
 import random
+from itertools import groupby, product
 
 import pytest
 
 from matside.llm import decontamination, queries
-from matside.llm.decontamination import drop_contaminated, find_contamination
+from matside.llm.decontamination import Evidence, drop_contaminated, find_contamination
 from tests.compare import assert_same_rows, load
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose, with_clashing_columns
 
@@ -17,6 +18,8 @@ SHORT_ITEM = "name the largest inland sea"
 ITEM = QUESTION.format("Tom", "Sara", "Tom", "Sara", "3", "miles")
 BENCHMARK = [(7, ITEM), (8, ITEM), (9, SHORT_ITEM), (10, None), (11, ""), (12, "yes"), (13, "1 + 2 = 3")]
 
+pytestmark = pytest.mark.filterwarnings("ignore:.* benchmark items are so short")
+
 
 def benchmark(spark, items=BENCHMARK):
     return with_clashing_columns(corpus(spark, items).withColumnRenamed("doc_id", "item_id"))
@@ -89,7 +92,8 @@ def test_clean_rows_stay_unchanged_and_tables_may_be_empty(spark):
     docs = with_clashing_columns(corpus(spark, [*ODD_DOCUMENTS, (9006, ITEM)]))
     assert_same_rows(drop_contaminated(docs, benchmark(spark)), docs.filter(~docs.text.eqNullSafe(ITEM)))
     assert_same_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
-    assert find_contamination(docs.limit(0), benchmark(spark)).isEmpty()
+    with pytest.warns(UserWarning, match="2 benchmark items are so short"):
+        assert find_contamination(docs.limit(0), benchmark(spark)).isEmpty()
 
 
 def test_the_sample_against_substring_search(spark, corpus_dir):
@@ -100,3 +104,60 @@ def test_the_sample_against_substring_search(spark, corpus_dir):
     possible = {doc_id for doc_id, text in texts.items() if any(half in text for half in halves)}
     found = {row.doc_id for row in queries.benchmark_contamination(spark, corpus_dir).filter("contaminated").collect()}
     assert verbatim and verbatim <= found <= possible
+
+
+def test_a_shared_instruction_is_no_evidence_and_pairs_nothing(spark, monkeypatch):
+    chance, best_items, match_rows = random.Random(1), decontamination._best_items, []
+    instruction, closing = prose(chance, 60), prose(chance, 12)
+    questions = [prose(chance, 10, 10**9) for _ in range(200)]
+    items = [f"{instruction} {question}" for question in questions] + [f"{closing} {n}" for n in questions] + [closing]
+    cases = {f"{prose(chance, 9)} {instruction} {prose(chance, 9)}": None for _ in range(200)}
+    cases |= {f"{instruction} {questions[3].split()[0]}": None, closing.rpartition(" ")[0]: None}
+    cases |= {f"so {items[5]} then": 5, f"so {closing} then": 400}
+
+    def count_and_judge(matches, evidence):
+        match_rows.append(matches.count())
+        return best_items(matches, evidence)
+
+    monkeypatch.setattr(decontamination, "_best_items", count_and_judge)
+    found = find_contamination(corpus(spark, list(enumerate(cases))), benchmark(spark, list(enumerate(items))))
+    assert sorted(found.select("doc_id", "item_id").collect()) == list(enumerate(cases.values()))
+    assert match_rows[0] < 300
+
+
+def test_random_renamings_against_sliding_every_template_over_every_text(spark):
+    chance = random.Random(2)
+    fillers = {
+        "name": ["Tom", "Li", "McCoy", "DeShawn", "IBM", "eBay", "Émile", "HP"],
+        "number": ["3", "12", "seven", "40", "1999", "86", "5th", "ninety"],
+        "unit": ["km", "miles", "euros", "kg", "hours", "percent", "cups", "ft"],
+    }
+    kind_of = {word: kind for kind, words in fillers.items() for word in words}
+
+    def filled(template):
+        values = {kind: chance.sample(words, 3) for kind, words in fillers.items()}
+        return [word if isinstance(word, str) else values[word[0]][word[1]] for word in template]
+
+    def holds(words, item):
+        for start in range(len(words) - len(item) + 1):
+            pairs = set(zip(item, words[start:]))
+            if all(kind_of.get(was, was) == kind_of.get(now, now) for was, now in pairs):
+                if len(pairs) == len({was for was, _ in pairs}) == len({now for _, now in pairs}):
+                    return True
+        return False
+
+    slots = list(product(fillers, range(3)))
+    drafts = ([chance.choice([*slots, *prose(chance, 12).split()]) for _ in range(24)] for _ in range(30))
+    templates = [[next(run) for _, run in groupby(draft, lambda word: word[0] in fillers or word)] for draft in drafts]
+    items = [filled(template) for template in templates * 8]
+    texts = [filled(chance.choice(templates)) for _ in range(400)]
+    for words in texts[::2]:
+        place = chance.randrange(len(words))
+        words[place] = chance.choice(fillers.get(kind_of.get(words[place]), ["other"]))
+    texts = [[*prose(chance, 5).split(), *words, "end"] for words in texts]
+
+    docs, listed = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    whole_items = Evidence(min_consistency=1, min_tokens=1_000, min_coverage=1)
+    found = find_contamination(corpus(spark, docs), benchmark(spark, listed), whole_items).filter("contaminated")
+    expected = {number for number, words in enumerate(texts) if any(holds(words, item) for item in items)}
+    assert {row.doc_id for row in found.collect()} == expected and 200 < len(expected) < 350

@@ -4,7 +4,7 @@ Patterns find the protected entities, such as one e-mail address. Masking them i
 street occurs with that address and hardly anywhere else. Following Sanchez and Batet (2016), a term ``t`` discloses
 ``PMI(c, t) = log(P(c | t) / P(c))`` of the ``IC(c) = -log P(c)`` that it takes to single out the entity ``c``. The
 probabilities are document frequencies over the whole corpus, and the ratio of the two is the term's *disclosure*:
-1 if the term implies the entity, 0 if they are independent.
+1 if the term implies the entity, 0 if they are independent. It is discounted where few texts show the link.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,9 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matside.llm.bloom import BloomFilter
 from matside.llm.corpus import sized, workspace
 from matside.llm.spans import characters, find_all, let, rewrite
-from matside.operators.skew import find_hot_keys, salted_join
+from matside.operators.skew import HotKeys, find_hot_keys, salted_join
 from matside.sources.scratch import materialize
 
 # The kind of span that covers a revealing term.
@@ -33,6 +34,12 @@ _PLAIN_OPENER = (
     rf"{_SENTENCE_START}\p{{Lu}}[\p{{Ll}}\p{{M}}]*+(?!{_TERM_CHARACTER})"
     r"(?!\h\p{Lu}|[^\p{L}\p{N}.!?\n]*+(?:\n|\z)|[^.!?\n\ufffc]*+\ufffc)"
 )
+# So many words in capitals are shouted, and no names.
+_SHOUTED = r"(?<![\p{L}\p{M}\p{N}])(?:\p{Lu}[\p{Lu}\p{M}]*+(?:[^\p{L}\p{N}\ufffc]++|\z)){5,}+"
+# A text's terms are paired with this many of its entities in one task.
+_ENTITIES_PER_PIECE = 64
+# Bounds the filter of revealing terms at 3 MB. A fuller one only lets more terms into the join.
+_MAX_SIEVE_KEYS = 2**24
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -87,17 +94,18 @@ class Policy:
 
     A term and an entity co-occur if one document holds both, however far apart. The link counts at once if the term
     is written like a name or a number, with a capital or a digit. Any text has rare plain words of its own, so their
-    link counts once it is seen in ``min_support`` different texts.
+    link needs ``min_support`` different texts, and more while luck would put one of all their words beside the entity
+    that often with a chance above ``coincidence``. Each text may also show a link by mere coincidence, so a disclosure
+    is discounted by the chance that all of them do.
 
     A term is generalised to its class, such as ``[NAME]``, from a disclosure of ``generalise_at``, and removed from
-    ``remove_at``. That applies to all its occurrences in documents that hold an entity, and with ``everywhere`` to all
-    other documents too.
+    ``remove_at``, in every document that holds it. With the defaults, one sighting can only generalise.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.99
     min_support: int = 2
-    everywhere: bool = False
+    coincidence: float = 0.05
     detectors: Mapping[str, Detector] = field(default_factory=DETECTORS.copy)
 
 
@@ -120,7 +128,8 @@ def _lower_terms(text: Column) -> Column:
 
 def _names_and_numbers(text: Column) -> Column:
     """In lower case, the terms that a text writes with a digit, or with a capital that grammar does not explain."""
-    written = F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _PLAIN_OPENER, " "), F.lit(_TERMS), 0))
+    unexplained = F.regexp_replace(F.regexp_replace(text, _PLAIN_OPENER, " "), _SHOUTED, " ")
+    written = F.array_distinct(F.regexp_extract_all(unexplained, F.lit(_TERMS), 0))
     return F.array_distinct(F.transform(F.filter(written, lambda term: term.rlike(r"[\p{Lu}\p{Lt}\p{N}]")), F.lower))
 
 
@@ -137,9 +146,9 @@ def _marked_terms(text: Column) -> Column:
 
 
 def _split_corpus(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The documents to sanitise, numbered and with their entities, and the others. ``row`` holds the input columns."""
+    """The documents that hold entities, numbered and with these, and the others. ``row`` holds the input columns."""
     rows = docs.select(F.struct("*").alias("row"), find_entities(F.col("text"), policy.detectors).alias("entities"))
-    exposed = F.col("row.text").isNotNull() if policy.everywhere else F.size("entities") > 0
+    exposed = F.size("entities") > 0
     return rows.filter(exposed).withColumn("number", F.monotonically_increasing_id()), rows.filter(~exposed)
 
 
@@ -164,7 +173,7 @@ def _mentions(holders: DataFrame) -> DataFrame:
     """The texts of each ``entity``, and the number of documents ``with_entity``.
 
     Entities of exactly the same texts have the same scores, so one stands for all. A list of thousands of addresses
-    is then paired with its terms once.
+    is then paired with its terms once. A text's remaining entities are dealt into a ``piece`` each.
     """
     mentions = holders.select("text_hash", "copies", F.explode("entities").alias("entity"))
     entities = (
@@ -173,7 +182,9 @@ def _mentions(holders: DataFrame) -> DataFrame:
         .groupBy("with_entity", "texts")
         .agg(F.min("entity").alias("entity"))
     )
-    return salted_join(mentions, entities, ["entity"], spread_by=["text_hash"]).drop("copies", "texts")
+    piece = F.expr(f"row_number() OVER (PARTITION BY text_hash ORDER BY entity) DIV {_ENTITIES_PER_PIECE}")
+    counted = salted_join(mentions, entities, ["entity"], spread_by=["text_hash"])
+    return counted.drop("copies", "texts").withColumn("piece", piece)
 
 
 def _disclosure(with_both: Column) -> Column:
@@ -184,32 +195,44 @@ def _disclosure(with_both: Column) -> Column:
 def _disclosures(
     blanked: DataFrame, others: DataFrame, documents: int, policy: Policy, at_least: float | None = None
 ) -> DataFrame:
-    """The highest disclosure of every linked term, or of those that reach ``at_least``."""
+    """The highest disclosure of every linked term, or of those that reach ``at_least``.
+
+    ``elsewhere`` says whether the term is also in a document without an entity.
+    """
     holders = materialize(_holders(blanked), "holders")
     mentions = sized(materialize, documents)(_mentions(holders), "mentions")
     mentions = mentions.withColumn("information", F.log(documents / F.col("with_entity")))
 
     text = F.col("text")
     term = F.explode(_lower_terms(text)).alias("term")
-    texts = blanked.select("text").union(others.select("row.text"))
-    terms = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
-    held = holders.select("text_hash", "copies", F.inline(_marked_terms(text)))
+    texts = blanked.selectExpr("text", "false AS elsewhere").union(others.selectExpr("row.text", "true"))
+    terms = texts.select(term, "elsewhere").groupBy("term")
+    terms = terms.agg(F.count("*").alias("with_term"), F.bool_or("elsewhere").alias("elsewhere"))
+    marked = holders.withColumn("marked", _marked_terms(text)).withColumn("n_terms", F.size("marked"))
+    held = marked.select("text_hash", "copies", "n_terms", F.inline_outer("marked"))
     held = salted_join(held, terms, ["term"], spread_by=["text_hash"], hot=find_hot_keys(holders.select(term), "term"))
 
-    pairs = held.join(mentions, "text_hash")
-    if at_least is not None:
-        # Two things share at most the documents of the rarer one. If even that is too few, they need no counting.
-        pairs = pairs.filter(_disclosure(F.least("with_entity", "with_term")) >= at_least)
+    # Two things share at most the documents of the rarer one. If even that is too few, they need no counting.
+    promising = F.lit(True) if at_least is None else _disclosure(F.least("with_entity", "with_term")) >= at_least
+    pieces = mentions.groupBy("text_hash", "piece")
+    pieces = pieces.agg(F.max("with_entity").alias("with_entity"), F.min("information").alias("information"))
+    held = held.join(pieces, "text_hash").filter(F.coalesce(promising, F.lit(True))).drop("with_entity", "information")
+    by_luck = F.col("n_terms") * F.exp(-F.col("information") * (F.col("support") - 1))
+    is_established = (F.col("support") >= policy.min_support) & (by_luck <= policy.coincidence)
+    belief = 1 - F.pow(F.lit(policy.coincidence), "support")
     disclosures = (
-        pairs.groupBy("entity", "term", "information", "with_term")
+        held.join(mentions, ["text_hash", "piece"])
+        .filter(promising)
+        .groupBy("entity", "term", "elsewhere", "information", "with_term")
         .agg(
             F.sum("copies").alias("with_both"),
             F.count("*").alias("support"),
+            F.sum("n_terms").alias("n_terms"),
             F.bool_or("identifying").alias("identifying"),
         )
-        .filter(F.col("identifying") | (F.col("support") >= policy.min_support))
-        .groupBy("term")
-        .agg(F.max(_disclosure(F.col("with_both"))).alias("disclosure"))
+        .filter(F.col("identifying") | is_established)
+        .groupBy("term", "elsewhere")
+        .agg(F.max(belief * _disclosure(F.col("with_both"))).alias("disclosure"))
     )
     return disclosures if at_least is None else disclosures.filter(F.col("disclosure") >= at_least)
 
@@ -222,7 +245,26 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         exposed, others = _split_corpus(docs.select("text"), policy)
         blanked = materialize(_blanked(exposed), "blanked")
-        return keep(_disclosures(blanked, others, docs.count(), policy), "disclosures")
+        return keep(_disclosures(blanked, others, docs.count(), policy).drop("elsewhere"), "disclosures")
+
+
+def _texts_with(docs: DataFrame, terms: DataFrame, count: int) -> DataFrame:
+    """The ``text_hash`` of each text that holds one of ``count`` terms. A filter keeps most others out of the join."""
+    sieve = BloomFilter.of(terms.selectExpr("term AS key"), min(256 * count, _MAX_SIEVE_KEYS), error_rate=0.5, seed=0)
+    listed = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    listed = listed.select("text_hash", F.explode(_lower_terms(F.col("text"))).alias("term"))
+    likely = materialize(listed.filter(sieve.may_hold(F.col("term"))), "likely-terms")
+    return salted_join(likely, terms, ["term"], "left_semi", spread_by=["text_hash"]).select("text_hash").distinct()
+
+
+def _split_off(others: DataFrame, hashes: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``text_hash`` is listed, numbered below 0, and the rest."""
+    rows = others.withColumns({"text_hash": F.xxhash64("row.text"), "origin": F.spark_partition_id()})
+    listed, rest = (
+        salted_join(rows, hashes, ["text_hash"], how, spread_by=["origin"], hot=hot).select(*others.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return listed.withColumn("number", -1 - F.monotonically_increasing_id()), rest
 
 
 def _term_spans(blanked: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
@@ -258,7 +300,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Returns for each input row the struct ``row`` of its columns, the sanitised ``text``, and ``spans``: ``start``,
     ``end``, ``kind`` and ``replacement`` in the original text, the entities by kind and start and then the terms by
-    start. Null and empty texts stay as they are. A repeated row counts in the frequencies, but adds no support.
+    start. Null and empty texts stay as they are. A repeated row counts in the frequencies, but adds no support. An
+    empty table gives no rows. A very long text is searched whole, and is rewritten as one object per character.
     """
 
     def masked(entity: Column) -> Column:
@@ -272,6 +315,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         documents = docs.count()
         revealing = _disclosures(blanked, others, documents, policy, at_least=policy.generalise_at)
         revealing = sized(materialize, documents)(revealing, "revealing")
+        if count := (widespread := revealing.filter("elsewhere")).count():
+            hashes = sized(keep, documents)(_texts_with(docs, widespread, count), "revealing-texts")
+            copies = find_hot_keys(docs.select(F.xxhash64("text").alias("text_hash")), "text_hash")
+            further, others = _split_off(others, hashes, copies)
+            further = keep(further, "exposed")
+            exposed, blanked = exposed.union(further), blanked.union(_blanked(further))
         terms = sized(keep, documents)(_term_spans(blanked, revealing, policy), "term-spans")
 
     no_spans = F.array().cast(_SPANS)

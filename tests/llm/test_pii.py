@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from matside.llm import queries
+from matside.llm import pii, queries
 from matside.llm.pii import Policy, sanitise, sanitise_texts, term_disclosures
 from tests.compare import assert_same_rows, load, rows_of, written_plans
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, with_clashing_columns
@@ -69,8 +69,8 @@ def test_entities_are_found_as_python_finds_them(spark, corpus_dir, tmp_path):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     found = dict(term_disclosures(corpus(spark, STORIES)).collect())
-    harbour = math.log(100 / 4) / math.log(100 / 3)
-    assert found == pytest.approx({"quillfeather": 1, "harbour": harbour, "the": 0, "unique": 1})
+    harbour, thrice = math.log(100 / 4) / math.log(100 / 3), 1 - 0.05**3
+    assert found == pytest.approx({"quillfeather": thrice, "harbour": thrice * harbour, "the": 0, "unique": 0.95})
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, hot_keys):
@@ -79,16 +79,25 @@ def test_revealing_terms_are_generalised_or_removed(spark, hot_keys):
         1: " runs the [WORD], ask [EMAIL] today",
         2: "🤼 [EMAIL] is the [WORD] office of ",
         3: f"the [WORD]: , [EMAIL] {'and on ' * 60}",
-        5: "the server [IP] belongs to ",
+        4: "the [WORD] was calm",
+        5: "the server [IP] belongs to [NAME]",
     }
     expected = [row | {"text": changed.get(row["doc_id"], row["text"])} for row in rows_of(docs)]
     assert_same_rows(sanitise_texts(docs), expected)
 
 
-def test_terms_can_be_sanitised_everywhere_and_copies_add_no_support(spark):
-    texts = dict(sanitise_texts(corpus(spark, STORIES + [STORIES[4]] * 3), Policy(everywhere=True)).collect())
-    assert (texts[4], texts[5]) == ("the [WORD] was calm", "the server [IP] belongs to ")
-    assert texts[6] == "the filler 6"
+def test_a_name_is_sanitised_where_the_entity_is_absent_and_copies_add_no_support(spark):
+    visit, fillers = (200, "Quillfeather was in the clinic"), [(n, "the filler") for n in range(300, 400)]
+    with written_plans() as plans:
+        texts = dict(sanitise_texts(corpus(spark, [*STORIES, *[STORIES[4]] * 3, visit, *fillers])).collect())
+    assert (texts[200], texts[5]) == ("[NAME] was in the clinic", "the server [IP] belongs to [NAME]")
+    assert texts[6] == "the filler 6" and not re.search("Python|Arrow|Pandas|ExistingRDD", "".join(plans))
+
+
+def test_shouted_words_are_no_names(spark):
+    shouted = "write to {}: BUY THESE WONDROUS GADGETS NOW, says NASA"
+    texts = dict(sanitise_texts(corpus(spark, [*STORIES, (200, shouted.format("bo@mail.example"))])).collect())
+    assert texts[200] == shouted.format("[EMAIL]").replace("NASA", "[NAME]")
 
 
 @pytest.mark.parametrize("copies", [1, 3])
@@ -96,7 +105,7 @@ def test_names_and_numbers_reveal_an_entity_of_a_single_text(spark, copies):
     form = "{} {} rents flat {} from Dr. {} now. Seldom is it damp. {} answers at {}.\n{}"
     letter = form.format("Ysolde", "Thistlewood", "417b", "Marrowby", "Pennywhistle", "bo@mail.example", "Oakhollow")
     texts = dict(sanitise_texts(corpus(spark, STORIES + [(200, letter)] * copies + [(201, "a dr")] * 9)).collect())
-    assert texts[200] == form.format("", "", "", "", "", "[EMAIL]", "")
+    assert texts[200] == form.format("[NAME]", "[NAME]", "[NUMBER]", "[NAME]", "[NAME]", "[EMAIL]", "[NAME]")
 
 
 def test_terms_count_at_any_distance_from_the_entity(spark):
@@ -107,7 +116,8 @@ def test_terms_count_at_any_distance_from_the_entity(spark):
     assert all(texts[n] == text.replace("wrenfield", "").replace("cy@mail.example", "[EMAIL]") for n, text in letters)
 
 
-def test_pruning_loses_no_term_that_counting_all_pairs_finds(spark, hot_keys):
+def test_pruning_loses_no_term_that_counting_all_pairs_finds(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(pii, "_ENTITIES_PER_PIECE", 2)
     chance = random.Random(1)
     addresses, codes = [f"u{n}@mail.example" for n in range(40)], [f"c{n}" for n in range(150)]
     sets = [{*chance.sample(addresses, chance.randrange(3)), *chance.sample(codes, 5)} for _ in range(60)]
@@ -115,7 +125,8 @@ def test_pruning_loses_no_term_that_counting_all_pairs_finds(spark, hot_keys):
 
     def disclosure(entity, term):
         entities, terms, both = (sum(wanted <= held for held in sets) for wanted in ({entity}, {term}, {entity, term}))
-        return 1 + math.log(both / terms) / math.log(len(sets) / entities)
+        support = len({frozenset(held) for held in sets if {entity, term} <= held})
+        return (1 - 0.05**support) * (1 + math.log(both / terms) / math.log(len(sets) / entities))
 
     pairs = {(entity, term) for held in sets for entity in held for term in held if "@" in entity and "@" not in term}
     expected = {term for entity, term in pairs if disclosure(entity, term) >= 0.75}
@@ -130,9 +141,22 @@ def test_long_runs_many_matches_and_overlaps(spark):
     documents = [(1, runs), (2, "é 1.2.3.4, " * 5_000), (3, "call +4222222222222 or 1.2.3.4@a.example")]
     texts = dict(sanitise_texts(corpus(spark, documents)).collect())
     # Neither run of digits is a card, but both numbers occur only with the address.
-    without_numbers = re.sub("[19]", "", runs.partition("x@")[0])
+    without_numbers = re.sub("[19]+", "[NUMBER]", runs.partition("x@")[0])
     assert texts == {1: f"{without_numbers}[EMAIL].", 2: "é [IP], " * 5_000, 3: "call [PHONE] or [IP][EMAIL]"}
 
 
 def test_an_empty_table(spark):
     assert sanitise(corpus(spark, [])).isEmpty()
+
+
+def test_precision_and_recall_of_planted_surnames(spark, corpus_dir):
+    distinct = dict.fromkeys(row["text"] for row in load(corpus_dir, "documents"))
+    texts = [text for text in distinct if not re.search("[@0-9]", text)]
+    surnames = [f"Quill{letter}feather" for letter in "abcdefghij"]
+    for number in range(70):
+        surname = surnames[number % 10]
+        texts[number] += f" Ask {surname}" + (f" at {number % 10}@mail.example" if number < 60 else "")
+    found = sanitise(corpus(spark, list(enumerate(texts)))).collect()
+    terms = [row.text[span.start : span.end] for row, _, spans in found for span in spans if span.kind == "term"]
+    planted = sum(term in surnames for term in terms)
+    assert planted == 70 and len(surnames) / len(set(terms)) >= 0.7

@@ -6,6 +6,7 @@ its own.
 """
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matside.llm import arrays
+from matside.llm.corpus import workspace
 from matside.operators.skew import top_rows
+from matside.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes of related languages. Any other label is a family of its own.
+# ISO 639-1 codes of related languages. The families of other labels are learned from their texts.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -39,15 +42,15 @@ FAMILIES = {
 _FEATURE_BITS = 14
 FEATURES = 2**_FEATURE_BITS
 
-# Bounds the model, which every task receives, at 64 MiB.
-MAX_MACHINES = 1_024
+# Every task receives the model, at 64 KiB a machine. This many are enough for some 300 languages.
+MAX_MACHINES = 4_096
 
 # For n-grams of one to four bytes around a letter: which of four bytes to keep, and an odd multiplier to hash them.
 _GRAMS = ((0x0000FF00, 0x9E3779B1), (0x0000FFFF, 0x85EBCA77), (0x00FFFFFF, 0xC2B2AE3D), (0xFFFFFFFF, 0x27D4EB2F))
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else _SPACE for code in range(256))
 
-_MAX_EPOCHS = 50
+_MAX_EPOCHS = 500
 _TOLERANCE = 0.01
 
 Side = tuple[str, ...]
@@ -116,7 +119,8 @@ class LanguageIdentifier:
 
         The score is the winner's chance in its closest duel at either level, so a text like no learned language scores
         about 0.5. A text that is null or has no letter is ``und`` with score 0 and no family, as is every text if no
-        language was learned.
+        language was learned. A full tie goes to the first label in code-point order. A task needs about 70 bytes of
+        memory for each byte of a very long text.
         """
         undetermined = F.expr(f"named_struct('lang_pred', '{UNDETERMINED}', 'score', 0D, 'family', string(NULL))")
         if not self.families:
@@ -158,9 +162,38 @@ def _train_machine(cost: float, examples: pa.Table) -> pa.Table:
             if step := max(-duals[i], -gradient / (1 + ridge[i])):
                 duals[i] += step
                 weights[columns[i]] += step * signs[i] * values[i]
-        if np.abs(duals - before).max() < _TOLERANCE:
+        if converged := np.abs(duals - before).max() < _TOLERANCE:
             break
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32)]})
+    fitted = {"weights": [weights.astype(np.float32)], "converged": [converged]}
+    return pa.table({"machine": examples["machine"][:1], **fitted})
+
+
+def _profile(examples: pa.Table) -> pa.Table:
+    """The direction of the mean features of one language."""
+    total = np.bincount(arrays.flat_values(examples["columns"]), arrays.flat_values(examples["values"]), FEATURES)
+    return pa.table({"lang": examples["lang"][:1], "profile": [(total / np.linalg.norm(total)).astype(np.float32)]})
+
+
+def _learn_families(examples: DataFrame, languages: Sequence[str]) -> dict[str, str]:
+    """Name each language's family after its first member, merging the most alike by average linkage.
+
+    For ``n`` languages, about ``n ** (2 / 3)`` families of similar size need the fewest machines.
+    """
+    wanted = math.ceil(len(languages) ** (2 / 3))
+    groups = [[language] for language in languages]
+    if len(groups) > wanted:
+        own = examples.filter(F.col("lang").isin(*languages)).groupBy("lang")
+        profiles = own.applyInArrow(_profile, "lang string, profile array<float>").toArrow().sort_by("lang")
+        means = arrays.flat_values(profiles["profile"]).reshape(-1, FEATURES)
+        likeness, sizes = means @ means.T, np.ones(len(groups))
+        while np.count_nonzero(sizes) > wanted:
+            allowed = np.triu(np.outer(sizes, sizes) > 0, 1) & (sizes[:, None] + sizes <= 2 * len(groups) / wanted)
+            pair = list(np.unravel_index(np.argmax(np.where(allowed, likeness, -1)), likeness.shape))
+            one, other = pair
+            likeness[one] = likeness[:, one] = np.average(likeness[pair], axis=0, weights=sizes[pair])
+            groups[one], groups[other] = groups[one] + groups[other], []
+            sizes[pair] = len(groups[one]), 0
+    return {language: members[0] for members in groups for language in members}
 
 
 def _draw_examples(labelled: DataFrame, texts_by_language: Mapping[str, int], per_language: int) -> DataFrame:
@@ -171,51 +204,67 @@ def _draw_examples(labelled: DataFrame, texts_by_language: Mapping[str, int], pe
     return top_rows(likely, ["lang"], ["draw"], per_language, "place")
 
 
+def _train_machines(examples: DataFrame, contests: list[tuple[Side, Side]], per_side: int, cost: float) -> np.ndarray:
+    roles = pa.Table.from_pylist(
+        [
+            {"lang": language, "machine": machine, "sign": sign, "quota": math.ceil(per_side / len(side))}
+            for machine, sides in enumerate(contests)
+            for sign, side in zip((1, -1), sides)
+            for language in side
+        ]
+    )
+    machines = (
+        examples.join(F.broadcast(examples.sparkSession.createDataFrame(roles)), "lang")
+        .filter("place <= quota")
+        .select("machine", "sign", "draw", "columns", "values")
+        .groupBy("machine")
+        .applyInArrow(lambda rows: _train_machine(cost, rows), "machine long, weights array<float>, converged boolean")
+        .toArrow()
+        .sort_by("machine")
+    )
+    if unsettled := machines["converged"].to_pylist().count(False):
+        warnings.warn(f"{unsettled} machines did not converge in {_MAX_EPOCHS} epochs; lower the cost", stacklevel=3)
+    return arrays.flat_values(machines["weights"]).reshape(len(contests), FEATURES)
+
+
 def fit_language_identifier(
-    docs: DataFrame, texts_per_side: int = 1_500, cost: float = 10.0, families: Mapping[str, Sequence[str]] = FAMILIES
+    docs: DataFrame,
+    texts_per_side: int = 1_500,
+    cost: float = 10.0,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_machines: int = MAX_MACHINES,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of documents, ignoring those without a label or without a letter.
 
     ``texts_per_side`` bounds the training sample: a machine sees at most about this many distinct whole texts of
     either side, chosen by hash and shared equally among a family's languages. ``cost`` weighs errors against margin.
+    Labels outside ``families`` are grouped by the likeness of their texts. A model of more than ``max_machines`` is
+    refused. A text under two labels is an example of both, other columns are ignored, and no rows teach nothing.
     """
     text = F.make_valid_utf8("text")
     labelled = docs.select("lang", text.alias("text"), F.xxhash64("text").alias("draw"))
     labelled = labelled.filter((F.col("lang") != UNDETERMINED) & _has_letter(F.col("text")))
-    texts_by_language = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_MACHINES + 2))
+    texts_by_language = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_machines + 2))
+    too_many = ValueError(f"these labels need more than {max_machines} machines; raise max_machines")
+    if len(texts_by_language) - 1 > max_machines:
+        raise too_many
 
+    sparse = F.arrow_udf(_sparse_features, "columns array<short>, values array<float>")
     family_of = {language: family for family, members in families.items() for language in members}
     learned: dict[str, Side] = {}
-    for language in sorted(texts_by_language):
-        family = family_of.get(language, language)
-        learned[family] = (*learned.get(family, ()), language)
-    contests = _contests(learned)
-    if len(contests) > MAX_MACHINES:
-        raise ValueError(f"these labels need more than {MAX_MACHINES} machines; group them into families")
-    weights = np.zeros((len(contests), FEATURES), np.float32)
-    if not contests:
+    weights = np.zeros((0, FEATURES), np.float32)
+    if not texts_by_language:
         return LanguageIdentifier(learned, weights)
-
-    roles = pa.Table.from_pylist(
-        [
-            {"lang": language, "machine": machine, "sign": sign, "quota": math.ceil(texts_per_side / len(side))}
-            for machine, sides in enumerate(contests)
-            for sign, side in zip((1, -1), sides)
-            for language in side
-        ]
-    )
-    sparse = F.arrow_udf(_sparse_features, "columns array<short>, values array<float>")
-    machines = (
-        _draw_examples(labelled, texts_by_language, texts_per_side)
-        .withColumn("features", sparse("text"))
-        .join(F.broadcast(docs.sparkSession.createDataFrame(roles)), "lang")
-        .filter("place <= quota")
-        .select("machine", "sign", "draw", "features.*")
-        .groupBy("machine")
-        .applyInArrow(lambda examples: _train_machine(cost, examples), "machine long, weights array<float>")
-        .toArrow()
-    )
-    weights[machines["machine"].to_numpy()] = arrays.flat_values(machines["weights"]).reshape(-1, FEATURES)
+    with workspace(docs.sparkSession):
+        examples = _draw_examples(labelled, texts_by_language, texts_per_side).withColumn("features", sparse("text"))
+        examples = materialize(examples.select("lang", "place", "draw", "features.*"), "examples")
+        family_of |= _learn_families(examples, sorted(texts_by_language.keys() - family_of.keys()))
+        for language in sorted(texts_by_language):
+            learned[family_of[language]] = (*learned.get(family_of[language], ()), language)
+        if len(contests := _contests(learned)) > max_machines:
+            raise too_many
+        if contests:
+            weights = _train_machines(examples, contests, texts_per_side, cost)
     return LanguageIdentifier(learned, weights)
 
 

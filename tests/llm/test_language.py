@@ -1,13 +1,16 @@
 """Language identification, by accuracy on held-out texts."""
 
 import random
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matside.llm import queries
-from matside.llm.language import fit_language_identifier, keep_identified
+from matside.llm.language import FEATURES, LanguageIdentifier, _features, fit_language_identifier, keep_identified
 from tests.compare import assert_same_rows, load
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, with_clashing_columns
 
@@ -84,3 +87,54 @@ def test_held_out_accuracy_on_the_sample(spark, corpus_dir):
     rows = queries.document_languages(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95
+
+
+def test_the_families_of_sixty_unlisted_labels_are_learned(spark):
+    chance = random.Random(3)
+
+    def syllables(count):
+        return ["".join(chance.choices(ascii_lowercase, k=3)) for _ in range(count)]
+
+    def texts(count):
+        rows = [(name, " ".join(chance.choices(own, k=60))) for name, own in languages.items() for _ in range(count)]
+        return spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+
+    stocks = {f"{family:02}": syllables(10) for family in range(12)}
+    languages = {family + member: stock + syllables(4) for family, stock in stocks.items() for member in "abcde"}
+    identifier = fit_language_identifier(texts(8))
+    assert len(identifier.weights) < 300
+    assert all(len({name[:2] for name in members}) == 1 for members in identifier.families.values())
+    guesses = texts(5).select("lang", identifier.predict(F.col("text"))["lang_pred"]).collect()
+    assert np.mean([language == guess for language, guess in guesses]) > 0.98
+    with pytest.raises(ValueError, match="more than 50 machines"):
+        fit_language_identifier(texts(1), max_machines=50)
+
+
+def test_random_machines_against_counting_every_duel():
+    families, noise = {"one": ("a", "b", "c"), "two": ("d",), "three": ("e", "f", "g", "h")}, np.random.default_rng(1)
+    duels = [*combinations(families, 2), *(pair for members in families.values() for pair in combinations(members, 2))]
+    identifier = LanguageIdentifier(families, noise.normal(0, 0.2, (len(duels), FEATURES)))
+    features = np.concatenate(list(_features(pa.array(["".join(noise.choice(list("abc "), 20)) for _ in range(300)]))))
+    tied = []
+
+    def winner(margins, names):
+        records = [[margins.get((a, b)) or -margins[b, a] for b in names if b != a] for a in names]
+        wins = [sum(margin > 0 for margin in record) for record in records]
+        tied.append(wins.count(max(wins)) > 1)
+        return max(zip(wins, (min(record, default=1) for record in records), names))[1:]
+
+    for row, guess in zip(features, identifier._classify(features).to_pylist()):
+        margins = dict(zip(duels, identifier.weights @ row))
+        between, family = winner(margins, families)
+        within, language = winner(margins, families[family])
+        score = pytest.approx((1 + min(between, within)) / 2)
+        assert guess == {"lang_pred": language, "score": score, "family": family}
+    assert sum(tied) > 20
+
+
+def test_one_text_under_two_labels_is_an_even_bet(spark):
+    docs = spark.createDataFrame([("es", "la casa"), ("pt", "la casa")], "lang string, text string")
+    (guess,) = docs.select(fit_language_identifier(docs).predict(F.col("text"))).first()
+    assert guess.family == "romance" and guess.score == pytest.approx(0.5, abs=0.01)
+    with pytest.warns(UserWarning, match="1 machines did not converge"):
+        fit_language_identifier(docs, cost=1e6)

@@ -107,7 +107,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 16 shards of nearly equal bytes, and list what each holds, numbered by ``slot``."""
     corpus = ShardedCorpus(spark, scratch_path(spark, "shards"))
-    corpus.write(read_corpus_table(spark, data_dir, "documents"), shards=16)
+    corpus.write(read_corpus_table(spark, data_dir, "documents"), shards=16, max_shards=16)
     text = F.col("record.text")
     digests = record_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32")
     return corpus.read_numbered("record.doc_id", *digests).select(

@@ -3,8 +3,8 @@
 Every record hashes into one of a fixed number of virtual slots. Spark sums the bytes per slot, and a small versioned
 map assigns slots to shards. Rebalancing edits that map, and only the records of the slots that moved are written again.
 
-The hash is that of the text, so copies share a shard. If they make their slot larger than a whole shard should be, the
-slot *overflows*: its records are dealt over all slots by id.
+The hash is that of the text, so copies share a shard. Only a text whose copies would not fit into one *overflows*: they
+are dealt over all slots by id.
 """
 
 import heapq
@@ -30,8 +30,18 @@ def record_size(text: Column) -> Column:
 
 
 def _virtual_slot(slots: int, overflowing: Sequence[int]) -> Column:
-    home = F.pmod(F.xxhash64("text"), slots)
-    return F.when(home.isin(*overflowing), F.pmod(F.xxhash64("doc_id"), slots)).otherwise(home).cast("int")
+    text_hash = F.xxhash64("text")
+    return F.pmod(F.when(text_hash.isin(*overflowing), F.xxhash64("doc_id")).otherwise(text_hash), slots).cast("int")
+
+
+def _overflowing(docs: DataFrame, slot_bytes: Sequence[int], max_shards: int) -> list[int]:
+    """The hashes of the texts whose copies exceed one of ``max_shards`` equal shares, so fewer than that many."""
+    share = sum(slot_bytes) / max_shards
+    if not (heavy := [slot for slot, size in enumerate(slot_bytes) if size > share]):
+        return []
+    texts = docs.filter(_virtual_slot(len(slot_bytes), []).isin(heavy)).groupBy(F.xxhash64("text"))
+    too_large = texts.agg((F.sum(record_size(F.col("text"))) > share).alias("overflows")).filter("overflows")
+    return sorted(text_hash for text_hash, _ in too_large.collect())
 
 
 def _by_slot(values: Sequence[int]) -> Column:
@@ -75,6 +85,7 @@ class SlotMap:
     written_in: Sequence[int]
     overflowing: Sequence[int]
     schema: dict
+    max_shards: int = MAX_SLOTS
 
     @property
     def version(self) -> int:
@@ -108,14 +119,19 @@ class ShardedCorpus:
         """A stored map, by default the latest."""
         return SlotMap(**files.read_record(self.spark, f"{self.path}/maps/{version or self.versions()}.json"))
 
-    def write(self, docs: DataFrame, shards: int, slots: int = 4_096) -> SlotMap:
+    def write(self, docs: DataFrame, shards: int, slots: int = 4_096, max_shards: int | None = None) -> SlotMap:
         """Store every row of a corpus, with all its columns, as the first version.
 
-        Null and empty texts and null ids are ordinary records, and repeated rows are all kept, in one slot. No shard
-        exceeds an equal share by more than its largest slot. With too few distinct records some shards stay empty.
+        ``max_shards`` is the most that :meth:`rebalance` will be asked for, by default 16 times ``shards`` or all
+        slots. A text overflows if its copies are larger than one of that many shards.
+
+        Null and empty texts and null ids are ordinary records, and repeated rows are all kept, in one slot. A very long
+        text is never cut. No shard exceeds an equal share by more than its largest slot. With too few distinct records
+        some shards stay empty, and with no rows all do.
         """
-        if not 1 <= shards <= slots <= MAX_SLOTS:
-            raise ValueError(f"1 <= shards <= slots <= {MAX_SLOTS} must hold")
+        max_shards = max_shards or min(16 * shards, slots)
+        if not 1 <= shards <= max_shards <= slots <= MAX_SLOTS:
+            raise ValueError(f"1 <= shards <= max_shards <= slots <= {MAX_SLOTS} must hold")
         if self.versions():
             raise FileExistsError(self.path)
 
@@ -125,18 +141,18 @@ class ShardedCorpus:
             return [sums.get(slot, 0) for slot in range(slots)]
 
         slot_bytes = measure([])
-        share = sum(slot_bytes) / shards
-        if overflowing := [slot for slot, size in enumerate(slot_bytes) if size > share]:
+        if overflowing := _overflowing(docs, slot_bytes, max_shards):
             slot_bytes = measure(overflowing)
         records = docs.select(F.struct("*").alias("record"), _virtual_slot(slots, overflowing).alias("virtual_slot"))
         folders, shard_of, schema = [_new_folder(1)], balance(slot_bytes, shards), records.schema.jsonValue()
-        return self._commit(records, SlotMap(folders, shards, slot_bytes, shard_of, [1] * slots, overflowing, schema))
+        slot_map = SlotMap(folders, shards, slot_bytes, shard_of, [1] * slots, overflowing, schema, max_shards)
+        return self._commit(records, slot_map)
 
     def rebalance(self, shards: int) -> SlotMap:
         """Store a new version with another number of shards. Only the slots that change shard are rewritten."""
         current = self.slot_map()
-        if not 1 <= shards <= len(current.slot_bytes):
-            raise ValueError("shards must be from 1 to the number of slots")
+        if not 1 <= shards <= current.max_shards:
+            raise ValueError(f"shards must be from 1 to {current.max_shards}, the max_shards that it was written for")
         edited = current.rebalanced(shards)
         moved = self._records(current).filter(_by_slot(edited.written_in) == edited.version)
         return self._commit(moved.select("record", "virtual_slot"), edited)

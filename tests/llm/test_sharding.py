@@ -5,6 +5,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from matside.llm import queries
 from matside.llm.sharding import ShardedCorpus
@@ -57,10 +59,43 @@ def test_fewer_records_than_shards(spark, tmp_path, documents):
     assert sorted(stored.read_numbered().select("record.*").collect()) == documents
 
 
-def test_the_listing_describes_the_stored_texts(spark, corpus_dir):
+def test_only_oversized_groups_are_split_and_many_more_shards_stay_even(spark, tmp_path):
+    chance = random.Random(2)
+    texts = [prose(chance, 20)] * 190 + [prose(chance, 20) for _ in range(1_400)] * 2
+    docs, stored = corpus(spark, list(enumerate(texts))), ShardedCorpus(spark, str(tmp_path / "wide"))
+    stored.write(docs, shards=16)
+    layout = stored.rebalance(64)
+    sizes = [sum(size for size, own in zip(layout.slot_bytes, layout.shard_of) if own == shard) for shard in range(64)]
+    assert max(sizes) < 1.05 * sum(sizes) / 64
+    with pytest.raises(ValueError, match="from 1 to 256"):
+        stored.rebalance(257)
+
+    crowded = ShardedCorpus(spark, str(tmp_path / "crowded"))
+    crowded.write(docs, shards=32, slots=32)
+    spread = crowded.read().groupBy("record.text").agg(F.count_distinct("shard").alias("shards"))
+    assert [row.text for row in spread.filter("shards > 1").collect()] == texts[:1]
+
+
+def test_the_listing_against_placing_every_record_by_hand(spark, corpus_dir):
+    groups, slots = defaultdict(list), defaultdict(list)
+    for row in load(corpus_dir, "documents"):
+        groups[xxhash.xxh64_intdigest(row["text"].encode(), seed=42)].append((row["doc_id"], row["text"].encode()))
+
+    def size_of(records):
+        return sum(len(text) + 1 for _, text in records)
+
+    share = sum(map(size_of, groups.values())) / 16
+    for text_hash, copies in groups.items():
+        for doc_id, text in copies:
+            id_hash = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=42)
+            slots[(id_hash if size_of(copies) > share else text_hash) % 4_096].append((doc_id, text))
+    shards = [[] for _ in range(16)]
+    for slot in sorted(slots, key=lambda slot: (-size_of(slots[slot]), slot)):
+        min(shards, key=lambda own: sum(size_of(slots[each]) for each in own)).append(slot)
     expected = [
-        {"doc_id": row["doc_id"], "size": len(text) + 1, "text_crc32": zlib.crc32(text)}
-        for row in load(corpus_dir, "documents")
-        for text in [row["text"].encode()]
+        {"doc_id": doc_id, "size": len(text) + 1, "text_crc32": zlib.crc32(text), "law": "bytes", "shard": shard}
+        | {"slot": position, "grown_shard": None, "virtual_slot": slot}
+        for shard, own in enumerate(shards)
+        for position, (slot, doc_id, text) in enumerate(sorted((slot, *row) for slot in own for row in slots[slot]))
     ]
-    assert_same_rows(queries.document_shards(spark, corpus_dir).select(*expected[0]), expected)
+    assert_same_rows(queries.document_shards(spark, corpus_dir), expected)

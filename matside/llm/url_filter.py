@@ -19,9 +19,8 @@ from matside.sources.tables import one_row
 
 ALLOW, BLOCK = "allow", "block"
 
-# Limits on a rule, which bound the number of shapes that are collected.
-MAX_HOST_LABELS = 127
-MAX_PATH_LENGTH = 2_048
+# Bounds the shapes that are collected: the different pairs of a rule's number of labels and length of path.
+MAX_SHAPES = 2**18
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -37,13 +36,7 @@ def _checked(rules: DataFrame) -> DataFrame:
     """One row per rule ``key``, with its shape and whether it ``blocks``. A malformed rule fails the job."""
     host, path = F.translate("host", _UPPER, _LOWER), F.coalesce("path", F.lit(""))
     labels = F.size(F.split(host, r"\."))
-    sound = (
-        F.col("verdict").isin(ALLOW, BLOCK)
-        & host.rlike("^[^/?#]+$")
-        & path.rlike("^(/[^?#]*)?$")
-        & (labels <= MAX_HOST_LABELS)
-        & (F.length(path) <= MAX_PATH_LENGTH)
-    )
+    sound = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike("^[^/?#]+$") & path.rlike("^(/[^?#]*)?$")
     complaint = F.raise_error(F.concat_ws(" ", F.lit("malformed URL rule:"), "verdict", "host", "path"))
     key = F.when(sound, F.concat(host, path)).otherwise(complaint)
     shaped = rules.groupBy(key.alias("key"), labels.alias("labels"), F.length(path).alias("path_length"))
@@ -52,7 +45,10 @@ def _checked(rules: DataFrame) -> DataFrame:
 
 def _keys(rules: DataFrame) -> Column:
     """The keys under which a rule could fit a row's ``host`` and ``path``."""
-    shapes = ", ".join(f"({labels}, {n})" for labels, n in rules.select("labels", "path_length").distinct().collect())
+    found = rules.select("labels", "path_length").distinct().take(MAX_SHAPES + 1)
+    if len(found) > MAX_SHAPES:
+        raise ValueError(f"the rules have more than {MAX_SHAPES} shapes")
+    shapes = ", ".join(f"({labels}, {n})" for labels, n in found)
     return F.expr(
         f"""array_distinct(transform(
             filter(cast(array({shapes}) AS array<struct<labels: int, n: int>>), shape -> shape.n <= length(path)),
@@ -74,7 +70,7 @@ def _best_by_join(urls: DataFrame, keys: Column, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_cascade_bytes: int = 8 * 2**20
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_cascade_bytes: int = 8 * 2**20, by_join: bool = False
 ) -> DataFrame:
     """Judge the ``url`` of every page by ``rules`` with the columns ``verdict``, ``host`` and ``path``.
 
@@ -84,8 +80,11 @@ def judge_urls(
     equally long ones a block. Without a rule the verdict is ``default``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every input row, repeats included. The
-    cascades are exact only for these pages, which must not change before the result is read. A list that needs more
-    than ``max_cascade_bytes``, some two million rules by default, is joined instead, with the same result.
+    cascades are exact only for these pages, which must not change before the result is read. Other columns are ignored,
+    a URL may have any length, no pages give no rows, and with no rules every verdict is the default.
+
+    Every task receives the cascades, so a list that needs more than ``max_cascade_bytes``, some two million rules by
+    default, is refused. Raise the bound, or choose ``by_join``, which shuffles the URLs and gives the same result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
@@ -96,11 +95,14 @@ def judge_urls(
         rules = materialize(_checked(rules), "rules")
         rule_count, block_count = rules.select(F.count("*"), F.count_if("blocks")).first()
         keys = _keys(rules)
-        universe = urls.select(F.explode(keys).alias("key"))
-        key_count = universe.count()
-        if cascade_bytes(rule_count, key_count) + cascade_bytes(block_count, rule_count) > max_cascade_bytes:
+        if by_join:
             judged = keep(_best_by_join(urls, keys, rules), "judged-urls")
         else:
+            universe = urls.select(F.explode(keys).alias("key"))
+            key_count = universe.count()
+            needed = cascade_bytes(rule_count, key_count) + cascade_bytes(block_count, rule_count)
+            if needed > max_cascade_bytes:
+                raise ValueError(f"the cascades need {needed} bytes; raise max_cascade_bytes or choose by_join")
             listed = build_cascade(rules.select("key"), rule_count, universe, key_count)
             blocking = build_cascade(rules.filter("blocks").select("key"), block_count, rules.select("key"), rule_count)
             fitting = F.transform(F.filter(keys, listed.holds), lambda key: _ranked(key, blocking.holds(key)))

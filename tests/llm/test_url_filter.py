@@ -30,8 +30,8 @@ def try_every_rule(page_id, url, rules, default):
     return {"page_id": page_id, "host": host, "path": path, "rule": rule, "verdict": verdict}
 
 
-@pytest.mark.parametrize("max_cascade_bytes, default", [(2**20, "allow"), (0, "block")])
-def test_the_longest_fitting_rule_decides(spark, hot_keys, max_cascade_bytes, default):
+@pytest.mark.parametrize("by_join, default", [(False, "allow"), (True, "block")])
+def test_the_longest_fitting_rule_decides(spark, hot_keys, by_join, default):
     chance = random.Random(1)
 
     def host(labels):
@@ -43,10 +43,11 @@ def test_the_longest_fitting_rule_decides(spark, hot_keys, max_cascade_bytes, de
     rules = [(chance.choice(["allow", "block"]), host([2, 3]), path()) for _ in range(400)]
     urls = [f"https://{host([1, 2, 3, 4]).upper()}{path()}{chance.choice(['', '?/x', '#/'])}" for _ in range(3_000)]
     urls += [None, "", "a.b/x", "://", "x://a.b:80/x", "x://a.b./x", "x:///a.b", "?u=x://a.b/x\ny"]
-    urls.append(f"x://{'a.' * 50_000}b/x")
+    urls += [f"x://{'a.' * 50_000}b/x", f"x://a.b{'/long' * 1_001}"]
+    rules += [("block", f"{'a.' * 200}b", ""), ("block", "a.b", "/long" * 1_000)]
     rows = [*enumerate(urls), *[(7, urls[7])] * 30, (None, urls[8])]
     listed = spark.createDataFrame(pa.table(list(zip(*rules)), ["verdict", "host", "path"]))
-    found = judge_urls(pages(spark, rows), with_clashing_columns(listed), default, max_cascade_bytes)
+    found = judge_urls(pages(spark, rows), with_clashing_columns(listed), default, by_join=by_join)
     assert_same_rows(found, [try_every_rule(*row, rules, default) for row in rows])
 
 
@@ -66,5 +67,7 @@ def test_empty_tables_and_malformed_rules(spark):
     one_page = pages(spark, [(1, "x://a.net/b")])
     assert judge_urls(one_page, rule_table(spark, [])).collect() == [(1, "a.net", "/b", None, "allow")]
     assert judge_urls(pages(spark, []), rule_table(spark, queries.URL_RULES)).isEmpty()
+    with pytest.raises(ValueError, match="choose by_join"):
+        judge_urls(one_page, rule_table(spark, queries.URL_RULES), max_cascade_bytes=0)
     with pytest.raises(Exception, match="malformed URL rule: deny net /"):
         judge_urls(one_page, rule_table(spark, [("deny", "net", "/")]))

@@ -4,7 +4,8 @@ The hashes are split by range into shards of a bounded size. A shard is one unco
 hashes, and for each a small code into the shard's distinct rows of numbers. Looking up costs a worker no heap, and
 all workers of a machine share the operating system's cache of the pages that they touch.
 
-A table can outgrow what one machine should map. The hashes then travel to the shards instead, with the same answers.
+By default a task that holds text maps whichever shards it needs. For a table that no machine's cache can hold, the
+caller chooses *routed* lookups: the hashes travel to tasks that each map one shard at a time, with the same answers.
 """
 
 import glob
@@ -29,8 +30,8 @@ from matside.llm.hashing import mix
 from matside.sources import files
 from matside.sources.scratch import materialize
 
-# The largest table that every worker maps by default.
-MAX_MAPPED_BYTES = 64 * 2**30
+# The largest table that is copied to every executor, from a store that cannot be mapped in place.
+MAX_COPIED_BYTES = 4 * 2**30
 
 # A task looks up the hashes of this much text at a time.
 _BLOCK_BYTES = 4 * arrays.MIB
@@ -86,15 +87,21 @@ def count_shard_files(spark: SparkSession, path: str) -> int:
     return files.count_entries(spark, path, "shard=*/part-*")
 
 
-def _local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
+def _local_folder(spark: SparkSession, path: str, routed: bool) -> Callable[[], str] | None:
     """A function that tells a worker where it can map a stored folder.
 
-    A mounted file system is used in place. From any other store, Spark copies the folder once to each executor.
+    A mounted file system is used in place. From any other store, Spark hands a routed task just its own shard, so there
+    is no folder; without routing it copies a folder of a bounded size once to each executor.
     """
     uri = files.qualified_uri(spark, path)
     location = unquote(urlsplit(uri).path)
     if urlsplit(uri).scheme == "file":
         return lambda: location
+    if routed:
+        return None
+    file_system, folder = files.locate(spark, path)
+    if file_system.getContentSummary(folder).getLength() > MAX_COPIED_BYTES:
+        raise ValueError(f"{path} is too large to copy to every executor; mount its store, or choose routed lookups")
     spark.sparkContext.addFile(uri, recursive=True)
     return lambda: SparkFiles.get(os.path.basename(location))
 
@@ -123,9 +130,11 @@ class HashArrays:
     shards: int
     width: int
     folder: Callable[[], str] | None
+    routed: bool
     _mapped: dict[int, Shard] = field(default_factory=dict, repr=False)
 
-    def _map(self, shard: int) -> Shard:
+    def map_shard(self, shard: int) -> Shard:
+        """Map one shard, for as long as the result is in use."""
         if found := glob.glob(f"{glob.escape(self.folder())}/shard={shard}/part-*"):
             with pa.memory_map(found[0]) as source:
                 return _read_shard(source, self.width)
@@ -138,7 +147,7 @@ class HashArrays:
         wanted, places = np.unique(hashes, return_inverse=True)
         shards, found = shard_of(wanted, self.shards), []
         for start, stop in pairwise(arrays.run_offsets(shards)):
-            mapped = self._mapped.get(shard := int(shards[start])) or self._map(shard)
+            mapped = self._mapped.get(shard := int(shards[start])) or self.map_shard(shard)
             if len(self._mapped) < _KEPT_MAPPINGS:
                 self._mapped[shard] = mapped
             found.append(_search(mapped, wanted[start:stop]))
@@ -154,7 +163,8 @@ class HashArrays:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (value for batch in batches for value in batch[0]):
-                _, codes, rows = self._map(shard.as_py()) if self.folder else _read_shard(shard.as_buffer(), self.width)
+                found = self.map_shard(shard.as_py()) if self.folder else _read_shard(shard.as_buffer(), self.width)
+                _, codes, rows = found
                 numbers = arrays.as_lists(rows.ravel(), np.arange(len(rows) + 1) * self.width)
                 yield pa.record_batch({"numbers": numbers, "hashes": np.bincount(codes, minlength=len(rows))})
 
@@ -162,11 +172,9 @@ class HashArrays:
         return shards.mapInArrow(count, "numbers array<double>, hashes long")
 
 
-def open_hash_arrays(spark: SparkSession, path: str, shards: int, width: int, max_mapped_bytes: int) -> HashArrays:
-    """Open what :func:`write_hash_arrays` stored. A table that is too large to map has no ``folder``."""
-    file_system, location = files.locate(spark, path)
-    fits = file_system.getContentSummary(location).getLength() <= max_mapped_bytes
-    return HashArrays(files.literal(path), shards, width, _local_folder(spark, path) if fits else None)
+def open_hash_arrays(spark: SparkSession, path: str, shards: int, width: int, routed: bool) -> HashArrays:
+    """Open what :func:`write_hash_arrays` stored."""
+    return HashArrays(files.literal(path), shards, width, _local_folder(spark, path, routed), routed)
 
 
 def _replies(
@@ -179,21 +187,25 @@ def _replies(
         requests = pa.table(arrays.pack(shard_of(wanted, table.shards), hash=wanted.view(np.int64)))
         return requests.append_column("block", pa.repeat(block["block"][0], len(requests)))
 
-    def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = _read_shard(stored["content"][0].as_buffer() if len(stored) else None, table.width)
+    def answer(requests: pa.Table, shard: Shard) -> pa.Table:
         found = _search(shard, arrays.flat_values(requests["hash"]).view(np.uint64))
         offsets = arrays.offsets_of(arrays.list_sizes(requests["hash"])) * table.width
         return requests.select(["block", "bucket"]).append_column("numbers", arrays.as_lists(found.ravel(), offsets))
 
-    # Where there is much more text than table, several copies of each shard share the requests.
-    copies = math.ceil(blocks / table.shards / 4)
+    def from_mapped_shard(requests: pa.Table) -> pa.Table:
+        return answer(requests, table.map_shard(requests["bucket"][0].as_py()))
+
+    def from_sent_shard(requests: pa.Table, sent: pa.Table) -> pa.Table:
+        return answer(requests, _read_shard(sent["content"][0].as_buffer() if len(sent) else None, table.width))
+
+    # Where there is much more text than table, several tasks share the requests to each shard.
+    copies, schema = math.ceil(blocks / table.shards / 4), "block long, bucket long, numbers array<double>"
     requests = dealt.groupBy("block").applyInArrow(ask, "bucket long, hash array<long>, block long")
-    sides = (
-        requests.withColumn("copy", F.col("block") % copies),
-        table.contents(dealt.sparkSession).withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")),
-    )
-    by_shard, shards = (side.groupBy("bucket", "copy") for side in sides)
-    return by_shard.cogroup(shards).applyInArrow(answer, "block long, bucket long, numbers array<double>")
+    by_shard = requests.withColumn("copy", F.col("block") % copies).groupBy("bucket", "copy")
+    if table.folder:
+        return by_shard.applyInArrow(from_mapped_shard, schema)
+    shards = table.contents(dealt.sparkSession).withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
+    return by_shard.cogroup(shards.groupBy("bucket", "copy")).applyInArrow(from_sent_shard, schema)
 
 
 def map_with_lookups(
@@ -205,9 +217,9 @@ def map_with_lookups(
     """Apply ``work`` to blocks of rows with a ``text``, giving it one ``Lookup`` per table that it ``needs``.
 
     Each table comes with a function from a block's texts to exactly the hashes that ``work`` will look up in it. These
-    are used only if a table is too large to map.
+    are used only for routed lookups.
     """
-    if all(table.folder for table, _ in needs):
+    if not any(table.routed for table, _ in needs):
 
         def with_mapped_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lookups = [table.lookup for table, _ in needs]

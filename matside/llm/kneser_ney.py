@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matside.llm import arrays
 from matside.llm.corpus import text_bytes, workspace
 from matside.llm.hash_arrays import (
-    MAX_MAPPED_BYTES,
     Entries,
     HashArrays,
     Lookup,
@@ -46,6 +45,8 @@ from matside.sources import files
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _MEASURES = ("count", "adjusted", "total", "reserved")
+# The types of their sums over one block of text, in NumPy and in Spark. No text has as many tokens as an int holds.
+_SUM_TYPES = dict.fromkeys(_MEASURES, (np.float32, "float")) | {"count": (np.int32, "int")}
 _START, _END = MIXERS
 
 # A shard holds the n-grams of this much text.
@@ -117,7 +118,7 @@ def _partial_sums(
         share = grams.predicted / np.maximum(found["count"], 1)
         measures += [share, np.roll(share * found["adjusted"], -1), np.roll(share * found["discount"], -1)]
     hashes, places = np.unique(grams.hashes[length - 1], return_inverse=True)
-    sums = {name: np.bincount(places, values).astype(np.float32) for name, values in zip(_MEASURES, measures)}
+    sums = {name: np.bincount(places, values).astype(_SUM_TYPES[name][0]) for name, values in zip(_MEASURES, measures)}
     if longer is not None:
         # Most n-grams have one of a few rows of sums. Side by side, these compress to almost nothing.
         order = np.argsort(sum(sums.values()), kind="stable")
@@ -192,7 +193,8 @@ class KneserNeyModel:
         Beside ``doc_id``, ``score`` is the text's log10 probability and ``perplexity`` follows from it. All unknown
         words count as one further word of the vocabulary. ``n_known`` of the ``n_tokens`` were seen in training.
         ``base_score`` is the log10 probability under unigram counts plus one half. A model that saw no text scores
-        everything 0.
+        everything 0. Repeated rows are each scored, other columns are ignored, and an empty table gives no rows. A task
+        needs about 25 bytes of memory for each byte of a very long text.
         """
         needs = [(table, partial(_hashes, length)) for length, table in enumerate(self.tables, 1)]
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -204,13 +206,11 @@ def _order_path(path: str, model_id: str, length: int) -> str:
     return f"{path}/{length}-grams-{model_id}"
 
 
-def train_kneser_ney(
-    docs: DataFrame, path: str, order: int = 3, max_mapped_bytes: int = MAX_MAPPED_BYTES
-) -> KneserNeyModel:
+def train_kneser_ney(docs: DataFrame, path: str, order: int = 3, routed: bool = False) -> KneserNeyModel:
     """Count every n-gram of every ``text`` and store the model in a new folder that all executors can reach.
 
-    A null text counts as an empty one, and a repeated row as often as it occurs. Workers map an order's table up to
-    ``max_mapped_bytes``; a larger one is searched through a shuffle.
+    A null text counts as an empty one, and a repeated row as often as it occurs. The model is about twice the size of
+    its text. Choose ``routed`` lookups if that is more than a machine can cache; see :mod:`matside.llm.hash_arrays`.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -225,9 +225,10 @@ def train_kneser_ney(
             folder, measures = _order_path(path, model_id, length), _MEASURES if tables else _MEASURES[:1]
             needs = [(longer, partial(_hashes, length + 1)) for longer in tables[:1]]
             count = partial(_partial_sums, length=length, longer=summaries[0] if tables else None, shards=shards)
-            schema = "bucket long, hash array<long>" + "".join(f", {name} array<float>" for name in measures)
+            sums = ", ".join(f"{name} array<{_SUM_TYPES[name][1]}>" for name in measures)
+            schema = f"bucket long, hash array<long>, {sums}"
             write_hash_arrays(map_with_lookups(docs.select("text"), needs, count, schema), _final_sums, folder)
-            tables.insert(0, open_hash_arrays(spark, folder, shards, len(measures), max_mapped_bytes))
+            tables.insert(0, open_hash_arrays(spark, folder, shards, len(measures), routed))
             summaries.insert(0, _summarise(spark, tables[0]))
     record = {"model_id": model_id, "shards": shards, "widths": [table.width for table in tables]}
     record["files"] = [count_shard_files(spark, _order_path(path, model_id, length)) for length in range(1, order + 1)]
@@ -235,7 +236,7 @@ def train_kneser_ney(
     return KneserNeyModel(tables, summaries)
 
 
-def load_kneser_ney(spark: SparkSession, path: str, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> KneserNeyModel:
+def load_kneser_ney(spark: SparkSession, path: str, routed: bool = False) -> KneserNeyModel:
     """Open a model that :func:`train_kneser_ney` stored. One that has lost files, as in a partial copy, is refused."""
     record = files.read_record(spark, f"{path}/model.json")
     model_id, shards = record["model_id"], record["shards"]
@@ -243,7 +244,7 @@ def load_kneser_ney(spark: SparkSession, path: str, max_mapped_bytes: int = MAX_
         if (found := count_shard_files(spark, _order_path(path, model_id, length))) < written:
             raise FileNotFoundError(f"{path} has only {found} of the {written} files of its {length}-grams")
     tables = [
-        open_hash_arrays(spark, _order_path(path, model_id, length), shards, width, max_mapped_bytes)
+        open_hash_arrays(spark, _order_path(path, model_id, length), shards, width, routed)
         for length, width in enumerate(record["widths"], 1)
     ]
     return KneserNeyModel(tables, [OrderSummary(**summary) for summary in record["orders"]])

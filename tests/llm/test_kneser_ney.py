@@ -6,11 +6,11 @@ import shutil
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from matside.llm import queries
-from matside.llm.hash_arrays import MAX_MAPPED_BYTES
-from matside.llm.kneser_ney import FALLBACK_DISCOUNTS, load_kneser_ney, train_kneser_ney
+from matside.llm import hash_arrays, queries
+from matside.llm.kneser_ney import FALLBACK_DISCOUNTS, _final_sums, _partial_sums, load_kneser_ney, train_kneser_ney
 from tests.compare import load
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, lower_words_of, prose, with_clashing_columns
 
@@ -66,16 +66,16 @@ def assert_textbook_scores(spark, model, textbook, documents):
     assert found == [pytest.approx(row, rel=1e-6) for row in expected]
 
 
-@pytest.mark.parametrize("order, mapped_bytes", [(1, MAX_MAPPED_BYTES), (3, 0), (4, MAX_MAPPED_BYTES)])
-def test_floods_long_texts_and_odd_rows(spark, tmp_path, order, mapped_bytes):
+@pytest.mark.parametrize("order, routed", [(1, False), (3, True), (4, False)])
+def test_floods_long_texts_and_odd_rows(spark, tmp_path, order, routed):
     chance = random.Random(order)
     texts = [prose(chance, n % 30, vocabulary=12 + n) for n in range(300)]
     texts += ["to and fro " * 40_000] + ["Same TEXT"] * 100
     documents, path = [*enumerate(texts), *ODD_DOCUMENTS], str(tmp_path / "a model")
-    train_kneser_ney(with_clashing_columns(corpus(spark, documents)), path, order, mapped_bytes)
+    train_kneser_ney(with_clashing_columns(corpus(spark, documents)), path, order, routed)
     textbook = Textbook([text for _, text in documents], order)
     unseen = [(n, prose(chance, 20, vocabulary=400)) for n in range(1_000, 1_050)]
-    assert_textbook_scores(spark, load_kneser_ney(spark, path, mapped_bytes), textbook, documents + unseen)
+    assert_textbook_scores(spark, load_kneser_ney(spark, path, routed), textbook, documents + unseen)
 
 
 def test_the_sample_and_its_held_out_gain(spark, corpus_dir):
@@ -93,10 +93,21 @@ def test_the_sample_and_its_held_out_gain(spark, corpus_dir):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-def test_a_store_that_workers_cannot_map_is_copied_to_them(spark, remote_folder):
+@pytest.mark.parametrize("routed", [False, True])
+def test_a_store_that_workers_cannot_map_is_copied_or_sent_shard_by_shard(spark, remote_folder, monkeypatch, routed):
     documents = [(1, "a b a b c"), (2, "b a")]
-    model = train_kneser_ney(corpus(spark, documents), f"{remote_folder}/model", order=2)
+    model = train_kneser_ney(corpus(spark, documents), f"{remote_folder}/model", order=2, routed=routed)
     assert_textbook_scores(spark, model, Textbook([text for _, text in documents], 2), documents)
+    monkeypatch.setattr(hash_arrays, "MAX_COPIED_BYTES", 0)
+    assert load_kneser_ney(spark, f"{remote_folder}/model", routed=True).train_tokens == 9
+    with pytest.raises(ValueError, match="choose routed lookups"):
+        load_kneser_ney(spark, f"{remote_folder}/model")
+
+
+def test_a_count_beyond_single_precision_is_exact():
+    words = 2**24 + 1
+    sums = _partial_sums(pa.record_batch({"text": ["a " * words]}), [], length=1, longer=None, shards=1)
+    assert _final_sums(pa.table(sums))[1].max() == words
 
 
 def test_empty_tables_and_an_occupied_folder(spark, tmp_path):

@@ -4,7 +4,8 @@
 2. Chosen-path trees put nodes that may be similar into candidate groups.
 3. Links are confirmed on the full sets. Each candidate is first compared with one *anchor*, the most central node in
    its groups, which settles pairs and tight families with one comparison per member. What is not yet connected is
-   then compared with the rest of its groups, in tiles of a bounded size.
+   then compared with the rest of its groups, in tiles of a bounded size. A prefix filter first thins out the groups
+   that would need many tiles.
 4. Connected components of the confirmed links are the groups of near duplicates.
 """
 
@@ -26,6 +27,7 @@ from matside.llm.components import local_roots, with_least_connected
 from matside.llm.corpus import NO_ID, ROW_KEY, Store, keyed, sized, workspace
 from matside.llm.hashing import mix, split_words, window_hashes
 from matside.llm.pairing import TILE, beside_anchors, choose_anchors, tile_sides, unsettled_tiles, with_centrality
+from matside.llm.prefix_filter import APART, thin_large_groups
 from matside.operators.skew import find_hot_keys, salted_join, top_rows
 from matside.sources.scratch import materialize
 
@@ -144,9 +146,10 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity,
     sets = store(texts.mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
     labels = store(_labels(choose_anchors(groups, store), sets, similarity), "labels")
-    members = groups.drop("centrality").join(labels, "node")
-    members = unsettled_tiles(members, BLOCK_SHINGLES, store, find_hot_keys(groups, "group"))
-    tiles = members.join(sets, "node").groupBy(*TILE)
+    members, hot = groups.drop("centrality").join(labels, "node"), find_hot_keys(groups, "group")
+    members = thin_large_groups(members, sets, similarity.reached, BLOCK_SHINGLES, similarity.leaf_size, store, hot)
+    members = unsettled_tiles(members, BLOCK_SHINGLES, store, hot)
+    tiles = members.withColumn("label", F.expr(f"if(label = {APART}, node, label)")).join(sets, "node").groupBy(*TILE)
     between_labels = tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "node long, label long")
     return labels.drop("load").union(between_labels)
 
@@ -175,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For every input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept`` says whether it is the
-    row's own. A null id counts as the largest. Repeats of a row get the same result.
+    row's own. A null id counts as the largest. Repeats of a row get the same result, other columns are ignored, and an
+    empty table gives no rows. A task needs about 15 bytes of memory for each byte of a very long text.
     """
     return _memberships(docs, similarity).selectExpr(
         f"nullif(id, {NO_ID}) AS doc_id",

@@ -65,6 +65,26 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert max(linked) < 2 * pairs and len(linked) >= 0.985 * pairs
 
 
+def test_pages_of_one_template_cost_tile_rows_in_proportion_and_lose_no_link(spark, monkeypatch):
+    chance, unsettled_tiles, tile_rows = random.Random(5), near_dedup.unsettled_tiles, []
+
+    def count_tiles(*arguments):
+        tiles = unsettled_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "unsettled_tiles", count_tiles)
+    template = prose(chance, 101)
+    for pages in (1_500, 6_000):
+        # Two pages are 0.71 alike. Every tenth has a near copy, which keeps just enough of its own words.
+        own = [prose(chance, 20).split() for _ in range(pages)]
+        own += [words[:7] + prose(chance, 13, 10**9).split() for words in own[::10]]
+        docs = corpus(spark, [(number, " ".join([template, *words])) for number, words in enumerate(own)])
+        copies = near_duplicate_groups(docs, Similarity(shingle_words=2)).filter("NOT kept")
+        assert sorted(copies.select("doc_id", "component_id").collect()) == list(enumerate(range(0, pages, 10), pages))
+    assert tile_rows[1] < min(5 * tile_rows[0], 6_000)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     chance = random.Random(3)
     first, second = prose(chance, 300), prose(chance, 300)

@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: identify, deduplicate, decontaminate, sanitise and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +18,38 @@ from matside.sources.tables import use_all_cores
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts that are null, have no letter or fit none."""
+    """Learn the languages of the labelled documents, and drop texts that are null, have no letter or fit none.
+
+    A long text is judged whole, repeats share their fate, other columns pass through, and no rows give no rows.
+    """
     docs = use_all_cores(docs, "doc_id")
     return keep_identified(docs, fit_language_identifier(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of documents that share 80% of their five-word shingles."""
+    """Keep one row, with the smallest id, of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts stay, once per id, and a repeated row stays once. A long text is compared whole, other columns
+    pass through, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table, even with other numbers, names or units."""
+    """Drop documents that hold an item of the ``benchmark`` table, even with other numbers, names or units.
+
+    Null and empty texts stay. A long text is searched whole, repeats share their fate, other columns pass through, and
+    no rows give no rows.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, without personal data and the terms that reveal it. ``n_chars`` follows the new text."""
+    """Keep every row, without personal data and the terms that reveal it. ``n_chars`` follows the new text.
+
+    Null and empty texts are unchanged. A long text is searched whole, repeats are changed alike, other columns pass
+    through, and no rows give no rows.
+    """
     cleaned = sanitise_texts(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -42,7 +57,11 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row its ``doc_id``, its best piece ids and three alternatives to them; nulls for a null text."""
+    """For every row its ``doc_id``, its best piece ids and three alternatives to them; nulls for a null text.
+
+    An empty text has no ids. A long text is encoded whole, repeats all stay, other columns are left out, and no rows
+    give no rows.
+    """
     return encode_documents(docs, load_piece_model(), n_best=4)
 
 

@@ -182,7 +182,8 @@ def similar_embedding_groups(embeddings: DataFrame, search: CollisionSearch = Co
     Returns for every input row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (whether that is its own). A row with a null label, or with a
     vector that is null, empty, zero or holds a null or non-finite value, links with nothing. Equal vectors, repeated
-    rows included, are linked with each other. A null id counts as the largest.
+    rows included, are linked with each other. A null id counts as the largest. Other columns are ignored, and an empty
+    table gives no rows.
     """
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('Infinity'))"

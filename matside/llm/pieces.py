@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from matside.llm import arrays
 from matside.llm.lattice import CHARACTER_BYTES, Lattice, PieceTrie
@@ -48,6 +47,8 @@ class PieceModel:
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         """Read a model file with byte fallback. Texts are not normalised, so that decoding restores them exactly."""
+        from sentencepiece import SentencePieceProcessor
+
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
         raw = {piece: bytes([int(model.id_to_piece(piece)[1:-1], 16)]) for piece in ids if model.is_byte(piece)}
@@ -166,6 +167,10 @@ def segmentation(encoding: Column, rank: int) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 1) -> DataFrame:
-    """For every input row, repeats included: ``doc_id``, ``n_pieces`` and the fields of :meth:`PieceModel.encode`."""
+    """For every input row, repeats included: ``doc_id``, ``n_pieces`` and the fields of :meth:`PieceModel.encode`.
+
+    Other columns are ignored, and an empty table gives no rows. A very long text is encoded whole, by a task that needs
+    about 40 bytes of memory for each byte of prose.
+    """
     encoded = docs.select("doc_id", model.encode(F.col("text"), n_best).alias("best"))
     return encoded.select("doc_id", F.array_size("best.ids").alias("n_pieces"), "best.*")

@@ -36,7 +36,7 @@ def word_occurrences(docs: DataFrame, min_length: int = 1, letters: str = LETTER
     """``doc_id`` and ``word`` for every maximal run of at least ``min_length`` letters, with A to Z in lower case.
 
     Null and empty texts have none, repeated rows all count, and other columns are ignored. A task holds the runs of one
-    text at a time, which for a very long text takes about ten times its size.
+    text at a time, which for a very long text takes several times its size.
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{min_length},}}+"), 0)
     word = F.col("word")

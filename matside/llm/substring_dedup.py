@@ -117,6 +117,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2)
     Returns for each input row ``doc_id``, the remaining ``text`` with its own spacing, ``n_words``, ``n_removed`` and
     the removed ``intervals`` as word positions, end exclusive. A null text stays null and has no words. A null id
     counts as the last. Of rows that share an id only the start decides, so repeats of a row get the same result.
+    Other columns are ignored, and an empty table gives no rows. A very long text is hashed whole, by a task that holds
+    several 64-bit numbers for each of its words.
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be at least 1")

@@ -54,7 +54,7 @@ def count_tokens(docs: DataFrame, model: BytePairModel, limit: int = CONTEXT_TOK
 
     A null text counts as empty, and exactly ``limit`` tokens are not over it. Null ids and repeated rows are returned
     as they are, other columns are ignored, and an empty table gives an empty result. A very long text is counted whole,
-    in a task that needs up to 40 bytes of memory for each of its bytes.
+    in a task that needs about 10 bytes of memory for each byte of prose, and 60 for a run of one letter.
     """
     text = F.coalesce("text", F.lit(""))
     sizes = F.octet_length(text).cast("long").alias("n_bytes"), token_count(text, model).alias("n_tokens")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matside.operators import audit, merge, prepare
 from matside.plans import analysis
 from matside.plans.refresh import MatchArchive
+from matside.plans.warehouse import MatchWarehouse
 from matside.sources.scratch import scratch_path
 from matside.sources.tables import read_table
 
@@ -87,6 +88,15 @@ def upsert_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.with_merge_action(archive.rows.read())
 
 
+def load_match_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match rows with their keys, rebuilt from linked tables after loading the archive and again after the feed."""
+    warehouse = MatchWarehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.load_archive(read_raw(spark, data_dir))
+    before = warehouse.matches()
+    warehouse.apply_feed(read_table(spark, data_dir, "match_feed"))
+    return before.selectExpr("1 AS load_no", "*").union(warehouse.matches().selectExpr("2", "*"))
+
+
 def repair_from_mirror_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with blank cells filled from the opponent's account of the same bout."""
     return analysis.repair_matches(read_raw(spark, data_dir), scratch_path(spark, "repaired"))

@@ -14,6 +14,7 @@ from matside.operators.names import resolve_wrestler_names
 from matside.plans import analysis, build, prediction
 from matside.plans.refresh import CrawlStore, MatchArchive
 from matside.plans.resume import SeasonalBuild
+from matside.plans.warehouse import MatchWarehouse
 from matside.schemas import INPUT_TABLES
 from matside.session import get_session
 from matside.sources import csv_export, csv_import, teams
@@ -171,6 +172,16 @@ def refresh_archive(spark: SparkSession, store: str, matches: str | None = None,
     archive.refresh_features()
 
 
+@_command
+def load_warehouse(spark: SparkSession, store: str, matches: str | None = None, feed: str | None = None) -> None:
+    """Start linked tables of schools, events, bouts and results from --matches, and apply --feed to them."""
+    warehouse = MatchWarehouse(spark, store)
+    if matches:
+        warehouse.load_archive(_raw(spark, matches))
+    if feed:
+        warehouse.apply_feed(read_input(spark, feed, "match_feed"))
+
+
 @_command
 def backtest(spark: SparkSession, matches: str, output: str, first_season: int, last_season: int) -> None:
     """Test the outcome model walk-forward and store the results in OUTPUT/metrics."""
@@ -196,6 +207,18 @@ def forecast_duals(spark: SparkSession, matches: str, output: str, season: int,
     prediction.forecast_dual_meets(_raw(spark, matches), output, season, day)
 
 
+@_command
+def forecast_championships(spark: SparkSession, matches: str, output: str) -> None:
+    """Seed a knockout for every season and weight class, and give each entrant's chances round by round."""
+    prediction.forecast_championships(_raw(spark, matches), output)
+
+
+@_command
+def similar(spark: SparkSession, matches: str, output: str, count: int = 10) -> None:
+    """List for every wrestler the others with the most similar record, form and schedule."""
+    prediction.similar_wrestlers(_raw(spark, matches), output, count)
+
+
 @_command
 def resolve_names(spark: SparkSession, matches: str, pairings: str, output: str) -> None:
     """List the wrestler ids that the name typed in each pairing may mean."""

@@ -1,4 +1,4 @@
-"""Jobs that train, test, explain and apply the outcome models."""
+"""Jobs that train, test, explain and apply the outcome models, and that forecast and compare wrestlers."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,9 +8,13 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matside.models import dual_meets, outcome, styles
+from matside.models import brackets, dual_meets, outcome, styles
+from matside.models.neighbours import nearest_wrestlers
+from matside.models.ratings import elo_ratings
 from matside.operators.features import pairing_features
+from matside.operators.metrics import wrestler_snapshot
 from matside.operators.prepare import clean_matches, dedup_matches, project_matches
+from matside.operators.rivalries import decided_bouts
 from matside.operators.scoring import dual_meet_scores
 from matside.operators.skew import top_rows
 from matside.session import run_together
@@ -186,3 +190,16 @@ def wrestler_style_clusters(raw: DataFrame, output: str) -> DataFrame:
     clustered = styles.style_clusters(clean_matches(raw))
     write_table(styles.cluster_means(clustered), f"{output}/clusters")
     return clustered
+
+
+def forecast_championships(raw: DataFrame, output: str, rounds: int = brackets.ROUNDS) -> DataFrame:
+    """Seed a knockout per season and weight class by Elo rating, and store its chances in ``output/championships``."""
+    ratings = elo_ratings(decided_bouts(project_matches(raw)))
+    seeded = brackets.seed_brackets(brackets.main_weights(raw), ratings, rounds)
+    return write_table(brackets.advance_chances(seeded, rounds), f"{output}/championships")
+
+
+def similar_wrestlers(raw: DataFrame, output: str, k: int = 10) -> DataFrame:
+    """Store in ``output/similar`` each wrestler's ``k`` nearest others, going into their last match days."""
+    profiles = wrestler_snapshot(project_matches(raw)).filter("history_matches > 0")
+    return write_table(nearest_wrestlers(profiles, k=k), f"{output}/similar")

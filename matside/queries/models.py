@@ -83,3 +83,13 @@ def forecast_dual_meets(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, output = read_raw(spark, data_dir), scratch_path(spark, "dual-meets")
     prediction.train_pairing_model(raw, output, PREDICT_FROM)
     return prediction.forecast_dual_meets(raw, output, LAST_SEASON, PREDICT_FROM)
+
+
+def forecast_championships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every season and weight class, each of the 32 seeds' chance of surviving each round of a knockout."""
+    return prediction.forecast_championships(read_raw(spark, data_dir), scratch_path(spark, "championships"))
+
+
+def similar_wrestlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every wrestler with a history, the ten others with the most similar record, form and schedule."""
+    return prediction.similar_wrestlers(read_raw(spark, data_dir), scratch_path(spark, "similar"))

@@ -92,6 +92,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         # A node gets its states from its parent, so only hot nodes have hot children.
         hot = find_hot_keys(frontier, *_NODE) if hot else hot
 
-    word, other = (f"if(backward, reverse({name}), {name})" for name in ("word", "node"))
-    both_ways = f"stack(2, {word}, {other}, {other}, {word}) AS (word, neighbour)"
-    return reduce(DataFrame.union, found).selectExpr(both_ways).distinct()
+    pairs = reduce(DataFrame.union, found).withColumns(
+        {name: F.expr(f"if(backward, reverse({name}), {name})") for name in ("word", "node")}
+    )
+    # Words that agree in the first half were paired going forward.
+    once = pairs.filter("NOT (backward AND startswith(node, left(word, length(word) DIV 2)))")
+    return once.selectExpr("stack(2, word, node, node, word) AS (word, neighbour)")

@@ -36,6 +36,8 @@ _PLAIN_OPENER = (
 )
 # So many words in capitals are shouted, and no names.
 _SHOUTED = r"(?<![\p{L}\p{M}\p{N}])(?:\p{Lu}[\p{Lu}\p{M}]*+(?:[^\p{L}\p{N}\ufffc]++|\z)){5,}+"
+# Texts are near copies from this mean similarity, which is estimated from this many bits of each.
+_NEAR_COPIES, _SKETCH_BITS = 0.5, 32
 # A text's terms are paired with this many of its entities in one task.
 _ENTITIES_PER_PIECE = 64
 # Bounds the filter of revealing terms at 3 MB. A fuller one only lets more terms into the join.
@@ -96,7 +98,7 @@ class Policy:
     is written like a name or a number, with a capital or a digit. Any text has rare plain words of its own, so their
     link needs ``min_support`` different texts, and more while luck would put one of all their words beside the entity
     that often with a chance above ``coincidence``. Each text may also show a link by mere coincidence, so a disclosure
-    is discounted by the chance that all of them do.
+    is discounted by the chance that all of them do. Copies and near copies count as one text.
 
     A term is generalised to its class, such as ``[NAME]``, from a disclosure of ``generalise_at``, and removed from
     ``remove_at``, in every document that holds it. With the defaults, one sighting can only generalise.
@@ -158,15 +160,40 @@ def _blanked(exposed: DataFrame) -> DataFrame:
     return exposed.select("number", "entities", F.xxhash64("row.text").alias("text_hash"), text.alias("text"))
 
 
+def _sketch(text: Column) -> Column:
+    """Bits in each of which two texts agree with probability ``(1 + J) / 2``, where ``J`` compares their word pairs."""
+
+    def least_pairs(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, other: F.xxhash64(one, other))
+        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2 * _SKETCH_BITS)
+
+    def minwise_bits(pairs: Column) -> Column:
+        def add_bit(bits: Column, seed: Column) -> Column:
+            return 2 * bits + F.pmod(F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, seed))), 2)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_SKETCH_BITS)), F.lit(0).cast("long"), add_bit)
+
+    return let(let(F.regexp_extract_all(F.lower(text), F.lit(_TERMS), 0), least_pairs), minwise_bits)
+
+
+def _support() -> Column:
+    """An aggregate over different texts, each with a ``sketch`` and ``length``: their number, or 1 for near copies."""
+    biases = " + ".join(f"pow(2 * sum(getbit(sketch, {bit})) - count(*), 2)" for bit in range(_SKETCH_BITS))
+    # The mean over all pairs of texts. Sets of word pairs overlook that one text may be many times as long.
+    shared = f"try_divide(({biases}) / {_SKETCH_BITS} - count(*), count(*) * (count(*) - 1D))"
+    return F.expr(f"if({shared} * exp(-stddev_pop(log(length))) >= {_NEAR_COPIES}, 1, count(*))")
+
+
 def _holders(blanked: DataFrame) -> DataFrame:
-    """Each different text that holds an entity, with its number of ``copies`` and the hashes of its ``entities``."""
+    """Each different text that holds an entity, with its ``copies``, ``sketch`` and the hashes of its ``entities``."""
 
     def identity(entity: Column) -> Column:
         return F.xxhash64(entity["kind"], F.lower(F.translate(entity["value"], " ()-", "")))
 
     entities = F.array_distinct(F.transform("entities", identity)).alias("entities")
     holders = blanked.filter(F.size("entities") > 0)
-    return holders.groupBy("text_hash", "text", entities).agg(F.count("*").alias("copies"))
+    distinct = holders.groupBy("text_hash", "text", entities).agg(F.count("*").alias("copies"))
+    return distinct.withColumns({"sketch": _sketch(F.col("text")), "length": F.length("text")})
 
 
 def _mentions(holders: DataFrame) -> DataFrame:
@@ -209,7 +236,7 @@ def _disclosures(
     terms = texts.select(term, "elsewhere").groupBy("term")
     terms = terms.agg(F.count("*").alias("with_term"), F.bool_or("elsewhere").alias("elsewhere"))
     marked = holders.withColumn("marked", _marked_terms(text)).withColumn("n_terms", F.size("marked"))
-    held = marked.select("text_hash", "copies", "n_terms", F.inline_outer("marked"))
+    held = marked.select("text_hash", "copies", "sketch", "length", "n_terms", F.inline_outer("marked"))
     held = salted_join(held, terms, ["term"], spread_by=["text_hash"], hot=find_hot_keys(holders.select(term), "term"))
 
     # Two things share at most the documents of the rarer one. If even that is too few, they need no counting.
@@ -226,7 +253,7 @@ def _disclosures(
         .groupBy("entity", "term", "elsewhere", "information", "with_term")
         .agg(
             F.sum("copies").alias("with_both"),
-            F.count("*").alias("support"),
+            _support().alias("support"),
             F.sum("n_terms").alias("n_terms"),
             F.bool_or("identifying").alias("identifying"),
         )

@@ -10,7 +10,7 @@ import pytest
 from matside.llm import pii, queries
 from matside.llm.pii import Policy, sanitise, sanitise_texts, term_disclosures
 from tests.compare import assert_same_rows, load, rows_of, written_plans
-from tests.llm.corpora import ODD_DOCUMENTS, corpus, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, corpus, edited, prose, with_clashing_columns
 
 
 def digits(value):
@@ -94,6 +94,14 @@ def test_a_name_is_sanitised_where_the_entity_is_absent_and_copies_add_no_suppor
     assert texts[6] == "the filler 6" and not re.search("Python|Arrow|Pandas|ExistingRDD", "".join(plans))
 
 
+def test_near_copies_do_not_make_their_rare_words_revealing(spark):
+    chance = random.Random(1)
+    letter = prose(chance, 200, 10**9)
+    texts = [f"{edited(chance, letter, 4)} bo@mail.example" for _ in range(12)] + letter.split()[:20] + ["filler"] * 500
+    cleaned = sanitise_texts(corpus(spark, list(enumerate(texts))))
+    assert sorted(cleaned.collect()) == list(enumerate(text.replace("bo@mail.example", "[EMAIL]") for text in texts))
+
+
 def test_shouted_words_are_no_names(spark):
     shouted = "write to {}: BUY THESE WONDROUS GADGETS NOW, says NASA"
     texts = dict(sanitise_texts(corpus(spark, [*STORIES, (200, shouted.format("bo@mail.example"))])).collect())

@@ -53,9 +53,11 @@ def unsettled_tiles(members: DataFrame, block_load: int, store: Store, hot: HotK
     """Copy rows of ``group``, ``node``, ``label`` and ``load`` into tiles, so that any two labels of a group meet.
 
     A group is dealt into blocks of about ``block_load``, and a small one is a single tile. A label that fills a block
-    gets blocks of its own, which are not paired with each other. No pair of members is in two tiles.
+    gets blocks of its own, which are not paired with each other. Where few others have to meet them, these blocks are
+    up to eight times smaller, which spreads the work at little cost. No pair of members is in two tiles.
     """
     main_load = f"if(max(load) >= {block_load}, max(load), 0)"
+    main_block = f"least(greatest(sum(load) - max(load), {block_load} / 8), {block_load})"
     layout = (
         members.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
@@ -63,7 +65,7 @@ def unsettled_tiles(members: DataFrame, block_load: int, store: Store, hot: HotK
         .agg(
             F.expr("count(*) AS labels"),
             F.expr("max(struct(load, label)).label AS main_label"),
-            F.expr(f"bigint(round({main_load} / {block_load})) AS main_blocks"),
+            F.expr(f"bigint(round({main_load} / {main_block})) AS main_blocks"),
             F.expr(f"greatest(1, bigint(round((sum(load) - {main_load}) / {block_load}))) AS open_blocks"),
         )
         .filter("labels > 1")

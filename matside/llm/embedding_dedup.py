@@ -3,6 +3,7 @@
 On a random line, two close vectors land close together. Each of many projections is sorted, and a vector *collides*
 with those inside a window centred on its own value (Huang et al., 2015). Only pairs with enough collisions are
 verified, by their exact cosine. The count comes from the binomial law at the threshold and the target recall.
+Counting needs one byte per projection, so whole vectors are fetched only for the pairs that pass.
 
 A window holds a fixed share of the vectors, so counting over a whole label would be quadratic. Large labels are
 therefore cut into cells of a steady size by the signs of further projections, several times over, and a pair is
@@ -22,21 +23,16 @@ from pyspark.sql import functions as F
 from matside.llm import arrays
 from matside.llm.components import local_roots, with_least_connected
 from matside.llm.corpus import NO_ID, Store, id_or_last, sized, workspace
-from matside.llm.pairing import (
-    TILE,
-    beside_anchors,
-    calibrated_count,
-    choose_anchors,
-    tile_sides,
-    unsettled_tiles,
-    with_centrality,
-)
+from matside.llm.pairing import TILE, beside_anchors, calibrated_count, choose_anchors, unsettled_tiles, with_centrality
 from matside.operators.skew import salted_join
 from matside.sources.scratch import materialize
 
 # Half the width of a window, in standard deviations of the gap between two vectors at the threshold.
 _WINDOW_RADIUS = 1.5
+# A projection is stored in these steps per unit. Rounding and clipping it can only add collisions.
+_STEPS = 32
 _VERIFIED_VALUES = 2**19
+_QUERIES_AT_ONCE = 64
 
 # 128 bits that identify a vector within its label.
 _DIGEST = ["digest_1", "digest_2"]
@@ -53,7 +49,7 @@ class CollisionSearch:
     threshold: float = 0.93
     recall: float = 0.9999
     projections: int = 40
-    cell_size: int = 1_024
+    cell_size: int = 256
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -92,31 +88,46 @@ def _cells(search: CollisionSearch, embeddings: pa.Array, cuts: pa.Array) -> pa.
     return pa.concat_arrays(found).take(np.argsort(np.argsort(shape_of, kind="stable")))
 
 
-def _collisions(search: CollisionSearch, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each pair, in how many projections the second vector lies in the window around the first."""
-    radius = _WINDOW_RADIUS * math.sqrt(2 - 2 * search.threshold)
-    counts = np.zeros((len(queries), len(others)), np.uint8)
-    rank_type = np.min_scalar_type(2 * len(others))
-    for centres, values in zip(*(search.project(side, search.projections, purpose=1).T for side in (queries, others))):
-        order = np.argsort(values)
-        first, end = np.searchsorted(values[order], [centres - radius, centres + radius]).astype(rank_type)
-        # Ranks below the window wrap around, so one unsigned comparison tests both of its ends.
-        counts += np.argsort(order).astype(rank_type) - first[:, None] < (end - first)[:, None]
-    return counts
+def _projections(search: CollisionSearch, embeddings: pa.Array) -> pa.Array:
+    """Each vector's place on every line, in one byte."""
+    sizes, places = arrays.list_sizes(embeddings), np.empty((len(embeddings), search.projections), np.int8)
+    for size in np.unique(sizes):
+        lines = search.project(_unit_vectors(embeddings.filter(sizes == size)), search.projections, purpose=1)
+        places[sizes == size] = np.clip(np.floor(lines * _STEPS), -128, 127)
+    return arrays.as_lists(places.ravel(), np.arange(len(places) + 1) * search.projections)
+
+
+def _colliding(search: CollisionSearch, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From two tables of projections, the rows of the pairs that are listed by enough of the query's windows."""
+    radius, needed = math.ceil(_STEPS * _WINDOW_RADIUS * math.sqrt(2 - 2 * search.threshold)), search.min_collisions()
+    # Far enough apart, all lines fit into one sorted array.
+    centres, values = ((side + 1_024 * np.arange(search.projections)).ravel() for side in (queries, others))
+    order = np.argsort(values)
+    first, end = np.searchsorted(values[order], [centres - radius, centres + radius + 1])
+    query, other = (np.int32(rows // search.projections) for rows in (np.arange(len(centres)), order))
+    listed = np.sort(np.repeat(query * len(others), end - first) + other[arrays.ranges(first, end - first)])
+    later = listed[max(needed - 1, 0) :]
+    return np.divmod(np.unique(later[later == listed[: len(later)]]), len(others))
+
+
+def _passing_pairs(search: CollisionSearch, tile: pa.Table) -> np.ndarray:
+    """The two rows of each pair in a tile that collides often enough, and that no clique or earlier cell has counted."""
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    left, right, is_one_block = np.flatnonzero(block == low), np.flatnonzero(block == high), low[0] == high[0]
+    places, cells = (arrays.flat_values(tile[name]).reshape(len(tile), -1) for name in ("places", "earlier_cells"))
+    counted_by, found = np.column_stack([tile["label"].to_numpy(), cells]), [np.empty((2, 0), np.int64)]
+    for start in range(0, len(left) if len(right) else 0, _QUERIES_AT_ONCE):
+        queries, others = left[start : start + _QUERIES_AT_ONCE], right[start if is_one_block else 0 :]
+        one, other = map(np.take, (queries, others), _colliding(search, places[queries], places[others]))
+        is_new = (counted_by[one] != counted_by[other]).all(axis=1) & ((one < other) | ~is_one_block)
+        found.append(np.stack([one[is_new], other[is_new]]))
+    return np.concatenate(found, axis=1)
 
 
 def _link_tile(search: CollisionSearch, tile: pa.Table) -> pa.Table:
     """Per linked node of a tile: the rows that it is linked with here, and its root in a spanning forest."""
-    left, right, wanted = tile_sides(tile)
-    for counted_by in (tile["label"].to_numpy(), *arrays.flat_values(tile["earlier_cells"]).reshape(len(tile), -1).T):
-        wanted &= counted_by[left, None] != counted_by[right]
-    vectors = _unit_vectors(tile["embedding"])
-    if wanted.any():
-        wanted &= _collisions(search, vectors[left], vectors[right]) >= search.min_collisions()
-
-    first, second = np.nonzero(wanted)
-    pairs = np.stack([left[first], right[second]])
-    chunks = np.array_split(pairs, 1 + len(first) * vectors.shape[1] // _VERIFIED_VALUES, axis=1)
+    pairs, vectors = _passing_pairs(search, tile), _unit_vectors(tile["embedding"])
+    chunks = np.array_split(pairs, 1 + pairs.shape[1] * vectors.shape[1] // _VERIFIED_VALUES, axis=1)
     cosines = np.concatenate([np.einsum("ij,ij->i", vectors[one], vectors[other]) for one, other in chunks])
     links = pairs[:, cosines >= search.threshold]
 
@@ -131,9 +142,14 @@ def _with_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     def cells(embeddings: pa.Array, cuts: pa.Array) -> pa.Array:
         return _cells(search, embeddings, cuts)
 
+    @F.arrow_udf("array<byte>")
+    def places(embeddings: pa.Array) -> pa.Array:
+        return _projections(search, embeddings)
+
     spaces = nodes.groupBy("space").agg(F.expr(f"greatest(0, ceil(log2(count(*) / {search.cell_size}))) AS cuts"))
     with_cuts = salted_join(nodes, spaces, ["space"], spread_by=["node"])
-    return with_cuts.select("node", "space", cells("embedding", "cuts").alias("cells"))
+    found = cells("embedding", "cuts").alias("cells"), places("embedding").alias("places")
+    return with_cuts.select("node", "space", *found)
 
 
 def _members(placed: DataFrame, *columns: str) -> DataFrame:
@@ -145,7 +161,8 @@ def _members(placed: DataFrame, *columns: str) -> DataFrame:
 def _cliques(nodes: DataFrame, placed: DataFrame, search: CollisionSearch, store: Store) -> DataFrame:
     """Nodes of crowded cells that are close to their anchor: its ``label``, and the ``partners`` that share it."""
     members = _members(placed)
-    crowded = members.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > 2 * search.cell_size)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    crowded = store(sizes.filter(F.col("size") > 2 * search.cell_size), "crowded-cells")
     if crowded.isEmpty():
         return nodes.selectExpr("node", "node AS label", "0L AS partners").limit(0)
     groups = store(with_centrality(salted_join(members, crowded, ["group"], spread_by=["node"])), "crowded")
@@ -168,8 +185,14 @@ def _links(nodes: DataFrame, search: CollisionSearch, store: Store) -> DataFrame
     cliques = _cliques(nodes, placed, search, store)
     # A node outside every clique gets a label that no clique has.
     columns = ("coalesce(label, ~node) AS label", "1L AS load", "slice(cells, 1, turn) AS earlier_cells")
-    members = _members(placed.join(cliques, "node", "left"), *columns)
+    members = materialize(_members(placed.join(cliques, "node", "left"), *columns, "places"), "members")
     tiles = unsettled_tiles(members, search.cell_size, store)
+
+    def in_passing_pairs(tile: pa.Table) -> pa.Table:
+        return tile.take(np.unique(_passing_pairs(search, tile)))
+
+    # Only members travel on. Their pairs are listed again, since a family has far more of those.
+    tiles = tiles.groupBy(*TILE).applyInArrow(in_passing_pairs, tiles.schema)
     tiles = tiles.join(nodes.select("node", "copies", "embedding"), "node")
     schema = "node long, root long, partners long"
     found = tiles.groupBy(*TILE).applyInArrow(lambda tile: _link_tile(search, tile), schema)

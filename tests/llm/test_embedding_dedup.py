@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from matside.llm import embedding_dedup
-from matside.llm.embedding_dedup import CollisionSearch, _collisions, similar_embedding_groups
+from matside.llm.embedding_dedup import CollisionSearch, _colliding, _projections, similar_embedding_groups
 from tests.compare import assert_same_rows
 from tests.llm.corpora import groups_of, last_if_null, with_clashing_columns
 
@@ -63,7 +63,7 @@ def test_a_flood_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("a tile was compared")
 
-    monkeypatch.setattr(embedding_dedup, "_link_tile", refuse)
+    monkeypatch.setattr(embedding_dedup, "_passing_pairs", refuse)
     vectors = 1 + np.random.default_rng(4).normal(0, 1e-6, (2_000, 8))
     flood = table(spark, [(number, list(vector), 0) for number, vector in enumerate(vectors)])
     found = similar_embedding_groups(flood, CollisionSearch(cell_size=100))
@@ -72,8 +72,23 @@ def test_a_flood_of_near_copies_is_counted_without_tiles(spark, monkeypatch):
 
 def test_unrelated_vectors_rarely_reach_verification():
     vectors, search = np.random.default_rng(3).normal(size=(600, 64)), CollisionSearch()
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert np.mean(_collisions(search, vectors[:300], vectors[300:]) >= search.min_collisions()) < 0.002
+    places = np.array(_projections(search, pa.array(list(vectors))).to_pylist())
+    passing = np.stack(_colliding(search, places[:300], places[300:]))
+    by_all_pairs = (np.abs(places[:300, None] - places[300:]) <= 18).sum(axis=2) >= search.min_collisions()
+    assert np.array_equal(passing, np.nonzero(by_all_pairs)) and 0 < by_all_pairs.mean() < 0.002
+
+
+@pytest.mark.parametrize("vectors", [4_000, 16_000])
+def test_planted_links_are_found_while_few_vectors_move(spark, monkeypatch, vectors):
+    noise, link_tile, moved = np.random.default_rng(5), embedding_dedup._link_tile, spark.sparkContext.accumulator(0)
+    points = noise.normal(size=(vectors, 64))
+    for number in range(0, vectors, 20):
+        one, across = np.linalg.qr(points[number : number + 2].T)[0].T
+        points[number : number + 2] = one, 0.9301 * one + np.sqrt(1 - 0.9301**2) * across
+    monkeypatch.setattr(embedding_dedup, "_link_tile", lambda *both: moved.add(len(both[1])) or link_tile(*both))
+    found = similar_embedding_groups(table(spark, [(number, point, 0) for number, point in enumerate(points)]))
+    assert sorted(row.vec_id for row in found.filter("NOT kept").collect()) == list(range(1, vectors, 20))
+    assert moved.value < 2 * vectors
 
 
 def test_an_empty_table(spark):

@@ -1,12 +1,14 @@
 """From raw documents to token ids for training: identify, deduplicate, decontaminate, sanitise and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns that they were given, whatever their names.
+last return the columns that they were given, whatever their names. The stages share their Python workers for a long
+time, so those that use them set the session to small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matside.llm.corpus import use_small_batches
 from matside.llm.decontamination import drop_contaminated
 from matside.llm.language import fit_language_identifier, keep_identified
 from matside.llm.near_dedup import Similarity, drop_near_duplicates
@@ -22,6 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A long text is judged whole, repeats share their fate, other columns pass through, and no rows give no rows.
     """
+    use_small_batches(spark)
     docs = use_all_cores(docs, "doc_id")
     return keep_identified(docs, fit_language_identifier(docs))
 
@@ -32,6 +35,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay, once per id, and a repeated row stays once. A long text is compared whole, other columns
     pass through, and no rows give no rows.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -41,6 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts stay. A long text is searched whole, repeats share their fate, other columns pass through, and
     no rows give no rows.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -62,6 +67,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     An empty text has no ids. A long text is encoded whole, repeats all stay, other columns are left out, and no rows
     give no rows.
     """
+    use_small_batches(spark)
     return encode_documents(docs, load_piece_model(), n_best=4)
 
 

@@ -18,6 +18,8 @@ _ROW_BYTES = 32
 
 def block_slices(texts: pa.Array, block_bytes: int, row_bytes: int = _ROW_BYTES) -> list[slice]:
     """Cut texts into runs of about ``block_bytes``, which bounds a task's working memory. No text is split."""
+    # Arrow would keep what earlier batches and tasks of this worker have freed.
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes)
     cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
@@ -27,6 +29,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = MIB) -> It
     """:func:`block_slices` of each batch, by its ``text`` column."""
     for batch in batches:
         yield from (batch[rows] for rows in block_slices(batch["text"], block_bytes) if batch.num_rows)
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

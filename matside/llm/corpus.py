@@ -23,10 +23,16 @@ ROW_KEY = ["id", "text_hash"]
 # Writes a table under a label and returns it as stored.
 Store = Callable[[DataFrame, str], DataFrame]
 
-_WORK_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 2 MB of rows at a time from now on, unless the session has its own setting.
+
+    A reused worker keeps the memory that its largest batch needed, and Spark's default allows very large ones.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "2m"))
 
 
 def id_or_last(column: str) -> Column:
@@ -71,5 +77,6 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
     Shuffle files go as soon as the table that they feed is written, and intermediate tables when the block ends.
     """
-    with session_settings(spark, _WORK_SETTINGS), scratch_scope(spark) as keep:
+    batches = {_BATCH_BYTES_SETTING: spark.conf.get(_BATCH_BYTES_SETTING, "16m")}
+    with session_settings(spark, _SHUFFLE_CLEANUP | batches), scratch_scope(spark) as keep:
         yield keep

@@ -209,8 +209,8 @@ def _order_path(path: str, model_id: str, length: int) -> str:
 def train_kneser_ney(docs: DataFrame, path: str, order: int = 3, routed: bool = False) -> KneserNeyModel:
     """Count every n-gram of every ``text`` and store the model in a new folder that all executors can reach.
 
-    A null text counts as an empty one, and a repeated row as often as it occurs. The model is about twice the size of
-    its text. Choose ``routed`` lookups if that is more than a machine can cache; see :mod:`matside.llm.hash_arrays`.
+    A null text counts as an empty one, and a repeated row as often as it occurs. The model is larger than its text.
+    Choose ``routed`` lookups if it is more than a machine can cache; see :mod:`matside.llm.hash_arrays`.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

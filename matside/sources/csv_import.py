@@ -22,7 +22,7 @@ from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
 from matside.sources import files
 from matside.sources.csv_export import CSV_DIALECT
 from matside.sources.landing import original_path
-from matside.sources.quoted_lines import IN_FILE, IN_SPLIT, SPLIT, quote_marks, records_of, spanned_lines
+from matside.sources.quoted_lines import IN_FILE, IN_SPLIT, SPLIT, join_by_split, quote_marks, records_of, spanned_lines
 from matside.sources.scratch import materialize
 
 # Same-day rows from files are ordered by these columns, in place of seq.
@@ -149,7 +149,7 @@ def _line_index(lines: DataFrame, joined: DataFrame) -> DataFrame:
         "min_by(own, nvl2(own, split, NULL)) OVER (PARTITION BY file_path) AS opening",
     )
     before = f"before + sum(bit_count(accepted)) {IN_SPLIT.format('block')} - bit_count(accepted) AS before"
-    return blocks.join(starts, SPLIT).selectExpr(*SPLIT, "block", "spanned", "accepted", before, "opening")
+    return join_by_split(blocks, starts).selectExpr(*SPLIT, "block", "spanned", "accepted", before, "opening")
 
 
 def _check_lines(lines: DataFrame) -> _Checked:

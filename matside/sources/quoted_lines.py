@@ -40,6 +40,14 @@ def quote_marks(text: Column) -> dict[str, Column]:
     return {name: text.contains('"') & text.rlike(f"^{pattern}") for name, pattern in patterns.items()}
 
 
+def join_by_split(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Join rows to one row per split that comes from a window ``IN_FILE``.
+
+    If Spark broadcast the rows, the result would otherwise stay in that window's single task per file.
+    """
+    return rows.join(splits.repartition(*SPLIT), SPLIT)
+
+
 def _chained(parts: DataFrame, so_far: str) -> DataFrame:
     """Replace the ``opens`` and ``closes`` of lines or splits by those of all parts up to each one, taken together."""
     # A part with both marks turns the state over. One with a single mark settles it, whatever came before.
@@ -81,7 +89,7 @@ def spanned_lines(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        marks.join(starts, SPLIT)
+        join_by_split(marks, starts)
         .selectExpr("*", "if(quoted, NOT closes, opens) AS stays_in")
         .selectExpr("*", f"ends_before + {ends} - int(NOT stays_in) AS span")
         .selectExpr("*", f"coalesce(lag(stays_in) {by_line}, quoted) AS starts_in")

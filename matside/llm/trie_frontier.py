@@ -1,15 +1,17 @@
-"""Find all words that are one edit apart, by walking the whole vocabulary through its own trie with joins.
+"""Find all words that are one edit apart, by walking the whole vocabulary through its own tries with joins.
 
 A *state* says that a ``word`` has been read up to ``position`` and has come to a trie ``node`` with 0 or 1 ``edits``.
 Each level joins the frontier of states to that level's table of edges. A state that has spent its edit, has read its
 whole word and stands on a node where a word ends has found a neighbour. A state meets at most one edge per letter of
 the alphabet, so no two words are ever paired for sharing a prefix.
 
-Three things keep the frontier small and the levels few:
+Four things keep the frontier small and the levels few:
 
+* Each ``size`` has a trie of its own, with the words of that length and those one letter longer. A ladder such as
+  ``noooo``, ``nooooo`` and so on is thus spread over many shallow tries, which are all walked at once.
 * An edge runs from one fork to the next, so a very long word adds no level.
 * Every word is also walked backwards, through a trie of reversed words. One direction always meets the edit in the
-  word's second half, so no edit is tried near the root, where a trie is dense (Mihov and Schulz, 2004).
+  second half, so the walk starts half-way down and never sees the dense part of a trie (Mihov and Schulz, 2004).
 * Only deletions and replacements by a later letter are tried. The other edits are these, seen from the other word.
 """
 
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 from matside.operators.skew import HotKeys, find_hot_keys, salted_join
 from matside.sources.scratch import materialize
 
-# A node is named by its direction and the letters that lead to it.
-_NODE = ["backward", "node"]
+# A node is named by its trie and the letters that lead to it.
+_NODE = ["backward", "size", "node"]
 
 _LETTER = "substr(word, position + 1, 1)"
-_MAY_EDIT = "edits = 0 AND position >= length(word) DIV 2"
+_HAS_SIZE = "length(word) = size"
 
 # The length of the common prefix of two different words, by bisection.
 _SHARED_LETTERS = """aggregate(sequence(int(log2(length(first))), 0, -1), 0, (known, bit) ->
@@ -35,40 +37,37 @@ _SHARED_LETTERS = """aggregate(sequence(int(log2(length(first))), 0, -1), 0, (kn
 def _edges(frontier: DataFrame) -> DataFrame:
     """The edges that leave the frontier's nodes, from the words that are still on their own paths.
 
-    An edge is an ``initial`` and a ``tail``. ``lengths`` has a bit for the length, modulo 64, of each word below it.
+    An edge is an ``initial`` and a ``tail``. Only those that lead to a word of the trie's size are of use.
     """
     below = frontier.filter("edits = 0").groupBy(*_NODE, F.expr(f"{_LETTER} AS initial"))
-    lengths = F.expr("bit_or(1L << length(word)) AS lengths")
-    edges = below.agg(F.min("word").alias("first"), F.max("word").alias("last"), lengths)
-    edges = edges.selectExpr("*", f"if(first = last, first, left(first, {_SHARED_LETTERS})) AS child")
-    tail = "substr(child, length(node) + 2) AS tail"
-    return edges.selectExpr(*_NODE, "initial", tail, "lengths", "child = first AS is_word", "first != last AS forks")
+    is_useful = F.expr(f"bool_or({_HAS_SIZE}) AS is_useful")
+    edges = below.agg(F.min("word").alias("first"), F.max("word").alias("last"), is_useful).filter("is_useful")
+    tail = f"substr(if(first = last, first, left(first, {_SHARED_LETTERS})), length(node) + 2) AS tail"
+    return edges.selectExpr(*_NODE, "initial", tail, "first != last AS forks")
 
 
 def _advance(frontier: DataFrame, hot: HotKeys) -> DataFrame:
     """Move each state along the edge that its word spells, and along those that it spells with one letter replaced."""
-    states = frontier.selectExpr("*", f"{_LETTER} AS letter", f"{_MAY_EDIT} AS may_edit")
+    states = frontier.selectExpr("*", f"{_LETTER} AS letter", f"edits = 0 AND {_HAS_SIZE} AS may_replace")
     return (
         salted_join(states, _edges(frontier), _NODE, spread_by=["word"], hot=hot)
-        .filter("initial = letter OR (may_edit AND initial > letter)")
-        .filter("(lengths & (1L << (length(node) + length(word) - position))) != 0")
+        .filter("initial = letter OR (may_replace AND initial > letter)")
+        .filter("forks OR edits = 1 OR initial != letter")
         .filter("substr(word, position + 2, length(tail)) = tail")
         .selectExpr(
             "backward",
+            "size",
             "word",
             "position + 1 + length(tail) AS position",
             "node || initial || tail AS node",
             "edits + int(initial != letter) AS edits",
-            "is_word",
-            "forks",
         )
-        .filter("forks OR edits = 1")
     )
 
 
 def _with_deletions(states: DataFrame) -> DataFrame:
-    """Add the states that skip their word's next letter. Of a run of equal letters only the last needs skipping."""
-    may_skip = f"{_MAY_EDIT} AND {_LETTER} != substr(word, position + 2, 1)"
+    """Add the states that skip a longer word's next letter. Of a run of equal letters only the last needs skipping."""
+    may_skip = f"edits = 0 AND NOT {_HAS_SIZE} AND {_LETTER} != substr(word, position + 2, 1)"
     skips = states.selectExpr("*", f"explode(if({may_skip}, array(0, 1), array(0))) AS skip")
     return skips.withColumns({name: F.col(name) + F.col("skip") for name in ("position", "edits")}).drop("skip")
 
@@ -77,18 +76,19 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     """Each ``word`` of a stored table of distinct, non-empty words with every ``neighbour`` that it has there.
 
     Neighbours differ by one inserted, deleted or replaced code point. There are as many levels, each a stored table, as
-    there are forks on the path of any one word.
+    there are places in the second half of any one word where others of its own or an adjacent length branch off.
     """
-    # Before half of the shortest word nothing can be edited, so the walk starts from the nodes at that depth.
-    depth = (vocabulary.select(F.min(F.length("word"))).first()[0] or 0) // 2
-    words = vocabulary.selectExpr("stack(2, false, word, true, reverse(word)) AS (backward, word)")
-    starts = words.selectExpr("*", f"{depth} AS position", f"left(word, {depth}) AS node", "0 AS edits")
+    starts = (
+        vocabulary.selectExpr("stack(2, false, word, true, reverse(word)) AS (backward, word)")
+        .selectExpr("*", "explode(array(length(word), length(word) - 1)) AS size")
+        .selectExpr("*", "size >> 1 AS position", "left(word, size >> 1) AS node", "0 AS edits")
+    )
     frontier = _with_deletions(starts)
     found, hot = [], find_hot_keys(frontier, *_NODE)
     while not (found and frontier.isEmpty()):
         states = _with_deletions(materialize(_advance(frontier, hot), "frontier"))
-        found.append(states.filter("edits = 1 AND is_word AND position = length(word)"))
-        frontier = states.filter("forks AND position < length(word)").drop("is_word", "forks")
+        found.append(states.filter("edits = 1 AND length(node) = size"))
+        frontier = states.filter("length(node) < size")
         # A node gets its states from its parent, so only hot nodes have hot children.
         hot = find_hot_keys(frontier, *_NODE) if hot else hot
 
@@ -96,5 +96,5 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         {name: F.expr(f"if(backward, reverse({name}), {name})") for name in ("word", "node")}
     )
     # Words that agree in the first half were paired going forward.
-    once = pairs.filter("NOT (backward AND startswith(node, left(word, length(word) DIV 2)))")
+    once = pairs.filter("NOT (backward AND startswith(node, left(word, size >> 1)))")
     return once.selectExpr("stack(2, word, node, node, word) AS (word, neighbour)")

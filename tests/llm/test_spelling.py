@@ -80,6 +80,13 @@ def test_very_long_words_are_compared_whole_in_few_levels(spark, stored_row_coun
     assert len(stored_row_counts) < 15
 
 
+def test_a_ladder_of_drawn_out_words_takes_few_levels(spark, stored_row_counts):
+    words = [f"{start}{'o' * n}{end}" for n in range(5, 150) for start, end in (("", ""), ("n", ""), ("g", "al"))]
+    rule = VariantRule(6, 1, 2)
+    assert_same_rows(group_spellings(occurrences(spark, words), rule), expected_groups(words, rule))
+    assert len(stored_row_counts) < 10
+
+
 def test_no_words(spark):
     assert group_spellings(word_occurrences(corpus(spark, []))).collect() == []
     with pytest.raises(ValueError):

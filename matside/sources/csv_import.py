@@ -4,8 +4,8 @@ Spark's CSV parser splits and types the fields, under the declared schema. It is
 check of their shape, because it would pad a short one and fail the whole job at a very wide one.
 
 A small file, such as a team's season, is read, checked and numbered by one task, and nothing is shuffled. A larger one
-is scanned in splits, as lines. Only the lines that a quoted field spans are then gathered, and records are numbered
-from an index with one row for 64 lines, so they are never sorted.
+is scanned in splits, each of which is checked and numbered by the task that reads it. One row per split then shifts
+these numbers, so records are never sorted, and at most one of each split is shuffled.
 """
 
 from functools import reduce
@@ -22,7 +22,7 @@ from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
 from matside.sources import files
 from matside.sources.csv_export import CSV_DIALECT
 from matside.sources.landing import original_path
-from matside.sources.quoted_lines import IN_FILE, IN_SPLIT, SPLIT, join_by_split, quote_marks, records_of, spanned_lines
+from matside.sources.quoted_lines import IN_FILE, SPLIT, join_by_split, mended_records, records_in_splits, records_of
 from matside.sources.scratch import materialize
 
 # Same-day rows from files are ordered by these columns, in place of seq.
@@ -38,9 +38,6 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 # The parser takes these two characters for the end of its input, so they pass through it percent-encoded.
 _RESERVED = chr(0) + chr(0xFFFF)
 
-# A line's row in the index, and its bit in that row's masks.
-_BLOCK, _BIT = "line >> 6 AS block", "(1L << int(line & 63))"
-
 
 class CsvImport(NamedTuple):
     """Accepted records by ``file_path`` and ``record_no``, and rejects with ``file_path``, ``reason``, ``record``."""
@@ -100,72 +97,38 @@ def _check_whole_files(contents: DataFrame) -> _Checked:
     return _Checked(rows.filter("text IS NOT NULL").drop("has_header"), rows.select("file_path", "has_header"))
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The records of several lines, each in the place of its first, with the ``places`` of all."""
-    spanned = spanned_lines(lines)
-
-    def joined_from(source: DataFrame) -> DataFrame:
-        parts = spanned.join(source.select("line", "text"), "line", "left").groupBy("file_path", "span")
-        records = parts.agg(F.expr("sort_array(collect_list(struct(split, line, text))) AS parts")).selectExpr(
-            "file_path",
-            "parts[0].split AS split",
-            "parts[0].line AS line",
-            r"array_join(parts.text, '\n') AS text",
-            "transform(parts, part -> struct(part.split AS split, part.line AS line)) AS places",
-            "exists(parts, part -> part.text IS NULL) AS lacks_lines",
-        )
-        return materialize(records.withColumn("problem", _problem(F.col("text"))), "csv-joined")
-
-    # Good lines are left where they are, unless a field turns out to quote a whole good record.
-    joined = joined_from(lines.filter("opens OR closes OR problem IS NOT NULL"))
-    return joined if joined.filter("lacks_lines").isEmpty() else joined_from(lines)
-
+def _split_totals(records: DataFrame) -> DataFrame:
+    """Per split: its ``accepted`` records, the ``last`` one's number, and the file's accepted records ``through`` it.
 
-def _line_index(lines: DataFrame, joined: DataFrame) -> DataFrame:
-    """Per ``block`` of lines: masks of those ``spanned`` and those that start an ``accepted`` record.
-
-    ``before`` counts the file's earlier accepted records. ``opening`` has the file's first line that is not blank and
-    whether it is the header; it is null if there is none.
+    ``opening`` has the place of the file's first record that is not blank and whether it is the header, or is null.
     """
-    facts = (
-        lines.selectExpr(*SPLIT, "line", "problem", "'line' AS kind")
-        .union(joined.selectExpr(*SPLIT, "line", "problem", "'joined'"))
-        .union(joined.selectExpr("file_path", "inline(places)", "NULL", "'part'"))
-    )
-    mask = f"bit_or(if(kind = '{{}}' AND problem IS NULL, {_BIT}, 0L))".format
-    blocks = facts.groupBy(*SPLIT, F.expr(_BLOCK)).agg(
-        F.expr(f"{mask('part')} AS spanned"),
-        F.expr(f"{mask('line')} & ~{mask('part')} | {mask('joined')} AS accepted"),
-        F.expr("min(if(problem = 'blank', NULL, line)) AS filled"),
-        F.expr("min(if(problem = 'header', line, NULL)) AS header"),
-    )
-    splits = blocks.groupBy(*SPLIT).agg(
-        F.expr("sum(bit_count(accepted)) AS records"),
-        F.expr("nvl2(min(filled), struct(min(filled) AS line, min(filled) <=> min(header) AS is_header), NULL) AS own"),
-    )
-    starts = splits.selectExpr(
-        *SPLIT,
-        f"sum(records) {IN_FILE} - records AS before",
-        "min_by(own, nvl2(own, split, NULL)) OVER (PARTITION BY file_path) AS opening",
+    splits = records.groupBy(*SPLIT).agg(
+        F.expr("count_if(problem IS NULL) AS accepted"),
+        F.expr("max(number) AS last"),
+        F.expr("min(if(problem = 'blank', NULL, place)) AS filled"),
+        F.expr("min(if(problem = 'header', place, NULL)) AS header"),
     )
-    before = f"before + sum(bit_count(accepted)) {IN_SPLIT.format('block')} - bit_count(accepted) AS before"
-    return join_by_split(blocks, starts).selectExpr(*SPLIT, "block", "spanned", "accepted", before, "opening")
+    own = "nvl2(filled, struct(split, filled AS place, filled <=> header AS is_header), NULL)"
+    opening = f"min({own}) OVER (PARTITION BY file_path) AS opening"
+    return splits.selectExpr(*SPLIT, "accepted", "last", f"sum(accepted) {IN_FILE} AS through", opening)
 
 
 def _check_lines(lines: DataFrame) -> _Checked:
-    text = F.col("text")
-    checks = {"line": F.monotonically_increasing_id(), "problem": _problem(text), **quote_marks(text)}
-    lines = materialize(lines.withColumns(checks), "csv-lines")
-    joined = _joined_records(lines)
-    index = materialize(_line_index(lines, joined), "csv-index")
-
-    columns = *SPLIT, "line", _BLOCK, "text", "problem"
-    records = lines.selectExpr(*columns, "false AS is_joined").union(joined.selectExpr(*columns, "true"))
-    records = records.join(index, [*SPLIT, "block"]).filter(f"is_joined OR (spanned & {_BIT}) = 0")
-    records = records.filter("opening.is_header AND line != opening.line")
-    record_no = "before + bit_count(accepted & ~(-1L << int(line & 63))) AS record_no"
-    headers = index.selectExpr("file_path", "opening.is_header AS has_header")
-    return _Checked(records.selectExpr("file_path", "text", "problem", record_no), headers)
+    problem = _problem(F.col("text"))
+    parts = records_in_splits(lines).withColumn("problem", F.when(F.isnull("ends_in"), problem).otherwise("cut"))
+    # A counter advances only where it is evaluated, so ``number`` runs over a task's accepted records without gaps.
+    number = F.when(F.isnull("problem"), F.monotonically_increasing_id())
+    parts = materialize(parts.withColumns({"place": F.monotonically_increasing_id(), "number": number}), "csv-records")
+    # A mended record comes before all others of its split.
+    mended = materialize(mended_records(parts).withColumns({"problem": problem, "place": F.lit(-1)}), "csv-mended")
+    records = parts.filter("ends_in IS NULL").unionByName(mended, allowMissingColumns=True)
+    totals = materialize(_split_totals(records), "csv-totals")
+
+    follows_header = "opening.is_header AND (split != opening.split OR place != opening.place)"
+    body = join_by_split(records, totals).filter(follows_header)
+    record_no = "through - coalesce(last - number + 1, accepted) AS record_no"
+    headers = totals.selectExpr("file_path", "opening.is_header AS has_header")
+    return _Checked(body.selectExpr("file_path", "text", "problem", record_no), headers)
 
 
 def _imported(parts: list[_Checked], listed: DataFrame) -> CsvImport:

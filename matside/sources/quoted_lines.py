@@ -1,21 +1,32 @@
-"""Find the lines of CSV files that belong together because a quoted field holds a line break.
+"""Join the lines of CSV files that belong together because a quoted field holds a line break.
 
-In a file that is scanned in splits, the few lines that open or close a quoted field are enough to tell which others lie
-between them. A quote that is never closed spans nothing, so it costs only its own line and not the rest of the file.
+A file that is scanned in splits takes two passes. The first finds the few lines that open or close a quoted field,
+which tell whether each split starts inside one. In the second, every task joins its own lines where it reads them, so
+only the records that a split's end cuts are left to be shuffled. A quote that is never closed spans nothing, so it
+costs only its own line and not the rest of the file.
 
-A line is known by its ``file_path``, the offset of its ``split`` and a ``line`` number that is unique and runs without
-gaps within the split.
+A split is known by its ``file_path`` and by its offset there, ``split``.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matside.sources.scratch import materialize
+
 SPLIT = ["file_path", "split"]
 
-# Rows are only ever ordered within one split. What spans splits is summed over one row for each.
-IN_SPLIT = "OVER (PARTITION BY file_path, split ORDER BY {})"
+# What spans splits is summed over one row for each.
 IN_FILE = "OVER (PARTITION BY file_path ORDER BY split)"
 
+# One short row per split is broadcast up to this many, which at Spark's default split size hold 30 TB.
+MAX_BROADCAST_SPLITS = 250_000
+
 # Within one line. A quote opens a field only at its start, and is doubled inside it.
 _QUOTED_TEXT = r'(?:[^"\n]++|"")*+'
 _LINE_END = r"(?![^\n])"
@@ -34,65 +45,97 @@ def records_of(content: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(content, F.lit(rf"{several_lines}|[^\n]++"), 0), unless_unclosed))
 
 
-def quote_marks(text: Column) -> dict[str, Column]:
+def _quote_marks(text: Column) -> dict[str, Column]:
     """Whether a line ``opens`` a quoted field if it starts outside one, and ``closes`` it if it starts inside."""
     patterns = {"opens": _ENDS_IN_QUOTES, "closes": _LEAVES_QUOTES}
     return {name: text.contains('"') & text.rlike(f"^{pattern}") for name, pattern in patterns.items()}
 
 
-def join_by_split(rows: DataFrame, splits: DataFrame) -> DataFrame:
-    """Join rows to one row per split that comes from a window ``IN_FILE``.
+def join_by_split(rows: DataFrame, splits: DataFrame, *order: str) -> DataFrame:
+    """Join rows to a stored table with one row per split. Each split's rows stay together and in their ``order``.
 
-    If Spark broadcast the rows, the result would otherwise stay in that window's single task per file.
+    They stay where they are, unless the splits are too many to broadcast. Then they move a split at a time.
     """
-    return rows.join(splits.repartition(*SPLIT), SPLIT)
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        return rows.join(F.broadcast(splits), SPLIT)
+    return rows.join(splits.hint("shuffle_hash"), SPLIT).repartition(*SPLIT).sortWithinPartitions(*SPLIT, *order)
 
 
-def _chained(parts: DataFrame, so_far: str) -> DataFrame:
-    """Replace the ``opens`` and ``closes`` of lines or splits by those of all parts up to each one, taken together."""
-    # A part with both marks turns the state over. One with a single mark settles it, whatever came before.
-    settled = "opens != closes"
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: whether it starts ``quoted``, its ``closers`` as a count, and the ``next_split`` that has any."""
+    marks = "sort_array(collect_list(if(opens OR closes, struct(line, opens, closes), NULL))) AS marks"
+    ends_inside = "aggregate(marks, {}, (inside, mark) -> if(inside, NOT mark.closes, mark.opens))".format
+    later = "OVER (PARTITION BY file_path ORDER BY split DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        parts.selectExpr("*", f"count_if(opens) {so_far} AS turns")
-        .selectExpr("*", f"max(if({settled}, turns - int(opens), NULL)) {so_far} AS void")
-        .withColumn("opens", F.expr("(turns - coalesce(void, 0)) % 2 = 1"))
-        .withColumn("closes", F.expr("(turns - coalesce(void, -1)) % 2 = 0"))
-        .drop("turns", "void")
-    )
-
-
-def spanned_lines(lines: DataFrame) -> DataFrame:
-    """From stored lines with their :func:`quote_marks`, those of records with several lines, numbered by ``span``."""
-    by_line = IN_SPLIT.format("line")
-    is_mark, first_line = "opens OR closes", "named_struct('line', min(line) - 1, 'opens', false, 'closes', false)"
-    marks = f"array_prepend(collect_list(if({is_mark}, struct(line, opens, closes), NULL)), {first_line}) AS marks"
-    # A blank mark before its first line gives a split that lies wholly inside a field a row too.
-    marks = lines.groupBy(*SPLIT).agg(F.expr(marks), F.min("line").alias("first"), F.max("line").alias("last"))
-    marks = _chained(marks.selectExpr(*SPLIT, "first", "last", "inline(marks)"), by_line).selectExpr(
-        "*",
-        f"coalesce(lead(line) {by_line} - 1, last) AS until",
-        f"count_if(NOT opens) {by_line} AS ends",
-        f"count_if(closes) {by_line} AS ends_if_quoted",
-        f"lead(line) {by_line} IS NULL AS is_last",
-    )
-
-    # Each split has been worked out for a start outside and inside quotes. Its last mark settles which holds next.
-    ends = "if(quoted, ends_if_quoted, ends)"
-    starts = (
-        _chained(marks.filter("is_last"), IN_FILE)
-        .selectExpr("*", f"lag(opens, 1, false) {IN_FILE} AS quoted")
+        lines.groupBy(*SPLIT)
+        .agg(F.expr(marks))
         .selectExpr(
             *SPLIT,
-            "quoted",
-            f"sum({ends}) {IN_FILE} - {ends} AS ends_before",
-            f"sum({ends}) OVER (PARTITION BY file_path) AS all_ends",
+            f"{ends_inside('false')} AS opens",
+            f"NOT {ends_inside('true')} AS closes",
+            "size(filter(marks, mark -> mark.closes)) AS closers",
         )
+        .selectExpr("*", f"min(if(closers > 0, split, NULL)) {later} AS next_split")
+        # A split that both opens and closes turns the state over. One that does either settles it, whatever it was.
+        .selectExpr("*", f"count_if(opens) {IN_FILE} AS turns")
+        .selectExpr("*", f"coalesce(max(if(opens != closes, turns - int(opens), NULL)) {IN_FILE}, 0) AS void")
+        .selectExpr("*", f"lag((turns - void) % 2 = 1, 1, false) {IN_FILE} AS is_open")
+        .selectExpr(*SPLIT, "is_open AND (closers > 0 OR next_split IS NOT NULL) AS quoted", "closers", "next_split")
+        .withColumn("split_id", F.monotonically_increasing_id())
     )
-    return (
-        join_by_split(marks, starts)
-        .selectExpr("*", "if(quoted, NOT closes, opens) AS stays_in")
-        .selectExpr("*", f"ends_before + {ends} - int(NOT stays_in) AS span")
-        .selectExpr("*", f"coalesce(lag(stays_in) {by_line}, quoted) AS starts_in")
-        .filter("(starts_in OR stays_in) AND span < all_ends AND until >= first")
-        .selectExpr(*SPLIT, "span", "explode(sequence(greatest(line, first), if(stays_in, until, line))) AS line")
-    )
+
+
+def _join_in_tasks(lines: DataFrame) -> DataFrame:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["split_id"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def joined(split: dict, texts: pa.Array, ends: Iterable[int], first_ends_in: int | None) -> pa.RecordBatch:
+        records = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends], texts), pa.scalar(b"\n", texts.type))
+        ends_in = pa.concat_arrays([pa.array([first_ends_in], pa.int64()), pa.nulls(len(records) - 1, pa.int64())])
+        keys = {name: pa.repeat(split[name], len(records)) for name in ("file_path", "split")}
+        return pa.record_batch(keys | {"text": records, "ends_in": ends_in})
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        facts = "file_path", "split", "quoted", "closers", "next_split"
+        for split, own in groupby(runs(batches), lambda run: {name: run[name][0] for name in facts}):
+            inside = is_cut = split["quoted"].as_py()
+            closers_ahead, pending = split["closers"].as_py() + split["next_split"].is_valid, []
+            for run in own:
+                opens, closes = (run[name].to_numpy(zero_copy_only=False) for name in ("opens", "closes"))
+                was_inside, turns = inside, np.zeros(len(run), bool)
+                for line in np.flatnonzero(opens | closes):
+                    closers_ahead -= closes[line]
+                    turns[line] = closes[line] if inside else opens[line] and closers_ahead > 0
+                    inside ^= turns[line]
+                ends = 1 + np.flatnonzero(np.logical_xor.accumulate(turns) == was_inside) + sum(map(len, pending))
+                pending.append(run["text"])
+                if len(ends):
+                    texts = pa.concat_arrays(pending)
+                    yield joined(split, texts, ends, split["split"].as_py() if is_cut else None)
+                    pending, is_cut = [texts[ends[-1] :]], False
+            if inside:
+                texts = pa.concat_arrays(pending)
+                yield joined(split, texts, [len(texts)], split["next_split"].as_py())
+
+    # As bytes, text that is not UTF-8 passes through unchanged.
+    lines = lines.drop("line").withColumn("text", F.col("text").cast("binary"))
+    records = lines.mapInArrow(join_lines, "file_path string, split long, text binary, ends_in long")
+    return records.withColumn("text", F.col("text").cast("string"))
+
+
+def records_in_splits(lines: DataFrame) -> DataFrame:
+    """From a scan of lines, the ``text`` of each split's records in order.
+
+    A record that is cut between splits leaves a part in each. Such a part names the split that it ``ends_in``.
+    """
+    lines = lines.withColumns({"line": F.monotonically_increasing_id(), **_quote_marks(F.col("text"))})
+    return _join_in_tasks(join_by_split(lines, materialize(_split_starts(lines), "csv-starts"), "line"))
+
+
+def mended_records(parts: DataFrame) -> DataFrame:
+    """The ``text`` of the records that :func:`records_in_splits` left in parts, each in the split where it ends."""
+    text = r"array_join(sort_array(collect_list(struct(split, text))).text, '\n') AS text"
+    mended = parts.filter("ends_in IS NOT NULL").groupBy("file_path", "ends_in").agg(F.expr(text))
+    return mended.withColumnRenamed("ends_in", "split")

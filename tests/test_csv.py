@@ -10,7 +10,7 @@ from matside.operators.assemble import union_matches
 from matside.queries import exchange, wrestlers_sql
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS, SchemaError
 from matside.session import session_settings
-from matside.sources import csv_export, csv_import
+from matside.sources import csv_export, csv_import, quoted_lines
 from matside.sources.landing import land_files
 from matside.sources.tables import read_table
 from tests import samples
@@ -233,9 +233,25 @@ def test_small_files_need_no_shuffle(spark, tmp_path):
     assert "from_csv" in plan_of(matches) and matches.count() == 40
 
 
-def test_a_large_file_is_stored_once_and_only_its_spanned_lines_are_gathered(spark, tmp_path, stored_row_counts):
+def test_a_large_file_is_stored_once_and_its_records_are_not_shuffled(spark, tmp_path, stored_row_counts):
     rows = [samples.match(event="two\nlines" if row % 1_000 == 0 else "Lake, Open") for row in range(16_000)]
     (tmp_path / "full.csv").write_bytes(samples.csv_text(rows).encode())
-    matches = csv_import.read_matches_csv(spark, str(tmp_path)).matches
-    assert sorted(row.record_no for row in matches.collect()) == list(range(16_000))
-    assert stored_row_counts == [0, 1 + 16_000 + 16, 16, 251] and "hashpartitioning" not in plan_of(matches)
+    # Spark broadcasts nothing of its own accord, as with tables that are really large.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        matches = csv_import.read_matches_csv(spark, str(tmp_path)).matches
+        assert sorted(row.record_no for row in matches.collect()) == list(range(16_000))
+    (joining,) = (plan for plan in plans if "MapInArrow" in plan)
+    assert stored_row_counts == [0, 1, 1 + 16_000, 0, 1] and "hashpartitioning" not in joining + plan_of(matches)
+
+
+def test_fields_span_batches_and_more_splits_than_are_broadcast(spark, tmp_path, monkeypatch):
+    events = ["plain", "two\nlines", "long\n" * 200, '"\n"']
+    content = samples.csv_text([samples.match(event=events[row % 4], score=f"{row}\n") for row in range(60)])
+    exports = [{"file_path": name, "content": content} for name in ("one.csv", "two.csv")]
+    for export in exports:
+        (tmp_path / export["file_path"]).write_bytes(content.encode())
+    monkeypatch.setattr(quoted_lines, "MAX_BROADCAST_SPLITS", 5)
+    settings = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.maxPartitionNum": "4"}
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        loaded = csv_import.read_matches_csv(spark, str(tmp_path))
+    assert_same_rows(loaded.matches, accepted_records(exports))

@@ -193,6 +193,41 @@ def number_rows(
     return rows.filter(~hot.holds_row()).withColumn(name, number).unionByName(split.drop("_key", "_first"))
 
 
+def _sums_in_window(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: F.sum(column).over(so_far) for name, column in sums.items()})
+
+
+def _sums_over_ranges(rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str]) -> DataFrame:
+    """Sum within each range of the sorted rows, and add what the key's earlier ranges hold."""
+    placed = materialize(rows.orderBy(*keys, *order).withColumn("_part", F.spark_partition_id()), "sorted")
+    totals = placed.groupBy(*keys, "_part").agg(*(F.sum(column).alias(column) for column in set(sums.values())))
+    earlier = F.struct(*((F.col(name) - F.col(column)).alias(name) for name, column in sums.items()))
+    own_range = F.struct(*keys, "_part")
+    shifts = _sums_in_window(totals, keys, ["_part"], sums).select(own_range.alias("_range"), earlier.alias("_shift"))
+    # Ranges do not overlap, so at most one row per partition and one per hot key are broadcast.
+    summed = _sums_in_window(placed, [*keys, "_part"], order, sums)
+    summed = summed.join(F.broadcast(shifts), own_range == F.col("_range"))
+    return summed.select(*rows.columns, *((F.col(name) + F.col("_shift")[name]).alias(name) for name in sums))
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str], *, hot: HotKeys | None = None
+) -> DataFrame:
+    """Total some columns over each key's rows, up to and including every row. ``order`` must have no ties.
+
+    ``sums`` maps the new names to columns without nulls. Ordinary keys go through a window. Hot keys, and a whole table
+    without keys, are summed by many tasks.
+    """
+    if not keys:
+        return _sums_over_ranges(rows, keys, order, sums)
+    hot = find_hot_keys(rows, *keys) if hot is None else hot
+    if not hot:
+        return _sums_in_window(rows, keys, order, sums)
+    ordinary = _sums_in_window(rows.filter(~hot.holds_row()), keys, order, sums)
+    return ordinary.unionByName(_sums_over_ranges(rows.filter(hot.holds_row()), keys, order, sums))
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], score: str, tie_key: str, name: str) -> DataFrame:
     """Give each row 1 plus the number of its key's rows with a higher ``score``, as a bigint.
 

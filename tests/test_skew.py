@@ -87,3 +87,12 @@ def test_a_cluster_needs_the_shared_folder_at_every_size(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         skew.find_hot_keys(spark.range(3), "id")
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_sums_equal_a_plain_window(rows, keys):
+    rows = rows.selectExpr("*", "id % 7 - 3 AS change", "1 AS one")
+    sums, so_far = {"balance": "change", "seen": "one"}, Window.partitionBy(*keys).orderBy(F.desc("id"))
+    summed = skew.running_sums(rows, keys, [F.desc("id")], sums)
+    assert len(summed.inputFiles()) > 4
+    assert_same_rows(summed, rows.withColumns({name: F.sum(column).over(so_far) for name, column in sums.items()}))

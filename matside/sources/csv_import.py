@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from matside.functions.links import ID_DIGITS
-from matside.operators.skew import index_rows
+from matside.operators.skew import running_sums, salted_join
 from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
 from matside.sources import files
 from matside.sources.csv_export import CSV_DIALECT
@@ -31,6 +31,9 @@ FILE_ORDER = ("file_path", "record_no")
 # A file up to this size is read whole, unless Spark is set to split it. The result is the same either way.
 MAX_WHOLE_FILE_BYTES = 2**20
 
+# The files' paths and first numbers are broadcast up to this size.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _NUMBERS = {"season": "[0-9]{4}", "opponent_id": ID_DIGITS, "wrestler_id": ID_DIGITS}
 _BYTE_ORDER_MARK = chr(0xFEFF)
@@ -188,5 +191,15 @@ def read_matches_csv(spark: SparkSession, folder: str) -> CsvImport:
 
 
 def in_file_order(records: DataFrame) -> DataFrame:
-    """Accepted records as scraped rows: ``seq`` numbers them by file path and then by place in the file."""
-    return index_rows(records, FILE_ORDER, "seq").select("seq", *MATCH_COLUMNS)
+    """Accepted records as scraped rows: ``seq`` numbers them from 0, by file path and then by place in the file.
+
+    Only one row per file is sorted. The records stay where they are, unless these rows are too many to broadcast.
+    """
+    sizes = records.groupBy("file_path").agg(F.expr("max(record_no) + 1 AS size"))
+    totals = running_sums(sizes, [], ["file_path"], {"through": "size"})
+    firsts = materialize(totals.selectExpr("file_path", "through - size AS first_seq"), "csv-files")
+    if firsts.selectExpr("coalesce(sum(octet_length(file_path) + 32), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        placed = records.join(F.broadcast(firsts), "file_path")
+    else:
+        placed = salted_join(records, firsts, ["file_path"], spread_by=["record_no"])
+    return placed.selectExpr("first_seq + record_no AS seq", *MATCH_COLUMNS)

@@ -111,6 +111,22 @@ def test_an_ordinary_folder_loads_in_path_order(spark, tmp_path):
     assert sorted(in_order.collect()) == list(enumerate(["0-0", "0-1", "1-0", "1-1"]))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_numbering_records_sorts_only_one_row_per_file(
+    spark, hot_keys, many_files, stored_row_counts, monkeypatch, broadcast
+):
+    places = [(f"{name}.csv", record) for name in range(30) for record in range(500 if name == 7 else 1 + name % 3)]
+    rows = [samples.match(seq=record, event=path, score=str(record)) for path, record in places]
+    records = samples.frame(spark, "raw_matches", rows).selectExpr("event AS file_path", "seq AS record_no", "*")
+    if not broadcast:
+        monkeypatch.setattr(csv_import, "MAX_BROADCAST_BYTES", 100)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = csv_import.in_file_order(records.drop("seq"))
+        assert ("hashpartitioning" not in plan_of(numbered)) == broadcast and max(stored_row_counts) == 30
+        assert {row.seq: (row.event, int(row.score)) for row in numbered.collect()} == dict(enumerate(sorted(places)))
+    assert csv_import.in_file_order(records.drop("seq").limit(0)).isEmpty()
+
+
 def test_files_of_no_bytes_are_set_aside(spark, tmp_path):
     assert csv_import.read_matches_csv(spark, str(tmp_path)).rejects.isEmpty()
     school = tmp_path / "São José A&M [50% + 1]"

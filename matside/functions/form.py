@@ -70,10 +70,12 @@ def _share(part: str, whole: str, default: float = NEUTRAL_RATE) -> str:
 
 _BOUTS = {"_bouts": Total("sum", "bout")}
 _RECORD = _BOUTS | {"_wins": Total("sum", "win")}
+_BONUSES = {"_bonuses": Total("sum", "bonus")}
 _LAST_DATE = {"_last_date": Total("max", "if(bout = 1, match_date, NULL)")}
 
 MATCHES = Metric("coalesce(_bouts, 0)", _BOUTS)
 WINS = Metric("coalesce(_wins, 0)", _RECORD)
+BONUSES = Metric("coalesce(_bonuses, 0)", _BONUSES)
 
 # Wins over all rows, so codes such as NC count against.
 WIN_RATE = Metric(_share("_wins", "_bouts"), _RECORD)
@@ -82,7 +84,7 @@ WIN_RATE = Metric(_share("_wins", "_bouts"), _RECORD)
 KNOWN_WIN_RATE = Metric("if(_bouts > 0, _wins / _bouts, NULL)", _RECORD)
 
 # The share of bouts that ended with bonus points, won or lost.
-BONUS_RATE = Metric(_share("_bonuses", "_bouts", 0.0), _BOUTS | {"_bonuses": Total("sum", "bonus")})
+BONUS_RATE = Metric(_share("_bonuses", "_bouts", 0.0), _BOUTS | _BONUSES)
 
 # A streak is the distance from the last row that broke it to the end of the history.
 WIN_STREAK = Metric(

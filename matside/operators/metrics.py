@@ -37,6 +37,7 @@ from matside.operators.timeline import (
     measure,
     metrics_asof,
     number_history,
+    totals_after_bouts,
     with_flags,
 )
 from matside.sources.scratch import materialize
@@ -44,6 +45,9 @@ from matside.sources.scratch import materialize
 # How many bouts count as recent by default.
 RECENT_BOUTS = 5
 
+# Numbers of last bouts that stand for about a tournament, half a season and two seasons.
+FORM_WINDOWS = (RECENT_BOUTS, 15, 50)
+
 # Up to this many recent bouts are totalled in the same pass as any other metric, at one aggregate each.
 _MAX_RING_BOUTS = 16
 
@@ -65,9 +69,9 @@ def _at_cutoff(matches: DataFrame, cutoff: Cutoff, metrics: form.Metrics, order:
     return measure(with_flags(matches, counts), metrics, order)
 
 
-def _answers_for(cutoffs: DataFrame, answers: DataFrame, defaults: dict[str, float]) -> DataFrame:
-    """Give every row of a table of cutoffs the answer for its wrestler and date, or the defaults."""
-    answered = salted_join(cutoffs, answers, _ASKED, "left", spread_by=cutoffs.columns)
+def _answers_for(cutoffs: DataFrame, answers: DataFrame, defaults: dict[str, float], *keys: str) -> DataFrame:
+    """Give every row of a table of cutoffs the answer for its wrestler, date and further ``keys``, or the defaults."""
+    answered = salted_join(cutoffs, answers, [*_ASKED, *keys], "left", spread_by=cutoffs.columns)
     return answered.fillna(defaults).select(*cutoffs.columns, *defaults)
 
 
@@ -79,31 +83,23 @@ def _recent_metrics(n: int) -> form.Metrics:
     return dict(zip(_NO_RECENT_FORM, (last.win_rate, last.bonus_rate, last.count)))
 
 
-def _recent_form() -> list[Column]:
-    bouts = F.sum("bout")
-    values = (share(F.sum("win"), bouts), share(F.sum("bonus"), bouts, 0.0), bouts)
+def _recent_form(bouts: Column, wins: Column, bonuses: Column) -> list[Column]:
+    values = (share(wins, bouts), share(bonuses, bouts, 0.0), bouts)
     return [value.alias(name) for value, name in zip(values, _NO_RECENT_FORM)]
 
 
 def _form_in_last_rows(flagged: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     newest_first = [F.desc_nulls_first(name) for name in ("bout", "match_date", *order)]
     last_rows = top_rows(dated(flagged), ["wrestler_id"], newest_first, n, "recency")
-    return last_rows.groupBy("wrestler_id").agg(*_recent_form())
+    return last_rows.groupBy("wrestler_id").agg(*_recent_form(F.sum("bout"), F.sum("win"), F.sum("bonus")))
 
 
 def _long_recent_form(matches: DataFrame, cutoff: Cutoff, n: int, order: Sequence[str]) -> DataFrame:
-    """Recent form from the last rows themselves, so the plan is the same for every ``n``."""
-    if not isinstance(cutoff, DataFrame):
-        counts = None if cutoff is None else F.col("match_date") < F.lit(cutoff)
-        return _form_in_last_rows(with_flags(matches, counts), n, order)
-
-    lengths = _at_cutoff(matches, cutoff.select(*_ASKED).distinct(), {"length": form.MATCHES}).filter("length > 0")
-    wanted = lengths.selectExpr(*_ASKED, f"explode(sequence(greatest(length - {n - 1}, 1), length)) AS history_no")
-    hot = find_hot_keys(matches, "wrestler_id")
-    history = dated(with_flags(careers_of(cutoff, matches, hot, order)))
-    numbered = number_history(history.select("wrestler_id", "match_date", *order, "bout", "win", "bonus"), order, hot)
-    last_rows = wanted.join(numbered, ["wrestler_id", "history_no"])
-    return _answers_for(cutoff, last_rows.groupBy(*_ASKED).agg(*_recent_form()), _NO_RECENT_FORM)
+    """Recent form in a plan that is the same for every ``n``."""
+    if isinstance(cutoff, DataFrame):
+        return recent_form_by_window(matches, cutoff.withColumn("_last_n", F.lit(n)), "_last_n", order).drop("_last_n")
+    counts = None if cutoff is None else F.col("match_date") < F.lit(cutoff)
+    return _form_in_last_rows(with_flags(matches, counts), n, order)
 
 
 def career_record(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
@@ -142,13 +138,35 @@ def streaks(matches: DataFrame, cutoff: Cutoff = None) -> DataFrame:
 def recent_performance(matches: DataFrame, cutoff: Cutoff = None, n: int = RECENT_BOUTS) -> DataFrame:
     """The win rate, bonus rate and number of the last ``n`` bouts; 0.5, 0 and 0 without history.
 
-    A few bouts take one pass over the history. Many are looked up by their numbers, in a plan of a fixed size.
+    A few bouts take one pass over the history, and many take a plan of a fixed size.
     """
     if metrics := _recent_metrics(n):
         return _at_cutoff(matches, cutoff, metrics, SEQ_ORDER)
     return _long_recent_form(matches, cutoff, n, SEQ_ORDER)
 
 
+def recent_form_by_window(
+    matches: DataFrame, cutoffs: DataFrame, window: str = "last_n", order: Sequence[str] = SEQ_ORDER
+) -> DataFrame:
+    """:func:`recent_performance` for a table of cutoffs whose ``window`` column says how many bouts each row asks for.
+
+    A window is the career's totals at the cutoff less those before its first bout, so it costs one lookup however long
+    it is. A window that is null or below 1 holds no bout.
+    """
+    asked = cutoffs.select(*_ASKED, F.col(window).alias("last_n")).filter("last_n > 0").distinct()
+    totals = {"bout": form.MATCHES, "win": form.WINS, "bonus": form.BONUSES}
+    ends = _at_cutoff(matches, asked, {f"{flag}_total": total for flag, total in totals.items()})
+
+    hot = find_hot_keys(matches, "wrestler_id")
+    careers = with_flags(careers_of(cutoffs, matches, hot, order))
+    starts = totals_after_bouts(careers, {f"{flag}_before": flag for flag in totals}, order, hot)
+    spans = ends.withColumn("bout_before", F.expr("greatest(bout_total - last_n, 0)"))
+    spans = spans.join(starts, ["wrestler_id", "bout_before"], "left")
+    within = (F.expr(f"{flag}_total - coalesce({flag}_before, 0)") for flag in totals)
+    answers = spans.select(*_ASKED, F.col("last_n").alias(window), *_recent_form(*within))
+    return _answers_for(cutoffs, answers, _NO_RECENT_FORM, window)
+
+
 def season_form(matches: DataFrame, order: Sequence[str] = SEQ_ORDER) -> DataFrame:
     """Per wrestler and season, all that :func:`current_form` needs, so that a change costs only its own season."""
     metrics = {"matches": form.MATCHES, "wins": form.WINS, "last_match_date": form.LAST_MATCH_DATE, **_STREAKS}
@@ -348,14 +366,20 @@ def wrestler_snapshot(
     return snapshot.join(against, "wrestler_id")
 
 
-def snapshot_before_bouts(matches: DataFrame, planned: DataFrame) -> DataFrame:
+def snapshot_before_bouts(matches: DataFrame, planned: DataFrame, recent_bouts: int = RECENT_BOUTS) -> DataFrame:
     """:func:`wrestler_snapshot` for each wrestler and non-null ``cutoff`` of some planned bouts.
 
     ``planned_opponent_strength`` is the mean win rate, at that date, of the ``opponent_id`` of each of these bouts.
     """
     planned = planned.filter("cutoff IS NOT NULL")
     cutoffs = planned.select(*_ASKED).distinct()
-    return _snapshot_at_cutoffs(matches, cutoffs, planned, SEQ_ORDER, RECENT_BOUTS, ELITE_RATE)
+    return _snapshot_at_cutoffs(matches, cutoffs, planned, SEQ_ORDER, recent_bouts, ELITE_RATE)
+
+
+def form_before_bouts(matches: DataFrame, planned: DataFrame, windows: Sequence[int] = FORM_WINDOWS) -> DataFrame:
+    """Every planned bout with a ``cutoff``, once for each window, with the wrestler's form in the ``last_n`` bouts."""
+    asked = planned.filter("cutoff IS NOT NULL").withColumn("last_n", F.explode(F.lit(list(windows))))
+    return recent_form_by_window(matches, asked)
 
 
 def longest_win_streaks(matches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matside.functions.form import Metrics, formulas_of, totals_of
 from matside.functions.results import is_bonus, is_loss, is_win
 from matside.operators.prepare import dated
-from matside.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of, number_rows, salted_join
+from matside.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of, number_rows, running_sums, salted_join
 from matside.sources.scratch import materialize
 
 # Rows of one day are in page order, unless a caller names other columns.
@@ -59,10 +59,19 @@ def as_question(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(FLAGS, F.lit(0)))
 
 
+def _chronological(order: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("match_date", *order)]
+
+
 def number_history(rows: DataFrame, order: Sequence[str] = SEQ_ORDER, hot: HotKeys | None = None) -> DataFrame:
     """Add ``history_no``, which counts each wrestler's rows from 1 by date and then ``order``."""
-    chronological = [F.asc_nulls_last(name) for name in ("match_date", *order)]
-    return number_rows(rows, ["wrestler_id"], chronological, "history_no", hot=hot)
+    return number_rows(rows, ["wrestler_id"], _chronological(order), "history_no", hot=hot)
+
+
+def totals_after_bouts(rows: DataFrame, sums: Mapping[str, str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """``wrestler_id`` and the career's totals after each dated row. ``sums`` maps the totals' names to flags."""
+    bouts = dated(rows).select("wrestler_id", "match_date", *order, *sums.values())
+    return running_sums(bouts, ["wrestler_id"], _chronological(order), sums, hot=hot).select("wrestler_id", *sums)
 
 
 def _merge_totals(rows: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:

@@ -71,6 +71,11 @@ def recent_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.recent_performance(project_matches(spark, data_dir), _planned(spark, data_dir)).drop("cutoff")
 
 
+def recent_form_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrestler's form over the last 5, 15 and 50 bouts before each planned bout, to tell a run from a trend."""
+    return metrics.form_before_bouts(project_matches(spark, data_dir), _planned(spark, data_dir)).drop("cutoff")
+
+
 def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wrestler's longest winning run."""
     return metrics.longest_win_streaks(project_matches(spark, data_dir))

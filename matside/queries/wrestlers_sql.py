@@ -70,6 +70,12 @@ STREAKS = f"SELECT pairing_id, wrestler_id, {_STREAKS} FROM ({_PLANNED}) GROUP B
 
 RECENT_PERFORMANCE = f"SELECT pairing_id, wrestler_id, {_RECENT} FROM ({_PLANNED}) GROUP BY 1, 2"
 
+RECENT_FORM_BY_WINDOW = f"""
+SELECT pairing_id, wrestler_id, last_n, coalesce(avg(won) FILTER (ago <= last_n), 0.5) AS recent_win_rate,
+       coalesce(avg(bonus) FILTER (ago <= last_n), 0) AS recent_bonus_rate,
+       count(won) FILTER (ago <= last_n) AS recent_match_count
+FROM (SELECT *, unnest([5, 15, 50]) AS last_n FROM ({_PLANNED})) GROUP BY 1, 2, 3"""
+
 LONGEST_WIN_STREAKS = f"""
 WITH ordered AS (
   SELECT *, sum(1 - won) OVER career AS run, lead(opponent_id) OVER career AS next_opponent

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -160,6 +161,31 @@ def test_the_plan_of_recent_form_does_not_grow_with_its_length(matches):
         assert (forms[2].first()[-3:], forms[1000].first()[-3:]) == ((1, 0.5, 2), (5 / 6, 4 / 6, 6))
 
 
+@pytest.mark.parametrize("settings", [{}, SMALL_HOT_KEYS], ids=["whole", "split"])
+def test_every_request_has_a_window_of_its_own(spark, many_files, settings):
+    chance = random.Random(2)
+    outcomes = [{"result": result, "result_type": kind} for result in ("W", "L", None) for kind in ("DEC", "FALL")]
+    # November has no 31st, so some rows are undated.
+    days = [(who, chance.randint(24, 31)) for who in [1] * 200 + [2] * 3]
+    rows = [match(wrestler_id=who, date_text=f"11/{day}", **chance.choice(outcomes)) for who, day in days]
+    dates, windows = (None, date(2023, 11, 24), date(2023, 11, 27), date(2024, 1, 1)), (None, -1, 0, 1, 7, 7, 60, 10**9)
+    asked = [(who, cutoff, n) for who in (1, 2, 3, None) for cutoff in dates for n in windows]
+
+    def by_hand(who, cutoff, n):
+        own = [row for row in rows if row["wrestler_id"] == who and row["date_text"] != "11/31"]
+        earlier = [row for row in own if cutoff and date(2023, 11, int(row["date_text"][3:])) < cutoff]
+        last = sorted(earlier, key=lambda row: row["date_text"])[-n:] if (n or 0) > 0 else []
+        wins, bonuses = sum(row["result"] == "W" for row in last), sum(row["result_type"] == "FALL" for row in last)
+        return who, cutoff, n, *((wins / len(last), bonuses / len(last)) if last else (0.5, 0.0)), len(last)
+
+    cutoffs = spark.createDataFrame(asked, "wrestler_id long, cutoff date, bouts int").coalesce(1)
+    with session_settings(spark, settings):
+        answers = metrics.recent_form_by_window(dated_frame(spark, rows), cutoffs, "bouts")
+        # Only the salting of a hot key multiplies rows.
+        assert all("_piece" in line for line in plan_of(answers).splitlines() if "Generate" in line)
+        assert Counter(map(tuple, answers.collect())) == Counter(by_hand(*request) for request in asked)
+
+
 def test_the_last_five_bouts_take_one_pass_over_the_history(spark, data_dir, stored_row_counts):
     plan = plan_of(wrestlers.recent_performance(spark, data_dir))
     assert sum("FileScan" in line and "date_text" in line for line in plan.splitlines()) == 1 and not stored_row_counts

@@ -5,10 +5,13 @@ pre-token merges its own pair of lowest rank, all in the same few array operatio
 and its surviving symbols are its tokens.
 """
 
+import base64
 import json
 import sys
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -155,21 +158,48 @@ def _is_plain_byte_level(tokenizer: dict) -> bool:
     )
 
 
-def load_byte_pairs(path: str) -> BytePairModel:
-    """Read a ``.json`` file of the tokenizers library. One whose counts could differ from the library's is refused."""
-    tokenizer = json.loads(Path(path).read_bytes())
-    if not _is_plain_byte_level(tokenizer):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    hidden = [code for code in range(256) if code not in _VISIBLE_BYTES]
-    symbols = {chr(code): code for code in _VISIBLE_BYTES} | {chr(n): code for n, code in enumerate(hidden, 256)}
+def _model_of(merges: Iterable[Sequence[bytes]], special_tokens: Iterable[str], path: str) -> BytePairModel:
+    symbols = {bytes([code]): code for code in range(256)}
     pairs, joinable = [], np.zeros((256, 256), bool)
-    for merge in tokenizer["model"]["merges"]:
-        left, right = merge.split(" ") if isinstance(merge, str) else merge
+    for parts in merges:
         # Only then can a merge never bring about a pair of lower rank than its own.
-        if left not in symbols or right not in symbols or left + right in symbols:
+        if len(parts) != 2 or not all(part in symbols for part in parts) or b"".join(parts) in symbols:
             raise ValueError(f"{path} does not make every token once, from earlier ones")
+        left, right = parts
         pairs.append(symbols[left] << 32 | symbols[right])
-        joinable[symbols[left[-1]], symbols[right[0]]] = True
+        joinable[left[-1], right[0]] = True
         symbols[left + right] = len(symbols)
-    special_tokens = tuple(token["content"] for token in tokenizer["added_tokens"])
-    return BytePairModel(np.array(pairs, np.int64), joinable.ravel(), _character_classes(), special_tokens)
+    return BytePairModel(np.array(pairs, np.int64), joinable.ravel(), _character_classes(), tuple(special_tokens))
+
+
+def load_byte_pairs(path: str) -> BytePairModel:
+    """Read a ``.json`` file of the tokenizers library. One whose counts could differ from the library's is refused."""
+    tokenizer = json.loads(Path(path).read_bytes())
+    if not _is_plain_byte_level(tokenizer):
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    hidden = dict(enumerate((code for code in range(256) if code not in _VISIBLE_BYTES), 256))
+    written = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
+    merges = ([part.translate(hidden).encode("latin-1") for part in merge] for merge in written)
+    return _model_of(merges, (token["content"] for token in tokenizer["added_tokens"]), path)
+
+
+def _parts_of(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """What the tokens of lower rank make of a token's bytes: in a sound vocabulary, the two that it is merged from."""
+    parts, own_rank = [bytes([code]) for code in token], ranks[token]
+    while True:
+        rank, place = min((ranks.get(b"".join(pair), own_rank), place) for place, pair in enumerate(pairwise(parts)))
+        if rank >= own_rank:
+            return parts
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+
+def load_token_ranks(path: str, special_tokens: Sequence[str] = ()) -> BytePairModel:
+    """Read a ``.tiktoken`` file, which lists tokens with their ranks, and work out the merge behind each.
+
+    Such a file names neither special tokens nor a way to cut texts. They are cut as for :func:`load_byte_pairs`, so the
+    vocabulary must have been made for those pre-tokens.
+    """
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+    merges = (_parts_of(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1)
+    return _model_of(merges, special_tokens, path)

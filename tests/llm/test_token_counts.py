@@ -1,5 +1,6 @@
-"""Token counts against the tokenizers library."""
+"""Token counts against the tokenizers and tiktoken libraries."""
 
+import base64
 import json
 import random
 import sys
@@ -8,13 +9,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matside.llm import arrays, queries
-from matside.llm.byte_pairs import load_byte_pairs
+from matside.llm.byte_pairs import load_byte_pairs, load_token_ranks
 from matside.llm.token_counts import count_tokens, token_count
 from tests.compare import assert_same_rows, load, plan_of
 from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose, with_clashing_columns
@@ -24,6 +26,9 @@ FRAGMENTS = [
     *("'re", "'ll", "aaa", " the", "ing", "\r\n"),
 ]
 
+# The pre-tokens of byte-level BPE as a regular expression.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -106,3 +111,30 @@ def test_tokenizers_that_work_otherwise_are_refused(path, tmp_path):
     (tmp_path / "reversed.json").write_text(json.dumps(tokenizer))
     with pytest.raises(ValueError, match="from earlier ones"):
         load_byte_pairs(str(tmp_path / "reversed.json"))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_count_as_tiktoken_does(spark, corpus_dir, name):
+    path, chance = queries.vocabulary_path(name), random.Random(3)
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={"<|end|>": 60_000})
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    texts = [
+        *tokens,
+        *("".join(chance.choices(parts, k=8)) for parts in (tokens, FRAGMENTS) for _ in range(3_000)),
+        *(f"a{chr(code)}'s {chr(code)}1" for code in range(0, 0x32000, 13) if not 0xD800 <= code < 0xE000),
+        *(row["text"] or "" for row in load(corpus_dir, "documents")),
+        "one <|end|> two<|end|>",
+    ]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    counted = count_tokens(docs, load_token_ranks(path, ["<|end|>"])).toArrow().sort_by("doc_id")
+    assert counted["n_tokens"].to_pylist() == [len(library.encode(text, allowed_special="all")) for text in texts]
+
+
+def test_a_ranked_token_that_no_merge_makes_is_refused(tmp_path):
+    tokens = [*(bytes([code]) for code in range(256)), b"abc"]
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "gap.tiktoken").write_bytes(b"".join(lines))
+    with pytest.raises(ValueError, match="from earlier ones"):
+        load_token_ranks(str(tmp_path / "gap.tiktoken"))

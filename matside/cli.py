@@ -10,6 +10,7 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from matside.functions.dates import FIRST_SEASON, LAST_SEASON
+from matside.operators.metrics import RECENT_BOUTS
 from matside.operators.names import resolve_wrestler_names
 from matside.plans import analysis, build, prediction
 from matside.plans.refresh import CrawlStore, MatchArchive
@@ -17,7 +18,7 @@ from matside.plans.resume import SeasonalBuild
 from matside.plans.warehouse import MatchWarehouse
 from matside.schemas import INPUT_TABLES
 from matside.session import get_session
-from matside.sources import csv_export, csv_import, teams
+from matside.sources import csv_export, csv_import, release, teams
 from matside.sources.scratch import scratch_scope
 from matside.sources.tables import read_input, write_table
 from matside.streaming import ingest, monitors, runner, tallies
@@ -71,6 +72,14 @@ def publish(spark: SparkSession, pages: str, output: str, **coverage: str | int)
     build.publish_dataset_release(read_input(spark, pages, "site_pages"), _coverage(spark, **coverage), output)
 
 
+@_command
+def audit_release(spark: SparkSession, folder: str, output: str) -> None:
+    """Compare the three levels of a published release in OUTPUT/audit, and fail if any school's season differs."""
+    audit = write_table(release.audit_release(spark, folder), f"{output}/audit")
+    if differing := audit.filter("NOT agrees").count():
+        raise SystemExit(f"the levels differ in {differing} of {audit.count()} school seasons; see {output}/audit")
+
+
 @_command
 def build_teams(spark: SparkSession, pages: str, requests: str, output: str) -> None:
     """Build the CSV files of the requested teams and seasons only."""
@@ -98,6 +107,20 @@ def import_csv(spark: SparkSession, folder: str, output: str) -> None:
     write_table(csv_import.in_file_order(analysis.import_csv(spark, folder, output)), f"{output}/raw_matches")
 
 
+@_command
+def combine(
+    spark: SparkSession,
+    output: str,
+    matches: str | None = None,
+    folder: str | None = None,
+    pages: str | None = None,
+    **coverage: str | int,
+) -> None:
+    """Stack match rows, a folder of CSV files and captured pages into OUTPUT/raw_matches, and report their overlap."""
+    crawl = (read_input(spark, pages, "site_pages"), _coverage(spark, **coverage)) if pages else None
+    analysis.combine_sources(spark, output, _raw(spark, matches) if matches else None, folder, crawl)
+
+
 @_command
 def export_csv(
     spark: SparkSession, matches: str, output: str, by: Literal["team", "season", "all"] = "all"
@@ -143,6 +166,12 @@ def snapshot(spark: SparkSession, folder: str, output: str) -> None:
     analysis.csv_to_snapshot(spark, folder, output)
 
 
+@_command
+def scout(spark: SparkSession, matches: str, pairings: str, output: str, recent_bouts: int = RECENT_BOUTS) -> None:
+    """Store the wrestler's metrics and form going into each planned bout."""
+    analysis.scout_pairings(_raw(spark, matches), read_input(spark, pairings, "pairings"), output, recent_bouts)
+
+
 @_command
 def profiles(spark: SparkSession, matches: str, output: str) -> None:
     """Publish one JSON document per wrestler."""

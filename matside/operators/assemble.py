@@ -10,7 +10,7 @@ from matside.functions.links import PROFILE_PATH, RANKINGS_PATH, ROSTER_PATH
 from matside.functions.results import is_complete
 from matside.functions.text import has_text, school_from_slug
 from matside.operators.skew import find_hot_keys, grid_join, number_rows, salted_join
-from matside.schemas import MATCH, MATCH_COLUMNS, require_columns
+from matside.schemas import INPUT_TABLES, MATCH, MATCH_COLUMNS, require_columns
 from matside.sources.scratch import checkpoint
 from matside.sources.tables import one_row
 
@@ -93,6 +93,33 @@ def union_matches(**sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def union_in_order(**sources: DataFrame) -> DataFrame:
+    """:func:`union_matches` of tables that have a ``seq``, which the result has too, so that it can be measured.
+
+    Each source keeps its own order and follows the one before it. Its numbers are only shifted, so no row is shuffled.
+    """
+    shifted, next_seq = [], 0
+    for name, rows in sources.items():
+        rows = require_columns(rows, INPUT_TABLES["raw_matches"], f"source '{name}'")
+        first, last = rows.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), -1)").first()
+        seq = F.col("seq") - first + next_seq
+        shifted.append(rows.select(F.lit(name).alias("source"), seq.alias("seq"), *MATCH_COLUMNS))
+        next_seq += last - first + 1
+    return reduce(DataFrame.unionByName, shifted)
+
+
+def source_overlap(combined: DataFrame) -> DataFrame:
+    """Per season and set of ``sources``, the ``distinct_rows`` that exactly these hold, and all their ``match_rows``.
+
+    A union drops nothing, so a row that several sources hold counts several times in every metric. Empty text equals
+    null here, because a CSV file cannot tell them apart.
+    """
+    copies = combined.replace("", None, list(MATCH_COLUMNS)).groupBy(*MATCH_COLUMNS)
+    copies = copies.agg(F.sort_array(F.collect_set("source")).alias("sources"), F.count("*").alias("copies"))
+    counts = F.count("*").alias("distinct_rows"), F.sum("copies").alias("match_rows")
+    return copies.groupBy("season", "sources").agg(*counts)
+
+
 def page_urls(team_seasons: DataFrame, entries: DataFrame, pages: DataFrame, base_url: str) -> DataFrame:
     """Every page that a build of these team-seasons needs, and whether ``pages`` already has it."""
 

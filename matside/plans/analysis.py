@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from matside.functions.results import is_complete
 from matside.operators import assemble, audit, prepare, repair, sketches
 from matside.operators.features import match_features
-from matside.operators.metrics import wrestler_snapshot
+from matside.operators.metrics import RECENT_BOUTS, form_before_bouts, snapshot_before_bouts, wrestler_snapshot
 from matside.operators.reports import wrestler_profiles
+from matside.operators.skew import index_rows
 from matside.plans.build import Coverage, parse_once, quarantine_pages
 from matside.schemas import INPUT_TABLES, MATCH_COLUMNS, require_columns
 from matside.session import run_together
 from matside.sources import files
-from matside.sources.csv_import import FILE_ORDER, read_matches_csv
+from matside.sources.csv_import import FILE_ORDER, in_file_order, read_matches_csv
 from matside.sources.scratch import materialize
 from matside.sources.tables import write_table
 
@@ -32,6 +33,42 @@ def import_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return matches
 
 
+def _crawled_rows(pages: DataFrame, coverage: Coverage, output: str) -> DataFrame:
+    page_rows = parse_once(pages)
+    quarantine_pages(page_rows, output)
+    return index_rows(materialize(coverage.matches(page_rows), "matches"), ["wrestler_id", *assemble.PAGE_ORDER], "seq")
+
+
+def combine_sources(
+    spark: SparkSession,
+    output: str,
+    archive: DataFrame | None = None,
+    folder: str | None = None,
+    crawl: tuple[DataFrame, Coverage] | None = None,
+) -> DataFrame:
+    """Stack an archive, a folder of CSV files and the pages of a crawl into ``output/raw_matches``, in that order.
+
+    Any of them may be left out. The table has a ``source`` and a unique ``seq``, so every other job can read it.
+    ``output/overlap`` counts the rows that sources share, and rejects are kept under ``files`` and ``crawl`` there.
+    """
+    loaders = {}
+    if archive is not None:
+        loaders["archive"] = lambda: archive
+    if folder is not None:
+        loaders["files"] = lambda: in_file_order(import_csv(spark, folder, f"{output}/files"))
+    if crawl is not None:
+        loaders["crawl"] = lambda: _crawled_rows(*crawl, f"{output}/crawl")
+    if not loaders:
+        raise ValueError("give an archive, a folder of CSV files or a crawl")
+    target = f"{output}/raw_matches"
+    if archive is not None and files.reads_from(archive, target):
+        raise ValueError(f"{target} is the archive itself, which would be replaced before it is read")
+    sources = dict(zip(loaders, run_together(spark, *loaders.values())))
+    combined = write_table(assemble.union_in_order(**sources), target)
+    write_table(assemble.source_overlap(combined), f"{output}/overlap")
+    return combined
+
+
 def repair_matches(raw: DataFrame, output: str) -> DataFrame:
     """Fill blank cells from mirror rows into ``output/matches``.
 
@@ -108,6 +145,24 @@ def csv_to_snapshot(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return snapshot
 
 
+def scout_pairings(raw: DataFrame, pairings: DataFrame, output: str, recent_bouts: int = RECENT_BOUTS) -> DataFrame:
+    """Store what was known about the wrestler going into each planned bout, and return the first of these tables.
+
+    ``output/snapshot`` has every metric per wrestler and date, ``output/form`` each pairing's form over several
+    windows, and ``output/undated`` the pairings that cannot be answered for lack of a date.
+    """
+    matches = prepare.project_matches(_checked(raw))
+    pairings = require_columns(pairings, INPUT_TABLES["pairings"], "pairings")
+    planned = pairings.selectExpr("pairing_id", "wrestler_id", "opponent_id", "bout_date AS cutoff")
+    snapshot, *_ = run_together(
+        raw.sparkSession,
+        lambda: write_table(snapshot_before_bouts(matches, planned, recent_bouts), f"{output}/snapshot"),
+        lambda: write_table(form_before_bouts(matches, planned), f"{output}/form"),
+        lambda: write_table(pairings.filter("bout_date IS NULL"), f"{output}/undated"),
+    )
+    return snapshot
+
+
 def publish_profiles(raw: DataFrame, output: str) -> DataFrame:
     """Write one JSON line per wrestler to ``output/profiles``, and return the documents as stored."""
     unused = ("date_text", "event", "result_type", "score", "opponent", "opponent_school")

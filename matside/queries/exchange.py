@@ -62,3 +62,10 @@ def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     combined = assemble.union_matches(archive=read_table(spark, data_dir, "raw_matches"), files=files, crawl=crawl)
     return write_table(combined, scratch_path(spark, "combined"))
+
+
+def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, the CSV files and the crawl as one table whose ``seq`` keeps the bout order of each."""
+    archive, folder = read_table(spark, data_dir, "raw_matches"), _landed_folder(spark, data_dir)
+    crawl = read_table(spark, data_dir, "site_pages"), read_coverage(spark, data_dir)
+    return analysis.combine_sources(spark, scratch_path(spark, "combined"), archive, folder, crawl)

@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from typing import Any
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,14 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """The path of each row's file relative to a folder. ``uri`` names its column, unless the rows are a file scan."""
     depth = urlsplit(qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    encoded = F.regexp_replace(uri, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return _decoded(F.regexp_replace(uri, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
 
 
 def scanned_uris(scan: DataFrame) -> DataFrame:
@@ -47,6 +50,14 @@ def scanned_uris(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark).toDF("uri")
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any file that a table scans lies below a folder."""
+    # Hadoop writes a URI without a host with either one slash or three.
+    prefix = unquote(qualified_uri(rows.sparkSession, folder).replace(":///", ":/", 1))
+    uri = _decoded(F.regexp_replace("uri", "^([^:/]+):///", "$1:/"))
+    return not scanned_uris(rows).filter(uri.startswith(f"{prefix}/")).isEmpty()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
     file_system, location = locate(spark, path)

@@ -1,5 +1,7 @@
 """The command line passes its options on to the jobs."""
 
+from datetime import date
+
 import pytest
 
 from matside.cli import main
@@ -26,6 +28,21 @@ def test_pages_go_to_csv_and_back_to_a_match_table(spark, tmp_path):
     assert_same_rows(read_export(spark, str(tmp_path / "exported" / "year=2030")), [samples.match(season=2030)])
 
 
+def test_combined_sources_are_scouted(spark, tmp_path):
+    planned = {"wrestler_id": 1, "wrestler": "Ann Ash", "opponent_id": 2, "weight_class": "157"}
+    pairings = [planned | {"pairing_id": 1, "bout_date": date(2024, 1, 1)}, planned | {"pairing_id": 2}]
+    folder = samples.write_tables(tmp_path, raw_matches=[samples.match(seq=40, result="L")], pairings=pairings)
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/team.csv").write_text(samples.csv_text([samples.match()] * 2))
+    run("combine", matches=f"{folder}/raw_matches.parquet", folder=tmp_path / "exports", output=tmp_path / "all")
+    inputs = {"matches": tmp_path / "all/raw_matches", "pairings": f"{folder}/pairings.parquet"}
+    run("scout", **inputs, output=tmp_path / "out", recent_bouts=2)
+    snapshot, form, undated = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("snapshot", "form", "undated"))
+    assert snapshot.select("history_matches", "win_streak", "recent_win_rate").collect() == [(3, 2, 1.0)]
+    assert sorted(form.select("last_n", "recent_win_rate").collect()) == [(5, 2 / 3), (15, 2 / 3), (50, 2 / 3)]
+    assert [row.pairing_id for row in undated.collect()] == [2]
+
+
 def test_a_stream_runs_once_by_default(spark, tmp_path):
     samples.frame(spark, "match_feed", [samples.message(1)] * 2).write.parquet(str(tmp_path / "inbox"))
     run("stream", job="counts", folder=tmp_path / "inbox", output=tmp_path / "output")

@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 
+from matside.cli import main
 from matside.queries import crawl
 from matside.schemas import CSV_HEADER, MATCH_COLUMNS
 from matside.sources import files, release
@@ -50,6 +51,38 @@ def test_every_level_holds_the_whole_dataset_in_the_same_order(spark, data_dir):
         assert_same_rows(pick(rows, "record_no", *MATCH_COLUMNS), pick(teams, "record_no", *MATCH_COLUMNS))
 
 
+def test_an_audit_names_the_level_that_was_damaged(spark, tmp_path):
+    schools = ["Edited", "Lost", "Repeated", "Sound", "Twice"]
+    rows = [match(wrestler_school=school, event=text) for school in schools for text in (school, *AWKWARD_TEXTS)]
+    output, size = tmp_path / "release", len(rows) // len(schools)
+    command = ["audit-release", f"--folder={output}", f"--output={tmp_path}"]
+    with pytest.raises(FileNotFoundError):
+        main(command)
+    write_release(with_slugs(spark, rows), str(output), ["seq"])
+    main(command)
+
+    def edit(pattern, old, new):
+        for file in output.glob(pattern):
+            file.write_bytes(file.read_bytes().replace(old, new))
+
+    # The damage is made up.
+    record = b"2024,11/05,Repeated,157,W,DEC,6-1,Bo Birch,2,Hill Tech,Ann Ash,1,Repeated\n"
+    edit(f"{FULL}/*.csv", record, 3 * record)
+    edit(f"{SEASONS}/*/*.csv", b",Edited,157,W,", b",Edited,157,L,")
+    edit(f"{SEASONS}/*/*.csv", b",Twice,157,", b",Twice,165,")
+    edit(f"{FULL}/*.csv", b",Twice,157,", b",Twice,174,")
+    (output / TEAMS / "Lost/2024_lost.csv").unlink()
+    with pytest.raises(SystemExit, match="4 of 5"):
+        main(command)
+    assert sorted(spark.read.parquet(f"{tmp_path}/audit").drop("season").collect()) == [
+        ("Edited", size, size, size, False, "season"),
+        ("Lost", 0, size, size, False, "team"),
+        ("Repeated", size, size, size + 2, False, "all"),
+        ("Sound", size, size, size, True, None),
+        ("Twice", size, size, size, False, None),
+    ]
+
+
 def test_retried_tasks_write_the_same_bytes_as_the_csv_writer(spark, tmp_path):
     rows = [match(event=text, score=text) for text in AWKWARD_TEXTS]
     write_release(flaky(with_slugs(spark, rows)), str(tmp_path / "a b%20"), ["seq"])

@@ -82,6 +82,10 @@ def test_an_audit_names_the_level_that_was_damaged(spark, tmp_path):
         ("Twice", size, size, size, False, None),
     ]
 
+    for file in (output / TEAMS).glob("*/*.csv"):
+        file.unlink()
+    assert release.audit_release(spark, str(output)).select("team_rows", "agrees").collect() == [(0, False)] * 5
+
 
 def test_retried_tasks_write_the_same_bytes_as_the_csv_writer(spark, tmp_path):
     rows = [match(event=text, score=text) for text in AWKWARD_TEXTS]

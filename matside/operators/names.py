@@ -48,7 +48,8 @@ def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    return grid_join(left, right, [key], find_hot_keys(left, key), find_hot_keys(right, key))
+    """Join by shuffle. Spark sizes variants by the stored names, a hundredth of them, and would broadcast them."""
+    return grid_join(left, right.hint("merge"), [key], find_hot_keys(left, key), find_hot_keys(right, key))
 
 
 def resolve_wrestler_names(pairings: DataFrame, raw: DataFrame) -> DataFrame:
@@ -61,23 +62,24 @@ def resolve_wrestler_names(pairings: DataFrame, raw: DataFrame) -> DataFrame:
     names = raw.selectExpr("stack(2, wrestler_id, wrestler, opponent_id, opponent) AS (candidate_id, name)").distinct()
     names = names.unionByName(pairings.selectExpr("pairing_id", "wrestler AS name"), allowMissingColumns=True)
     names = materialize(names, "names")
-    formed = salted_join(names, name_forms(names), ["name"], "left", spread_by=["candidate_id", "pairing_id"])
+    forms = name_forms(names).hint("merge")
+    formed = salted_join(names, forms, ["name"], "left", spread_by=["candidate_id", "pairing_id"])
     formed = materialize(formed.drop("name"), "name-forms")
     known = formed.filter("candidate_id IS NOT NULL").selectExpr("candidate_id", "form AS known")
     typed = formed.filter("pairing_id IS NOT NULL").selectExpr("pairing_id", "form AS typed")
 
-    alike = _join(_deletion_keys(typed, "typed"), _deletion_keys(known, "known"), "key").drop("key").distinct()
+    alike = _join(_deletion_keys(typed, "typed"), _deletion_keys(known, "known"), "key").drop("key")
     close = alike.withColumn("distance", F.levenshtein("typed", "known", MAX_DISTANCE)).filter("distance >= 0")
-    by_id = _join(materialize(close, "close-names"), known, "known").groupBy("typed", "candidate_id")
+    by_id = _join(materialize(close.distinct(), "close-names"), known, "known").groupBy("typed", "candidate_id")
     candidates = materialize(by_id.agg(F.min("distance").alias("distance")), "candidates")
 
     hot = find_hot_keys(candidates, "typed")
     nearest = candidates.groupBy("typed", "distance").count().groupBy("typed")
-    nearest = nearest.agg(F.min(F.struct("distance", "count")).alias("nearest"))
+    nearest = nearest.agg(F.min(F.struct("distance", "count")).alias("nearest")).hint("merge")
     judged = salted_join(candidates, nearest, ["typed"], spread_by=["candidate_id"], hot=hot).selectExpr(
         "typed", "candidate_id", "distance", "distance = nearest.distance AND nearest.count = 1 AS is_resolved"
     )
     hot_typed = find_hot_keys(typed, "typed")
     unmatched = salted_join(typed, nearest, ["typed"], "left_anti", spread_by=["pairing_id"], hot=hot_typed)
-    matched = grid_join(typed, judged, ["typed"], hot_typed, hot)
+    matched = grid_join(typed, judged.hint("merge"), ["typed"], hot_typed, hot)
     return matched.unionByName(unmatched, allowMissingColumns=True).drop("typed").fillna({"is_resolved": False})

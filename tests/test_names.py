@@ -4,7 +4,7 @@ import random
 from functools import cache
 
 from matside.operators.names import name_forms, resolve_wrestler_names
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, written_plans
 from tests.samples import frame, match, numbered
 
 
@@ -55,3 +55,12 @@ def test_every_id_within_two_edits_is_a_candidate(spark, hot_keys):
             expected.append({"pairing_id": pairing_id, "candidate_id": who, "distance": distance, "is_resolved": alone})
     pairings = frame(spark, "pairings", [{"pairing_id": number, "wrestler": name} for number, name in enumerate(typed)])
     assert_same_rows(resolve_wrestler_names(pairings, frame(spark, "raw_matches", numbered(rows))), expected)
+
+
+def test_names_and_their_variants_are_never_broadcast(spark):
+    raw = frame(spark, "raw_matches", numbered([match(wrestler_id=7, wrestler="Annika Ashworth")]))
+    pairings = frame(spark, "pairings", [{"pairing_id": 1, "wrestler": "Ashwort, Anika"}])
+    with written_plans() as plans:
+        resolved = resolve_wrestler_names(pairings, raw)
+    assert_same_rows(resolved, [{"pairing_id": 1, "candidate_id": 7, "distance": 2, "is_resolved": True}])
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(resolved)])

@@ -12,7 +12,15 @@ from matside.operators.history import careers_of
 from matside.operators.prepare import dated
 from matside.operators.schedule import schedule_strength_by_day
 from matside.operators.skew import salted_join
-from matside.operators.timeline import SEQ_ORDER, BusyIds, Histories, add_metrics, as_question, with_flags
+from matside.operators.timeline import (
+    SEQ_ORDER,
+    BusyIds,
+    Histories,
+    add_metrics,
+    as_question,
+    attach_answers,
+    with_flags,
+)
 from matside.schemas import FEATURE_COLUMNS
 from matside.sources.scratch import materialize
 from matside.sources.tables import one_row
@@ -85,19 +93,23 @@ def _features(
     own, opponent = ({name: metrics[name] for name in metrics if name in needed} for metrics in (_OWN, _OPPONENT))
     opponents = Histories(history, opponent, order, busy.either) if opponent else None
 
-    def with_opponents(bouts: DataFrame) -> DataFrame:
-        if opponents:
-            bouts = opponents.answer(bouts, "opponent_id", match_date="")
+    def with_opponents(bouts: DataFrame, hot: BusyIds) -> DataFrame:
+        day, own_columns = ["wrestler_id", "match_date"], bouts.columns
+        by_day = [schedule_strength_by_day(bouts, history, order, hot, _SHORT)] if needed & _SCHEDULE.keys() else []
+        if hot.owners:
+            bouts = opponents.answer(bouts, "opponent_id", match_date="") if opponents else bouts
+            for table in by_day:
+                bouts = salted_join(bouts, table, day, "left", spread_by=own_columns, hot=hot.owners)
+        else:
+            # Only the keys travel to the opponent and back, so the payload is shuffled once.
+            keys = bouts.select(*day, "opponent_id")
+            by_bout = [opponents.answer(keys, "opponent_id", match_date="")] if opponents else []
+            bouts = attach_answers(bouts, [*by_day, *by_bout], ["match_date", "opponent_id"])
         if "opponent_known_rate" in opponent:
             bouts = bouts.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
         return bouts
 
-    result = add_metrics(rows, own, order, busy, with_opponents) if own else with_opponents(rows)
-    result = result.filter("wanted")
-    if needed & _SCHEDULE.keys():
-        strength = schedule_strength_by_day(rows, history, order, busy, _SHORT)
-        day = ["wrestler_id", "match_date"]
-        result = salted_join(result, strength, day, "left", spread_by=["payload", *order], hot=busy.owners)
+    result = add_metrics(rows, own, order, busy, with_opponents).filter("wanted")
     values = (f"if(match_date IS NULL, NULL, double({_DERIVED.get(name, name)})) AS {name}" for name in names)
     return result.selectExpr("payload.*", *values)
 

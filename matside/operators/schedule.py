@@ -1,104 +1,137 @@
 """Strength of schedule on many dates at once.
 
-Every past opponent is rated anew on each date, so no running sum over a wrestler's own rows gives the
-answer. The work is one lookup per wrestler, distinct past opponent and asked day. Those lookups are not
-shuffled one by one: a row carries all of a season's asked days to the opponent's *rate curve* for that
-season, where each day is a direct index, and brings the rates back as one array. No array is longer than a
-season has days.
+Every past opponent is rated anew on each date, so no running sum over a wrestler's own rows gives the answer. But an
+opponent's rate only moves on the opponent's match days. So one row per pair fetches those *steps*, from the first
+meeting to the last asked day, and the strength is a running sum over the changes that they bring. Steps are shuffled
+as arrays, which the calendar bounds, and are only unpacked in the task that adds them up.
+
+Days are counted from 1970. What happens on a day counts from the next one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matside.operators.skew import salted_join
 from matside.operators.timeline import BusyIds, number_history
 
-_BY_DATE = "PARTITION BY wrestler_id ORDER BY match_date"
+_BY_DAY = "PARTITION BY wrestler_id ORDER BY day"
 
-# What stands for the next season or row where there is none.
-_NO_SEASON, _NO_ROW = 2**31 - 1, 2**63 - 1
+# A step of an ordinary career fits in one int: the days since its debut, then its bouts and its wins so far.
+_COUNT_BITS = 9
+_MOST_BOUTS, _MOST_DAYS = 2**_COUNT_BITS - 1, 2 ** (31 - 2 * _COUNT_BITS) - 1
 
+# A meeting is one bigint: its day, above the number of days for which it is recent.
+_FOREVER = 2**31 - 1
 
-def _rate_curves(history: DataFrame) -> DataFrame:
-    """Each wrestler's career win rate as a step function, in one piece per season in which they wrestled.
+# Rates are summed in two parts, above and below this unit. Both sums have bits to spare, so taking a rate back out
+# leaves no rounding error behind.
+_UNIT = f"{2.0**-26!r}D"
 
-    ``rates[i]`` is the rate going into day ``curve_start + i``, and null while there is no history. The
-    first entry also holds for earlier days, and the last for later ones up to ``next_curve_season``.
-    """
-    steps = (
-        history.groupBy("wrestler_id", "season", "match_date")
+
+def _careers(history: DataFrame) -> DataFrame:
+    """Each opponent's match ``days``, and the record after each: ``packed`` if it fits, and otherwise as ``rates``."""
+    so_far = f"OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
+    fits = f"bouts <= {_MOST_BOUTS} AND last_day - debut <= {_MOST_DAYS}"
+    packed = f"int((((step.day - debut) << {_COUNT_BITS} | step.bouts) << {_COUNT_BITS}) | step.wins)"
+    return (
+        history.groupBy("wrestler_id", F.unix_date("match_date").alias("day"))
         .agg(F.expr("sum(bout) AS bouts"), F.expr("sum(win) AS wins"))
         .filter("bouts > 0")
+        .selectExpr("wrestler_id", "day", f"sum(bouts) {so_far} AS bouts", f"sum(wins) {so_far} AS wins")
+        .groupBy("wrestler_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(day, bouts, wins))) AS steps"),
+            F.expr("min(day) AS debut"),
+            F.expr("max(day) AS last_day"),
+            F.expr("max(bouts) AS bouts"),
+        )
         .selectExpr(
-            "*",
-            f"sum(bouts) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS all_bouts",
-            f"sum(wins) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) AS all_wins",
-            f"lead(season, 1, {_NO_SEASON}) OVER ({_BY_DATE}) AS next_season",
-            f"lead(match_date) OVER ({_BY_DATE}) AS next_date",
+            "wrestler_id AS opponent_id",
+            "debut",
+            "steps.day AS days",
+            f"if({fits}, transform(steps, step -> {packed}), NULL) AS packed",
+            f"if({fits}, NULL, transform(steps, step -> step.wins / step.bouts)) AS rates",
         )
     )
-    days_in_force = "if(next_season = season, datediff(next_date, match_date), 1)"
-    step = f"struct(match_date, all_wins / all_bouts AS rate, {days_in_force} AS days)"
-    daily_rates = f"flatten(transform(sort_array(collect_list({step})), step -> array_repeat(step.rate, step.days)))"
-    return (
-        steps.groupBy("wrestler_id", "season")
-        .agg(
-            F.expr("max(next_season) AS next_curve_season"),
-            F.expr("min(match_date) AS curve_start"),
-            F.expr(f"array_prepend({daily_rates}, try_divide(min(all_wins - wins), min(all_bouts - bouts))) AS rates"),
-        )
-        .withColumnsRenamed({"wrestler_id": "opponent_id", "season": "curve_season"})
+
+
+def _meetings(rows: DataFrame, order: Sequence[str], busy: BusyIds, recent_bouts: int) -> DataFrame:
+    """The history rows, each with the last date on which it is one of the ``recent_bouts``; null if it stays one."""
+    bouts = rows.filter("bout = 1").select("wrestler_id", "opponent_id", "match_date", *order)
+    if not busy.owners:
+        career = Window.partitionBy("wrestler_id").orderBy("match_date", *map(F.asc_nulls_last, order))
+        return bouts.withColumn("recent_until", F.lead("match_date", recent_bouts).over(career))
+    numbered = number_history(bouts, order, busy.owners)
+    later = numbered.selectExpr(
+        "wrestler_id", f"history_no - {recent_bouts} AS history_no", "match_date AS recent_until"
     )
+    return numbered.join(later, ["wrestler_id", "history_no"], "left")
+
 
+def _pairs(meetings: DataFrame, asked: DataFrame, order: Sequence[str], busy: BusyIds) -> DataFrame:
+    """Each pair's ``meetings``, and the days ``since`` and ``until`` which the opponent's rate matters.
 
-def _curves_by_season(curves: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each opponent's curve for every season that is asked about. Between and after their own seasons it is flat."""
-    # The calendar bounds this list.
-    asked = rows.filter("wanted AND match_date IS NOT NULL").select(F.collect_set("season")).scalar()
-    covered = "explode_outer(filter(asked, season -> curve_season <= season AND season < next_curve_season)) AS season"
+    Changes add up, so the meetings of a hot pair can be dealt into pieces.
+    """
+    span = asked.groupBy("wrestler_id").agg(F.expr("min(day) - 1 AS eve"), F.expr("max(day) AS until"))
+    recent_for = f"greatest(coalesce(unix_date(recent_until) - day, {_FOREVER}), 0)"
     return (
-        curves.withColumn("asked", asked)
-        .selectExpr("*", covered)
-        .withColumn("rates", F.expr("if(season = curve_season, rates, slice(rates, -1, 1))"))
-        .select("opponent_id", "season", "curve_start", "rates")
+        salted_join(meetings, span, ["wrestler_id"], spread_by=order, hot=busy.owners)
+        .withColumn("day", F.expr("greatest(unix_date(match_date), eve)"))
+        .filter("day < until")
+        .groupBy("wrestler_id", "opponent_id", "until", busy.pairs.piece(order).alias("piece"))
+        .agg(F.expr("min(day) AS since"), F.expr(f"collect_list(bigint(day) << 32 | {recent_for}) AS meetings"))
     )
 
 
-def _asked_days(rows: DataFrame) -> DataFrame:
-    """Per wrestler and season, the ``wanted`` ``dates`` and the ``lengths`` of the history on each of them."""
+def _with_steps(pairs: DataFrame, history: DataFrame, busy: BusyIds) -> DataFrame:
+    """Give each pair the part of the opponent's career that matters to it."""
+    # Spark underestimates the size of arrays, so the hint keeps it from broadcasting them.
+    careers = _careers(history).hint("merge")
+    first, end = "greatest(size(filter(days, day -> day <= since)), 1)", "size(filter(days, day -> day < until)) + 1"
+    parts = (f"slice({name}, first_step, end_step - first_step) AS {name}" for name in ("days", "packed", "rates"))
     return (
-        rows.groupBy("wrestler_id", "season", "match_date")
-        .agg(F.expr("sum(bout) AS bouts"), F.expr("bool_or(wanted) AS wanted"))
-        .selectExpr("*", f"sum(bouts) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING) - bouts AS length")
-        .filter("wanted AND length > 0")
-        .groupBy("wrestler_id", "season")
-        .agg(
-            F.expr("min(length) AS first_length"),
-            F.expr("max(length) AS last_length"),
-            F.expr("collect_list(struct(match_date, length)) AS days"),
-        )
-        .withColumns({"dates": F.col("days.match_date"), "lengths": F.col("days.length")})
+        salted_join(pairs, careers, ["opponent_id"], spread_by=["wrestler_id", "meetings"], hot=busy.opponents)
+        .selectExpr("*", f"{first} AS first_step", f"{end} AS end_step")
+        .selectExpr("wrestler_id", "meetings", "debut", *parts)
+        .withColumn("days", F.expr("if(packed IS NULL, days, NULL)"))
     )
 
 
-def _spells(rows: DataFrame, order: Sequence[str], busy: BusyIds) -> DataFrame:
-    """Each history row stands for all ``times_met`` meetings of its pair so far, until row ``next_meeting``.
+def _step_day(step: str) -> str:
+    return f"coalesce(debut + (get(packed, {step}) >> {2 * _COUNT_BITS}), get(days, {step}))"
+
+
+def _step_rate(step: str) -> str:
+    packed = f"get(packed, {step})"
+    return f"coalesce(({packed} & {_MOST_BOUTS}) / (({packed} >> {_COUNT_BITS}) & {_MOST_BOUTS}), get(rates, {step}))"
+
+
+def _changes(pairs: DataFrame) -> DataFrame:
+    """One row whenever the rate of a meeting's opponent goes from ``old`` to ``new``, where null is unrated.
 
-    Weights add up, so the meetings of a hot pair can be dealt into pieces that each count only their own.
+    A further row, marked ``expires``, takes the rate back when the meeting stops being recent. An asked day comes as a
+    meeting without an opponent, and changes nothing.
     """
-    history = rows.filter("bout = 1").select("wrestler_id", "opponent_id", "match_date", *order)
-    by_pair = "PARTITION BY wrestler_id, opponent_id, piece ORDER BY history_no"
+    last_step = "greatest(coalesce(array_size(packed), array_size(rates), 0) - 1, 0)"
+    is_last_recent = f"day < recent_until AND recent_for < {_FOREVER} AND coalesce(next_day >= recent_until, true)"
     return (
-        number_history(history, order, busy.owners)
-        .withColumn("piece", busy.pairs.piece(["history_no"]))
+        pairs.selectExpr("*", "explode_outer(meetings) AS meeting")
+        .selectExpr("*", "int(meeting >> 32) AS met", f"meeting & {_FOREVER} AS recent_for")
+        .selectExpr("*", "met + recent_for AS recent_until", f"explode_outer(sequence(0, {last_step})) AS step")
+        .selectExpr("*", f"greatest({_step_day('step')}, met) AS day", f"{_step_day('step + 1')} AS next_day")
+        .filter("coalesce(next_day > met, true)")
+        .selectExpr("*", f"explode_outer(if({is_last_recent}, array(false, true), array(false))) AS expires")
         .selectExpr(
             "wrestler_id",
-            "opponent_id",
-            "history_no",
-            f"row_number() OVER ({by_pair}) AS times_met",
-            f"lead(history_no, 1, {_NO_ROW}) OVER ({by_pair}) AS next_meeting",
+            "if(expires, int(recent_until), day) AS day",
+            "debut IS NULL AS asked",
+            "NOT expires AS overall",
+            "day < recent_until AS recent",
+            f"if(expires, NULL, {_step_rate('step')}) AS new",
+            f"CASE WHEN expires THEN {_step_rate('step')} WHEN day > met THEN {_step_rate('step - 1')} END AS old",
         )
     )
 
@@ -109,34 +142,30 @@ def schedule_strength_by_day(
     """``overall_strength`` and ``recent_strength`` going into each day on which a wrestler has a ``wanted`` row.
 
     They are the mean win rates of the opponents in all of the history, and in its last ``recent_bouts`` rows.
-    An opponent met twice counts twice, and one without history is left out; with none left the value is null
-    or the row is missing. ``rows`` holds the wrestlers' flagged rows, and ``history`` those of their opponents.
+    An opponent met twice counts twice, and one without history is left out; with none left the value is null.
+    ``rows`` holds the wrestlers' flagged rows, and ``history`` those of their opponents. The plan for hot owners
+    shuffles more, so pass their rows apart from the others.
     """
-    # Spark underestimates the size of arrays, so the hints keep it from broadcasting these two tables.
-    days, curves = _asked_days(rows).hint("merge"), _curves_by_season(_rate_curves(history), rows).hint("merge")
-    spells = _spells(rows, order, busy).selectExpr(
-        "*", f"history_no + {recent_bouts} AS stale_from", "greatest(next_meeting, stale_from) AS unused_from"
-    )
-    probes = salted_join(spells, days, ["wrestler_id"], spread_by=["history_no"], hot=busy.owners)
-    probes = probes.filter("last_length >= history_no AND first_length < unused_from")
-    rate_on_day = "get(rates, least(greatest(datediff(day, curve_start), 0), size(rates) - 1))"
-    spell = ["wrestler_id", "history_no"]
-    rated = (
-        salted_join(probes, curves, ["opponent_id", "season"], spread_by=spell, hot=busy.opponents)
-        .selectExpr("*", f"transform(dates, day -> {rate_on_day}) AS day_rates")
-        .repartition("wrestler_id", busy.owners.piece(["history_no"]))
-        .selectExpr("*", "posexplode_outer(day_rates) AS (date_no, rate)")
-        .selectExpr("*", "get(lengths, date_no) AS length")
-        .filter("rate IS NOT NULL AND length >= history_no AND length < unused_from")
-        .selectExpr(
-            "wrestler_id",
-            "get(dates, date_no) AS match_date",
-            "rate",
-            "if(length < next_meeting, times_met, 0D) AS overall",
-            "if(length < stale_from, 1D, 0D) AS recent",
-        )
-    )
-    return rated.groupBy("wrestler_id", "match_date").agg(
-        F.expr("try_divide(sum(overall * rate), sum(overall)) AS overall_strength"),
-        F.expr("try_divide(sum(recent * rate), sum(recent)) AS recent_strength"),
+    asked = rows.filter("wanted AND match_date IS NOT NULL").selectExpr("wrestler_id", "unix_date(match_date) AS day")
+    pairs = _with_steps(_pairs(_meetings(rows, order, busy, recent_bouts), asked, order, busy), history, busy)
+    questions = asked.groupBy("wrestler_id").agg(F.expr("collect_set(bigint(day) << 32) AS meetings"))
+    both = pairs.unionByName(questions, allowMissingColumns=True)
+    changes = _changes(both if busy.owners else both.repartition("wrestler_id"))
+
+    coarse = f"rint({{0}} / {_UNIT}) * {_UNIT}"
+    parts = {"rows": "nvl2({0}, 1, 0)", "coarse": f"coalesce({coarse}, 0D)", "fine": f"coalesce({{0}} - {coarse}, 0D)"}
+    scopes = ("overall", "recent")
+    totals = {
+        f"{scope}_{part}": f"sum(if({scope}, {value.format('new')} - {value.format('old')}, 0))"
+        for scope in scopes
+        for part, value in parts.items()
+    }
+    earlier_days = f"OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    means = (f"try_divide({scope}_coarse + {scope}_fine, {scope}_rows) AS {scope}_strength" for scope in scopes)
+    return (
+        changes.groupBy("wrestler_id", "day")
+        .agg(F.expr("bool_or(asked) AS asked"), *(F.expr(total).alias(name) for name, total in totals.items()))
+        .selectExpr("wrestler_id", "day", "asked", *(f"sum({name}) {earlier_days} AS {name}" for name in totals))
+        .filter("asked")
+        .selectExpr("wrestler_id", "date_from_unix_date(day) AS match_date", *means)
     )

@@ -46,6 +46,10 @@ class BusyIds(NamedTuple):
         """The ids that are hot on either side, looked for in ``wrestler_id``."""
         return self.owners | self.opponents
 
+    def without_owners(self) -> "BusyIds":
+        """What is still hot once the rows of the hot owners are split off."""
+        return self._replace(owners=HotKeys(self.owners.columns, {}))
+
 
 def with_flags(matches: DataFrame, counts: Column | None = None) -> DataFrame:
     """Add the ``FLAGS``. They are all 0 on rows that enter no history: by default, the undated ones."""
@@ -147,18 +151,38 @@ def _with_asked_days(bouts: DataFrame, days: DataFrame) -> DataFrame:
     return bouts.unionByName(as_question(days).withColumn("history_no", F.lit(0)), allowMissingColumns=True)
 
 
+def attach_answers(rows: DataFrame, answers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Give rows the further columns of some tables, in one shuffle by wrestler that later windows share.
+
+    Each table is keyed by ``wrestler_id`` and by the first few or all of the ``keys``. It must answer every row that
+    is to be read, since a row takes the last answer that sorts before it. No wrestler may be hot.
+    """
+    stacked, names = rows.withColumn("_is_row", F.lit(True)), [f"_answer_{number}" for number in range(len(answers))]
+    for name, table in zip(names, answers):
+        own_keys = [key for key in ("wrestler_id", *keys) if key in table.columns]
+        packed = table.select(*own_keys, F.struct(*table.drop(*own_keys).columns).alias(name))
+        stacked = stacked.unionByName(packed, allowMissingColumns=True)
+    so_far = f"PARTITION BY wrestler_id ORDER BY {', '.join(keys)}, _is_row ROWS UNBOUNDED PRECEDING"
+    filled = stacked.withColumns({name: F.expr(f"last({name}, true) OVER ({so_far})") for name in names})
+    return filled.filter("_is_row").select(*rows.columns, *(f"{name}.*" for name in names))
+
+
 def add_metrics(
-    rows: DataFrame, metrics: Metrics, order: Sequence[str], busy: BusyIds, prepare: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    metrics: Metrics,
+    order: Sequence[str],
+    busy: BusyIds,
+    prepare: Callable[[DataFrame, BusyIds], DataFrame],
 ) -> DataFrame:
     """Give every dated row the metrics of its wrestler's history, which is made of the flagged rows.
 
     Hot wrestlers are split off first, and only their rows are stored. ``prepare`` then adds to either part the
-    costly columns that the metrics read. ``order`` may be empty if no metric depends on it.
+    costly columns, given the ids that are hot in that part. ``order`` may be empty if no metric depends on it.
     """
     if not busy.owners:
-        return _add_by_window(prepare(rows), metrics, order)
-    ordinary = _add_by_window(prepare(rows.filter(~busy.owners.holds_row())), metrics, order)
-    split = stored = materialize(prepare(rows.filter(busy.owners.holds_row())), "hot-wrestlers")
+        return _add_by_window(prepare(rows, busy), metrics, order)
+    ordinary = _add_by_window(prepare(rows.filter(~busy.owners.holds_row()), busy.without_owners()), metrics, order)
+    split = stored = materialize(prepare(rows.filter(busy.owners.holds_row()), busy), "hot-wrestlers")
     asked_days = stored.filter("bout = 0").select(*_columns_read(metrics, order))
     numbered = _with_asked_days(_numbered_bouts(stored, metrics, order, busy.owners), asked_days)
     for keys, scoped in _by_scope(metrics):

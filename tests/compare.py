@@ -1,8 +1,10 @@
 """Compare tables as multisets of rows, with a tolerance for floats."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
@@ -71,6 +73,13 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(table: DataFrame) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+
+
 def record_plan(table: DataFrame) -> None:
     if (plans := _recorded_plans.get()) is not None:
         plans.append(table._jdf.queryExecution().sparkPlan().toString())

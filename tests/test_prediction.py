@@ -1,6 +1,7 @@
 """The models beat simple rules on seasons that they have not seen."""
 
 import math
+import time
 from collections import Counter
 from datetime import date
 from functools import cache
@@ -98,6 +99,23 @@ def test_the_backtest_beats_its_baseline(spark, raw, examples, tmp_path):
         assert row.log_loss < row.baseline_log_loss and row.auc > 0.6
 
 
+def test_the_backtest_holds_one_training_set_at_a_time(spark, tmp_path, monkeypatch):
+    rows = [match(season=season, result=result) for season in range(2020, 2024) for result in "WL"]
+    fit, running, at_once = outcome.fit, [], []
+
+    def counted_fit(*arguments, **options):
+        running.append(None)
+        time.sleep(0.2)
+        at_once.append(len(running))
+        model = fit(*arguments, **options)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(outcome, "fit", counted_fit)
+    results = prediction.outcome_backtest(frame(spark, "raw_matches", numbered(rows)), str(tmp_path), 2022, 2023)
+    assert results.count() == 2 and at_once == [1, 1, 1, 1]
+
+
 def test_the_bonus_model_beats_the_outcome_shares(spark, raw, examples, tmp_path):
     scored = prediction.bonus_outcome_model(raw, str(tmp_path)).collect()
     bonus = examples.result_type.isin(["FALL", "TF5", "MD"]).map({True: "bonus_", False: ""})

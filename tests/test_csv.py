@@ -36,6 +36,23 @@ def test_team_files_read_back_in_order(spark, data_dir):
     assert_same_rows(exchange.write_team_csv(spark, data_dir), expected)
 
 
+def test_tasks_write_new_team_files_just_as_a_rerun_does(spark, tmp_path, monkeypatch):
+    def contents():
+        return sorted((path.parent, path.read_bytes()) for path in tmp_path.rglob("*.csv"))
+
+    rows = [samples.match(wrestler_school=text, event=text) for text in samples.AWKWARD_TEXTS]
+    raw = samples.frame(spark, "raw_matches", samples.numbered([*rows, *rows, samples.match(season=None)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(csv_export, "write_csv", lambda *_, **__: pytest.fail("the driver would move every file"))
+        csv_export.write_team_csv(raw, str(tmp_path))
+    first = contents()
+    assert (tmp_path / "_SUCCESS").exists()
+    csv_export.write_team_csv(raw, str(tmp_path))
+    assert first and contents() == first
+    csv_export.write_team_csv(raw.filter("season IS NULL"), str(tmp_path))
+    assert len(contents()) == 1
+
+
 def test_a_career_split_over_files_keeps_its_order(spark, data_dir, hot_keys, many_files):
     expected = numbered_within(load(data_dir, "raw_matches"), ["wrestler_id"], "match_no")
     assert_same_rows(exchange.write_full_csv(spark, data_dir), expected)

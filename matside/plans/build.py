@@ -10,7 +10,7 @@ from matside.operators.audit import ingest_counts
 from matside.schemas import MATCH_COLUMNS
 from matside.session import run_together
 from matside.sources import csv_export, release
-from matside.sources.pages import parse_pages, scan_pages
+from matside.sources.pages import parse_pages, scan_pages, small_page_batches
 from matside.sources.scratch import checkpoint, materialize
 from matside.sources.tables import use_all_cores, write_table
 
@@ -45,12 +45,14 @@ class Coverage:
 
 def parse_once(pages: DataFrame) -> DataFrame:
     """Parse a scan of pages into a stored table of page rows, of which each step reads only its own kind."""
-    return materialize(parse_pages(use_all_cores(pages.select("url", "html"), "url")), "page-rows", ["kind"])
+    with small_page_batches(pages.sparkSession):
+        return materialize(parse_pages(use_all_cores(pages.select("url", "html"), "url")), "page-rows", ["kind"])
 
 
 def quarantine_pages(page_rows: DataFrame, output: str) -> DataFrame:
     """Store the pages and rows that fail extraction in ``output/quarantine``."""
-    return write_table(extract.rejected_rows(page_rows), f"{output}/quarantine")
+    with small_page_batches(page_rows.sparkSession):
+        return write_table(extract.rejected_rows(page_rows), f"{output}/quarantine")
 
 
 def build_all_matches(pages: DataFrame, coverage: Coverage, output: str) -> DataFrame:
@@ -92,8 +94,9 @@ def build_team_matches(pages: DataFrame, requests: DataFrame, output: str) -> Da
     request = ["team_id", "team_slug", "season"]
     requests = requests.select(*request).distinct()
     rosters = extract.extract_rosters(parse_wanted(requests.withColumnRenamed("team_slug", "slug")))
-    entries = materialize(assemble.with_school(rosters), "entries")
-    bouts = materialize(extract.extract_matches(parse_wanted(entries.select("wrestler_id").distinct())), "bouts")
+    with small_page_batches(pages.sparkSession):
+        entries = materialize(assemble.with_school(rosters), "entries")
+        bouts = materialize(extract.extract_matches(parse_wanted(entries.select("wrestler_id").distinct())), "bouts")
     matches = materialize(assemble.roster_matches(entries, bouts), "matches")
     csv_export.write_team_csv(matches, f"{output}/teams", _ROSTER_ORDER, _TEAM, keep_others=True)
     empty = requests.join(matches.select(*request).distinct(), request, "left_anti")

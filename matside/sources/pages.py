@@ -1,17 +1,24 @@
 """Captured pages as a source: what each URL is, and the raw table rows in its HTML."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.functions.links import PROFILE_PATTERN, RANKINGS_PATH, ROSTER_PATTERN, url_path
 from matside.functions.text import has_text
+from matside.session import session_settings
 from matside.sources import markup
 
 # The helper travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+# A Python worker holds the rows of about this much HTML at a time. No page is split.
+BATCH_BYTES = 2**20
+
 _PAGE_ROWS = "array<struct<position:int, heading:string, cells:array<string>, link_text:string, link_href:string>>"
 _PAGE_ROWS_IN_ARROW = pa.list_(
     pa.struct(
@@ -52,6 +59,11 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def small_page_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Put this around an action on :func:`parse_pages`, so that pages also reach Python ``BATCH_BYTES`` at a time."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Turn pages into *page rows*: one per team link, roster row or bout row, with raw texts.
 
@@ -62,11 +74,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf(_PAGE_ROWS)
-    def find_rows(kinds: pa.Array, htmls: pa.Array) -> pa.Array:
-        pages_in_batch = zip(kinds.to_pylist(), htmls)
-        return pa.concat_arrays(
-            [pa.array([markup.page_rows(kind, html.as_py())], _PAGE_ROWS_IN_ARROW) for kind, html in pages_in_batch]
-        )
+    def find_rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for kinds, htmls in batches:
+            found, size = [], 0
+            for kind, page in zip(kinds.to_pylist(), htmls):
+                html = page.as_py() or ""
+                found.append(markup.page_rows(kind, html))
+                if (size := size + len(html)) >= BATCH_BYTES:
+                    yield pa.array(found, _PAGE_ROWS_IN_ARROW)
+                    found, size = [], 0
+            if found:
+                yield pa.array(found, _PAGE_ROWS_IN_ARROW)
 
     known = scan_pages(pages).filter(F.col("kind") != "other")
     return known.select(*(name for name in known.columns if name != "html"), F.inline(find_rows("kind", "html")))

@@ -21,7 +21,8 @@ _STEP_SIZE = 0.9
 def _records_under(ratings: DataFrame, sides: Links) -> GroupedData:
     """Each rated wrestler's sides, with ``rating`` and ``opponent_rating``; a row of nulls if they have none."""
     faced = sides.follow(ratings.selectExpr("wrestler_id AS opponent_id", "rating AS opponent_rating"))
-    own = ratings.select("wrestler_id", "rating")
+    # Ratings are looked up by hash, so the far more numerous sides are not sorted again in every step.
+    own = ratings.select("wrestler_id", "rating").hint("shuffle_hash")
     both = salted_join(faced, own, ["wrestler_id"], "right", spread_by=["opponent_id"], hot=sides.hot.on("wrestler_id"))
     return both.groupBy("wrestler_id")
 

@@ -12,7 +12,7 @@ from matside.operators.rivalries import decided_bouts
 from matside.queries import models, wrestlers, wrestlers_sql
 from matside.sources.scratch import checkpoint
 from tests import brute_force
-from tests.compare import assert_same_rows, load, rows_of, run_sql
+from tests.compare import assert_same_rows, load, plan_of, rows_of, run_sql
 from tests.samples import dated_frame, match, numbered, odd_matches, write_tables
 
 
@@ -88,3 +88,11 @@ def test_a_rating_step_holds_only_the_active_wrestlers(spark, monkeypatch):
     monkeypatch.setattr(ratings, "lineage_cutter", lambda: cut)
     rows = [match(season=2020 + who // 2, wrestler_id=who, opponent_id=who + 1) for who in range(0, 6, 2)]
     assert ratings.elo_ratings(decided_bouts(dated_frame(spark, rows))).count() == 6 and set(sizes) == {2}
+
+
+def test_a_strength_step_does_not_sort_the_sides_by_wrestler(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ratings, "lineage_cutter", lambda: lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    bouts = decided_bouts(dated_frame(spark, [match(), match(opponent_id=3)]))
+    assert_is_the_best_fit(ratings.pairwise_strengths(bouts).collect(), rows_of(bouts))
+    assert len(plans) > 1 and not any("SortMergeJoin [wrestler_id" in plan for plan in plans)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matside.operators.skew import number_rows
 from matside.schemas import CSV_HEADER, MATCH, MATCH_COLUMNS
+from matside.session import session_settings
 from matside.sources import files
 from matside.sources.scratch import materialize
 from matside.sources.task_files import write_in_tasks
@@ -31,6 +32,9 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {**CSV_DIALECT, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
+# Spark counts every file as 4 MB, which would make one task for every few dozen team files.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 # Orders the records of a folder. The length of a name comes first, so that part 100000 follows part 99999.
 PLACE_IN_EXPORT = """struct(
     length(_metadata.file_name) AS width, _metadata.file_name AS file, monotonically_increasing_id() AS line)"""
@@ -153,5 +157,6 @@ def read_export(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_export_in_order(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> DataFrame:
     """Read an export, numbering each key's rows from 0 by file name and then by place in the file."""
-    rows = materialize(read_export(spark, path).selectExpr("*", f"{PLACE_IN_EXPORT} AS _place"), "export")
+    with session_settings(spark, _SMALL_FILES):
+        rows = materialize(read_export(spark, path).selectExpr("*", f"{PLACE_IN_EXPORT} AS _place"), "export")
     return number_rows(rows, keys, ["_place.width", "_place.file", "_place.line"], name, start=0).drop("_place")

@@ -7,20 +7,24 @@ A load changes the tables one after another, checks them, and then writes one sm
 go by that record, so they see all four tables as of one load wherever a later one stops.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matside.operators import merge
+from matside.operators.lookup import RowBlocks
+from matside.operators.prefilter import split_by_keys
 from matside.operators.prepare import match_date
-from matside.operators.skew import find_hot_keys, find_hot_keys_of, index_rows, latest_rows, salted_join
+from matside.operators.skew import index_rows, latest_rows
 from matside.schemas import INPUT_TABLES, MATCH_COLUMNS, require_columns
 from matside.session import run_together
 from matside.sources import files
 from matside.sources.keyed_table import KeyedTable
 from matside.sources.scratch import materialize, scratch_scope
+from matside.sources.tables import compact_tables
 
 
 class Dimension(NamedTuple):
@@ -82,15 +86,13 @@ class MatchWarehouse:
     def matches(self, load_no: int | None = None) -> DataFrame:
         """Every stored match row rebuilt from the tables, with its ``seq``, ``feed_id`` and three keys."""
         tables = self.tables(load_no)
-        rows = tables[RESULTS]
-        for dimension, hot in zip((SCHOOLS, EVENTS), find_hot_keys_of(rows, [SCHOOLS.key], [EVENTS.key])):
-            names = tables[dimension.table].drop("season")
-            rows = salted_join(rows, names, [dimension.key], spread_by=merge.MERGED_ORDER, hot=hot)
+        results = RowBlocks(tables[RESULTS].drop("scraped_at"), wrestler_school=[SCHOOLS.key], event=[EVENTS.key])
+        rows = results.look_up(wrestler_school=tables[SCHOOLS.table], event=tables[EVENTS.table])
         return rows.select(*merge.MERGED_ORDER, *_KEYS, *MATCH_COLUMNS)
 
     def load_archive(self, raw: DataFrame) -> None:
         """Store every scraped row, uncleaned, as the first load, unless there has been one."""
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), compact_tables(self.spark):
             if not self.loads:
                 rows = merge.as_archive(require_columns(raw, INPUT_TABLES["raw_matches"], "match rows"))
                 self._tables[RESULTS].overwrite(self._as_results(rows))
@@ -100,7 +102,7 @@ class MatchWarehouse:
         """Apply new and corrected rows as a further load. Only what changes is written, so a repeat does nothing."""
         self._versions()
         results, feed = self._tables[RESULTS], require_columns(feed, INPUT_TABLES["match_feed"], "feed")
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), compact_tables(self.spark):
             newest = materialize(latest_rows(feed, merge.BOUT_KEY, "scraped_at", "feed_id"), "newest")
             keyed = materialize(self._as_results(newest.withColumn("seq", F.lit(None).cast("long"))), "keyed-feed")
             # Within a season, the key of an event tells bouts apart just as its name does.
@@ -123,30 +125,36 @@ class MatchWarehouse:
             raise IntegrityError("; ".join(sorted(row.problem for row in problems)))
         files.write_record(self.spark, f"{self.folder}/loads/{loads + 1:010d}.json", versions)
 
+    def _known(self, named: DataFrame, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension that ``named`` may refer to. The first load names them all, a feed only a few."""
+        known = self._tables[dimension.table].read()
+        return split_by_keys(known, named, dimension.columns)[0] if self.loads else known
+
     def _register(self, rows: DataFrame, dimension: Dimension) -> None:
         """Give the next free keys to what some rows name for the first time."""
         table, named = self._tables[dimension.table], rows.filter(dimension.where).select(*dimension.columns).distinct()
         table.create(named.select(F.lit(None).cast("long").alias(dimension.key), "*").schema)
-        known = table.read()
+        known = self._known(rows, dimension)
         new = index_rows(named.subtract(known.drop(dimension.key)), dimension.columns, dimension.key)
         if not new.isEmpty():
-            last = known.select(F.max(dimension.key)).first()[0] or 0
+            last = table.read().select(F.max(dimension.key)).first()[0] or 0
             table.upsert(new.withColumn(dimension.key, F.col(dimension.key) + last + 1))
 
-    def _with_key(self, rows: DataFrame, dimension: Dimension, probed: DataFrame) -> DataFrame:
-        # In a struct, nulls are equal.
-        thing = F.struct(*dimension.columns).alias("thing")
-        keys = self._tables[dimension.table].read().select(thing, dimension.key)
-        hot = find_hot_keys(probed, *dimension.columns).on("thing")
-        keyed = salted_join(rows.select("*", thing), keys, ["thing"], "left", spread_by=merge.MERGED_ORDER, hot=hot)
-        return keyed.drop("thing")
+    def _with_keys(self, rows: DataFrame, dimensions: Sequence[Dimension], drop: Sequence[str]) -> DataFrame:
+        """Trade the ``drop`` columns for the keys of some dimensions, which first take in what is new to them."""
+        blocks = RowBlocks(rows, drop, **{dimension.key: dimension.columns for dimension in dimensions})
+
+        def keys_of(dimension: Dimension) -> tuple[str, DataFrame]:
+            named = blocks.keys(dimension.key)
+            self._register(named, dimension)
+            return dimension.key, self._known(named, dimension)
+
+        return blocks.look_up(**dict(run_together(self.spark, *(partial(keys_of, each) for each in dimensions))))
 
     def _as_results(self, rows: DataFrame) -> DataFrame:
         """Match rows in the layout of the results, once all that they name has a key."""
-        run_together(self.spark, lambda: self._register(rows, SCHOOLS), lambda: self._register(rows, EVENTS))
         ids = "wrestler_id", "opponent_id"
         sides = {"match_date": match_date(), "low_id": F.least(*ids), "high_id": F.greatest(*ids)}
-        named = self._with_key(self._with_key(rows, SCHOOLS, rows), EVENTS, rows).drop("wrestler_school", "event")
-        named = materialize(named.withColumns(sides), "named")
-        self._register(named, BOUTS)
-        return self._with_key(named, BOUTS, named).select(*merge.MERGED_ORDER, "scraped_at", *_KEYS, *_STORED_COLUMNS)
+        named = self._with_keys(rows, [SCHOOLS, EVENTS], ["wrestler_school", "event"])
+        keyed = self._with_keys(named.withColumns(sides), [BOUTS], list(sides))
+        return keyed.select(*merge.MERGED_ORDER, "scraped_at", *_KEYS, *_STORED_COLUMNS)

@@ -1,12 +1,14 @@
 """Parquet tables: the inputs and the results that jobs store."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matside.schemas import INPUT_TABLES, require_columns
+from matside.session import session_settings
 from matside.sources import files
 
 
@@ -46,6 +48,11 @@ def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> D
     return rows if splits >= cores else rows.repartition(cores, key)
 
 
+def compact_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """Put this around writes of large tables, to compress them harder than Spark's default codec does."""
+    return session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"})
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet in place of any earlier table, and return the stored table."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

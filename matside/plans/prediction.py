@@ -21,7 +21,7 @@ from matside.operators.skew import top_rows
 from matside.schemas import MATCH_COLUMNS
 from matside.session import run_together
 from matside.sources.scratch import materialize
-from matside.sources.tables import write_table
+from matside.sources.tables import compact_tables, write_table
 
 LAST_TRAINING_SEASON = 2023
 
@@ -30,7 +30,9 @@ _PENALTIES = (outcome.DEFAULT_PENALTY, 0.03)
 
 
 def _examples(raw: DataFrame) -> DataFrame:
-    return materialize(outcome.labelled_examples(project_matches(raw)), "examples")
+    examples = outcome.labelled_examples(project_matches(raw))
+    with compact_tables(raw.sparkSession):
+        return materialize(examples, "examples")
 
 
 def _split(raw: DataFrame, last_training_season: int) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +131,9 @@ def outcome_feature_importance(
     of that, ``importance``. Rows of level ``overall`` give the means of the three. ``place`` ranks by importance.
     """
     training, held_out = _split(raw, last_training_season)
-    by_bout = write_table(outcome.contributions(outcome.fit(training), training, held_out), f"{output}/by_bout")
+    contributions = outcome.contributions(outcome.fit(training), training, held_out)
+    with compact_tables(raw.sparkSession):
+        by_bout = write_table(contributions, f"{output}/by_bout")
     figures = ("value", "contribution", "importance")
     means = by_bout.groupBy("feature").agg(*(F.avg(name).alias(name) for name in figures))
     ranked = top_rows(means, [], [F.desc("importance"), "feature"], len(outcome.MODEL_INPUTS), "place")

@@ -9,6 +9,7 @@ from matside.functions import form
 from matside.functions.dates import season_of
 from matside.functions.results import NEUTRAL_RATE, STRONG_RATE, is_decided, is_win
 from matside.operators.history import careers_of
+from matside.operators.prefilter import split_by_keys
 from matside.operators.prepare import dated
 from matside.operators.schedule import schedule_strength_by_day
 from matside.operators.skew import salted_join
@@ -131,6 +132,7 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     """The features that a bout between ``wrestler_id`` and ``opponent_id`` on ``bout_date`` would get.
 
     Pairings run through the same plan as match rows, but enter no history and so do not affect each other.
+    Careers other than those of the paired wrestlers and their opponents are dropped before any shuffle.
     """
     questions = as_question(
         pairings.selectExpr(
@@ -139,8 +141,11 @@ def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[st
     ).withColumn("season", season_of(F.col("match_date")))
     history = _history(matches, SEQ_ORDER)
     busy = BusyIds.of(history.unionByName(questions, allowMissingColumns=True))
-    rows = careers_of(pairings, history, busy.owners).unionByName(questions, allowMissingColumns=True)
-    return _features(rows, history, names, SEQ_ORDER, busy, STRONG_RATE)
+    candidates, _ = split_by_keys(history, pairings, ["wrestler_id"])
+    careers = materialize(careers_of(pairings, candidates, busy.owners), "paired-careers")
+    rows = careers.unionByName(questions, allowMissingColumns=True)
+    opponents, _ = split_by_keys(history, rows.selectExpr("opponent_id AS wrestler_id"), ["wrestler_id"])
+    return _features(rows, opponents, names, SEQ_ORDER, busy, STRONG_RATE)
 
 
 def affected_wrestlers(matches: DataFrame, changes: DataFrame, order: Sequence[str], busy: BusyIds) -> DataFrame:

@@ -6,10 +6,11 @@ from statistics import fmean
 
 import pytest
 
-from matside.operators.features import match_features
+from matside.operators.features import match_features, pairing_features
 from matside.session import session_settings
 from tests.compare import assert_same_rows, rows_of, shuffled_columns
 from tests.samples import SMALL_HOT_KEYS, dated_frame, match
+from tests.shuffles import rows_shuffled
 
 
 def test_match_rows_are_shuffled_once_and_without_their_features(spark):
@@ -40,3 +41,12 @@ def test_schedule_strength_with_very_busy_and_very_long_careers(spark, settings)
     with session_settings(spark, settings):
         strengths = match_features(table, ["strength_of_schedule", "opponent_avg_win_rate"], keep=["seq"])
         assert_same_rows(strengths, expected)
+
+
+def test_pairings_do_not_shuffle_unrelated_careers(spark):
+    related = [match(wrestler_id=1, opponent_id=3), match(wrestler_id=2, opponent_id=4), match(wrestler_id=3)]
+    unrelated = [match(wrestler_id=100 + number, opponent_id=99) for number in range(500)]
+    planned = spark.sql("SELECT 1L AS wrestler_id, 2L AS opponent_id, DATE '2030-01-01' AS bout_date")
+    table = pairing_features(planned, dated_frame(spark, related + unrelated))
+    assert rows_shuffled(table) < len(unrelated)
+    assert_same_rows(table, pairing_features(planned, dated_frame(spark, related)))

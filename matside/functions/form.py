@@ -144,6 +144,7 @@ class LastRows:
         wins, bonuses = (" + ".join(f"({slot} & {bit})" for slot in slots) for bit in (2, 1))
         count = f"least(coalesce(_bouts, 0), {n})"
         self.count = Metric(count, _BOUTS)
+        self.wins = Metric(f"coalesce(({wins}) >> 1, 0)", slots)
         self.win_rate = Metric(_share(f"({wins}) >> 1", count), _BOUTS | slots)
         self.bonus_rate = Metric(_share(bonuses, count, 0.0), _BOUTS | slots)
 

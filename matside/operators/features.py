@@ -48,13 +48,12 @@ _OWN = {
     "career_bonus_rate": form.BONUS_RATE,
 }
 
-# Metrics of the opponent's history. The last three are extra inputs for models.
+# Counts of the opponent's history. They shuffle in fewer bytes than the rates that follow from them.
 _OPPONENT = {
-    "opponent_known_rate": form.KNOWN_WIN_RATE,
-    "opponent_recent_win_rate": form.LastRows(_SHORT).win_rate,
-    "opponent_career_win_rate": form.WIN_RATE,
     "opponent_career_matches": form.MATCHES,
-    "opponent_career_bonus_rate": form.BONUS_RATE,
+    "opponent_wins": form.WINS,
+    "opponent_bonuses": form.BONUSES,
+    "opponent_recent_wins": form.LastRows(_SHORT).wins,
 }
 
 # Features that follow from other columns.
@@ -62,14 +61,26 @@ _SCHEDULE = {
     "opponent_avg_win_rate": f"coalesce(recent_strength, {NEUTRAL_RATE}D)",
     "strength_of_schedule": f"coalesce(overall_strength, {NEUTRAL_RATE}D)",
 }
+_OPPONENT_RATE = "try_divide(opponent_wins, opponent_career_matches)"
+_OPPONENT_FORM = (
+    f"coalesce(try_divide(opponent_recent_wins, least(opponent_career_matches, {_SHORT})), {NEUTRAL_RATE}D)"
+)
 _DERIVED = {
     **_SCHEDULE,
-    "form_differential": "recent_win_rate_5 - opponent_recent_win_rate",
+    "opponent_known_rate": _OPPONENT_RATE,
+    "opponent_recent_win_rate": _OPPONENT_FORM,
+    "opponent_career_win_rate": f"coalesce({_OPPONENT_RATE}, {NEUTRAL_RATE}D)",
+    "opponent_career_bonus_rate": "coalesce(try_divide(opponent_bonuses, opponent_career_matches), 0D)",
+    "form_differential": f"recent_win_rate_5 - {_OPPONENT_FORM}",
     "recent_momentum": "recent_win_rate_5 - recent_win_rate_10",
 }
 _DEPENDS_ON = {
-    "performance_vs_strong": ("opponent_known_rate",),
-    "form_differential": ("recent_win_rate_5", "opponent_recent_win_rate"),
+    "performance_vs_strong": ("opponent_wins", "opponent_career_matches"),
+    "opponent_known_rate": ("opponent_wins", "opponent_career_matches"),
+    "opponent_recent_win_rate": ("opponent_recent_wins", "opponent_career_matches"),
+    "opponent_career_win_rate": ("opponent_wins", "opponent_career_matches"),
+    "opponent_career_bonus_rate": ("opponent_bonuses", "opponent_career_matches"),
+    "form_differential": ("recent_win_rate_5", "opponent_recent_wins", "opponent_career_matches"),
     "recent_momentum": ("recent_win_rate_5", "recent_win_rate_10"),
 }
 
@@ -106,8 +117,8 @@ def _features(
             keys = bouts.select(*day, "opponent_id")
             by_bout = [opponents.answer(keys, "opponent_id", match_date="")] if opponents else []
             bouts = attach_answers(bouts, [*by_day, *by_bout], ["match_date", "opponent_id"])
-        if "opponent_known_rate" in opponent:
-            bouts = bouts.withColumn("opponent_was_strong", F.col("opponent_known_rate") >= strong_rate)
+        if "performance_vs_strong" in own:
+            bouts = bouts.withColumn("opponent_was_strong", F.expr(_OPPONENT_RATE) >= strong_rate)
         return bouts
 
     result = add_metrics(rows, own, order, busy, with_opponents).filter("wanted")

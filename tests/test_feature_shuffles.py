@@ -6,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from matside.operators import features
 from matside.operators.features import match_features, pairing_features
 from matside.session import session_settings
 from tests.compare import assert_same_rows, rows_of, shuffled_columns
@@ -50,3 +51,20 @@ def test_pairings_do_not_shuffle_unrelated_careers(spark):
     table = pairing_features(planned, dated_frame(spark, related + unrelated))
     assert rows_shuffled(table) < len(unrelated)
     assert_same_rows(table, pairing_features(planned, dated_frame(spark, related)))
+
+
+def test_opponents_answer_with_counts_and_rates_follow_after_the_shuffle(spark, monkeypatch):
+    attach, sent = features.attach_answers, set()
+
+    def note_types(rows, answers, keys):
+        sent.update(kind for table in answers for _, kind in table.dtypes)
+        return attach(rows, answers, keys)
+
+    monkeypatch.setattr(features, "attach_answers", note_types)
+    results = [("W", "FALL")] * 4 + [("L", "DEC")] * 3 + [("W", "DEC")]
+    career = [match(wrestler_id=2, season=2020, result=result, result_type=kind) for result, kind in results]
+    bouts = [match(wrestler_id=1, opponent_id=other, season=2021) for other in (2, 3)]
+    names = ["opponent_recent_win_rate", "opponent_career_win_rate", "opponent_career_bonus_rate"]
+    table = match_features(dated_frame(spark, career + bouts), names).filter("wrestler_id = 1")
+    assert sorted(table.select("opponent_id", *names).collect()) == [(2, 0.4, 0.625, 0.5), (3, 0.5, 0.5, 0.0)]
+    assert sent == {"bigint", "date"}

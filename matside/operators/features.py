@@ -94,9 +94,15 @@ def _history(matches: DataFrame, order: Sequence[str], *more: str) -> DataFrame:
 
 
 def _features(
-    rows: DataFrame, history: DataFrame, names: Sequence[str], order: Sequence[str], busy: BusyIds, strong_rate: float
+    rows: DataFrame,
+    history: DataFrame,
+    names: Sequence[str],
+    order: Sequence[str],
+    busy: BusyIds,
+    strong_rate: float,
+    columns: Sequence[str] = ("payload.*",),
 ) -> DataFrame:
-    """Unpack the ``payload`` of the ``wanted`` rows and add the named features. Undated rows get nulls.
+    """Some ``columns`` of the ``wanted`` rows, and the named features. Undated rows get nulls.
 
     ``rows`` holds the whole flagged history of every wrestler with a wanted row, and ``history`` that of their
     opponents. Only the shuffles that the named features need are planned.
@@ -123,7 +129,7 @@ def _features(
 
     result = add_metrics(rows, own, order, busy, with_opponents).filter("wanted")
     values = (f"if(match_date IS NULL, NULL, double({_DERIVED.get(name, name)})) AS {name}" for name in names)
-    return result.selectExpr("payload.*", *values)
+    return result.selectExpr(*columns, *values)
 
 
 def match_features(
@@ -135,8 +141,12 @@ def match_features(
     strong_rate: float = STRONG_RATE,
 ) -> DataFrame:
     """Every match row, or its ``keep`` columns, with features computed only from results on earlier dates."""
-    rows = _history(matches, order, f"struct({', '.join(keep or matches.columns)}) AS payload", "true AS wanted")
-    return _features(rows, rows.drop("payload", "wanted"), names, order, BusyIds.of(matches), strong_rate)
+    keep = keep or matches.columns
+    payload = [name for name in keep if name not in (*_BOUT_KEYS, *order)]
+    packed = [f"struct({', '.join(payload)}) AS payload"] if payload else []
+    rows = _history(matches, order, *packed, "true AS wanted")
+    columns = [f"payload.{name}" if name in payload else name for name in keep]
+    return _features(rows, rows.drop("payload", "wanted"), names, order, BusyIds.of(matches), strong_rate, columns)
 
 
 def pairing_features(pairings: DataFrame, matches: DataFrame, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:

@@ -218,15 +218,24 @@ class Histories:
         split = asking
         for when, suffix in suffix_by_date.items():
             metrics = {name + suffix: metric for name, metric in self.metrics.items()}
-            day = ("_who AS wrestler_id", f"{when} AS match_date")
-            questions = as_question(ordinary.selectExpr(*day, "struct(*) AS _request"))
-            rows = _add_by_window(self.ordinary.unionByName(questions, allowMissingColumns=True), metrics, self.order)
-            ordinary = rows.filter("_request IS NOT NULL").select("_request.*", *metrics)
+            ordinary = self._answer_by_window(ordinary, who, when, metrics)
             if self.hot:
-                numbered = _with_asked_days(self.split, asking.selectExpr(*day))
+                days = asking.selectExpr("_who AS wrestler_id", f"{when} AS match_date")
+                numbered = _with_asked_days(self.split, days)
                 split = _join_timeline(split, {"wrestler_id": "_who", "match_date": when}, numbered, metrics, self.hot)
         return (ordinary.unionByName(split) if self.hot else ordinary).drop("_who")
 
+    def _answer_by_window(self, requests: DataFrame, who: str, when: str, metrics: Metrics) -> DataFrame:
+        # What travels as a key is read back from it, and not shuffled a second time in the request.
+        keys = {"_who": "wrestler_id", who: "wrestler_id", when: "match_date"}
+        own_types, key_types = dict(requests.dtypes), dict(self.ordinary.dtypes)
+        keys = {name: key for name, key in keys.items() if own_types.get(name) == key_types[key]}
+        request = F.struct(*requests.drop(*keys).columns).alias("_request")
+        questions = requests.select(F.col("_who").alias("wrestler_id"), F.col(when).alias("match_date"), request)
+        rows = self.ordinary.unionByName(as_question(questions), allowMissingColumns=True)
+        own = ((F.col(keys[name]) if name in keys else F.col("_request")[name]).alias(name) for name in own_types)
+        return _add_by_window(rows, metrics, self.order).filter("_request IS NOT NULL").select(*own, *metrics)
+
 
 def metrics_asof(
     requests: DataFrame,

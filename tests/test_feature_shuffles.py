@@ -68,3 +68,12 @@ def test_opponents_answer_with_counts_and_rates_follow_after_the_shuffle(spark,
     table = match_features(dated_frame(spark, career + bouts), names).filter("wrestler_id = 1")
     assert sorted(table.select("opponent_id", *names).collect()) == [(2, 0.4, 0.625, 0.5), (3, 0.5, 0.5, 0.0)]
     assert sent == {"bigint", "date"}
+
+
+def test_keys_are_not_shuffled_again_in_the_payload(spark):
+    keep = ["opponent_id", "seq", "match_date", "wrestler_id"]
+    matches = dated_frame(spark, [match(), match(date_text=None)])
+    table = match_features(matches, ["form_differential"], keep=keep)
+    assert not any("payload" in columns for columns in shuffled_columns(table))
+    assert table.columns == [*keep, "form_differential"]
+    assert_same_rows(table.select(*keep), matches.select(*keep))

@@ -20,6 +20,7 @@ from matside.operators.timeline import (
     add_metrics,
     as_question,
     attach_answers,
+    attach_by_day,
     with_flags,
 )
 from matside.schemas import FEATURE_COLUMNS
@@ -120,9 +121,11 @@ def _features(
                 bouts = salted_join(bouts, table, day, "left", spread_by=own_columns, hot=hot.owners)
         else:
             # Only the keys travel to the opponent and back, so the payload is shuffled once.
-            keys = bouts.select(*day, "opponent_id")
-            by_bout = [opponents.answer(keys, "opponent_id", match_date="")] if opponents else []
-            bouts = attach_answers(bouts, [*by_day, *by_bout], ["match_date", "opponent_id"])
+            if opponents:
+                answers = opponents.answer(bouts.select(*day, "opponent_id"), "opponent_id", match_date="")
+                bouts = attach_answers(bouts, [answers], ["match_date", "opponent_id"])
+            for table in by_day:
+                bouts = attach_by_day(bouts, table)
         if "performance_vs_strong" in own:
             bouts = bouts.withColumn("opponent_was_strong", F.expr(_OPPONENT_RATE) >= strong_rate)
         return bouts

@@ -167,6 +167,18 @@ def attach_answers(rows: DataFrame, answers: Sequence[DataFrame], keys: Sequence
     return filled.filter("_is_row").select(*rows.columns, *(f"{name}.*" for name in names))
 
 
+def attach_by_day(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Give rows the further columns of a table with one row per ``wrestler_id`` and date. No wrestler may be hot.
+
+    A wrestler's days form one map, which the calendar bounds. So the join is by wrestler alone, and a side that is
+    already partitioned that way is not shuffled again.
+    """
+    values = F.struct(*table.drop("wrestler_id", "match_date").columns)
+    days = F.map_from_entries(F.collect_list(F.struct("match_date", values))).alias("_days")
+    joined = rows.join(table.groupBy("wrestler_id").agg(days).hint("merge"), "wrestler_id", "left")
+    return joined.withColumn("_today", F.try_element_at("_days", "match_date")).select(*rows.columns, "_today.*")
+
+
 def add_metrics(
     rows: DataFrame,
     metrics: Metrics,

@@ -77,3 +77,8 @@ def test_keys_are_not_shuffled_again_in_the_payload(spark):
     assert not any("payload" in columns for columns in shuffled_columns(table))
     assert table.columns == [*keep, "form_differential"]
     assert_same_rows(table.select(*keep), matches.select(*keep))
+
+
+def test_schedule_strength_is_not_shuffled_once_it_is_computed(spark):
+    table = match_features(dated_frame(spark, [match(), match(date_text="11/06")]), ["strength_of_schedule"])
+    assert not any(re.search("_answer|_days|_strength", columns) for columns in shuffled_columns(table))

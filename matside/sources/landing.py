@@ -9,12 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matside.session import session_settings
 from matside.sources import files
 
 # A landed file is named by its encoded path, cut into numbered pieces that fit a file name.
 _NAME_LENGTH = 200
 _LANDED_PIECE = "(?:^|/)landed[0-9]+=_([^/.]*)"
 
+# Each row is a whole file, so a batch is closed by its size long before it has Spark's 10,000 rows.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+
 
 def _write_mounted(rows: DataFrame, folders: list[str], root: Path) -> None:
     """Write straight to a mounted folder, where Hadoop would start a process for every small file."""
@@ -30,7 +34,8 @@ def _write_mounted(rows: DataFrame, folders: list[str], root: Path) -> None:
 
     name = F.concat_ws("/", *(F.concat(F.lit(f"{folder}="), folder) for folder in folders))
     written = rows.select(name.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        written.write.format("noop").mode("append").save()
 
 
 def land_files(contents: DataFrame, folder: str, **subfolders: Column) -> None:

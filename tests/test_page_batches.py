@@ -21,7 +21,9 @@ def test_rows_leave_python_before_a_large_batch_is_parsed(spark, monkeypatch):
     assert [rows[0]["position"] for part in parts for rows in part.to_pylist()] == [0, 0, 0, 0, -1]
 
 
-@pytest.mark.parametrize("name", ["roster_matches", "crawl_coverage", "rejected_rows", "build_team_matches"])
+@pytest.mark.parametrize(
+    "name", ["roster_matches", "crawl_coverage", "rejected_rows", "build_team_matches", "pages_to_features"]
+)
 def test_jobs_send_pages_to_python_in_small_batches(spark, tmp_path, monkeypatch, name):
     page = {"url": "https://results.example/d1/rankings/dual", "fetched_at": NOON, "html": LINKS}
     writer = type(spark.range(0).write)
